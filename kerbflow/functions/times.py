@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # 9999-12-31 23:59:59.999 in epoch milliseconds.
 LAST_EPOCH_MS = 253_402_300_799_999
@@ -76,6 +75,10 @@ def time_bucket(time: Column | str, width: timedelta) -> Column:
     return floor_div(F.unix_micros(time), micros(width))
 
 
+def is_weekend(time: Column | str) -> Column:
+    return F.weekday(time) >= 5
+
+
 def dates_touched(start: Column | str, end: Column | str) -> Column:
     """The UTC dates that the non-empty span from ``start`` up to, but without, ``end`` lies on."""
     last_instant = as_column(end) - F.lit(timedelta(microseconds=1))

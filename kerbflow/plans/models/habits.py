@@ -1,0 +1,193 @@
+"""What a vehicle's habits reveal: its type, its next lot, and the kind of customer it is."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbflow.operators.aggregates import top_per_key
+from kerbflow.plans.folders import Data, Work
+from kerbflow.plans.models.dwell import TRAINING_END
+from kerbflow.records.activities import is_entry, pair_stays, vehicle_entries
+from kerbflow.records.vehicles import lookup_vehicles
+from kerbflow.schemas import VEHICLE_TYPES
+from kerbflow.session import materialize
+
+# Vehicles whose id is a multiple of this are held out: their labels only serve to judge the model.
+HOLD_OUT_EVERY = 5
+
+# The day is cut into this many blocks of four hours, and there are as many segments.
+SEGMENTS = 6
+_SHARES = [f"share_{block}" for block in range(SEGMENTS)]
+# Clustering ends when a further step would move no more than this share of the vehicles.
+_SETTLED = 0.01
+
+# How many of its own visits the habits of vehicles with the same favourite lot are worth.
+_PEER_WEIGHT = 4.0
+
+
+def vehicle_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of each logged vehicle that is not used for training, by naive Bayes.
+
+    Every entry is evidence twice: by its hour and by its length, both relative to what is usual
+    at that lot. The more entries a vehicle has, the more they outweigh the share of each type.
+    """
+    data = Data(spark, data_dir)
+    activity_logs = data.read("activity_logs")
+    known = data.read("vehicles").where(F.col("vehicle_type").isin(*VEHICLE_TYPES))
+    training = known.where(F.col("id") % HOLD_OUT_EVERY != 0)
+    clues = materialize(_clues(pair_stays(activity_logs)))
+
+    # There are 24 clues about the hour and 41 about the length, so these counts are always small.
+    labelled = lookup_vehicles(clues, training, ["vehicle_type"])
+    seen = {(kind, clue): n for kind, clue, n in labelled.groupBy("vehicle_type", "clue").agg(F.sum("count")).collect()}
+    shares = dict(training.groupBy("vehicle_type").count().collect())
+
+    def log_likelihood(kind: str) -> Column:
+        counts = [seen.get((kind, clue), 0) + 1 for clue in range(_CLUES)]
+        return F.lit([math.log(count / sum(counts)) for count in counts])[F.col("clue")] * F.col("count")
+
+    evidence = clues.groupBy("vehicle_id").agg(*[F.sum(log_likelihood(kind)).alias(kind) for kind in VEHICLE_TYPES])
+    candidates = [kind for kind in VEHICLE_TYPES if kind in shares] or VEHICLE_TYPES[:1]
+    scores = [
+        F.struct((F.coalesce(kind, F.lit(0.0)) + math.log(shares.get(kind, 1))).alias("score"), F.lit(kind).alias("kind"))
+        for kind in candidates
+    ]
+    logged = (
+        activity_logs.dropna(subset=["vehicle_id"]).groupBy("vehicle_id").agg(F.count_if(is_entry()).alias("entries"))
+    )
+    return (
+        lookup_vehicles(logged, known, ["vehicle_type"], "left")
+        .where(F.col("vehicle_type").isNull() | (F.col("vehicle_id") % HOLD_OUT_EVERY == 0))
+        .join(evidence, "vehicle_id", "left")
+        .select(
+            "vehicle_id",
+            "entries",
+            F.col("vehicle_type").alias("known_type"),
+            F.array_max(F.array(*scores))["kind"].alias("predicted_type"),
+        )
+    )
+
+
+_LENGTH_STEP, _LENGTH_STEPS = 0.25, 20
+_CLUES = 24 + 2 * _LENGTH_STEPS + 1
+
+
+def _clues(stays: DataFrame) -> DataFrame:
+    """How often each vehicle gave each clue: 0 to 23 for the hour, and higher numbers for the length."""
+    angle = (F.hour("entered_at") + F.minute("entered_at") / 60) * (math.tau / 24)
+    observed = materialize(
+        stays.select("vehicle_id", "parking_lot_id", angle.alias("angle"), F.log1p("dwell_seconds").alias("length"))
+    )
+    usual = observed.groupBy("parking_lot_id").agg(
+        F.atan2(F.avg(F.sin("angle")), F.avg(F.cos("angle"))).alias("usual_angle"), F.avg("length").alias("usual_length")
+    )
+    hour = F.pmod(F.floor((F.col("angle") - F.col("usual_angle")) * (24 / math.tau)), 24)
+    steps = F.round((F.col("length") - F.col("usual_length")) / _LENGTH_STEP)
+    length = F.when(steps.isNotNull(), 24 + _LENGTH_STEPS + F.least(F.greatest(steps, F.lit(-_LENGTH_STEPS)), F.lit(_LENGTH_STEPS)))
+    return (
+        observed.join(materialize(usual), "parking_lot_id")
+        .select("vehicle_id", F.explode(F.array(hour.cast("int"), length.cast("int"))).alias("clue"))
+        .dropna()
+        .groupBy("vehicle_id", "clue")
+        .count()
+    )
+
+
+def next_lot_prediction(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END, places: int = 3
+) -> DataFrame:
+    """Name the lots that each vehicle is most likely to enter next, from entries before ``training_end``.
+
+    A lot scores by the vehicle's own visits, and by its share among the visits of all vehicles with
+    the same favourite lot. The busiest lots fill any places that remain.
+    """
+    entries = vehicle_entries(Data(spark, data_dir).read("activity_logs"))
+    visits = materialize(
+        entries.where(F.col("logged_at") < F.lit(training_end))
+        .groupBy("vehicle_id", "parking_lot_id")
+        .agg(F.count("*").cast("double").alias("score"))
+    )
+    favourites = materialize(
+        visits.groupBy("vehicle_id").agg(F.max_by("parking_lot_id", F.struct("score", "parking_lot_id")).alias("favourite"))
+    )
+    # Each vehicle has one vote per lot, so that a single busy vehicle cannot speak for its peers.
+    votes = visits.join(favourites, "vehicle_id").groupBy("favourite", "parking_lot_id").count()
+    voters = favourites.groupBy("favourite").agg(F.count("*").alias("voters"))
+    peer_lots = materialize(
+        top_per_key(votes, ["favourite"], [F.desc("count"), F.asc("parking_lot_id")], 2 * places)
+        .join(voters, "favourite")
+        .select("favourite", "parking_lot_id", (_PEER_WEIGHT * F.col("count") / (F.col("voters") + 1)).alias("score"))
+    )
+    busiest = visits.groupBy("parking_lot_id").agg(F.sum("score").alias("visits"))
+    fill = [row.parking_lot_id for row in busiest.orderBy(F.desc("visits"), "parking_lot_id").take(places)]
+    fill_lots = F.posexplode(F.array(*[F.lit(lot).cast("long") for lot in fill]).cast("array<long>"))
+    candidates = [
+        visits,
+        favourites.join(peer_lots, "favourite").drop("favourite"),
+        favourites.select("vehicle_id", fill_lots.alias("rank", "parking_lot_id")).select(
+            "vehicle_id", "parking_lot_id", (1e-6 * (places - F.col("rank"))).alias("score")
+        ),
+    ]
+    scored = reduce(DataFrame.unionByName, candidates).groupBy("vehicle_id", "parking_lot_id").agg(F.sum("score").alias("score"))
+    order = [F.round("score", 9).desc(), F.asc("parking_lot_id")]
+    return top_per_key(scored, ["vehicle_id"], order, places).select("vehicle_id", "place", "parking_lot_id")
+
+
+def vehicle_usage_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cluster the vehicles by the times of day at which they arrive, and store the segments' centres."""
+    profiles = materialize(arrival_profiles(Data(spark, data_dir).read("activity_logs")))
+    centres = fit_centres(profiles)
+    rows = [F.struct(F.lit(segment).alias("segment"), F.lit(centre).alias("centre")) for segment, centre in enumerate(centres)]
+    stored = Work(spark, work_dir).write("segment_centres", spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))))
+    return assign_segments(profiles, stored)
+
+
+def arrival_profiles(activity_logs: DataFrame) -> DataFrame:
+    """Each vehicle's entries, and the share of them in each four-hour block of the day."""
+    block = F.floor(F.hour("logged_at") / (24 // SEGMENTS))
+    shares = [(F.count_if(block == number) / F.count("*")).alias(name) for number, name in enumerate(_SHARES)]
+    return vehicle_entries(activity_logs).groupBy("vehicle_id").agg(F.count("*").alias("entries"), *shares)
+
+
+def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
+    """Give each profile, also that of a new vehicle, the segment of the nearest stored centre."""
+    ordered = [centre for _, centre in sorted(centres.collect())]
+    return profiles.select("vehicle_id", "entries", _nearest(ordered).alias("segment"))
+
+
+def fit_centres(profiles: DataFrame) -> list[list[float]]:
+    """Lloyd's k-means, one aggregation per step.
+
+    It starts from the profiles that lie wholly in one block, which sorts the vehicles by their
+    largest share. No step can make that worse, and no chance is involved.
+    """
+    centres = [[float(block == segment) for block in range(SEGMENTS)] for segment in range(SEGMENTS)]
+    before = None
+    while True:
+        moved = F.lit(True) if before is None else _nearest(before) != F.col("segment")
+        segments = (
+            profiles.withColumn("segment", _nearest(centres))
+            .groupBy("segment")
+            .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), F.array(*map(F.avg, _SHARES)).alias("mean"))
+            .collect()
+        )
+        if sum(row.moved for row in segments) <= _SETTLED * sum(row.size for row in segments):
+            return before or centres
+        means = {row.segment: row.mean for row in segments}
+        before, centres = centres, [means.get(segment, centre) for segment, centre in enumerate(centres)]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The first centre with the least distance. The profile's own length is the same for all."""
+    distances = [
+        " + ".join([f"{sum(part**2 for part in centre)!r}D", *[f"{-2 * part!r}D * {name}" for part, name in zip(centre, _SHARES)]])
+        for centre in centres
+    ]
+    pairs = ", ".join(f"named_struct('distance', {distance}, 'segment', {segment})" for segment, distance in enumerate(distances))
+    return F.expr(f"least({pairs}).segment")

@@ -27,7 +27,7 @@ def with_views(sql: str) -> str:
     views: dict[str, str] = {}
 
     def include(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text, re.IGNORECASE):
             path = _VIEWS / f"{name}.sql"
             if name not in views and path.exists():
                 include(path.read_text())

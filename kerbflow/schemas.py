@@ -23,6 +23,9 @@ FREE = "out"
 MOTOR_TYPES = ("car", "motorbike", "truck")
 VEHICLE_TYPES = (*MOTOR_TYPES, "bicycle")
 
+# The vehicle id that a gate logs when it cannot read the plate.
+UNREAD_VEHICLE = 1
+
 # Every topic is read in this shape. Of two messages, the one with the higher seq arrived later.
 MESSAGES = "seq long, arrived_at timestamp, msg_key string, msg_value string"
 
