@@ -7,17 +7,11 @@ one JSON value exactly if the frame holds one item and its end is reached.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    LongType,
-    MapType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 from kerbflow.functions.times import as_column
 
@@ -44,28 +38,27 @@ def decode_json(rows: DataFrame, text: Column | str, schema: StructType, name: s
     Missing and mistyped fields are null, and of a repeated name the last counts. A text field
     takes any JSON value, as its JSON text.
     """
-    text = as_column(text)
-    frame = F.col("_frame")
+    text, frame = as_column(text), F.col("_frame")
+    item, exact = F.get(frame["items"], 0), F.try_parse_json(text)
     # The typed parser keeps an earlier value of a name whose repeat it cannot convert, and reads on
     # past some syntax errors. The few messages that it reports as damaged get a second look.
-    damaged = frame["damage"].isNotNull()
-    exact = F.when(damaged, F.try_parse_json(text))
-
-    def checked(value: Column, kind: DataType, path: str) -> Column:
-        if isinstance(kind, StringType):
-            return value
-        fits = ~damaged | (json_type(F.try_variant_get(exact, path, "variant")) == _json_type(kind))
-        if isinstance(kind, StructType):
-            fields = [
-                checked(value[field.name], field.dataType, f"{path}.{field.name}").alias(field.name)
-                for field in kind
-            ]
-            return F.when(value.isNotNull() & fits, F.struct(*fields))
-        return F.when(fits, value)
-
-    decoded = checked(_only_item(frame), schema, "$")
+    decoded = F.when(frame["damage"].isNull(), item).otherwise(_confirmed(item, schema, exact, "$"))
     framed = rows.withColumn("_frame", _parse_framed(text, schema))
-    return compute_once(framed, name, decoded).drop("_frame")
+    return compute_once(framed, name, F.when(_is_whole(frame), decoded)).drop("_frame")
+
+
+def _confirmed(value: Column, kind: DataType, exact: Column, path: str) -> Column:
+    """``value``, with null wherever the variant ``exact`` holds another type than ``kind``."""
+    if isinstance(kind, StringType):
+        return value
+    found = F.schema_of_variant(F.try_variant_get(exact, path, "variant"))
+    if not isinstance(kind, StructType):
+        return F.when(found == kind.simpleString().upper(), value)
+    fields = [
+        _confirmed(value[field.name], field.dataType, exact, f"{path}.{field.name}").alias(field.name)
+        for field in kind
+    ]
+    return F.when(found.startswith("OBJECT"), F.struct(*fields))
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -79,18 +72,14 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is one JSON value of any kind. Never null."""
-
-    def check(frame: Column) -> Column:
-        return _is_whole(frame) & frame["damage"].isNull()
-
-    return F.coalesce(_let(_parse_framed(as_column(text), StringType()), check), F.lit(False))
+    return F.coalesce(_let(_parse_framed(as_column(text), StringType()), _is_sound), F.lit(False))
 
 
 def json_to_fields(text: Column | str) -> Column:
     """The top-level fields of one JSON object as a map of texts; null for anything else."""
 
     def fields(frame: Column) -> Column:
-        entries = F.map_entries(F.when(frame["damage"].isNull(), _only_item(frame)))
+        entries = F.map_entries(F.when(_is_sound(frame), F.get(frame["items"], 0)))
         return F.map_from_entries(_let(entries, _last_of_each_key))
 
     return _let(_parse_framed(as_column(text), MapType(StringType(), StringType())), fields)
@@ -122,10 +111,6 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_type, spark_type), F.lit("number")))
 
 
-def _json_type(kind: DataType) -> str:
-    return {StructType: "object", LongType: "integer", BooleanType: "boolean"}[type(kind)]
-
-
 def _framed(text: Column) -> Column:
     return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
 
@@ -144,8 +129,8 @@ def _is_whole(frame: Column) -> Column:
     return frame["closed"] & (F.array_size(frame["items"]) == 1)
 
 
-def _only_item(frame: Column) -> Column:
-    return F.when(_is_whole(frame), F.get(frame["items"], 0))
+def _is_sound(frame: Column) -> Column:
+    return _is_whole(frame) & frame["damage"].isNull()
 
 
 def _last_of_each_key(entries: Column) -> Column:
@@ -158,6 +143,6 @@ def _last_of_each_key(entries: Column) -> Column:
     return _let(F.reverse(entries["key"]), keep)
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

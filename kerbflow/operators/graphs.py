@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.session import materialize
 
+# PageRank steps that run as one plan before their result is stored and checked.
+_STEPS_PER_PASS = 8
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge ``(src, dst, ...)`` once in either direction."""
@@ -78,15 +81,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     solve ``x = 1 + damping * (x along the edges)`` and scale ``x`` to a sum of 1.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    steps = edges.join(leaving, "src").select("src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("share"))
+    share = damping * F.col("weight") / F.col("leaving")
+    moving = edges.join(leaving, "src").select("src", "dst", share.alias("share"))
+    # A loop that carries nothing keeps each node in the result, and shows its value of the step before.
     staying = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    steps = materialize(steps.union(staying))
+    steps = materialize(moving.union(staying))
 
     scores = nodes.withColumn("x", F.lit(1 / (1 - damping)))
     while True:
-        for _ in range(8):
+        for _ in range(_STEPS_PER_PASS):
             scores = (
-                steps.join(scores.select(F.col("node").alias("src"), "x"), "src")
+                steps.join(scores.select(F.col("node").alias("src"), "x").hint("shuffle_hash"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(
                     (1 + F.sum(F.col("share") * F.col("x"))).alias("x"),
@@ -107,6 +112,7 @@ def communities(links: DataFrame) -> DataFrame:
     links, so each is connected.
     """
     links = materialize(links)
+    total = links.agg(F.sum("weight")).first()[0]
     strengths = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     pull = F.col("weight") / F.col("strength")
     ties = (
@@ -114,21 +120,22 @@ def communities(links: DataFrame) -> DataFrame:
         .groupBy("src")
         .agg(F.min_by("dst", F.struct(-pull, "dst")).alias("dst"))
     )
-    labels = merges = connected_components(ties)
-    total = links.agg(F.sum("weight")).first()[0]
-    groups = links
-    while not merges.isEmpty():
-        groups = materialize(relabel(groups, merges).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        merges = materialize(_best_mergers(groups, total))
-        labels = compose(labels, merges)
-    return materialize(labels.join(strengths, "node"))
+    labels = connected_components(ties)
+    groups = _contract(links, labels)
+    while not (mergers := materialize(_best_mergers(groups, total))).isEmpty():
+        groups, labels = _contract(groups, mergers), materialize(compose(labels, mergers))
+    return labels.join(strengths, "node")
+
+
+def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return materialize(relabel(links, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 def _best_mergers(links: DataFrame, total: int) -> DataFrame:
     """``(node, label)`` for the linked pairs that gain most from each other, and gain at all."""
     strengths = links.groupBy("src").agg(F.sum("weight").cast("double").alias("strength"))
     weighed = links.join(strengths, "src").join(strengths.toDF("dst", "other_strength"), "dst")
-    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total
+    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / F.lit(total)
     pair = F.struct(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
     choices = (
         weighed.where((F.col("src") != F.col("dst")) & (gain > 0))

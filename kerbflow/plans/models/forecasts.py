@@ -95,30 +95,26 @@ def space_occupancy_forecast(
     # From here on a space has at most one row per step of the history and the week.
     space = Window.partitionBy("parking_space_id")
     until = F.lead("since", 1, steps).over(space.orderBy("since"))
-    past = F.col("number") < 0
-    series = (
+    past, occupied = F.col("number") < 0, F.col("occupied")
+    week = (
         grid.withColumns({"until": until, "last_known": F.max("known").over(space)["occupied"]})
         .dropna(subset=["last_known"])
         .withColumn("number", F.explode(F.sequence("since", F.col("until") - 1)))
-        .withColumns(
-            {
-                "forecast_at": _after(start, F.col("number"), step),
-                "seen": (past & F.col("occupied")).cast("int"),
-                "times": past.cast("int"),
-            }
+        .groupBy("parking_space_id", "last_known", F.pmod("number", steps).alias("slot"))
+        .agg(
+            F.count_if(past & occupied).alias("seen"),
+            F.count_if(past).alias("times"),
+            F.bool_or(~past & occupied).alias("occupied"),
         )
+        .withColumn("forecast_at", _after(start, F.col("slot"), step))
     )
     time_of_day = ["parking_space_id", F.hour("forecast_at"), F.minute("forecast_at")]
     overall = _pooled(F.lit(0.5), 2, space)
     at_that_time = _pooled(overall, 4, Window.partitionBy(*time_of_day))
     usual = _pooled(at_that_time, 16, Window.partitionBy(*time_of_day, is_weekend("forecast_at")))
-    fresh = F.exp(-F.col("number") * (step / _PERSISTENCE))
-    probability = fresh * F.col("last_known").cast("double") + (1 - fresh) * F.col("usual")
-    return (
-        series.withColumn("usual", usual)
-        .where(~past)
-        .select("parking_space_id", "forecast_at", probability.alias("probability"), "occupied")
-    )
+    fresh = F.exp(-F.col("slot") * (step / _PERSISTENCE))
+    probability = fresh * F.col("last_known").cast("double") + (1 - fresh) * usual
+    return week.select("parking_space_id", "forecast_at", probability.alias("probability"), "occupied")
 
 
 def _after(start: datetime, count: Column, step: timedelta) -> Column:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from kerbflow.functions.times import whole_seconds
 from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.plans.folders import Data, Work
 from kerbflow.records.activities import ACTIVITY_CAPTURE, decode_activities
+from kerbflow.sinks.archive import DailyArchive
 from kerbflow.sources.capture import Cursor
-from kerbflow.storage import Storage
 
 _FIELDS = ("id", "activity_type", "vehicle_id", "parking_lot_id", "event_time")
 _SCHEMA = (
@@ -22,30 +21,29 @@ _SCHEMA = (
 
 def activity_archive_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Archive the activity topic, if that is not done yet, then repair the days that capture missed."""
-    data, path = Data(spark, data_dir), Work(spark, work_dir).path("activity_archive")
-    if not Storage(spark, path).exists():
-        build_archive(data.read("activity_messages"), path)
-    backfill(data.read("activity_logs"), data.cursor("activity_logs"), path)
-    return spark.read.schema(_SCHEMA).parquet(path).select("event_date", *_FIELDS, "origin")
+    data = Data(spark, data_dir)
+    archive = DailyArchive(spark, Work(spark, work_dir).path("activity_archive"), _SCHEMA, "event_date")
+    if not archive.exists():
+        archive.create(first_messages(data.read("activity_messages")))
+    backfill(archive, data.read("activity_logs"), data.cursor("activity_logs"))
+    return archive.read().select("event_date", *_FIELDS, "origin")
 
 
-def build_archive(messages: DataFrame, path: str) -> None:
-    """Store the first message of each activity id."""
+def first_messages(messages: DataFrame) -> DataFrame:
+    """The first timed message of each activity id, as archive rows."""
     activities = decode_activities(messages).withColumnRenamed("activity_log_id", "id")
     ranked = activities.dropna(subset=["id", "event_time"]).select(*_FIELDS, F.bitwise_not("seq").alias("rank"))
-    _by_day(latest_per_key(ranked, ["id"], ["rank"]), "topic").parquet(path)
+    return _archive_rows(latest_per_key(ranked, ["id"], ["rank"]), "topic")
 
 
-def backfill(activity_logs: DataFrame, cursor: Cursor, path: str) -> None:
-    """Replace each day that has a row beyond ``cursor`` by the table's rows. Other days are not touched."""
-    dated = activity_logs.dropna(subset=["logged_at"]).withColumn("day", F.to_date("logged_at"))
-    affected = dated.where(ACTIVITY_CAPTURE.beyond(cursor)).select("day").distinct()
-    # One row per calendar day is small whatever the table holds.
-    rows = dated.join(F.broadcast(affected), "day", "left_semi").withColumn("event_time", whole_seconds("logged_at"))
-    _by_day(rows, "database").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def backfill(archive: DailyArchive, activity_logs: DataFrame, cursor: Cursor) -> None:
+    """Replace each day that has a row beyond ``cursor`` by all the table's rows of that day."""
+    timed = activity_logs.dropna(subset=["logged_at"]).withColumn("event_time", whole_seconds("logged_at"))
+    rows = _archive_rows(timed, "database")
+    # There is at most one of these per calendar day, whatever the table holds.
+    affected = rows.where(ACTIVITY_CAPTURE.beyond(cursor)).select("event_date").distinct().collect()
+    archive.replace_days(rows, sorted(row.event_date for row in affected))
 
 
-def _by_day(rows: DataFrame, origin: str) -> DataFrameWriter:
-    """Rebalancing gives quiet days one file each, and spreads a busy day over several tasks."""
-    shaped = rows.select(*_FIELDS, F.lit(origin).alias("origin"), F.to_date("event_time").alias("event_date"))
-    return shaped.hint("rebalance", "event_date").write.partitionBy("event_date")
+def _archive_rows(rows: DataFrame, origin: str) -> DataFrame:
+    return rows.select(*_FIELDS, F.lit(origin).alias("origin"), F.to_date("event_time").alias("event_date"))

@@ -13,7 +13,7 @@ from kerbflow.operators.timeline import Timeline, previous
 from kerbflow.plans.folders import Data
 from kerbflow.plans.traffic.stays import lot_sizes
 from kerbflow.records.activities import lot_entries
-from kerbflow.records.sensors import decode_readings
+from kerbflow.records.sensors import timed_readings
 from kerbflow.schemas import FREE, OCCUPIED
 from kerbflow.session import materialize
 
@@ -37,8 +37,8 @@ def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Data(spark, data_dir)
     sensors = data.read("sensors")
-    clear = decode_readings(data.read("sensor_messages")).where(F.col("state").isin(OCCUPIED, FREE))
-    readings = materialize(clear.select("seq", "arrived_at", "sensor_id", "state", "created_at").dropna())
+    clear = timed_readings(data.read("sensor_messages")).where(F.col("state").isin(OCCUPIED, FREE))
+    readings = materialize(clear.select("seq", "arrived_at", "sensor_id", "state", "created_at"))
     days = materialize(_sensor_days(readings, sensors, data.read("parking_spaces")))
 
     lead = micros_between("arrived_at", "created_at") / MICROS_PER_SECOND

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.envelopes import unwrap_envelope
-from kerbflow.functions.json import decode_json
+from kerbflow.functions.json import compute_once, decode_json
 from kerbflow.functions.times import parse_time
 from kerbflow.operators.joins import lookup
 from kerbflow.records.faults import fault
@@ -35,6 +35,12 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def timed_readings(messages: DataFrame) -> DataFrame:
+    """The decoded messages that name a sensor and have a readable time."""
+    readings = compute_once(decode_readings(messages), "created_at", F.col("created_at"))
+    return readings.dropna(subset=["sensor_id", "created_at"])
+
+
 def active_only(sensors: DataFrame) -> DataFrame:
     """Sensors whose ``is_active`` is true; null counts as switched off."""
     return sensors.where(F.col("is_active") == F.lit(True))
@@ -53,8 +59,8 @@ def lookup_lots(rows: DataFrame, parking_spaces: DataFrame) -> DataFrame:
 
 def space_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings fit for analysis: a clear state and time, from an active sensor of a space."""
-    readings = decode_readings(messages).select("seq", "sensor_id", "vehicle_id", "state", "created_at")
-    clear = readings.where(F.col("state").isin(OCCUPIED, FREE) & F.col("created_at").isNotNull())
+    readings = timed_readings(messages).select("seq", "sensor_id", "vehicle_id", "state", "created_at")
+    clear = readings.where(F.col("state").isin(OCCUPIED, FREE))
     return lookup_sensors(clear, sensors.dropna(subset=["parking_space_id"]))
 
 

@@ -22,10 +22,24 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+}
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the cluster has chosen a state store: keep state off the heap, save only its changes,
+# and use one store per partition of a join instead of four.
+ROCKSDB_SETTINGS = {
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+# On a local disk, Spark's default way of renaming checkpoint files starts several processes each time.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -40,7 +54,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     preferred = dict(PREFERRED_SETTINGS)
+    if spark.conf.get(_STATE_STORE, None) is None:
+        preferred.update(ROCKSDB_SETTINGS)
     if _is_local(spark):
+        preferred.update(LOCAL_SETTINGS)
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:

@@ -68,9 +68,9 @@ class ArchivedLog:
 
     def stream(self) -> DataFrame:
         # The stream source accepts a single file only when it is named by a pattern.
-        folder, _, name = self.path.rstrip("/").rpartition("/")
+        folder, slash, name = self.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(self._schema).options(recursiveFileLookup="true")
-        return self._shaped(reader.parquet(f"{folder or '.'}/{{{name}}}"))
+        return self._shaped(reader.parquet(f"{folder}{slash}{{{name}}}"))
 
     def read(self) -> DataFrame:
         return self._shaped(self._scan())

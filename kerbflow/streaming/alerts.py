@@ -81,17 +81,23 @@ def pair_with_versions(
     Works on tables and on streams. A stream forgets rows only as far as both inputs have advanced,
     so activities stay in the state for as long as no version arrives.
     """
-    return interval_join(
-        with_lateness(activities.drop("arrived_at"), "event_time", lateness),
-        with_lateness(versions.drop("version_arrived_at"), "updated_at", lateness),
+
+    def watermarked(rows: DataFrame, time: str, clock: str) -> DataFrame:
+        # Spark's first watermark is the epoch, and would drop a row of that very second as late.
+        return with_lateness(rows.withColumn(clock, valid_until(time, timedelta(seconds=1))), clock, lateness)
+
+    pairs = interval_join(
+        watermarked(activities.drop("arrived_at"), "event_time", "activity_clock"),
+        watermarked(versions.drop("version_arrived_at"), "updated_at", "version_clock"),
         keys=("vehicle_id", "id"),
-        times=("event_time", "updated_at"),
+        times=("activity_clock", "version_clock"),
         row_ids=("seq", "version_seq"),
         within=horizon,
         how=how,
         hot_events=hot_activities,
         hot_versions=hot_versions,
     )
+    return pairs.drop("activity_clock", "version_clock")
 
 
 def start_alerts(

@@ -13,7 +13,7 @@ from kerbflow.functions.times import seconds_between, valid_until
 from kerbflow.operators.joins import as_of_join
 from kerbflow.operators.timeline import Timeline, following, max_before
 from kerbflow.records.activities import decode_activities, movements
-from kerbflow.records.sensors import decode_readings, lookup_lots, lookup_sensors
+from kerbflow.records.sensors import lookup_lots, lookup_sensors, timed_readings
 from kerbflow.records.vehicles import lookup_vehicles, vehicle_versions
 from kerbflow.schemas import OCCUPIED
 from kerbflow.session import cached
@@ -228,7 +228,7 @@ def start_searches(
     )
     settler = Settler(runner, job, rule, output, lateness)
     entered = movements(decode_activities(activities.stream())).where("entering").drop("entering")
-    parked = decode_readings(readings.stream()).where(F.col("state") == OCCUPIED).select(
+    parked = timed_readings(readings.stream()).where(F.col("state") == OCCUPIED).select(
         "seq", "arrived_at", "sensor_id", "vehicle_id", F.col("created_at").alias("event_time")
     )
     both = entered.withColumn("input", F.lit("entries")).unionByName(

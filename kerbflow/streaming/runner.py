@@ -81,8 +81,9 @@ class Runner:
 
 
 def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS) -> DataFrame:
-    """Let Spark close windows and forget rows once ``time`` has moved ``delay`` past them."""
-    return rows.withWatermark(time, f"{delay // timedelta(milliseconds=1)} milliseconds")
+    """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them."""
+    # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
+    return rows.withWatermark(time, f"{delay // timedelta(milliseconds=1) + 1} milliseconds")
 
 
 def batch_seq() -> Column:

@@ -14,7 +14,7 @@ from kerbflow.functions.times import micros
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.messages import route_messages, to_messages
 from kerbflow.operators.timeline import Timeline, previous
-from kerbflow.records.sensors import SPACE_FIELDS, decode_readings, lookup_sensors, to_update_rows
+from kerbflow.records.sensors import SPACE_FIELDS, decode_readings, lookup_sensors, timed_readings, to_update_rows
 from kerbflow.schemas import FREE, MESSAGES, OCCUPIED, SENSOR_TOPIC, TABLES
 from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder
@@ -172,7 +172,7 @@ def start_availability(
 
     if not table.exists():
         recount("load")
-    valid = decode_readings(readings.stream()).dropna(subset=["state", "created_at"])
+    valid = timed_readings(readings.stream()).dropna(subset=["state"])
     return runner.start(job, valid.select("seq", "sensor_id", "state"), handle)
 
 
@@ -204,8 +204,7 @@ def start_bursts(
 
     With ``lateness``, a burst is instead stored once it is over, and then forgotten.
     """
-    timed = decode_readings(readings.stream()).select("sensor_id", "state", "created_at")
-    timed = timed.dropna(subset=["sensor_id", "created_at"])
+    timed = timed_readings(readings.stream()).select("sensor_id", "state", "created_at")
     if lateness is None:
         return runner.start("bursts", find_bursts(timed, gap, min_messages), table.replace, "complete")
     closing = find_bursts(with_lateness(timed, "created_at", lateness), gap, min_messages)
