@@ -138,7 +138,10 @@ def start_version_pairs(
     horizon: timedelta = HORIZON,
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Append matching pairs at once, and an unmatched activity when no version can still arrive."""
+    """Append matching pairs at once, and an unmatched activity when no version can still arrive.
+
+    After a restart, Spark releases unmatched activities only once each input has sent something new.
+    """
     job = "version_pairs"
     pairs = pair_with_versions(
         timed_activities(activities.stream()),

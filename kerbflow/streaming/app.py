@@ -25,17 +25,31 @@ CAPTURES = {
 }
 POLL_INTERVAL = "5 seconds"
 
+# Each job comes after those that feed it.
+ALL_JOBS = (
+    *CAPTURES,
+    "alerts",
+    "hourly_counts",
+    "hourly_hashes",
+    "visit_counts",
+    "visit_hashes",
+    "routing",
+    "space_states",
+    "space_envelopes",
+    "space_updates",
+)
+
 
 def run_app(spark: SparkSession, settings: Settings, drain: bool = False) -> None:
     """Run the settings' jobs until one fails or, with ``drain``, until all input is worked off.
 
     Started again with the same folder, every job goes on where it stopped.
     """
+    unknown = set(settings.jobs) - set(ALL_JOBS)
+    if unknown:
+        raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {ALL_JOBS}")
     runner = Runner(configure(spark), f"{settings.folder}/progress", settings.interval)
     streams = _stream_jobs(runner, settings)
-    unknown = set(settings.jobs) - {*CAPTURES, *streams}
-    if unknown:
-        raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {[*CAPTURES, *streams]}")
 
     starts = []
     for job, (table, capture, topic) in CAPTURES.items():
@@ -46,11 +60,12 @@ def run_app(spark: SparkSession, settings: Settings, drain: bool = False) -> Non
             poller.catch_up()
             if not drain:
                 starts.append(partial(_start_polling, runner, job, poller))
-    run_together([*starts, *[start for job, start in streams.items() if job in settings.jobs]], drain)
+    starts += [streams[job] for job in ALL_JOBS if job in streams and job in settings.jobs]
+    run_together(starts, drain)
 
 
 def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], StreamingQuery]]:
-    """Every job, after those that feed it. Nothing is opened for a job that is not started."""
+    """How to start each stream. Nothing is opened for one that is not started."""
     spark = runner.spark
     source, topic = partial(settings.source, spark), partial(settings.topic, spark)
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)

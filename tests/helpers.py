@@ -99,7 +99,9 @@ class Feed(FolderTopic):
         messages = [(self.sent + number, arrived_at, key, value) for number, value in enumerate(values, start=1)]
         self.sent += len(values)
         self.path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow(messages, MESSAGES), self.path / f"{self.sent:06d}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow(messages, MESSAGES), self.path / "_draft")
+        (self.path / "_draft").rename(self.path / f"{self.sent:06d}.parquet")
 
 
 def plain(value):
