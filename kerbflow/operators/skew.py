@@ -24,10 +24,24 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def hashes_of(spark: SparkSession, keys: Sequence[Sequence[Column]]) -> list[int]:
+    """The :func:`key_hash` of each of a few literal keys."""
+    return list(spark.range(0, 1, 1, 1).select(*[key_hash(key) for key in keys]).first()) if keys else []
+
+
 def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS, str(DEFAULT_MIN_PIECE_ROWS)))
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows whose keys are uneven.
+
+    Spark would run the join in the aggregate's own partitions, where it can neither split a skewed
+    one nor learn that the aggregate is small enough to broadcast. One more shuffle allows both.
+    """
+    return summary.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """How many pieces to cut each oversized key into, by :func:`key_hash`.

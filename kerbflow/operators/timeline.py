@@ -27,6 +27,7 @@ from kerbflow.operators.skew import (
     SAMPLES_PER_PIECE,
     HotKeys,
     find_hot_keys,
+    hashes_of,
     key_hash,
     min_piece_rows,
 )
@@ -175,7 +176,7 @@ def _whole_table(rows: DataFrame) -> HotKeys:
     spark, total = rows.sparkSession, rows.count()
     most_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
     pieces = min(most_pieces, max(PIECES_PER_PARTITION, total // min_piece_rows(spark)))
-    only_key = spark.range(1).select(key_hash([])).first()[0]
+    (only_key,) = hashes_of(spark, [[]])
     return HotKeys({only_key: pieces}, max(1, math.ceil(total / pieces)))
 
 

@@ -33,15 +33,13 @@ def hourly_demand_forecast(
     """Forecast each lot's entries for the 168 hours from ``start``, beside the actual ones so far."""
     hour = floor_div(micros_between(F.lit(start), "logged_at"), micros(_HOUR))
     oldest = -(history // _HOUR)
+    seen, actual = F.count_if(hour.between(oldest, -1)), F.count_if(hour >= 0)
     slot, first = F.col("slot"), F.col("first_hour")
     counted = (
         lot_entries(Data(spark, data_dir).read("activity_logs"))
         .where(hour < _WEEK_HOURS)
         .groupBy("parking_lot_id", F.pmod(hour, _WEEK_HOURS).alias("slot"))
-        .agg(
-            F.struct(F.count_if(hour.between(oldest, -1)).alias("seen"), F.count_if(hour >= 0).alias("actual")).alias("counts"),
-            F.min(hour).alias("first_hour"),
-        )
+        .agg(F.struct(seen.alias("seen"), actual.alias("actual")).alias("counts"), F.min(hour).alias("first_hour"))
         .groupBy("parking_lot_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("by_slot"),

@@ -4,7 +4,8 @@ WITH logs AS (
     UNION ALL SELECT 'sensor_messages', * FROM sensor_messages
 ), bodies AS (
     SELECT source_table, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
-        CASE WHEN json_valid(msg_value) THEN CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value::JSON END END AS body
+        CASE WHEN json_valid(msg_value)
+            THEN CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value::JSON END END AS body
     FROM logs
 ), fields AS (
     SELECT source_table, arrived_at, unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind

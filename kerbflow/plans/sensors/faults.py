@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MICROS_PER_SECOND, micros, micros_between
 from kerbflow.operators.joins import lookup
+from kerbflow.operators.skew import splittable
 from kerbflow.operators.timeline import Timeline, previous
 from kerbflow.plans.folders import Data
 from kerbflow.plans.traffic.stays import lot_sizes
@@ -90,8 +91,9 @@ def _sensor_days(readings: DataFrame, sensors: DataFrame, parking_spaces: DataFr
 
 def _daily_demand(data: Data) -> DataFrame:
     """Each lot's entries per space and day, by its gates."""
-    entries = lot_entries(data.read("activity_logs")).groupBy("parking_lot_id", F.to_date("logged_at").alias("day")).count()
-    sized = entries.join(lot_sizes(data.read("parking_spaces")), "parking_lot_id")
+    entries = lot_entries(data.read("activity_logs")).withColumn("day", F.to_date("logged_at"))
+    counted = entries.groupBy("parking_lot_id", "day").count()
+    sized = counted.join(lot_sizes(data.read("parking_spaces")), "parking_lot_id")
     return sized.select("parking_lot_id", "day", (F.col("count") / F.col("spaces")).alias("demand"))
 
 
@@ -108,8 +110,8 @@ def _behaviour(days: DataFrame, demand: DataFrame) -> DataFrame:
     # A sensor has one row per day here.
     history = Window.partitionBy("sensor_id").orderBy("day")
     spells = (
-        days.join(demand, ["parking_lot_id", "day"], "left")
-        .join(used, ["parking_space_id", "day"], "left")
+        days.join(splittable(demand), ["parking_lot_id", "day"], "left")
+        .join(splittable(used), ["parking_space_id", "day"], "left")
         .withColumn("spell", F.when(~changed, F.count_if(changed).over(history)))
         .groupBy("sensor_id", "spell")
         .agg(

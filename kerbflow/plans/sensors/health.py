@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MICROS_PER_SECOND, floor_div, micros, micros_between, seconds_between, time_bucket
+from kerbflow.operators.skew import splittable
 from kerbflow.operators.timeline import Timeline, following, last_known, previous, running_sum
 from kerbflow.plans.folders import Data
 from kerbflow.records.sensors import active_only, decode_readings, lookup_sensors, space_readings
@@ -67,7 +68,7 @@ def sensor_disagreements(
     data = Data(spark, data_dir)
     sensors = active_only(data.read("sensors"))
     shared_spaces = sensors.groupBy("parking_space_id").count().where(F.col("count") > 1)
-    paired = sensors.join(shared_spaces, "parking_space_id", "left_semi")
+    paired = sensors.join(splittable(shared_spaces), "parking_space_id", "left_semi")
     readings = materialize(space_readings(data.read("sensor_messages"), paired).drop("vehicle_id"))
 
     compared = Timeline.of(readings, ["sensor_id"], ["created_at", "seq"]).add(before=previous("state")).rows

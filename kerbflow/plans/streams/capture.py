@@ -22,7 +22,7 @@ from kerbflow.sources.capture import Cursor, Poller
 from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming.alerts import start_alerts
 from kerbflow.streaming.counts import HOURLY_KEYSPACE, start_hourly_counts, start_serving
-from kerbflow.streaming.gates import start_replica, vehicle_replica
+from kerbflow.streaming.replica import start_replica, vehicle_replica
 
 _CAPTURES = {"activity_logs": (ACTIVITY_CAPTURE, ACTIVITY_TOPIC), "vehicles": (VEHICLE_CAPTURE, VEHICLE_TOPIC)}
 

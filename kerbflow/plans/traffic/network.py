@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.graphs import both_ways, communities, page_rank
+from kerbflow.operators.skew import splittable
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import trips, vehicle_entries
 from kerbflow.session import materialize
@@ -46,7 +47,7 @@ def lot_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = _flows(Data(spark, data_dir).read("activity_logs"))
     links = both_ways(flows).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     members = communities(links)
-    districts = members.groupBy("label").agg(F.min("node").alias("district_id"))
+    districts = splittable(members.groupBy("label").agg(F.min("node").alias("district_id")))
     return members.join(districts, "label").select(F.col("node").alias("parking_lot_id"), "district_id", "strength")
 
 

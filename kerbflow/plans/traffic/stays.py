@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import dates_touched, hour_start
+from kerbflow.functions.times import dates_touched, hour_start, seconds_between
 from kerbflow.operators.aggregates import exact_distribution
-from kerbflow.operators.timeline import Timeline, following, running_sum
+from kerbflow.operators.skew import splittable
+from kerbflow.operators.timeline import Timeline, following, last_known, running_sum
 from kerbflow.plans.folders import Data, Work
 from kerbflow.records.activities import closed_stays, pair_stays
 from kerbflow.records.vehicles import lookup_vehicles
@@ -73,10 +74,10 @@ def hourly_occupancy(stays: DataFrame) -> DataFrame:
 def lot_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each lot's greatest number of vehicles at once per day, and when it was first reached."""
     data = Data(spark, data_dir)
+    levels = lot_levels(closed_stays(data.read("activity_logs"))).rows
     peaks = (
-        lot_levels(closed_stays(data.read("activity_logs")))
-        .where(F.col("inside") > 0)
-        .withColumn("stay_date", F.explode(dates_touched("since", "until")))
+        levels.where(F.col("inside") > 0)
+        .withColumn("stay_date", F.explode(dates_touched("since", "then.since")))
         .withColumn("since", F.greatest("since", F.col("stay_date").cast("timestamp")))
         .groupBy("parking_lot_id", "stay_date")
         .agg(
@@ -87,16 +88,33 @@ def lot_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.join(lot_sizes(data.read("parking_spaces")), "parking_lot_id", "left").fillna({"spaces": 0})
 
 
-def lot_levels(stays: DataFrame) -> DataFrame:
-    """How many stays are ``inside`` each lot from ``since`` up to ``until``, the next movement there."""
-    changes = _ends(stays).groupBy("parking_lot_id", "instant").agg(F.sum("change").alias("change"))
-    timeline = Timeline.of(materialize(changes), ["parking_lot_id"], ["instant"])
-    levels = timeline.add(inside=running_sum("change"), then=following("instant")).rows
-    return levels.select(
-        "parking_lot_id", F.col("instant").alias("since"), F.col("then.instant").alias("until"), "inside"
+def lot_full_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which a lot held at least as many vehicles as it has spaces."""
+    data = Data(spark, data_dir)
+    levels = lot_levels(closed_stays(data.read("activity_logs")), lot_sizes(data.read("parking_spaces")))
+    full, was_full = F.col("inside") >= F.col("spaces"), F.col("inside") - F.col("change") >= F.col("spaces")
+    periods = levels.where(full).add(full_from=last_known(F.when(~was_full, F.col("since"))))
+    return (
+        periods.rows.groupBy("parking_lot_id", "full_from", "spaces")
+        .agg(F.max("then.since").alias("full_until"), F.max("inside").alias("peak"))
+        .withColumn("full_seconds", seconds_between("full_from", "full_until"))
+        .select("parking_lot_id", "full_from", "full_until", "full_seconds", "peak", "spaces")
     )
 
 
+def lot_levels(stays: DataFrame, lots: DataFrame | None = None) -> Timeline:
+    """How many stays are ``inside`` each lot from ``since`` until its next movement, at ``then.since``.
+
+    ``lots``, if given, limits this to its lots and adds its columns.
+    """
+    grouped = _ends(stays).groupBy("parking_lot_id", F.col("instant").alias("since"))
+    changes = grouped.agg(F.sum("change").alias("change"))
+    if lots is not None:
+        changes = changes.join(splittable(lots), "parking_lot_id")
+    timeline = Timeline.of(materialize(changes), ["parking_lot_id"], ["since"])
+    return timeline.add(inside=running_sum("change"), then=following("since"))
+
+
 def lot_sizes(parking_spaces: DataFrame) -> DataFrame:
     return parking_spaces.groupBy("parking_lot_id").agg(F.count("*").alias("spaces"))
 

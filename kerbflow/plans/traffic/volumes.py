@@ -30,7 +30,11 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_vehicle = (
         data.read("activity_logs")
         .groupBy("parking_lot_id", F.to_date("logged_at").alias("activity_date"), "vehicle_id")
-        .agg(F.count("*").alias("movements"), F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
+        .agg(
+            F.count("*").alias("movements"),
+            F.count_if(is_entry()).alias("entries"),
+            F.count_if(is_exit()).alias("exits"),
+        )
     )
     grain = F.coalesce(
         *[F.when(F.grouping_id() == _grouping_id(dimensions, kept), name) for name, kept in _GRAINS.items()]

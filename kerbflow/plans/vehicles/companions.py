@@ -9,31 +9,33 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import time_bucket, valid_until
 from kerbflow.operators.joins import as_of_join
+from kerbflow.operators.skew import splittable
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import vehicle_entries
 from kerbflow.records.vehicles import lookup_vehicles, tracked_only
 from kerbflow.session import materialize
 
 _PAIR = ["tracked_vehicle_id", "companion_id"]
+_CELL = ["parking_lot_id", "stretch"]
+_TRACKED_DAY = ["tracked_vehicle_id", "day"]
 
 
 def tracked_vehicle_companions(
-    spark: SparkSession, data_dir: str, within: timedelta = timedelta(seconds=30), min_days: int = 2
+    spark: SparkSession, data_dir: str, within: timedelta = timedelta(seconds=30)
 ) -> DataFrame:
-    """Find the vehicles that enter a lot ``within`` a tracked vehicle's entry on several days."""
+    """Find the vehicles that enter a lot ``within`` a tracked vehicle's entry on two or more days."""
     data = Data(spark, data_dir)
-    entries = vehicle_entries(data.read("activity_logs"))
-    tracked = lookup_vehicles(entries, tracked_only(data.read("vehicles")), [])
-    meetings = materialize(_meetings(tracked, entries, within))
+    entries, tracked = vehicle_entries(data.read("activity_logs")), tracked_only(data.read("vehicles"))
+    meetings = _meetings(materialize(_spans(entries, within)), tracked, within)
     regular = (
         meetings.groupBy(*_PAIR)
         .agg(F.count_distinct("day").alias("meeting_days"), F.count_distinct("parking_lot_id").alias("distinct_lots"))
-        .where(F.col("meeting_days") >= min_days)
+        .where(F.col("meeting_days") > 1)
     )
     # A meeting knows only a bound on its time; the tracked vehicle's last entry up to it is the time.
     met = as_of_join(
         materialize(meetings.join(regular, _PAIR)),
-        tracked.withColumnRenamed("vehicle_id", "tracked_vehicle_id"),
+        lookup_vehicles(entries, tracked, []).withColumnRenamed("vehicle_id", "tracked_vehicle_id"),
         ["tracked_vehicle_id", "parking_lot_id"],
         ("latest", "logged_at"),
         ("companion_id", "id"),
@@ -42,31 +44,57 @@ def tracked_vehicle_companions(
     return met.groupBy(*_PAIR, "meeting_days", "distinct_lots").agg(F.max("entry.logged_at").alias("last_met"))
 
 
-def _meetings(tracked: DataFrame, entries: DataFrame, within: timedelta) -> DataFrame:
-    """One row per pair, lot and day with a meeting, and the ``latest`` time that it can have.
+def _spans(entries: DataFrame, within: timedelta) -> DataFrame:
+    """A vehicle's first and last entry per lot, day and stretch of length ``within``.
 
-    A vehicle's entries are first reduced to one span per lot and stretch of length ``within``. Only
-    spans of the same or neighbouring stretches can meet, and they do exactly if their ends are
-    close enough, so repeated reads add no pairs.
+    Only spans of the same or neighbouring stretches can meet, and they do exactly if their ends
+    are close enough, so repeated reads add no work.
     """
+    stretch, day = time_bucket("logged_at", within).alias("stretch"), F.to_date("logged_at").alias("day")
+    grouped = entries.groupBy("parking_lot_id", stretch, day, "vehicle_id")
+    return grouped.agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
 
-    def spans(rows: DataFrame) -> DataFrame:
-        stretch, day = time_bucket("logged_at", within).alias("stretch"), F.to_date("logged_at").alias("day")
-        grouped = rows.groupBy("parking_lot_id", stretch, day, "vehicle_id")
-        return grouped.agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
 
-    own = spans(tracked).withColumnRenamed("vehicle_id", "tracked_vehicle_id")
-    nearby = own.withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
-    others = spans(entries).select(
-        "parking_lot_id",
-        "stretch",
+def _meetings(spans: DataFrame, tracked: DataFrame, within: timedelta) -> DataFrame:
+    """One row per pair, lot and day with a meeting, for at least all pairs that meet on two days.
+
+    Such a pair also meets on some other day than the tracked vehicle's most crowded one. So that
+    day need not be paired up: it is enough to look there for the companions of the other days.
+    This keeps a crowd, such as a flood of rows with one timestamp, from yielding all its pairs.
+    """
+    others = spans.select(
+        *_CELL,
         F.col("vehicle_id").alias("companion_id"),
         valid_until("first", -within).alias("reach_from"),
         valid_until("last", within).alias("reach_to"),
     )
+    crowds = spans.groupBy(*_CELL).agg(F.count("*").alias("crowd"))
+    own = materialize(
+        lookup_vehicles(spans, tracked, [])
+        .withColumnRenamed("vehicle_id", "tracked_vehicle_id")
+        .withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+        .join(splittable(crowds), _CELL)
+    )
+    crowded = splittable(_crowded_days(own))
+    paired = materialize(_met(own.join(crowded, _TRACKED_DAY, "left_anti").join(others, _CELL)))
+    suspects = splittable(paired.select(*_PAIR).distinct())
+    looked_up = own.join(crowded, _TRACKED_DAY, "left_semi").join(suspects, "tracked_vehicle_id")
+    return paired.union(materialize(_met(looked_up.join(others, [*_CELL, "companion_id"]))))
+
+
+def _crowded_days(own: DataFrame) -> DataFrame:
+    """Each tracked vehicle's most crowded day, where looking companions up costs less than pairing."""
+    days = own.groupBy(*_TRACKED_DAY).agg(F.sum("crowd").alias("pairs"), F.count("*").alias("cells"))
+    worst = days.groupBy("tracked_vehicle_id").agg(
+        F.max(F.struct("pairs", "cells", "day")).alias("worst"), F.sum("pairs").alias("all_pairs")
+    )
+    lookups = (F.col("all_pairs") - F.col("worst.pairs")).cast("double") * F.col("worst.cells")
+    return worst.where(lookups < F.col("worst.pairs")).select("tracked_vehicle_id", "worst.day")
+
+
+def _met(candidates: DataFrame) -> DataFrame:
     return (
-        nearby.join(others, ["parking_lot_id", "stretch"])
-        .where(F.col("tracked_vehicle_id") != F.col("companion_id"))
+        candidates.where(F.col("tracked_vehicle_id") != F.col("companion_id"))
         .where((F.col("reach_from") <= F.col("last")) & (F.col("first") <= F.col("reach_to")))
         .groupBy(*_PAIR, "parking_lot_id", "day")
         .agg(F.max(F.least("last", "reach_to")).alias("latest"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.plates import normal_plate
 from kerbflow.operators.graphs import connected_components
+from kerbflow.operators.skew import splittable
 from kerbflow.operators.timeline import Timeline, running_sum
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import closed_stays
@@ -65,7 +66,7 @@ def cloned_plate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Data(spark, data_dir)
     plates = _plates(data.read("vehicles"))
     sharing = materialize(plates.join(_shared(plates), "plate", "left_semi"))
-    moves = materialize(data.read("activity_logs").join(sharing, "vehicle_id", "left_semi"))
+    moves = data.read("activity_logs").join(sharing, "vehicle_id", "left_semi")
     stays = materialize(closed_stays(moves).join(sharing, "vehicle_id"))
 
     has_length = F.col("left_at") > F.col("entered_at")
@@ -96,7 +97,7 @@ def vehicle_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vehicle_id").alias("src"), F.col("first_vehicle").alias("dst")
     )
     labels = connected_components(links)
-    groups = materialize(labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size")))
+    groups = splittable(labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size")))
     members = labels.join(groups, "label").withColumnRenamed("node", "vehicle_id")
     return (
         carried.select("vehicle_id")
@@ -115,6 +116,6 @@ def _plates(vehicles: DataFrame) -> DataFrame:
 
 
 def _shared(plates: DataFrame) -> DataFrame:
-    """The plates of more than one vehicle. Stored, so that Spark can size and split joins with them."""
+    """The plates of more than one vehicle, each with the first of them."""
     holders = plates.dropna().groupBy("plate").agg(F.min("vehicle_id").alias("first_vehicle"), F.count("*").alias("n"))
-    return materialize(holders.where(F.col("n") > 1).drop("n"))
+    return splittable(holders.where(F.col("n") > 1).drop("n"))

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 
 from kerbflow.records.sensors import SPACE_FIELDS
 from kerbflow.schemas import DEVICE_TOPIC, TABLES
+from kerbflow.sinks.batches import BatchFolder, MustStayEmpty
 from kerbflow.sinks.hashes import HashStore, RedisHashes, folder_hashes
 from kerbflow.sinks.jdbc import JdbcUpdates
 from kerbflow.sinks.keyed import UpdateTarget
 from kerbflow.sources.kafka import KafkaTopic
 from kerbflow.sources.tables import Database, JdbcTable, ParquetTable, Table
 from kerbflow.sources.topics import ArchivedLog, FolderTopic, Source, Topic
-from kerbflow.streaming.spaces import space_table
+from kerbflow.streaming.spaces import REJECTS, space_table
 
 DEFAULT_JOBS = ("alerts", "hourly_counts", "space_states", "space_envelopes")
 
@@ -38,11 +39,18 @@ class Settings:
     Topics are in Kafka if there are ``brokers``; ``archives`` names topics to read from an
     exported log instead. Tables are in the database if there is a ``database_url``, or else
     Parquet files in ``table_folder``. Hashes are in Redis if there is a ``redis_url``.
+
+    ``close_hours`` bounds the state of the hourly counts, at the price of dropping late messages.
+    ``spaces_by_event_time`` keeps a delayed update from overwriting a fresher one.
     """
 
     folder: str
     jobs: Sequence[str] = DEFAULT_JOBS
     interval: str = "0 seconds"
+    close_hours: bool = False
+    spaces_by_event_time: bool = False
+    fail_on_rejects: bool = False
+    hot_vehicles: Sequence[int] = ()
     brokers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     archives: Mapping[str, str] = field(default_factory=dict)
@@ -81,11 +89,16 @@ class Settings:
         return ParquetTable(spark, f"{self.table_folder}/{name}.parquet", TABLES[name])
 
     def spaces(self, spark: SparkSession) -> UpdateTarget:
-        if self.database_url:
-            return JdbcUpdates(
-                spark, self._database(), "parking_spaces", ["id"], SPACE_FIELDS, connections=self.database_connections
-            )
-        return space_table(spark, f"{self.folder}/parking_spaces")
+        if not self.database_url:
+            return space_table(spark, f"{self.folder}/parking_spaces", self.spaces_by_event_time)
+        newer_by = "updated_at" if self.spaces_by_event_time else None
+        return JdbcUpdates(
+            spark, self._database(), "parking_spaces", ["id"], SPACE_FIELDS, newer_by, self.database_connections
+        )
+
+    def rejects(self, spark: SparkSession, job: str) -> BatchFolder:
+        kind = MustStayEmpty if self.fail_on_rejects else BatchFolder
+        return kind(spark, f"{self.folder}/rejects/{job}", REJECTS)
 
     def hashes(self, spark: SparkSession, keyspace: str) -> HashStore:
         if self.redis_url:

@@ -38,3 +38,12 @@ class BatchFolder:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(recursiveFileLookup="true")
         return reader.parquet(self.folder.path)
+
+
+class MustStayEmpty(BatchFolder):
+    """A folder for rejects, for a job that should rather stop than go on without a message."""
+
+    def append(self, rows: DataFrame, token: str) -> None:
+        super().append(rows, token)
+        if not rows.isEmpty():
+            raise ValueError(f"some messages were rejected; they are in {self.folder.path}/{token}")

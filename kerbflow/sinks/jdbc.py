@@ -16,9 +16,9 @@ from kerbflow.sources.tables import Database, read_table
 class JdbcUpdates:
     """Sets ``fields`` on existing rows of a table, which is never created or inserted into.
 
-    Of a batch's changes to one key, the greatest in ``order`` wins. With ``newer_by``, a change
-    is skipped if the stored row has a later value in that column. The database must support
-    ``MERGE`` (PostgreSQL 15 or later).
+    Of the changes to one key, the one with the highest ``seq`` wins. With ``newer_by``, that column
+    decides first, and a change is skipped if the stored row has a later value there. The database
+    must support ``MERGE`` (PostgreSQL 15 or later).
     """
 
     spark: SparkSession
@@ -26,7 +26,6 @@ class JdbcUpdates:
     name: str
     keys: Sequence[str]
     fields: Sequence[str]
-    order: Sequence[str] = ("seq",)
     newer_by: str | None = None
     connections: int = 16
 
@@ -34,7 +33,8 @@ class JdbcUpdates:
         read_table(self.spark, self.database, self.name).select(*self.keys, *self.fields)
 
     def update(self, changes: DataFrame, token: str) -> None:
-        winners = latest_per_key(changes, self.keys, self.order).select(*self.keys, *self.fields)
+        order = [self.newer_by, "seq"] if self.newer_by else ["seq"]
+        winners = latest_per_key(changes, self.keys, order).select(*self.keys, *self.fields)
         update_table(winners, self.database, self.name, self.keys, self.newer_by, self.connections)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyarrow import RecordBatch
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,14 +53,14 @@ def timed_activities(messages: DataFrame) -> DataFrame:
     )
 
 
-def edited_versions(messages: DataFrame) -> DataFrame:
-    """The vehicle messages that can match an activity: those with an id and a time of edit."""
-    versions = decode_vehicles(messages).dropna(subset=["id", "updated_at"])
-    return versions.select(
+def edited_versions(messages: DataFrame, time: Column | str = "updated_at") -> DataFrame:
+    """The vehicle messages that can match an activity: those with an id and a ``time`` to count from."""
+    versions = decode_vehicles(messages).withColumn("updated_at", whole_seconds(time))
+    return versions.dropna(subset=["id", "updated_at"]).select(
         F.col("seq").alias("version_seq"),
         F.col("arrived_at").alias("version_arrived_at"),
         "id",
-        whole_seconds("updated_at").alias("updated_at"),
+        "updated_at",
         "license_plate",
         "is_tracked",
         "owner_id",
@@ -107,15 +107,20 @@ def start_alerts(
     target: Topic,
     horizon: timedelta = HORIZON,
     lateness: timedelta = LATENESS,
+    version_time: Column | str = "updated_at",
+    hot_vehicles: Sequence[int] = (),
 ) -> StreamingQuery:
     """Publish an alert for each activity and each tracked version of its vehicle within reach.
 
-    Untracking a vehicle does not silence its older versions; see :func:`start_latest_version_alerts`.
+    Nothing in the first batch, the backlog, is late. Untracking a vehicle does not silence its older
+    versions; see :func:`start_latest_version_alerts`. A vehicle that was never edited raises no
+    alert, unless ``version_time`` falls back to ``created_at``. ``hot_vehicles`` names vehicles that
+    will be very busy, for a job that starts without a backlog to show it.
     """
     job = "alerts"
 
     def tracked_versions(messages: DataFrame) -> DataFrame:
-        return tracked_only(edited_versions(messages))
+        return tracked_only(edited_versions(messages, version_time))
 
     pairs = pair_with_versions(
         timed_activities(activities.stream()),
@@ -123,7 +128,7 @@ def start_alerts(
         "inner",
         horizon,
         lateness,
-        runner.hot_keys(job, activities, timed_activities, "vehicle_id"),
+        runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles),
         runner.hot_keys(job, vehicles, tracked_versions, "id"),
     )
     alerts = pairs.withColumnRenamed("event_time", "timestamp")
@@ -198,8 +203,10 @@ def start_latest_version_alerts(
         decide=partial(judge_by_latest_version, horizon=horizon),
     )
     moves = timed_activities(activities.stream()).dropna(subset=["vehicle_id"])
-    edits = edited_versions(vehicles.stream()).withColumnsRenamed(
-        {"version_seq": "seq", "version_arrived_at": "arrived_at", "id": "vehicle_id", "updated_at": "event_time"}
+    edits = (
+        edited_versions(vehicles.stream())
+        .withColumnsRenamed({"version_seq": "seq", "version_arrived_at": "arrived_at"})
+        .withColumnsRenamed({"id": "vehicle_id", "updated_at": "event_time"})
     )
     events = moves.withColumns({"input": F.lit("activities"), "expires": F.col("event_time")}).unionByName(
         edits.withColumns({"input": F.lit("vehicles"), "expires": valid_until("event_time", horizon)}),

@@ -13,7 +13,6 @@ from kerbflow.records.activities import ACTIVITY_CAPTURE
 from kerbflow.records.vehicles import VEHICLE_CAPTURE
 from kerbflow.session import configure
 from kerbflow.settings import Settings
-from kerbflow.sinks.batches import BatchFolder
 from kerbflow.sources.capture import Poller
 from kerbflow.streaming import alerts, counts, spaces
 from kerbflow.streaming.runner import Runner, run_together
@@ -69,15 +68,17 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
     spark = runner.spark
     source, topic = partial(settings.source, spark), partial(settings.topic, spark)
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)
-
-    def rejects(job: str) -> BatchFolder:
-        return BatchFolder(spark, f"{settings.folder}/rejects/{job}", spaces.REJECTS)
-
+    rejects = partial(settings.rejects, spark)
+    start_counts = counts.start_closing_hourly_counts if settings.close_hours else counts.start_hourly_counts
     return {
         "alerts": lambda: alerts.start_alerts(
-            runner, source(schemas.ACTIVITY_TOPIC), source(schemas.VEHICLE_TOPIC), topic(schemas.ALERT_TOPIC)
+            runner,
+            source(schemas.ACTIVITY_TOPIC),
+            source(schemas.VEHICLE_TOPIC),
+            topic(schemas.ALERT_TOPIC),
+            hot_vehicles=settings.hot_vehicles,
         ),
-        "hourly_counts": lambda: counts.start_hourly_counts(
+        "hourly_counts": lambda: start_counts(
             runner, source(schemas.ACTIVITY_TOPIC), table("vehicles"), topic(schemas.HOURLY_COUNT_TOPIC)
         ),
         "hourly_hashes": lambda: counts.start_serving(

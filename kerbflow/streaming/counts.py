@@ -95,8 +95,8 @@ def start_lot_hour_counts(runner: Runner, activities: Source, vehicles: Table, t
     measures["other_type"] = 1 - sum(measures.values())
     counts = windowed_sums(
         typed.withColumn("direction", direction), "event_time", measures, by=["parking_lot_id", "direction"]
-    )
-    return runner.start("lot_hour_counts", counts.withColumnRenamed("window_start", "hour_start"), table.upsert, "update")
+    ).withColumnRenamed("window_start", "hour_start")
+    return runner.start("lot_hour_counts", counts, table.upsert, "update")
 
 
 def visit_counts(activities: DataFrame, types: Sequence[str] | None = None) -> DataFrame:

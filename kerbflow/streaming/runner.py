@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbflow.operators.skew import HotKeys, find_hot_keys
+from kerbflow.operators.skew import HotKeys, find_hot_keys, hashes_of
+from kerbflow.session import shuffle_partitions
 from kerbflow.sources.topics import Source, Topic
 from kerbflow.storage import Storage
 
@@ -45,15 +46,17 @@ class Runner:
         return (notes / name).read_json()
 
     def hot_keys(
-        self, job: str, source: Source, decode: Callable[[DataFrame], DataFrame], key: str
+        self, job: str, source: Source, decode: Callable[[DataFrame], DataFrame], key: str, expected: Sequence[int] = ()
     ) -> HotKeys:
-        """The keys that were hot in the backlog when the job first started.
+        """The keys that were hot in the backlog when the job first started, and the ``expected`` ones.
 
         They decide in which partition a row's state lives, so they hold for the job's whole life.
         """
 
         def find() -> list[tuple[int, int]]:
-            return list(find_hot_keys(source.read(), [key], decode).pieces.items())
+            named = hashes_of(self.spark, [[F.lit(value).cast("long")] for value in expected])
+            found = find_hot_keys(source.read(), [key], decode).pieces
+            return list({**dict.fromkeys(named, shuffle_partitions(self.spark)), **found}.items())
 
         return HotKeys(dict(self.remember(job, f"hot_{key}", find)))
 

@@ -6,7 +6,6 @@ Derby runs inside the session's JVM and opens no port, which is enough in local
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
 
 import pytest
 
@@ -20,6 +19,7 @@ from kerbflow.sources.topics import FolderTopic
 from tests.helpers import at, frame, ms, rows
 
 CHANGES = "id long, state string, vehicle_id long, updated_at timestamp, seq long"
+EXACT = at(hours=1, microseconds=147413)
 
 
 @pytest.fixture
@@ -63,15 +63,20 @@ def test_capture_asks_the_database_only_for_new_rows(spark, database, tmp_path):
     assert [value[:7] for _, value in rows(topic.read(), "seq", "msg_value")] == ['{"id":2', '{"id":1']
 
 
-@pytest.mark.parametrize("newer_by, second", [(None, ("in", 5, at(days=-1))), ("updated_at", ("out", None, at()))])
-def test_updates_set_nulls_insert_nothing_and_can_be_repeated(spark, database, newer_by, second):
+@pytest.mark.parametrize(
+    "newer_by, expected",
+    [
+        (None, [(1, 7, "out", None, EXACT), (2, 7, "in", 5, at(days=-1))]),
+        ("updated_at", [(1, 7, "in", 3, at(hours=2)), (2, 7, "out", None, at())]),
+    ],
+)
+def test_updates_set_nulls_insert_nothing_and_can_be_repeated(spark, database, newer_by, expected):
     table = load(spark, database, "parking_spaces", [(1, 7, "in", 42, at()), (2, 7, "out", None, at())])
-    exact = at(hours=1) + timedelta(microseconds=147413)
-    changes = [(1, "in", 3, at(hours=2), 1), (1, "out", None, exact, 2), (2, "in", 5, at(days=-1), 3), (9, "in", 1, at(), 4)]
-    target = JdbcUpdates(spark, database, "parking_spaces", ["id"], SPACE_FIELDS, newer_by=newer_by)
+    changes = [(1, "in", 3, at(hours=2), 1), (1, "out", None, EXACT, 2), (2, "in", 5, at(days=-1), 3)]
+    target = JdbcUpdates(spark, database, "parking_spaces", ["id"], SPACE_FIELDS, newer_by)
     for _ in range(2):
-        target.update(frame(spark, changes, CHANGES), "token")
-        assert rows(table.read()) == [(1, 7, "out", None, exact), (2, 7, *second)]
+        target.update(frame(spark, [*changes, (9, "in", 1, at(), 4)], CHANGES), "token")
+        assert rows(table.read()) == expected
     names = read_table(spark, database, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
     assert rows(names, "TABLENAME") == [("PARKING_SPACES",)]
 

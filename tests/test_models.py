@@ -12,15 +12,11 @@ import pytest
 
 from kerbflow.plans.models.dwell import DwellModel, dwell_time_prediction
 from kerbflow.plans.models.forecasts import hourly_demand_forecast, space_occupancy_forecast
-from kerbflow.plans.models.habits import (
-    arrival_profiles,
-    assign_segments,
-    next_lot_prediction,
-    vehicle_type_inference,
-    vehicle_usage_segments,
-)
+from kerbflow.plans.models.next_lots import next_lot_prediction
+from kerbflow.plans.models.segments import arrival_profiles, assign_segments, vehicle_usage_segments
+from kerbflow.plans.models.vehicle_types import vehicle_type_inference
 from kerbflow.plans.sensors.faults import sensor_fault_scores
-from kerbflow.plans.sensors.repairs import repair_missing_gate_events
+from kerbflow.plans.sensors.repairs import repair_missing_gate_events, repaired_occupancy_hourly
 from kerbflow.schemas import TABLES, VEHICLE_TYPES
 from tests.awkward import awkward_tables
 from tests.helpers import at, frame, query, reading, rows, write_tables
@@ -214,3 +210,18 @@ def test_repairs_pair_up_with_their_counterparts(splitting, tmp_path):
     write_tables(data, part=1, activity_logs=[(-1 - counterpart, *rest) for counterpart, *rest in repairs])
     pairs = set(query(data, "SELECT least(entry_id, exit_id), greatest(entry_id, exit_id) FROM closed_stays"))
     assert len(repairs) > 100 and {(-1 - counterpart, counterpart) for counterpart, *_ in repairs} <= pairs
+
+
+def test_repaired_occupancy_counts_a_stay_whose_exit_was_missed(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        activity_logs=[(1, "in", 5, at(minutes=10), 1), (2, "in", 1, at(), 1), (3, "out", 1, at(hours=9), 1)],
+        sensors=[("a", 7, True, None)],
+        parking_spaces=[(7, 1, None, None, None)],
+        sensor_messages=[
+            (1, at(), None, reading("a", "in", at(minutes=12), 5)),
+            (2, at(), None, reading("a", "out", at(hours=2, minutes=30))),
+        ],
+    )
+    expected = [(1, at(), 0, 1, 0), (1, at(hours=1), 1, 0, 0), (1, at(hours=2), 1, 0, 1)]
+    assert rows(repaired_occupancy_hourly(spark, str(data))) == expected

@@ -12,13 +12,16 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kerbflow.plans.folders import Work
 from kerbflow.plans.streams.capture import database_to_alerts, database_to_hourly_hashes
 from kerbflow.schemas import TABLES
+from kerbflow.sinks.batches import MustStayEmpty
 from kerbflow.streaming import alerts, counts, gates, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
-from tests.helpers import Feed, activity, at, frame, reading, rows, version, write_tables
+from tests.helpers import EPOCH, Feed, activity, at, frame, reading, rows, version, write_tables
 
 
 class Rows:
@@ -247,3 +250,21 @@ def test_a_second_run_over_unchanged_tables_publishes_nothing(spark, tmp_path, j
 
     write_tables(data, part=1, activity_logs=[(2, "out", 1, at(hours=1, minutes=5), 1)])
     assert rows(run()) != first
+
+
+def test_a_strict_job_stops_at_a_bad_message_and_keeps_it(spark, work, readings):
+    rejects = MustStayEmpty(spark, work.path("rejects"), spaces.REJECTS)
+    readings.send("{", key="7")
+    with pytest.raises(StreamingQueryException, match="rejected"):
+        finish(spaces.start_space_envelopes(work.runner, readings, work.topic("envelopes"), rejects))
+    assert rows(rejects.read(), "msg_value") == [("{",)]
+
+
+def test_alerts_can_count_from_creation_and_spread_a_vehicle_known_to_be_busy(work, moves, edits):
+    topic, never_edited = work.topic("alerts"), version(1, None)
+    edits.send(never_edited)
+    moves.send(*[activity(id, "in", 1, EPOCH + timedelta(days=id)) for id in range(40)])
+    options = {"version_time": F.coalesce("updated_at", "created_at"), "hot_vehicles": [1]}
+    finish(alerts.start_alerts(work.runner, moves, edits, topic, **options))
+    assert sorted(int(key) for (key,) in rows(topic.read(), "msg_key")) == list(range(31))
+    assert [pieces for _, pieces in work.runner.remember("alerts", "hot_vehicle_id", list)] == [2]
