@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from kerbflow.plans import catalog
 from kerbflow.session import new_session
 from kerbflow.settings import Settings
 from kerbflow.streaming.app import run_app
+from kerbflow.streaming.progress import ProgressLog
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,7 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:32} {catalog.summary(job)}")
     elif options.command == "app":
-        run_app(new_session(), Settings.load(options.settings), options.drain)
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("kerbflow").setLevel(logging.INFO)
+        settings, spark = Settings.load(options.settings), new_session()
+        spark.streams.addListener(ProgressLog())
+        run_app(spark, settings, options.drain)
     else:
         job = jobs[options.job]
         if options.work and "work_dir" not in catalog.parameters(job):

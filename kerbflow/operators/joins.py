@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import valid_until
+from kerbflow.functions.times import time_bucket, valid_until
 from kerbflow.operators.skew import HotKeys
 from kerbflow.operators.timeline import Timeline, last_known
 
@@ -52,6 +52,7 @@ def interval_join(
     ``keys``, ``times`` and ``row_ids`` each name a column of ``events`` and one of ``versions``.
     On watermarked streams the time bound is what lets Spark forget old rows. A key that is hot on
     one side is spread over several state partitions, and the other side's rows are copied to each.
+    Tables are also joined on stretches of time, so that a long history adds no comparisons.
     """
     if hot_versions and how != "inner":
         raise ValueError("events can be copied to the pieces of a hot key only in an inner join")
@@ -59,6 +60,10 @@ def interval_join(
     condition = (F.col(event_key) == F.col(version_key)) & F.col(event_time).between(
         F.col(version_time), valid_until(version_time, within)
     )
+    if not events.isStreaming and within:
+        first_stretch = time_bucket(version_time, within)
+        versions = versions.withColumn("_stretch", F.explode(F.array(first_stretch, first_stretch + 1)))
+        condition &= time_bucket(event_time, within) == F.col("_stretch")
     if hot_events:
         events = events.withColumn("_event_salt", hot_events.salt([event_key], row_ids[0]))
         versions = versions.withColumn("_event_copy", hot_events.every_salt([version_key]))
@@ -68,7 +73,7 @@ def interval_join(
         events = events.withColumn("_version_copy", hot_versions.every_salt([event_key]))
         condition &= F.col("_version_salt") == F.col("_version_copy")
     joined = events.join(versions, condition, how)
-    return joined.drop("_event_salt", "_event_copy", "_version_salt", "_version_copy")
+    return joined.drop("_stretch", "_event_salt", "_event_copy", "_version_salt", "_version_copy")
 
 
 def as_of_join(

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import hour_start, valid_until, whole_seconds
+from kerbflow.functions.times import hour_start
 from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.timeline import Timeline, max_before
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import decode_activities
 from kerbflow.records.sensors import decode_readings, to_update_rows
-from kerbflow.records.vehicles import VEHICLE_FIELDS, decode_vehicles, lookup_vehicles, tracked_only, vehicle_versions
+from kerbflow.records.vehicles import VEHICLE_FIELDS, decode_vehicles, lookup_vehicles, vehicle_versions
 from kerbflow.schemas import MOTOR_TYPES
 from kerbflow.session import materialize
-from kerbflow.streaming.alerts import HORIZON
 
 
 def activity_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,25 +128,6 @@ def dropped_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_tracked_activities(spark: SparkSession, data_dir: str, horizon: timedelta = HORIZON) -> DataFrame:
-    """Count each tracked vehicle's movements that its present record is too old, or too bare, to alert on."""
-    data = Data(spark, data_dir)
-    timed = data.read("activity_logs").dropna(subset=["logged_at"])
-    tracked = lookup_vehicles(timed, tracked_only(data.read("vehicles")), ["license_plate", "updated_at"])
-    expired = whole_seconds("logged_at") > valid_until(whole_seconds("updated_at"), horizon)
-    reason = F.when(F.col("updated_at").isNull(), "never_updated").when(expired, "expired")
-    return (
-        tracked.withColumn("reason", reason)
-        .dropna(subset=["reason"])
-        .groupBy("vehicle_id", "license_plate", "reason")
-        .agg(
-            F.count("*").alias("missed"),
-            F.min("logged_at").alias("first_missed"),
-            F.max("logged_at").alias("last_missed"),
-        )
-    )
-
-
 def unknown_vehicle_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vehicles that gates logged but the vehicles table lacks, and whether it once had them."""
     data = Data(spark, data_dir)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.plans.folders import Data, Work
 from kerbflow.schemas import ALERT_TOPIC
-from kerbflow.streaming import alerts
+from kerbflow.streaming import alerts, cooldown
 
 
 def tracked_vehicle_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -18,6 +21,18 @@ def tracked_vehicle_alerts(spark: SparkSession, data_dir: str, work_dir: str | N
     return topic.read().select("msg_key", "msg_value")
 
 
+def backfilled_vehicle_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, streamed: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Raise the tracked-vehicle alerts of a long history by a plain join, and stream only its last day."""
+    data, work = Data(spark, data_dir), Work(spark, work_dir)
+    newest = data.log("activity_messages", spread=False).read().agg(F.unix_seconds(F.max("arrived_at"))).first()[0]
+    cutover = None if newest is None else datetime.fromtimestamp(newest, UTC) - streamed
+    activities, vehicles, topic = data.log("activity_messages"), data.log("vehicle_messages"), work.topic(ALERT_TOPIC)
+    alerts.start_alerts(work.runner, activities, vehicles, topic, backfill_until=cutover).awaitTermination()
+    return topic.read().select("msg_key", "msg_value")
+
+
 def activity_version_left_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pair each activity with its vehicle's versions of the 30 days before, keeping the unmatched."""
     data, work = Data(spark, data_dir), Work(spark, work_dir)
@@ -40,7 +55,7 @@ def alerts_latest_version(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Notify of each tracked vehicle at most once in six hours, counting what was held back."""
     data, work = Data(spark, data_dir), Work(spark, work_dir)
-    output = work.batches("notifications", alerts.NOTIFICATIONS)
-    query = alerts.start_cooldown(work.runner, data.log("activity_messages"), data.table("vehicles"), output)
+    output = work.batches("notifications", cooldown.NOTIFICATIONS)
+    query = cooldown.start_cooldown(work.runner, data.log("activity_messages"), data.table("vehicles"), output)
     query.awaitTermination()
     return output.read()

@@ -12,8 +12,9 @@ from kerbflow.records.activities import trips, vehicle_entries
 from kerbflow.session import materialize
 
 # Two lots become candidates if they agree on both minimum hashes of some band. At an overlap of
-# 0.2 that fails with probability (1 - 0.2^2)^192, or 0.04%; at 0.01 it happens to 2% of pairs.
+# 0.2 that fails for about 0.1% of pairs; at 0.01 it happens to 2% of them.
 _BANDS = 192
+_BINS = 512
 # Each lot's sketch keeps up to 2^12 hashes: exact below that, and within about 0.01 above.
 _SKETCH_BITS = 12
 
@@ -58,14 +59,8 @@ def approx_lot_overlap(spark: SparkSession, data_dir: str, min_overlap: float =
     lot's vehicles measures them. The default cut lies well below 0.2, the overlap worth acting on.
     """
     entries = vehicle_entries(Data(spark, data_dir).read("activity_logs"))
-    audiences = materialize(entries.select(F.col("parking_lot_id").alias("lot"), "vehicle_id").distinct())
-    minima = [F.min(F.xxhash64("vehicle_id", "band", F.lit(row))) for row in range(2)]
-    buckets = materialize(
-        audiences.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy("lot", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
+    visits = entries.select(F.col("parking_lot_id").alias("lot"), "vehicle_id")
+    buckets = materialize(_band_buckets(visits))
     pairs = (
         buckets.withColumnRenamed("lot", "lot_a")
         .join(buckets.withColumnRenamed("lot", "lot_b"), "bucket")
@@ -73,7 +68,7 @@ def approx_lot_overlap(spark: SparkSession, data_dir: str, min_overlap: float =
         .select("lot_a", "lot_b")
         .distinct()
     )
-    sketches = audiences.groupBy("lot").agg(F.theta_sketch_agg("vehicle_id", _SKETCH_BITS).alias("sketch"))
+    sketches = visits.groupBy("lot").agg(F.theta_sketch_agg("vehicle_id", _SKETCH_BITS).alias("sketch"))
     for side in ("a", "b"):
         pairs = pairs.join(sketches.toDF(f"lot_{side}", f"sketch_{side}"), f"lot_{side}")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
@@ -82,5 +77,23 @@ def approx_lot_overlap(spark: SparkSession, data_dir: str, min_overlap: float =
     return measured.where(F.col("overlap") >= min_overlap)
 
 
+def _band_buckets(visits: DataFrame) -> DataFrame:
+    """``(lot, bucket)`` for each band, by one-permutation hashing (Li, Owen and Zhang, 2012).
+
+    Each visit is hashed once, and a lot keeps the least hash in each bin. The bands then draw from
+    the bins that are filled, so their cost does not grow with the number of vehicles.
+    """
+    hashed = F.xxhash64("vehicle_id")
+    bins = visits.groupBy("lot", F.pmod(hashed, _BINS).alias("bin")).agg(F.min(hashed).alias("least"))
+    draws = [F.min_by("least", F.xxhash64("bin", "band", F.lit(draw))) for draw in range(2)]
+    return (
+        bins.repartition("lot")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy("lot", "band")
+        .agg(F.xxhash64("band", *draws).alias("bucket"))
+        .drop("band")
+    )
+
+
 def _flows(activity_logs: DataFrame) -> DataFrame:
     return materialize(trips(activity_logs).groupBy("src", "dst").agg(F.count("*").alias("weight")))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.json import decode_json
-from kerbflow.functions.times import epoch_to_event_time, epoch_to_time, seconds_between
+from kerbflow.functions.times import epoch_to_event_time, epoch_to_time, micros, micros_between, seconds_between
 from kerbflow.operators.timeline import Timeline, following, previous
 from kerbflow.records.faults import fault
-from kerbflow.schemas import ACTIVITY_MESSAGE, ENTRY, EXITS
+from kerbflow.schemas import ACTIVITY_MESSAGE, ENTRY, EXITS, UNREAD_VEHICLE
 from kerbflow.sources.capture import capture_inserts
 
+# Two reads of one direction at one lot within this time are a single passage.
+DOUBLE_READ = timedelta(minutes=2)
+
 ACTIVITY_CAPTURE = capture_inserts(
     {
         "id": "id",
@@ -49,6 +54,14 @@ def decode_activities(messages: DataFrame) -> DataFrame:
     )
 
 
+def timed_activities(messages: DataFrame) -> DataFrame:
+    """The decoded messages that have a time, of whatever type."""
+    activities = decode_activities(messages).dropna(subset=["event_time"])
+    return activities.select(
+        "seq", "arrived_at", "activity_log_id", "activity_type", "vehicle_id", "parking_lot_id", "event_time"
+    )
+
+
 def movements(activities: DataFrame) -> DataFrame:
     """The decoded messages that say which vehicle entered or left which lot, and when."""
     complete = activities.dropna(subset=["vehicle_id", "parking_lot_id", "event_time"])
@@ -72,6 +85,28 @@ def lot_entries(activity_logs: DataFrame) -> DataFrame:
     return activity_logs.where(is_entry()).dropna(subset=["parking_lot_id", "logged_at"])
 
 
+def gate_steps(activity_logs: DataFrame) -> DataFrame:
+    """Each entry or exit with the vehicle's one ``before`` and the one ``then``.
+
+    The id that stands for unread plates is many vehicles, and is left out.
+    """
+    moves = gate_rows(activity_logs).where(F.col("vehicle_id") != UNREAD_VEHICLE).withColumn("entering", is_entry())
+    fields = ["id", "logged_at", "parking_lot_id", "entering"]
+    timeline = Timeline.of(moves.drop("activity_type"), ["vehicle_id"], ["logged_at", "id"])
+    return timeline.add(before=previous(*fields), then=following(*fields)).rows
+
+
+def is_other_end(neighbour: Column) -> Column:
+    """Whether a neighbour in :func:`gate_steps` went the other way at the same lot."""
+    return (neighbour["parking_lot_id"] == F.col("parking_lot_id")) & (neighbour["entering"] != F.col("entering"))
+
+
+def is_same_passage(neighbour: Column) -> Column:
+    """Whether a neighbour in :func:`gate_steps` is a second read of the same movement."""
+    same_gate = (neighbour["parking_lot_id"] == F.col("parking_lot_id")) & (neighbour["entering"] == F.col("entering"))
+    return same_gate & (F.abs(micros_between("logged_at", neighbour["logged_at"])) <= micros(DOUBLE_READ))
+
+
 def pair_stays(activity_logs: DataFrame) -> DataFrame:
     """One row per entry, with the exit that ends it.
 

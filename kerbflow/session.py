@@ -24,6 +24,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Recording the Python line behind every column takes several calls to the JVM each, in every batch.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -45,7 +48,7 @@ LOCAL_SETTINGS = {
 
 def new_session(name: str = "kerbflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

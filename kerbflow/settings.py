@@ -6,6 +6,7 @@ import os
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,7 @@ class Settings:
 
     ``close_hours`` bounds the state of the hourly counts, at the price of dropping late messages.
     ``spaces_by_event_time`` keeps a delayed update from overwriting a fresher one.
+    ``backfill_alerts_until`` keeps the activities before that time out of the alert stream's state.
     """
 
     folder: str
@@ -51,6 +53,7 @@ class Settings:
     spaces_by_event_time: bool = False
     fail_on_rejects: bool = False
     hot_vehicles: Sequence[int] = ()
+    backfill_alerts_until: datetime | None = None
     brokers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     archives: Mapping[str, str] = field(default_factory=dict)

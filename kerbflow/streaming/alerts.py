@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyarrow import RecordBatch
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import micros, valid_until, whole_seconds
-from kerbflow.operators.aggregates import latest_per_key
+from kerbflow.functions.times import valid_until, whole_seconds
 from kerbflow.operators.joins import as_of_join, interval_join
 from kerbflow.operators.messages import to_messages
 from kerbflow.operators.skew import HotKeys
-from kerbflow.operators.timeline import Timeline, max_before, running_sum
-from kerbflow.records.activities import decode_activities
-from kerbflow.records.vehicles import decode_vehicles, lookup_vehicles, tracked_only
+from kerbflow.records.activities import timed_activities
+from kerbflow.records.vehicles import decode_vehicles, tracked_only
 from kerbflow.schemas import ALERT_MESSAGE
-from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder, conform
-from kerbflow.sinks.keyed import KeyedTable
-from kerbflow.sources.tables import Table
 from kerbflow.sources.topics import Source, Topic
 from kerbflow.streaming.runner import LATENESS, Runner, with_lateness
 from kerbflow.streaming.settling import Rule, Settler
 
 # How long after an edit a vehicle's version still applies to its movements.
 HORIZON = timedelta(days=30)
-COOLDOWN = timedelta(hours=6)
 
 VERSION_PAIRS = (
     "activity_seq long, version_seq long, activity_log_id long, vehicle_id long, event_time timestamp,"
@@ -40,17 +33,6 @@ LATEST_VERSION_ALERTS = (
     "seq long, activity_log_id long, vehicle_id long, license_plate string, parking_lot_id long,"
     " event_time timestamp, activity_type string, owner_id long"
 )
-NOTIFICATIONS = (
-    "seq long, activity_log_id long, vehicle_id long, parking_lot_id long, event_time timestamp,"
-    " suppressed_before long"
-)
-
-
-def timed_activities(messages: DataFrame) -> DataFrame:
-    activities = decode_activities(messages).dropna(subset=["event_time"])
-    return activities.select(
-        "seq", "arrived_at", "activity_log_id", "activity_type", "vehicle_id", "parking_lot_id", "event_time"
-    )
 
 
 def edited_versions(messages: DataFrame, time: Column | str = "updated_at") -> DataFrame:
@@ -109,6 +91,7 @@ def start_alerts(
     lateness: timedelta = LATENESS,
     version_time: Column | str = "updated_at",
     hot_vehicles: Sequence[int] = (),
+    backfill_until: datetime | None = None,
 ) -> StreamingQuery:
     """Publish an alert for each activity and each tracked version of its vehicle within reach.
 
@@ -116,23 +99,33 @@ def start_alerts(
     versions; see :func:`start_latest_version_alerts`. A vehicle that was never edited raises no
     alert, unless ``version_time`` falls back to ``created_at``. ``hot_vehicles`` names vehicles that
     will be very busy, for a job that starts without a backlog to show it.
+
+    The whole backlog passes through the stream's state. For a long one, give ``backfill_until``:
+    when the job first starts, a plain join publishes the alerts of all earlier activities, and the
+    stream is left with the rest. The alerts are the same.
     """
     job = "alerts"
 
     def tracked_versions(messages: DataFrame) -> DataFrame:
         return tracked_only(edited_versions(messages, version_time))
 
-    pairs = pair_with_versions(
-        timed_activities(activities.stream()),
-        tracked_versions(vehicles.stream()),
-        "inner",
-        horizon,
-        lateness,
-        runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles),
-        runner.hot_keys(job, vehicles, tracked_versions, "id"),
-    )
-    alerts = pairs.withColumnRenamed("event_time", "timestamp")
-    return runner.write_topic(job, to_messages(alerts, "activity_log_id", ALERT_MESSAGE.names), target)
+    moves, versions = timed_activities(activities.stream()), tracked_versions(vehicles.stream())
+    if until := runner.remember(job, "cutover", lambda: backfill_until and backfill_until.isoformat()):
+        cutover = F.lit(until).cast("timestamp")
+        earlier = timed_activities(activities.read()).where(F.col("event_time") < cutover)
+        history = pair_with_versions(earlier, tracked_versions(vehicles.read()), "inner", horizon)
+        runner.once(job, "backfill", partial(target.publish, alert_messages(history)))
+        moves = moves.where(F.col("event_time") >= cutover)
+        versions = versions.where(valid_until("updated_at", horizon) >= cutover)
+
+    hot_activities = runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles)
+    hot_versions = runner.hot_keys(job, vehicles, tracked_versions, "id")
+    pairs = pair_with_versions(moves, versions, "inner", horizon, lateness, hot_activities, hot_versions)
+    return runner.write_topic(job, alert_messages(pairs), target)
+
+
+def alert_messages(pairs: DataFrame) -> DataFrame:
+    return to_messages(pairs.withColumnRenamed("event_time", "timestamp"), "activity_log_id", ALERT_MESSAGE.names)
 
 
 def start_version_pairs(
@@ -214,65 +207,3 @@ def start_latest_version_alerts(
     )
     settler = Settler(runner, job, rule, output, lateness)
     return runner.start(job, events, settler.handle), settler
-
-
-def space_out(candidates: DataFrame, waits: DataFrame, cooldown: timedelta) -> DataFrame:
-    """The candidates to send, each with its ``position`` among its vehicle's candidates.
-
-    ``waits`` holds each vehicle's last notification from earlier batches, which is returned too,
-    with no seq and a position that accounts for what was suppressed since.
-
-    Whether one candidate is sent depends on the one sent before, so the last step is a scan in
-    order. Only a candidate later than all before it can be sent, which leaves that scan at most
-    one row per vehicle and second, however many messages there are.
-    """
-    numbered = Timeline.of(candidates, ["vehicle_id"], ["seq"]).add(
-        position=running_sum(F.lit(1)), newest=max_before("event_time")
-    )
-    advancing = numbered.rows.where(F.col("newest").isNull() | (F.col("event_time") > F.col("newest")))
-    carried = waits.select("vehicle_id", "event_time", (-F.col("suppressed")).alias("position"))
-    contenders = advancing.drop("newest").unionByName(carried, allowMissingColumns=True)
-    contenders = contenders.withColumn("micros", F.unix_micros("event_time"))
-    wait = micros(cooldown)
-
-    def keep_sent(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        last_vehicle = free_from = None
-        for batch in batches:
-            sent = []
-            for vehicle, time in zip(batch["vehicle_id"].to_pylist(), batch["micros"].to_pylist()):
-                sent.append(vehicle != last_vehicle or time >= free_from)
-                if sent[-1]:
-                    last_vehicle, free_from = vehicle, time + wait
-            yield batch.filter(sent)
-
-    in_order = contenders.repartition("vehicle_id").sortWithinPartitions("vehicle_id", "position")
-    return in_order.mapInArrow(keep_sent, contenders.schema).drop("micros")
-
-
-def start_cooldown(
-    runner: Runner, activities: Source, vehicles: Table, output: BatchFolder, cooldown: timedelta = COOLDOWN
-) -> StreamingQuery:
-    """Notify of a tracked vehicle's movement unless the last notification is within ``cooldown``."""
-    job = "cooldown"
-    waits = KeyedTable(
-        runner.spark,
-        runner.folder(job, "waits"),
-        "vehicle_id long, event_time timestamp, suppressed long",
-        ["vehicle_id"],
-    )
-
-    def handle(batch: DataFrame, token: str) -> None:
-        tracked = lookup_vehicles(batch, tracked_only(vehicles.read()), [])
-        with cached(tracked) as candidates:
-            with cached(space_out(candidates, waits.read(among=candidates), cooldown)) as sent:
-                # A vehicle has only as many sent rows as there are cooldown periods.
-                sent_before = F.lag("position", 1, 0).over(Window.partitionBy("vehicle_id").orderBy("position"))
-                counted = sent.withColumn("suppressed_before", F.col("position") - sent_before - 1)
-                output.append(counted.dropna(subset=["seq"]), token)
-
-                last_sent = latest_per_key(sent, ["vehicle_id"], ["position"])
-                totals = last_sent.join(candidates.groupBy("vehicle_id").count(), "vehicle_id")
-                waits.upsert(totals.withColumn("suppressed", F.col("count") - F.col("position")), token)
-
-    stream = timed_activities(activities.stream()).drop("arrived_at", "activity_type")
-    return runner.start(job, stream, handle)

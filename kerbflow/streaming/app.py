@@ -77,6 +77,7 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
             source(schemas.VEHICLE_TOPIC),
             topic(schemas.ALERT_TOPIC),
             hot_vehicles=settings.hot_vehicles,
+            backfill_until=settings.backfill_alerts_until,
         ),
         "hourly_counts": lambda: start_counts(
             runner, source(schemas.ACTIVITY_TOPIC), table("vehicles"), topic(schemas.HOURLY_COUNT_TOPIC)

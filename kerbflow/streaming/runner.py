@@ -45,6 +45,10 @@ class Runner:
             notes.write_json(name, compute())
         return (notes / name).read_json()
 
+    def once(self, job: str, name: str, action: Callable[[str], None]) -> None:
+        """Call ``action(token)`` unless it has already succeeded; a retry gets the same token."""
+        self.remember(job, name, lambda: action(f"{name}-{self._job_id(job)}"))
+
     def hot_keys(
         self, job: str, source: Source, decode: Callable[[DataFrame], DataFrame], key: str, expected: Sequence[int] = ()
     ) -> HotKeys:
@@ -68,7 +72,7 @@ class Runner:
         ``mode`` is Spark's output mode: new rows (``append``), the groups that changed (``update``)
         or all groups (``complete``).
         """
-        job_id = self.remember(job, "id", lambda: uuid.uuid4().hex)
+        job_id = self._job_id(job)
         writer = stream.writeStream.outputMode(mode).foreachBatch(
             lambda batch, number: handle(batch, f"{number:012d}-{job_id}")
         )
@@ -82,6 +86,9 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.folder(job, "checkpoint")).trigger(**trigger)
 
+    def _job_id(self, job: str) -> str:
+        return self.remember(job, "id", lambda: uuid.uuid4().hex)
+
 
 def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS) -> DataFrame:
     """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them."""

@@ -126,6 +126,19 @@ def test_sketches_of_lots_too_large_to_hold_exactly(spark, tmp_path, check):
     check(spark, write_tables(tmp_path, activity_logs=logs))
 
 
+def test_overlaps_on_the_limit_are_found_among_many_lots_with_a_vehicle_in_common(spark, tmp_path):
+    """Lots ``2n`` and ``2n + 1`` share a fifth of their vehicles, and vehicle -1 enters every lot."""
+    visits = []
+    for pair in range(100):
+        fifth, first = 10 + 9 * pair, 10_000 * pair
+        for lot, start in ((2 * pair, first), (2 * pair + 1, first + 2 * fifth)):
+            visits += [(lot, vehicle) for vehicle in (-1, *range(start, start + 3 * fifth - 1))]
+    logs = [(id, "in", vehicle, at(), lot) for id, (lot, vehicle) in enumerate(visits)]
+    found = rows(approx_lot_overlap(spark, str(write_tables(tmp_path, activity_logs=logs))))
+    assert len(found) >= 98
+    assert all(a % 2 == 0 and b == a + 1 and overlap == pytest.approx(0.2) for a, b, overlap in found)
+
+
 def test_flow_rank_solves_the_walk(spark, data):
     lots = sorted(lot for (lot,) in query(data, "SELECT DISTINCT parking_lot_id FROM vehicle_entries"))
     trips = np.zeros((len(lots), len(lots)))

@@ -6,6 +6,7 @@ All messages are made up, and some are deliberately broken.
 from __future__ import annotations
 
 import json
+import logging
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
@@ -19,7 +20,7 @@ from kerbflow.plans.folders import Work
 from kerbflow.plans.streams.capture import database_to_alerts, database_to_hourly_hashes
 from kerbflow.schemas import TABLES
 from kerbflow.sinks.batches import MustStayEmpty
-from kerbflow.streaming import alerts, counts, gates, spaces
+from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
 from tests.helpers import EPOCH, Feed, activity, at, frame, reading, rows, version, write_tables
 
@@ -95,6 +96,51 @@ def test_alerts_allow_a_minute_of_lateness_and_forget_what_cannot_match(work, mo
     assert rows(topic.read(), "msg_key") == [("10",), ("11",), ("12",), ("13",)]
 
 
+def test_a_backfill_is_published_once_and_stays_out_of_the_state(work, moves, edits):
+    topic = work.topic("alerts")
+    run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
+    edits.send(version(1, at(days=-50)), version(1, at(days=-30)))
+    times = {10: at(days=-25), 11: at(seconds=-1), 12: at(), 13: at(seconds=1)}
+    moves.send(*[activity(id, "in", 1, time) for id, time in times.items()])
+    first_batch = finish(run(backfill_until=at())).recentProgress[0]
+    assert rows(topic.read(), "msg_key") == [("10",), ("10",), ("11",), ("12",)]
+    assert first_batch.stateOperators[0].numRowsUpdated == 3
+
+    edits.send(version(1, at(seconds=1)))
+    finish(run(backfill_until=at(days=1)))
+    assert rows(topic.read(), "msg_key") == [("10",), ("10",), ("11",), ("12",), ("13",)]
+
+
+def test_a_batch_that_drops_late_rows_is_logged_as_a_warning(work, moves, edits, caplog):
+    edits.send(version(1, at(days=1)))
+    moves.send(activity(10, "in", 1, at(days=1)))
+    run = partial(alerts.start_alerts, work.runner, moves, edits, work.topic("alerts"))
+    batches = [finish(run()).recentProgress[0]]
+    moves.send(activity(11, "in", 1, at()))
+    batches.append(finish(run()).recentProgress[0])
+    with caplog.at_level(logging.INFO, progress.log.name):
+        for batch in batches:
+            progress.report(batch)
+    assert [record.levelname for record in caplog.records] == ["INFO", "WARNING"]
+    assert "2 in state, 1 dropped as late, watermark 2025-03-03T23:59" in caplog.messages[1]
+
+
+@pytest.mark.parametrize("wait", [timedelta(seconds=25), timedelta(hours=2)])
+def test_a_vehicle_seen_every_few_seconds_is_notified_once_per_cooldown(spark, work, moves, wait):
+    output, times = work.batches("notifications", cooldown.NOTIFICATIONS), [at(seconds=7 * n) for n in range(3000)]
+    for part in (times[:1700], times[1650:]):
+        moves.send(*[activity(None, "in", 1, time) for time in part])
+        finish(cooldown.start_cooldown(work.runner, moves, Rows(spark, "vehicles", vehicle(1)), output, wait))
+
+    expected, suppressed = [], 0
+    for time in times[:1700] + times[1650:]:
+        if expected and time < expected[-1][0] + wait:
+            suppressed += 1
+        else:
+            expected, suppressed = [*expected, (time, suppressed)], 0
+    assert rows(output.read(), "event_time", "suppressed_before") == expected
+
+
 def test_an_unmatched_activity_waits_for_both_inputs(work, moves, edits):
     output = work.batches("pairs", alerts.VERSION_PAIRS)
     edits.send(version(2, at()))
