@@ -135,10 +135,10 @@ def _is_sound(frame: Column) -> Column:
 
 def _last_of_each_key(entries: Column) -> Column:
     def keep(reversed_keys: Column) -> Column:
-        return F.filter(
-            entries,
-            lambda entry, at: F.array_position(reversed_keys, entry["key"]) == F.size(entries) - at,
-        )
+        count = F.size(entries)
+        last = F.filter(entries, lambda entry, at: F.array_position(reversed_keys, entry["key"]) == count - at)
+        # The search is quadratic in the number of fields, so it is kept for objects that repeat a name.
+        return F.when(F.size(F.array_distinct(reversed_keys)) == count, entries).otherwise(last)
 
     return _let(F.reverse(entries["key"]), keep)
 

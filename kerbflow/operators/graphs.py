@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.aggregates import top_per_key
+from kerbflow.operators.skew import splittable
 from kerbflow.session import materialize
 
 # PageRank steps that run as one plan before their result is stored and checked.
@@ -41,22 +41,15 @@ def compose(first: DataFrame, then: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give the nodes of each connected component one ``label``, which is one of its nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour
-    with the least hash, or stays if its own is less. The graph shrinks by a constant share per
-    pass, so even a long chain needs few passes, and no node's neighbours are ever collected.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name with
+    the least hash within two steps, and nodes with equal names merge. A star collapses at once and
+    a chain shrinks by a constant share per pass, and no node's neighbours are ever collected.
     Nodes that are linked only to themselves get no row.
     """
     remaining = materialize(_proper(edges))
     passes = []
-    for number in count():
-        if remaining.isEmpty():
-            break
-        nearer = F.when(F.xxhash64("dst", F.lit(number)) < F.xxhash64("src", F.lit(number)), F.col("dst"))
-        options = both_ways(remaining).select("src", F.coalesce(nearer, "src").alias("option"))
-        labels = options.groupBy(F.col("src").alias("node")).agg(
-            F.min_by("option", F.xxhash64("option", F.lit(number))).alias("label")
-        )
-        passes.append(materialize(labels))
+    while not remaining.isEmpty():
+        passes.append(materialize(_least_within_two_steps(both_ways(remaining), seed=len(passes))))
         remaining = materialize(_proper(relabel(remaining, passes[-1])))
 
     # Later passes are smaller, so composing from the last one keeps the joins small.
@@ -66,6 +59,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
+def _least_within_two_steps(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, label)``. Every node is two steps from itself, through any neighbour."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    nearer = F.when(rank("dst") < rank("src"), F.col("dst")).otherwise(F.col("src"))
+    options = links.select(F.col("src").alias("dst"), nearer.alias("label"))
+    one_step = options.groupBy("dst").agg(F.min_by("label", rank("label")).alias("label"))
+    two_steps = links.join(splittable(one_step), "dst")
+    return two_steps.groupBy(F.col("src").alias("node")).agg(F.min_by("label", rank("label")).alias("label"))
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -107,9 +113,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 def communities(links: DataFrame) -> DataFrame:
     """``(node, label, strength)`` for ``links (src, dst, weight)``, which lists both directions.
 
-    First every node is tied to the neighbour that depends on it most. Then groups that are each
-    other's best choice merge, until no merger raises the modularity. Groups only ever grow along
-    links, so each is connected.
+    First every node is tied to the neighbour that depends on it most. Then weaker groups join
+    stronger ones, until no merger raises the modularity. Groups only ever grow along links, so
+    each is connected.
     """
     links = materialize(links)
     total = links.agg(F.sum("weight")).first()[0]
@@ -123,8 +129,8 @@ def communities(links: DataFrame) -> DataFrame:
     labels = connected_components(ties)
     groups = _contract(links, labels)
     while not (mergers := materialize(_best_mergers(groups, total))).isEmpty():
-        groups, labels = _contract(groups, mergers), materialize(compose(labels, mergers))
-    return labels.join(strengths, "node")
+        groups, labels = _contract(groups, mergers), compose(labels, mergers)
+    return materialize(labels.join(strengths, "node"))
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -132,14 +138,24 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _best_mergers(links: DataFrame, total: int) -> DataFrame:
-    """``(node, label)`` for the linked pairs that gain most from each other, and gain at all."""
+    """``(node, label)`` for the groups that join the stronger neighbour with which they gain most.
+
+    A group that was chosen stays where it is. It takes in all its suitors at once, the most closely
+    linked first, for as long as each still gains after those before it have been added.
+    """
     strengths = links.groupBy("src").agg(F.sum("weight").cast("double").alias("strength"))
     weighed = links.join(strengths, "src").join(strengths.toDF("dst", "other_strength"), "dst")
-    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / F.lit(total)
-    pair = F.struct(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
-    choices = (
-        weighed.where((F.col("src") != F.col("dst")) & (gain > 0))
-        .groupBy("src")
-        .agg(F.max_by(pair, F.struct(gain, pair)).alias("pair"))
-    )
-    return choices.groupBy("pair.node", "pair.label").count().where(F.col("count") == 2).drop("count")
+    weight, strength, other_strength = F.col("weight"), F.col("strength"), F.col("other_strength")
+
+    def gain(joined_strength: Column) -> Column:
+        return weight - strength * joined_strength / F.lit(total)
+
+    weaker = (strength < other_strength) | ((strength == other_strength) & (F.col("src") < F.col("dst")))
+    options = weighed.where(weaker & (gain(other_strength) > 0))
+    choices = materialize(top_per_key(options, ["src"], [gain(other_strength).desc(), F.asc("dst")], 1))
+    suitors = choices.join(choices.select(F.col("dst").alias("src")).distinct(), "src", "left_anti")
+    # There is at most one row per group here.
+    queue = Window.partitionBy("dst").orderBy((weight / strength).desc(), "src")
+    grown = other_strength + (F.sum(strength).over(queue) - strength)
+    accepted = suitors.withColumn("gain", gain(grown)).where(F.col("gain") > 0)
+    return accepted.select(F.col("src").alias("node"), F.col("dst").alias("label"))

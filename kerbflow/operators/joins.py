@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import time_bucket, valid_until
@@ -32,7 +32,7 @@ def lookup(
     if not hot:
         return rows.join(narrow, key, how)
     salted = rows.withColumn("_salt", hot.salt([key], "seq"))
-    copies = narrow.withColumn("_salt", hot.every_salt([key]))
+    copies = narrow.withColumn("_salt", hot.every_salt([_typed_as(key, rows, key)]))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -66,16 +66,23 @@ def interval_join(
         condition &= time_bucket(event_time, within) == F.col("_stretch")
     if hot_events:
         events = events.withColumn("_event_salt", hot_events.salt([event_key], row_ids[0]))
-        versions = versions.withColumn("_event_copy", hot_events.every_salt([version_key]))
+        copies = hot_events.every_salt([_typed_as(version_key, events, event_key)])
+        versions = versions.withColumn("_event_copy", copies)
         condition &= F.col("_event_salt") == F.col("_event_copy")
     if hot_versions:
         versions = versions.withColumn("_version_salt", hot_versions.salt([version_key], row_ids[1]))
-        events = events.withColumn("_version_copy", hot_versions.every_salt([event_key]))
+        copies = hot_versions.every_salt([_typed_as(event_key, versions, version_key)])
+        events = events.withColumn("_version_copy", copies)
         condition &= F.col("_version_salt") == F.col("_version_copy")
     joined = events.join(versions, condition, how)
     return joined.drop("_stretch", "_event_salt", "_event_copy", "_version_salt", "_version_copy")
 
 
+def _typed_as(key: str, other: DataFrame, other_key: str) -> Column:
+    """Hot keys are known by their hash, which differs between a 32-bit and a 64-bit integer."""
+    return F.col(key).try_cast(other.schema[other_key].dataType)
+
+
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,

@@ -34,7 +34,6 @@ from kerbflow.operators.skew import (
 from kerbflow.session import shuffle_partitions
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 
 @dataclass(frozen=True)
@@ -116,7 +115,7 @@ class Timeline:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    hot: HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -127,12 +126,11 @@ class Timeline:
         it is costly to compute.
         """
         hot = find_hot_keys(rows, keys) if keys else _whole_table(rows)
-        if not hot:
-            return cls(rows, tuple(keys), tuple(order), sliced=False)
-        position = F.array(key_hash(keys), *[_as_long(rows, name) for name in order])
-        cuts = _cut_points(rows.where(hot.holds(keys)), position, hot.piece_rows)
-        slice_number = F.when(hot.holds(keys), _cuts_passed(cuts, position)).otherwise(_UNSLICED)
-        return cls(rows.withColumn(_SLICE, slice_number), tuple(keys), tuple(order), sliced=True)
+        if hot:
+            position = F.array(key_hash(keys), *[_as_long(rows, name) for name in order])
+            cuts = _cut_points(rows.where(hot.holds(keys)), position, hot.piece_rows)
+            rows = rows.withColumn(_SLICE, F.when(hot.holds(keys), _cuts_passed(cuts, position)).otherwise(0))
+        return cls(rows, tuple(keys), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,10 +142,10 @@ class Timeline:
 
     def add(self, **scans: Scan) -> Timeline:
         """Add one new column per scan. Successive calls share the same shuffle and sort."""
-        group = (*self.keys, _SLICE) if self.sliced else self.keys
+        group = (*self.keys, _SLICE) if self.hot else self.keys
         window = Window.partitionBy(*group).orderBy(*self.order)
         frame = self.frame.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        if not self.sliced:
+        if not self.hot:
             return replace(self, frame=frame)
 
         same_slice = [F.col(name).eqNullSafe(F.col(f"_edge{name}")) for name in group]
@@ -160,7 +158,7 @@ class Timeline:
         """For each slice of an oversized key, what each scan brings in from the other slices."""
         position = F.struct(*self.order)
         summaries = (
-            self.frame.where(F.col(_SLICE) != _UNSLICED)
+            self.frame.where(self.hot.holds(self.keys))
             .groupBy(*group)
             .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
         )

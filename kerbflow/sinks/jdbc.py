@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.sources.tables import Database, read_table
+from kerbflow.storage import java_class
+
+# The SQL state of a MERGE that finds two changes for one row.
+_MATCHED_TWICE = "21000"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -49,33 +56,41 @@ def update_table(
     """Apply at most one change per key, in one transaction.
 
     The executors load the changes into a staging table of their own, which the database then
-    merges into the target. Values are set, never added, so a repeat changes nothing.
+    merges into the target. Values are set, never added, so a repeat changes nothing. If an executor
+    is lost just after it has loaded its rows, they are loaded twice; the staging then starts over.
     """
-    staging = f"staging_{uuid.uuid4().hex}"
     matched = " AND ".join(f't."{key}" = s."{key}"' for key in keys)
     guard = f' AND (t."{newer_by}" IS NULL OR t."{newer_by}" <= s."{newer_by}")' if newer_by else ""
     settings = ", ".join(f'"{column}" = s."{column}"' for column in changes.columns if column not in keys)
+    for attempt in range(1, _ATTEMPTS + 1):
+        with staged(changes, database, connections) as staging:
+            merge = f"MERGE INTO {name} t USING {staging} s ON {matched} WHEN MATCHED{guard} THEN UPDATE SET {settings}"
+            try:
+                return execute(changes.sparkSession, database, merge)
+            except Py4JJavaError as error:
+                if attempt == _ATTEMPTS or error.java_exception.getSQLState() != _MATCHED_TWICE:
+                    raise
+
+
+@contextmanager
+def staged(rows: DataFrame, database: Database, connections: int) -> Iterator[str]:
+    """The name of a new database table that holds ``rows`` for the length of a block."""
+    staging = f"staging_{uuid.uuid4().hex}"
     properties = {"numPartitions": str(connections), **database.properties}
-
-    changes.limit(0).write.jdbc(database.url, staging, properties=properties)
+    rows.limit(0).write.jdbc(database.url, staging, properties=properties)
     try:
-        changes.write.jdbc(database.url, staging, mode="append", properties=properties)
-        execute(
-            changes.sparkSession,
-            database,
-            f"MERGE INTO {name} t USING {staging} s ON {matched}"
-            f" WHEN MATCHED{guard} THEN UPDATE SET {settings}",
-        )
+        rows.write.jdbc(database.url, staging, mode="append", properties=properties)
+        yield staging
     finally:
-        execute(changes.sparkSession, database, f"DROP TABLE {staging}")
+        execute(rows.sparkSession, database, f"DROP TABLE {staging}")
 
 
 def execute(spark: SparkSession, database: Database, statement: str) -> None:
     """Run one SQL statement on a database that Spark has already connected to."""
-    properties = spark._jvm.java.util.Properties()
+    properties = java_class(spark, "java.util.Properties")()
     for key, value in database.properties.items():
         properties.setProperty(key, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+    connection = java_class(spark, "java.sql.DriverManager").getConnection(database.url, properties)
     try:
         connection.createStatement().executeUpdate(statement)
     finally:

@@ -69,21 +69,26 @@ class KeyedTable:
         self._commit(conform(rows, self.schema), _FULL, token)
 
     def upsert(self, rows: DataFrame, token: str) -> None:
-        """Insert new keys and update known ones."""
-        rows = conform(rows, self.schema)
-        current = self._current(self.folder.names())
-        if 0 < len(current) < self.compact_every:
-            self._commit(self._winners(rows.withColumn(_VERSION, F.lit(0))), _CHANGES, token)
-        else:
-            newest = rows.withColumn(_VERSION, F.lit(2**63 - 1))
-            self._commit(self._winners(self._scan(current).unionByName(newest)), _FULL, token)
+        """Insert new keys and update known ones. A table without an ``order`` takes one row per key."""
+        self._add(self._per_key(conform(rows, self.schema)), token)
 
     def update(self, changes: DataFrame, token: str) -> None:
         """Set the given columns, nulls included, on existing rows. Other keys are ignored."""
         self.require()
-        winners = latest_per_key(changes, self.keys, self.order) if self.order else changes
         kept = [name for name in self.schema.names if name not in changes.columns]
-        self.upsert(self.read().select(*self.keys, *kept).join(winners, self.keys), token)
+        updated = self.read().select(*self.keys, *kept).join(self._per_key(changes), self.keys)
+        self._add(conform(updated, self.schema), token)
+
+    def _per_key(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order) if self.order else rows
+
+    def _add(self, rows: DataFrame, token: str) -> None:
+        current = self._current(self.folder.names())
+        if len(current) < self.compact_every:
+            self._commit(rows, _CHANGES if current else _FULL, token)
+        else:
+            newest = rows.withColumn(_VERSION, F.lit(2**63 - 1))
+            self._commit(self._winners(self._scan(current).unionByName(newest)), _FULL, token)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.order, _VERSION])

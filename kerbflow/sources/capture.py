@@ -136,22 +136,27 @@ class Poller:
         done = self._sent.names()
         self._polls = int(done[-1]) + 1 if done else 0
         self.cursor = Cursor(*(self._sent / done[-1]).read_json()) if done else start
+        self._last_records: list[Storage] = []
 
     def poll(self) -> bool:
         """Publish the next range of rows. If there is none, write nothing and return false."""
         name = f"{self._polls:012d}"
-        rows = self.table.read()
+        rows, records = self.table.read(), [self._sent / name]
         if not (self._planned / name).exists():
             end = self.capture.next_cursor(rows, self.cursor, self.max_rows)
             if end is None:
                 return False
             self._planned.write_json(name, {"end": end, "token": f"{name}-{uuid.uuid4().hex}"})
+            records.append(self._planned / name)
         plan = (self._planned / name).read_json()
         end = Cursor(*plan["end"])
         new = rows.where(self.capture.beyond(self.cursor) & self.capture.up_to(end))
         self.topic.publish(self.capture.messages(new), plan["token"])
         self._sent.write_json(name, end)
-        self.cursor, self._polls = end, self._polls + 1
+        # What this poller wrote for the poll before is no longer needed.
+        for record in self._last_records:
+            record.remove()
+        self.cursor, self._polls, self._last_records = end, self._polls + 1, records
         return True
 
     def catch_up(self) -> None:

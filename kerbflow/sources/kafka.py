@@ -32,7 +32,8 @@ class KafkaTopic:
         return from_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def read(self) -> DataFrame:
-        return from_records(self.spark.read.format("kafka").options(**self.read_options()).load())
+        options = {**self.read_options(), "startingOffsets": "earliest"}
+        return from_records(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """At least once: a retried batch is sent again, with the same seq headers."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +83,14 @@ class ArchivedLog:
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self.path)
 
+    @cached_property
+    def _has_few_splits(self) -> bool:
+        return self._scan().rdd.getNumPartitions() < self.spark.sparkContext.defaultParallelism
+
     def _shaped(self, messages: DataFrame) -> DataFrame:
         messages = messages.withColumnRenamed(self.key_column, "msg_key")
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.spread and self._scan().rdd.getNumPartitions() < cores:
-            return messages.repartition(cores, "seq")
+        if self.spread and self._has_few_splits:
+            return messages.repartition(self.spark.sparkContext.defaultParallelism, "seq")
         return messages
 
 

@@ -9,13 +9,18 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str) -> Any:
+    """Looking a class up by its whole name takes one call to the JVM, not one per package."""
+    return getattr(spark._jvm, name)
+
+
 class Storage:
     """One file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Storage:
@@ -64,12 +69,12 @@ class Storage:
     def read_json(self) -> Any:
         source = self._system.open(self._path)
         try:
-            return json.loads(bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(source)))
+            return json.loads(bytes(source.readAllBytes()))
         finally:
             source.close()
 
     def remove(self) -> None:
-        """Only for drafts and table versions that the caller wrote itself in this run."""
+        """Only for drafts, records and table versions that the caller wrote itself in this run."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

@@ -69,7 +69,9 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
     source, topic = partial(settings.source, spark), partial(settings.topic, spark)
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)
     rejects = partial(settings.rejects, spark)
-    start_counts = counts.start_closing_hourly_counts if settings.close_hours else counts.start_hourly_counts
+    start_counts = counts.start_hourly_counts
+    if settings.close_hours:
+        start_counts = partial(counts.start_closing_hourly_counts, hot_vehicles=settings.hot_vehicles)
     return {
         "alerts": lambda: alerts.start_alerts(
             runner,

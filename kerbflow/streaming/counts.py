@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators.aggregates import category_counts, windowed_sums
 from kerbflow.operators.messages import to_messages
-from kerbflow.operators.skew import HotKeys, find_hot_keys
+from kerbflow.operators.skew import HotKeys
 from kerbflow.records.activities import decode_activities, is_entry, is_exit
 from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.schemas import MOTOR_TYPES, VEHICLE_TYPES
@@ -78,25 +78,31 @@ def start_closing_hourly_counts(
     target: Topic,
     types: Sequence[str] = MOTOR_TYPES,
     lateness: timedelta = LATENESS,
+    hot_vehicles: Sequence[int] = (),
 ) -> StreamingQuery:
     """Publish only the hours that a batch changed, and forget an hour ``lateness`` after its end."""
+    job = "closing_hourly_counts"
+    hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
     recent = with_lateness(countable_activities(activities.stream()), "event_time", lateness)
-    counts = count_by_hour(recent, vehicles.read(), types, _hot_vehicles(activities))
-    messages = to_messages(counts, "window_start", types, batch_seq())
-    return runner.write_topic("closing_hourly_counts", messages, target, "update")
+    messages = to_messages(count_by_hour(recent, vehicles.read(), types, hot), "window_start", types, batch_seq())
+    return runner.write_topic(job, messages, target, "update")
 
 
-def start_lot_hour_counts(runner: Runner, activities: Source, vehicles: Table, table: KeyedTable) -> StreamingQuery:
+def start_lot_hour_counts(
+    runner: Runner, activities: Source, vehicles: Table, table: KeyedTable, hot_vehicles: Sequence[int] = ()
+) -> StreamingQuery:
     """Keep counts by lot, hour and direction, with a column for each vehicle type and one for the rest."""
+    job = "lot_hour_counts"
+    hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
     located = countable_activities(activities.stream()).dropna(subset=["parking_lot_id"])
-    typed = lookup_vehicles(located, vehicles.read(), ["vehicle_type"], hot=_hot_vehicles(activities))
+    typed = lookup_vehicles(located, vehicles.read(), ["vehicle_type"], hot=hot)
     direction = F.when(is_entry(), "in").when(is_exit(), "out").otherwise("other")
     measures = category_counts("vehicle_type", VEHICLE_TYPES)
     measures["other_type"] = 1 - sum(measures.values())
     counts = windowed_sums(
         typed.withColumn("direction", direction), "event_time", measures, by=["parking_lot_id", "direction"]
     ).withColumnRenamed("window_start", "hour_start")
-    return runner.start("lot_hour_counts", counts, table.upsert, "update")
+    return runner.start(job, counts, table.upsert, "update")
 
 
 def visit_counts(activities: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
@@ -143,8 +149,3 @@ def start_serving(runner: Runner, counts: Source, keyspace: str, store: HashStor
         write_hashes(batch, keyspace, store, token)
 
     return runner.start(f"serve_{keyspace}", counts.stream(), handle)
-
-
-def _hot_vehicles(activities: Source) -> HotKeys:
-    """A lookup keeps no state, so its hot keys may be found anew at every start."""
-    return find_hot_keys(activities.read(), ["vehicle_id"], countable_activities)

@@ -54,7 +54,7 @@ class Runner:
     ) -> HotKeys:
         """The keys that were hot in the backlog when the job first started, and the ``expected`` ones.
 
-        They decide in which partition a row's state lives, so they hold for the job's whole life.
+        In a join of streams they decide where a row's state lives, so they hold for the job's whole life.
         """
 
         def find() -> list[tuple[int, int]]:

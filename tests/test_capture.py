@@ -61,6 +61,14 @@ def test_inserts_are_sent_once_and_edits_never(activities):
     assert sorted(activities.folder.rglob("*")) == files
 
 
+def test_a_poller_keeps_only_its_last_records_and_leaves_those_of_earlier_runs(activities):
+    for ids in (range(3), range(6)):
+        activities.rows = dict.fromkeys(ids, ("in", 1, at(), 1))
+        activities.poller(max_rows=1).catch_up()
+    assert activities.sent() == list(range(6))
+    assert sorted(int(record.name) for record in activities.folder.glob("progress/*/0*")) == [2, 2, 5, 5]
+
+
 def test_an_edited_vehicle_is_sent_again(vehicles):
     vehicles.rows = {1: vehicle(at(hours=1)), 2: vehicle(at(), at(hours=2)), 3: vehicle(None)}
     vehicles.poller().catch_up()

@@ -12,6 +12,7 @@ import pytest
 from kerbflow.records.sensors import SPACE_FIELDS, active_only
 from kerbflow.records.vehicles import VEHICLE_CAPTURE
 from kerbflow.schemas import TABLES
+from kerbflow.sinks import jdbc
 from kerbflow.sinks.jdbc import JdbcUpdates, execute
 from kerbflow.sources.capture import Cursor, Poller
 from kerbflow.sources.tables import Database, JdbcTable, read_table
@@ -81,6 +82,20 @@ def test_updates_set_nulls_insert_nothing_and_can_be_repeated(spark, database, n
     assert rows(names, "TABLENAME") == [("PARKING_SPACES",)]
 
 
+def test_changes_that_a_retried_task_loaded_twice_are_staged_again(spark, database, monkeypatch):
+    table = load(spark, database, "parking_spaces", [(1, 7, "in", 42, at())])
+    copies, staged = iter([2, 1]), jdbc.staged
+
+    def staged_by_retrying_tasks(changes, *arguments):
+        return staged(changes.union(changes) if next(copies) == 2 else changes, *arguments)
+
+    monkeypatch.setattr(jdbc, "staged", staged_by_retrying_tasks)
+    target = JdbcUpdates(spark, database, "parking_spaces", ["id"], SPACE_FIELDS)
+    target.update(frame(spark, [(1, "out", None, EXACT, 1)], CHANGES), "token")
+    assert rows(table.read()) == [(1, 7, "out", None, EXACT)]
+    assert next(copies, None) is None
+
+
 def test_a_missing_target_is_an_error(spark, database):
     with pytest.raises(Exception, match="(?i)parking_spaces"):
         JdbcUpdates(spark, database, "parking_spaces", ["id"], SPACE_FIELDS).require()

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.operators import graphs
 from kerbflow.operators.aggregates import category_counts, exact_distribution, latest_per_key, windowed_sums
 from kerbflow.operators.graphs import both_ways, communities, connected_components, page_rank
 from kerbflow.operators.joins import interval_join, lookup
@@ -60,6 +61,16 @@ def test_lookup_takes_only_the_named_columns_and_may_be_salted(splitting):
     assert rows(lookup(events, table, "key", ["kind"], "left", find_hot_keys(events, ["key"]))) == rows(unsalted)
 
 
+def test_salting_loses_nothing_when_the_other_side_has_narrower_ids(splitting):
+    """A database's ids are often 32 bits wide, while those in messages are 64."""
+    moves = frame(splitting, [(seq, 1, at()) for seq in range(60)], "seq long, vehicle_id long, time timestamp")
+    table, hot = frame(splitting, [(1, at())], "id int, since timestamp"), find_hot_keys(moves, ["vehicle_id"])
+    assert hot
+    assert lookup(moves, table, "vehicle_id", ["since"], hot=hot).count() == 60
+    columns = ("vehicle_id", "id"), ("time", "since"), ("seq", "id")
+    assert interval_join(moves, table, *columns, timedelta(days=1), "inner", hot).count() == 60
+
+
 def test_an_hour_of_other_categories_is_a_row_of_zeros(spark):
     moves = [(at(minutes=59, seconds=59.999), "car"), (at(hours=1), "bicycle"), (at(hours=1), None), (at(hours=1), "Car")]
     sums = windowed_sums(frame(spark, moves, "time timestamp, kind string"), "time", category_counts("kind", ["car"]))
@@ -114,3 +125,13 @@ def test_communities_merge_what_the_first_ties_leave_apart(spark):
     found = communities(both_ways(frame(spark, [*square(0), *square(4), (3, 4, 1)], EDGES)))
     labels = [label for _, label in rows(found, "node", "label")]
     assert len(set(labels[:4])) == len(set(labels[4:])) == 1 and labels[0] != labels[4]
+
+
+def test_a_hub_takes_in_its_satellites_together(spark, monkeypatch):
+    """Forty pairs hang on one hub. Heavy traffic elsewhere makes it worth merging them all."""
+    satellites = [edge for a in range(10, 90, 2) for edge in ((a, a + 1, 3), (a, 0, 2))]
+    contractions, contract = [], graphs._contract
+    monkeypatch.setattr(graphs, "_contract", lambda *arguments: contractions.append(1) or contract(*arguments))
+    found = communities(both_ways(frame(spark, [(0, 1, 50), *satellites, (100, 101, 100_000)], EDGES)))
+    assert sorted(size for _, size in rows(found.groupBy("label").count())) == [2, 82]
+    assert len(contractions) == 2
