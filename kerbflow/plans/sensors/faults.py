@@ -12,8 +12,8 @@ from kerbflow.operators.joins import lookup
 from kerbflow.operators.skew import splittable
 from kerbflow.operators.timeline import Timeline, previous
 from kerbflow.plans.folders import Data
-from kerbflow.plans.traffic.stays import lot_sizes
 from kerbflow.records.activities import lot_entries
+from kerbflow.records.lots import lot_sizes
 from kerbflow.records.sensors import timed_readings
 from kerbflow.schemas import FREE, OCCUPIED
 from kerbflow.session import materialize

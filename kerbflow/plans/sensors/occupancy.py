@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MICROS_PER_SECOND, dates_touched, micros_between
 from kerbflow.operators.joins import as_of_join
-from kerbflow.operators.timeline import Timeline, following, previous, running_sum
+from kerbflow.operators.timeline import Timeline, following
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import gate_rows, is_entry
-from kerbflow.records.sensors import lookup_lots, space_readings
+from kerbflow.records.sensors import lookup_lots, space_readings, state_periods
 from kerbflow.schemas import OCCUPIED
 from kerbflow.session import materialize
 
@@ -22,23 +22,6 @@ def space_occupancy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_periods(materialize(readings.drop("sensor_id")))
 
 
-def state_periods(readings: DataFrame) -> DataFrame:
-    """One row per run of a space's readings with one state. The last run has no end."""
-    state = F.col("state")
-    numbered = (
-        Timeline.of(readings, ["parking_space_id"], ["created_at", "seq"])
-        .add(before=previous("state"), then=following("state", "created_at"))
-        .add(period_number=running_sum((~F.col("before.state").eqNullSafe(state)).cast("long")))
-    )
-    position_if_read = F.when(F.col("vehicle_id").isNotNull(), F.struct("created_at", "seq"))
-    return numbered.rows.groupBy("parking_space_id", "period_number", "state").agg(
-        F.min("created_at").alias("started_at"),
-        F.max(F.when(F.col("then.state") != state, F.col("then.created_at"))).alias("ended_at"),
-        F.count("*").alias("readings"),
-        F.min_by("vehicle_id", position_if_read).alias("vehicle_id"),
-    )
-
-
 def lot_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of known time that each lot's spaces were occupied, per day."""
     readings = materialize(_lot_readings(Data(spark, data_dir)).drop("sensor_id", "vehicle_id"))

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import dates_touched, hour_start, seconds_between
+from kerbflow.functions.times import dates_touched, seconds_between
 from kerbflow.operators.aggregates import exact_distribution
-from kerbflow.operators.skew import splittable
-from kerbflow.operators.timeline import Timeline, following, last_known, running_sum
+from kerbflow.operators.timeline import last_known
 from kerbflow.plans.folders import Data, Work
 from kerbflow.records.activities import closed_stays, pair_stays
+from kerbflow.records.lots import hourly_occupancy, lot_levels, lot_sizes
 from kerbflow.records.vehicles import lookup_vehicles
-from kerbflow.session import materialize
-
-_HOUR = timedelta(hours=1)
 
 
 def parking_stays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -43,34 +38,6 @@ def lot_occupancy_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_occupancy(closed_stays(Data(spark, data_dir).read("activity_logs")))
 
 
-def hourly_occupancy(stays: DataFrame) -> DataFrame:
-    """``inside`` counts the stays under way as the hour starts."""
-    busy = (
-        _ends(stays)
-        .groupBy("parking_lot_id", hour_start("instant").alias("busy_hour"))
-        .agg(F.count_if(F.col("change") > 0).alias("came"), F.count_if(F.col("change") < 0).alias("went"))
-    )
-    # By now a lot has at most one row per hour of the calendar, which one task can take.
-    hours = Window.partitionBy("parking_lot_id").orderBy("busy_hour")
-    series = busy.withColumns(
-        {
-            "afterwards": F.sum(F.col("came") - F.col("went")).over(hours),
-            "quiet_until": F.coalesce(F.lead("busy_hour").over(hours) - F.lit(_HOUR), "busy_hour"),
-        }
-    ).withColumn("hour_start", F.explode(F.sequence("busy_hour", "quiet_until", F.lit(_HOUR))))
-
-    def in_hour(count: str) -> Column:
-        return F.when(F.col("hour_start") == F.col("busy_hour"), F.col(count)).otherwise(0)
-
-    return series.select(
-        "parking_lot_id",
-        "hour_start",
-        (F.col("afterwards") - in_hour("came") + in_hour("went")).alias("inside"),
-        in_hour("came").alias("arrivals"),
-        in_hour("went").alias("departures"),
-    )
-
-
 def lot_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each lot's greatest number of vehicles at once per day, and when it was first reached."""
     data = Data(spark, data_dir)
@@ -100,29 +67,3 @@ def lot_full_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("full_seconds", seconds_between("full_from", "full_until"))
         .select("parking_lot_id", "full_from", "full_until", "full_seconds", "peak", "spaces")
     )
-
-
-def lot_levels(stays: DataFrame, lots: DataFrame | None = None) -> Timeline:
-    """How many stays are ``inside`` each lot from ``since`` until its next movement, at ``then.since``.
-
-    ``lots``, if given, limits this to its lots and adds its columns.
-    """
-    grouped = _ends(stays).groupBy("parking_lot_id", F.col("instant").alias("since"))
-    changes = grouped.agg(F.sum("change").alias("change"))
-    if lots is not None:
-        changes = changes.join(splittable(lots), "parking_lot_id")
-    timeline = Timeline.of(materialize(changes), ["parking_lot_id"], ["since"])
-    return timeline.add(inside=running_sum("change"), then=following("since"))
-
-
-def lot_sizes(parking_spaces: DataFrame) -> DataFrame:
-    return parking_spaces.groupBy("parking_lot_id").agg(F.count("*").alias("spaces"))
-
-
-def _ends(stays: DataFrame) -> DataFrame:
-    """Two rows per stay: a ``change`` of +1 at the ``instant`` of entry, and of -1 at the exit."""
-    ends = [
-        F.struct(F.col(time).alias("instant"), F.lit(change).alias("change"))
-        for time, change in (("entered_at", 1), ("left_at", -1))
-    ]
-    return stays.select("parking_lot_id", F.inline(F.array(*ends)))

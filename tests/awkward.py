@@ -63,7 +63,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     vehicles[0] = (1, "AB-1", "car", T0 - timedelta(days=9), T0, True, 1)
     versions = [*vehicles[3:], *[_vehicle_row(dice, dice.skewed(34)) for _ in range(120)]]
     readings = [_reading(dice, activity_logs) for _ in range(900)]
-    devices = [(dice.choice(("sensors", "sensor", "sensorss", "Sensors", "sensors/1", None)), r) for r in readings[:200]]
+    names = ("sensors", "sensor", "sensorss", "Sensors", "sensors/1", None)
+    devices = [(dice.choice(names), value) for value in readings[:200]]
     device_log = dice.log(devices)
     return {
         "activity_logs": activity_logs,

@@ -35,7 +35,8 @@ def test_all_jobs_together_carry_rows_and_readings_to_the_stores(spark, tmp_path
         run_app(spark, settings, drain=True)
         assert rows(settings.topic(spark, "tracked_vehicles").read(), "msg_key") == [("10",)]
         assert rows(settings.spaces(spark).read().drop("seq")) == [(7, 3, "in", 1, at(hours=1, minutes=2))]
-        hourly, visits = (rows(settings.hashes(spark, name).read().drop("seq")) for name in ("parking_lot_vehicle", "parking_lot"))
+        hourly = rows(settings.hashes(spark, "parking_lot_vehicle").read().drop("seq"))
+        visits = rows(settings.hashes(spark, "parking_lot").read().drop("seq"))
         assert ("parking_lot_vehicle:2025-03-03 01:00:00", "car", "1") in hourly
         assert ("parking_lot:3", "visit_count", "1") in visits
 

@@ -104,7 +104,8 @@ def check_distinct_vehicles(spark, data):
 
 
 def check_overlaps(spark, data):
-    audiences = {lot: set(ids) for lot, ids in grouped(query(data, "SELECT parking_lot_id, vehicle_id FROM vehicle_entries")).items()}
+    visitors = grouped(query(data, "SELECT parking_lot_id, vehicle_id FROM vehicle_entries"))
+    audiences = {lot: set(ids) for lot, ids in visitors.items()}
     found = {(a, b): overlap for a, b, overlap in rows(approx_lot_overlap(spark, str(data)))}
     assert found
     for a, b in itertools.combinations(sorted(audiences), 2):
@@ -151,8 +152,9 @@ def test_flow_rank_solves_the_walk(spark, data):
 
 
 def test_districts_are_connected_and_beat_tying_each_lot_to_one_neighbour(spark, data):
-    links = Counter(pair for src, dst in query(data, "SELECT src, dst FROM lot_trips") for pair in ((src, dst), (dst, src)))
-    strength = {lot: sum(weights) for lot, weights in grouped((src, weight) for (src, _), weight in links.items()).items()}
+    trips = query(data, "SELECT src, dst FROM lot_trips")
+    links = Counter(pair for src, dst in trips for pair in ((src, dst), (dst, src)))
+    strength = Counter(src for src, _ in links.elements())
 
     def components(edges) -> dict:
         least = {lot: lot for lot in strength}
@@ -181,6 +183,7 @@ def test_near_duplicate_plates_against_all_pairs(spark, tmp_path):
             return sum(x != y for x, y in zip(a, b)) == 1
         return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
-    data = write_tables(tmp_path, vehicles=[(id, plate, "car", None, None, None, None) for id, plate in enumerate(plates)])
+    vehicles = [(id, plate, "car", None, None, None, None) for id, plate in enumerate(plates)]
+    data = write_tables(tmp_path, vehicles=vehicles)
     expected = [pair for pair in itertools.combinations(sorted(plates), 2) if one_edit(*pair)]
     assert rows(near_duplicate_plates(spark, str(data)), "plate_a", "plate_b") == expected

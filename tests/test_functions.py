@@ -95,7 +95,8 @@ def test_json_types_of_unknown_fields(spark):
 
     text = '{"a":1,"b":1.5,"c":"1","d":true,"e":null,"f":[],"g":{},"h":1,"h":"last","i":99999999999999999999}'
     found, *others = evaluate(spark, [text, "[]", '{"a":1} x', "{},{}", None], "string", kinds)
-    assert [kind for _, kind in sorted(found)] == "integer number string boolean null array object string number".split()
+    expected = "integer number string boolean null array object string number".split()
+    assert [kind for _, kind in sorted(found)] == expected
     assert others == [None] * 4
 
 

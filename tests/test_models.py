@@ -30,7 +30,8 @@ def table(folder, name: str) -> list[tuple]:
 
 def test_demand_forecast_beats_last_week_and_the_flat_mean(spark, sample_dir):
     counts = Counter(query(sample_dir, "SELECT parking_lot_id, date_trunc('hour', logged_at) FROM lot_entries"))
-    month = Counter(lot for lot, hour in counts.elements() if FORECAST_START - timedelta(weeks=4) <= hour < FORECAST_START)
+    month_start = FORECAST_START - timedelta(weeks=4)
+    month = Counter(lot for lot, hour in counts.elements() if month_start <= hour < FORECAST_START)
     found = rows(hourly_demand_forecast(spark, str(sample_dir)))
     assert len(found) == 168 * len({lot for lot, hour in counts if hour < FORECAST_START})
     assert all(actual == counts[lot, hour] and forecast >= 0 for lot, hour, forecast, actual in found)
@@ -60,7 +61,8 @@ def test_occupancy_forecast_reports_the_true_state(request, spark, folder):
 
 def test_dwell_model_beats_the_median_and_scores_strangers_from_storage(spark, sample_dir, tmp_path):
     stays = query(sample_dir, "SELECT entry_id, dwell_seconds, entered_at, left_at FROM closed_stays")
-    found = rows(dwell_time_prediction(spark, str(sample_dir), str(tmp_path)), "entry_id", "actual_seconds", "predicted_seconds")
+    predictions = dwell_time_prediction(spark, str(sample_dir), str(tmp_path))
+    found = rows(predictions, "entry_id", "actual_seconds", "predicted_seconds")
     assert [row[:2] for row in found] == sorted(stay[:2] for stay in stays if stay[2] >= TRAINING_END)
     actual, predicted = np.log1p(np.array([row[1:] for row in found])).T
     median = math.log1p(np.median([stay[1] for stay in stays if stay[3] < TRAINING_END]))
@@ -76,7 +78,9 @@ def test_type_inference_beats_the_commonest_type(spark, sample_dir):
     known = {id: kind for id, kind in query(data, "SELECT id, vehicle_type FROM vehicles") if kind in VEHICLE_TYPES}
     entries = query(data, "SELECT vehicle_id, count(*) FILTER (activity_type = 'in') FROM gate_log GROUP BY 1")
     found = rows(vehicle_type_inference(spark, str(data)))
-    held_out = [(id, count, known.get(id)) for id, count in entries if id is not None and (id not in known or id % 5 == 0)]
+    held_out = [
+        (id, count, known.get(id)) for id, count in entries if id is not None and (id not in known or id % 5 == 0)
+    ]
     assert [row[:3] for row in found] == sorted(held_out)
     assert {row[3] for row in found} <= set(VEHICLE_TYPES)
     judged = [(true, predicted) for _, count, true, predicted in found if true and count >= 5]
@@ -85,7 +89,8 @@ def test_type_inference_beats_the_commonest_type(spark, sample_dir):
 
 
 def test_next_lots_beat_the_busiest_three(spark, sample_dir):
-    entries = query(sample_dir, "SELECT vehicle_id, parking_lot_id, logged_at FROM vehicle_entries ORDER BY logged_at, id")
+    in_order = "SELECT vehicle_id, parking_lot_id, logged_at FROM vehicle_entries ORDER BY logged_at, id"
+    entries = query(sample_dir, in_order)
     training = [entry for entry in entries if entry[2] < TRAINING_END]
     found = {}
     for vehicle, place, lot in rows(next_lot_prediction(spark, str(sample_dir))):
@@ -109,7 +114,8 @@ def test_next_lots_beat_the_busiest_three(spark, sample_dir):
 )
 def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path, job, cutoff, columns):
     tables = awkward_tables()
-    tables["activity_logs"] += [(10_000 + n, "in", n % 40, cutoff + n % 2 * timedelta(hours=1), n % 5) for n in range(200)]
+    later = [(10_000 + n, "in", n % 40, cutoff + n % 2 * timedelta(hours=1), n % 5) for n in range(200)]
+    tables["activity_logs"] += later
     tables["sensor_messages"] += [(10**6 + n, at(), None, reading(f"s{n}", "in", cutoff)) for n in range(1, 13)]
     before = rows(job(spark, str(awkward_dir)), *columns)
     assert before and rows(job(spark, str(write_tables(tmp_path, **tables))), *columns) == before
@@ -117,9 +123,13 @@ def test_later_rows_change_no_prediction(spark, awkward_dir, tmp_path, job, cuto
 
 def test_held_out_labels_change_no_inferred_type(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
-    tables["vehicles"] = [(id, plate, "truck" if id % 5 == 0 else kind, *rest) for id, plate, kind, *rest in tables["vehicles"]]
+    tables["vehicles"] = [
+        (id, plate, "truck" if id % 5 == 0 else kind, *rest) for id, plate, kind, *rest in tables["vehicles"]
+    ]
     folders = awkward_dir, write_tables(tmp_path, **tables)
-    before, after = (rows(vehicle_type_inference(spark, str(folder)), "vehicle_id", "predicted_type") for folder in folders)
+    before, after = (
+        rows(vehicle_type_inference(spark, str(folder)), "vehicle_id", "predicted_type") for folder in folders
+    )
     assert before and before == after
 
 
@@ -170,7 +180,8 @@ def test_each_planted_fault_is_named(splitting, tmp_path):
         sensor_messages=[(seq, arrived_at, None, value) for seq, (arrived_at, value) in enumerate(sent)],
         activity_logs=logs,
     )
-    found = {name: rest for name, *rest in rows(sensor_fault_scores(splitting, str(data)), "sensor_id", "likely_fault", "clock_offset_seconds")}
+    scores = rows(sensor_fault_scores(splitting, str(data)), "sensor_id", "likely_fault", "clock_offset_seconds")
+    found = {name: rest for name, *rest in scores}
     assert {name: fault for name, (fault, _) in found.items()} == {
         name: name if name in ("stuck", "flapping", "clock") else None for name in names
     }
@@ -189,7 +200,8 @@ def test_withheld_gate_events_are_found_again(spark, sample_dir, tmp_path):
     for number, (entry, _, _, entered_at, _, exit, left_at, _) in enumerate(Random(1).sample(stays, 200)):
         withheld.add(exit if number % 2 else entry)
         truth.update({entry: left_at} if number % 2 else {exit: entered_at})
-    tables = {name: table(sample_dir, name) for name in ("activity_logs", "sensor_messages", "sensors", "parking_spaces")}
+    names = ("activity_logs", "sensor_messages", "sensors", "parking_spaces")
+    tables = {name: table(sample_dir, name) for name in names}
     tables["activity_logs"] = [row for row in tables["activity_logs"] if row[0] not in withheld]
 
     repairs = repair_missing_gate_events(spark, str(write_tables(tmp_path, **tables)))
@@ -204,9 +216,13 @@ def test_withheld_gate_events_are_found_again(spark, sample_dir, tmp_path):
 def test_repairs_pair_up_with_their_counterparts(splitting, tmp_path):
     tables = awkward_tables()
     # A second between rows leaves room for a repair, which rows of one instant would not.
-    logs = [(id, kind, vehicle, time and time + timedelta(seconds=id), lot) for id, kind, vehicle, time, lot in tables["activity_logs"]]
+    logs = [
+        (id, kind, vehicle, time and time + timedelta(seconds=id), lot)
+        for id, kind, vehicle, time, lot in tables["activity_logs"]
+    ]
     data = write_tables(tmp_path, **{**tables, "activity_logs": logs})
-    repairs = rows(repair_missing_gate_events(splitting, str(data)), "counterpart_id", "activity_type", "vehicle_id", "logged_at", "parking_lot_id")
+    columns = ("counterpart_id", "activity_type", "vehicle_id", "logged_at", "parking_lot_id")
+    repairs = rows(repair_missing_gate_events(splitting, str(data)), *columns)
     write_tables(data, part=1, activity_logs=[(-1 - counterpart, *rest) for counterpart, *rest in repairs])
     pairs = set(query(data, "SELECT least(entry_id, exit_id), greatest(entry_id, exit_id) FROM closed_stays"))
     assert len(repairs) > 100 and {(-1 - counterpart, counterpart) for counterpart, *_ in repairs} <= pairs

@@ -50,7 +50,8 @@ def test_salting_either_side_changes_no_pair(splitting):
 
 def test_lookup_takes_only_the_named_columns_and_may_be_salted(splitting):
     table = frame(splitting, [(1, "car", "clash"), (2, "truck", "clash")], "id long, kind string, note string")
-    events = frame(splitting, [(n, [1, 1, 2, 3, None][n % 5], "own") for n in range(100)], "seq long, key long, note string")
+    keyed = [(n, [1, 1, 2, 3, None][n % 5], "own") for n in range(100)]
+    events = frame(splitting, keyed, "seq long, key long, note string")
     unsalted = lookup(events, table, "key", ["kind"], "left")
     assert set(rows(unsalted, "key", "kind", "note")) == {
         (1, "car", "own"),
@@ -72,19 +73,21 @@ def test_salting_loses_nothing_when_the_other_side_has_narrower_ids(splitting):
 
 
 def test_an_hour_of_other_categories_is_a_row_of_zeros(spark):
-    moves = [(at(minutes=59, seconds=59.999), "car"), (at(hours=1), "bicycle"), (at(hours=1), None), (at(hours=1), "Car")]
+    moves = [(at(minutes=59, seconds=59.999), "car"), *[(at(hours=1), kind) for kind in ("bicycle", None, "Car")]]
     sums = windowed_sums(frame(spark, moves, "time timestamp, kind string"), "time", category_counts("kind", ["car"]))
     assert rows(sums) == [(at(), 1), (at(hours=1), 0)]
 
 
 def test_visits_can_be_limited_to_some_types(spark):
-    activities = frame(spark, [(1, "in"), (1, "out"), (1, None), (None, "in")], "parking_lot_id long, activity_type string")
+    moves = [(1, "in"), (1, "out"), (1, None), (None, "in")]
+    activities = frame(spark, moves, "parking_lot_id long, activity_type string")
     assert rows(visit_counts(activities)) == [(1, 3)]
     assert rows(visit_counts(activities, ["in"])) == [(1, 1)]
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    table = frame(spark, [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, None, "y")], "k string, seq long, v string")
+    versions = [("a", 1, "old"), ("a", 2, None), ("a", None, "x"), (None, None, "y")]
+    table = frame(spark, versions, "k string, seq long, v string")
     assert rows(latest_per_key(table, ["k"], ["seq"])) == [(None, None, "y"), ("a", 2, None)]
 
 

@@ -86,7 +86,8 @@ def test_replacing_days_leaves_every_existing_file_alone(spark, tmp_path):
 
 def test_hash_fields_are_set_one_by_one(spark, tmp_path):
     store = folder_hashes(spark, str(tmp_path))
-    write_hashes(frame(spark, [(1, "h", '{"car":1,"truck":1,"bus":1}'), (2, None, '{"car":9}')], MESSAGES), "k", store, "a")
+    first = [(1, "h", '{"car":1,"truck":1,"bus":1}'), (2, None, '{"car":9}')]
+    write_hashes(frame(spark, first, MESSAGES), "k", store, "a")
     write_hashes(frame(spark, [(3, "h", '{"car":"n/a","truck":null}'), (4, "h", "[]")], MESSAGES), "k", store, "b")
     assert rows(store.read().drop("seq")) == [("k:h", "bus", "1"), ("k:h", "car", "n/a"), ("k:h", "truck", "1")]
 
@@ -119,7 +120,8 @@ def test_redis_gets_one_command_per_field_with_its_last_value(spark, tmp_path):
 
     messages = frame(spark, [(2, "h", '{"a":2}'), (1, "h", '{"a":1,"b":1,"c":1}')], MESSAGES)
     write_hashes(messages, "k", RedisHashes(Recorder, commands_per_trip=2), "token")
-    assert sorted(map(json.loads, log.read_text().splitlines())) == [["k:h", "a", "2"], ["k:h", "b", "1"], ["k:h", "c", "1"]]
+    commands = sorted(map(json.loads, log.read_text().splitlines()))
+    assert commands == [["k:h", "a", "2"], ["k:h", "b", "1"], ["k:h", "c", "1"]]
 
 
 def test_kafka_records_keep_key_value_and_seq(spark):
@@ -132,7 +134,8 @@ def test_kafka_records_keep_key_value_and_seq(spark):
 
 def test_foreign_kafka_records_are_ordered_by_time_partition_and_offset(spark):
     places = [(at(), 0, 5), (at(), 0, 6), (at(), 2, 1), (at(milliseconds=1), 0, 7), (at(days=9000), 1, 0)]
-    records = frame(spark, [(n, *place) for n, place in enumerate(places)], "key long, timestamp timestamp, partition int, offset long")
+    numbered = [(n, *place) for n, place in enumerate(places)]
+    records = frame(spark, numbered, "key long, timestamp timestamp, partition int, offset long")
     records = records.withColumns(
         {"value": F.lit(None).cast("binary"), "headers": F.lit(None).cast("array<struct<key:string,value:binary>>")}
     )
@@ -143,7 +146,8 @@ def test_kafka_options_reach_the_right_side(spark):
     topic = KafkaTopic(spark, "broker:9092", "sensors", {"kafka.client.id": "x", "maxOffsetsPerTrigger": "9"})
     expected = {"subscribe": "sensors", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "9"}
     assert expected.items() <= topic.read_options().items()
-    assert topic.write_options() == {"kafka.bootstrap.servers": "broker:9092", "topic": "sensors", "kafka.client.id": "x"}
+    for_writing = {"kafka.bootstrap.servers": "broker:9092", "topic": "sensors", "kafka.client.id": "x"}
+    assert topic.write_options() == for_writing
 
 
 def test_scratch_tables_lie_under_the_shared_root(spark):

@@ -77,15 +77,18 @@ def running(work: Work, start, *arguments):
 def published(topic) -> list[dict]:
     """What each batch sent to a topic of counts, as hour -> cars."""
     batches = [topic.spark.read.parquet(f"{topic.batches.folder.path}/{name}") for name in topic.batches.folder.names()]
-    sent = [{key[11:13]: json.loads(value)["car"] for key, value in rows(batch, "msg_key", "msg_value")} for batch in batches]
+    messages = [rows(batch, "msg_key", "msg_value") for batch in batches]
+    sent = [{key[11:13]: json.loads(value)["car"] for key, value in batch} for batch in messages]
     return [batch for batch in sent if batch]
 
 
 def test_alerts_allow_a_minute_of_lateness_and_forget_what_cannot_match(work, moves, edits):
     topic = work.topic("alerts")
     run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
-    edits.send(version(1, at(days=-31)), version(1, at(days=-1), owner=2), version(1, at(), tracked=False), version(2, at(days=1)))
-    moves.send(activity(10, "in", 1, at(days=-20)), activity(11, "out", 1, at(days=1)), activity(12, "in", 3, at(days=1)))
+    edits.send(version(1, at(days=-31)), version(1, at(days=-1), owner=2))
+    edits.send(version(1, at(), tracked=False), version(2, at(days=1)))
+    moves.send(activity(10, "in", 1, at(days=-20)))
+    moves.send(activity(11, "out", 1, at(days=1)), activity(12, "in", 3, at(days=1)))
     state = finish(run()).lastProgress.stateOperators[0]
     assert rows(topic.read(), "msg_key") == [("10",), ("11",)]
     assert state.numRowsRemoved == 2
@@ -192,7 +195,8 @@ def test_pending_entries_survive_a_restart_and_future_dates_settle_nothing(work,
 
 def test_a_reading_in_a_later_batch_is_matched_to_its_entry(spark, work, moves, readings):
     output = work.batches("searches", gates.SEARCHES)
-    sensors, lot = Rows(spark, "sensors", ("a", 7, True, None)), Rows(spark, "parking_spaces", (7, 1, "out", None, None))
+    sensors = Rows(spark, "sensors", ("a", 7, True, None))
+    lot = Rows(spark, "parking_spaces", (7, 1, "out", None, None))
     run = partial(gates.start_searches, work.runner, moves, readings, sensors, lot, output)
     moves.send(activity(1, "in", 1, at()), activity(2, "in", 2, at()))
     finish(run())
@@ -216,7 +220,8 @@ def test_every_hour_is_published_after_each_batch_by_the_vehicles_of_that_moment
 def test_closing_counts_publish_only_changes_and_drop_closed_hours(spark, work, moves):
     topic = work.topic("counts")
     run = partial(counts.start_closing_hourly_counts, work.runner, moves, Rows(spark, "vehicles", vehicle(1)), topic)
-    moves.send(activity(1, "in", 1, at()), activity(2, "in", 1, at(hours=8)), activity(3, "in", 1, at(hours=9, seconds=59)))
+    times = (at(), at(hours=8), at(hours=9, seconds=59))
+    moves.send(*[activity(id, "in", 1, time) for id, time in enumerate(times, start=1)])
     assert finish(run()).lastProgress.stateOperators[0].numRowsTotal == 2
     moves.send(activity(4, "in", 1, at()), activity(5, "in", 1, at(hours=8)))
     finish(run())
@@ -248,7 +253,8 @@ def test_bad_states_are_set_aside_at_either_stage(spark, work, readings):
         spaces.start_space_updates(work.runner, envelopes, table, rejects)
     spaces.load_spaces(table, Rows(spark, "parking_spaces", (7, 1, "out", None, None)).read())
     finish(spaces.start_space_updates(work.runner, envelopes, table, rejects))
-    assert rows(rejects.read(), "seq", "reason") == [(1, "bad_key"), (2, "bad_value"), (3, "no_state"), (4, "unreadable_time")]
+    reasons = [(1, "bad_key"), (2, "bad_value"), (3, "no_state"), (4, "unreadable_time")]
+    assert rows(rejects.read(), "seq", "reason") == reasons
     assert rows(rejects.read().where("seq = 2"), "msg_key", "msg_value") == [("7", "{")]
     assert rows(table.read(), "state") == [("out",)]
 
