@@ -9,7 +9,7 @@ from kerbflow.operators.graphs import both_ways, communities, page_rank
 from kerbflow.operators.skew import splittable
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import trips, vehicle_entries
-from kerbflow.session import materialize
+from kerbflow.session import materialize, shuffle_partitions
 
 # Two lots become candidates if they agree on both minimum hashes of some band. At an overlap of
 # 0.2 that fails for about 0.1% of pairs; at 0.01 it happens to 2% of them.
@@ -87,7 +87,7 @@ def _band_buckets(visits: DataFrame) -> DataFrame:
     bins = visits.groupBy("lot", F.pmod(hashed, _BINS).alias("bin")).agg(F.min(hashed).alias("least"))
     draws = [F.min_by("least", F.xxhash64("bin", "band", F.lit(draw))) for draw in range(2)]
     return (
-        bins.repartition("lot")
+        bins.repartition(shuffle_partitions(visits.sparkSession), "lot")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .groupBy("lot", "band")
         .agg(F.xxhash64("band", *draws).alias("bucket"))

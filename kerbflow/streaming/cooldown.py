@@ -81,13 +81,16 @@ def _sending_times(advancing: DataFrame, waits: DataFrame, cooldown: timedelta)
     vehicle and hour, holding at most 3600 times, however many messages the vehicle has.
     """
     wait, time = micros(cooldown), F.unix_micros("event_time")
-    hours = (
-        advancing.groupBy("vehicle_id", hour_start("event_time").alias("hour"))
-        .agg(F.sort_array(F.collect_list(time)).alias("times"))
-        .join(waits.select("vehicle_id", (time + wait).alias("free_from")), "vehicle_id", "left")
+    by_hour = advancing.groupBy("vehicle_id", hour_start("event_time").alias("hour"))
+    hours = by_hour.agg(F.sort_array(F.collect_list(time)).alias("times"))
+    # A wait has no hour, so it comes first. After a join instead of this union, Spark could drop the
+    # repartition as redundant and then split a skewed vehicle.
+    waiting = waits.select("vehicle_id", F.array().alias("times"), (time + wait).alias("free_from"))
+    in_order = (
+        hours.unionByName(waiting, allowMissingColumns=True)
         .repartition("vehicle_id")
         .sortWithinPartitions("vehicle_id", "hour")
-        .drop("hour")
+        .select("vehicle_id", "times", "free_from")
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,5 +107,5 @@ def _sending_times(advancing: DataFrame, waits: DataFrame, cooldown: timedelta)
                     free_from, at = times[at] + wait, at + 1
             yield pa.record_batch([pa.array(part, pa.int64()) for part in (vehicles, picked)], ["vehicle_id", "time"])
 
-    picks = hours.mapInArrow(scan, "vehicle_id long, time long")
+    picks = in_order.mapInArrow(scan, "vehicle_id long, time long")
     return picks.select("vehicle_id", F.timestamp_micros("time").alias("event_time"))

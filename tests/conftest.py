@@ -13,6 +13,9 @@ from kerbflow.operators.skew import MIN_PIECE_ROWS
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
+# Short jobs run faster without the JVM's optimising compiler, which also takes most of the code cache with it.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_COMPILER}",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.enabled": "false",

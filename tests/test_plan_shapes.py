@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import configure
+from kerbflow.functions.times import floor_div
+from kerbflow.operators.skew import MIN_PIECE_ROWS
 from kerbflow.plans.folders import Data
 from kerbflow.plans.traffic.volumes import top_vehicles_per_lot
 from kerbflow.plans.vehicles.companions import tracked_vehicle_companions
@@ -15,8 +19,9 @@ from kerbflow.records.activities import ACTIVITY_CAPTURE, decode_activities, pai
 from kerbflow.records.sensors import space_readings
 from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.sources.capture import Cursor
+from kerbflow.streaming.cooldown import space_out
 from kerbflow.streaming.spaces import space_states
-from tests.helpers import at, rows, write_tables
+from tests.helpers import at, frame, rows, write_tables
 
 
 def plan(result) -> str:
@@ -49,19 +54,38 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, data):
     assert re.search(r"WindowGroupLimit .*Partial", plan(top_vehicles_per_lot(spark, data.folder)))
 
 
-def test_a_lookup_too_large_to_broadcast_splits_its_hot_partition(spark):
+@pytest.fixture
+def skew_prone(spark) -> SparkSession:
+    """A session that broadcasts nothing, and splits a join's partition as soon as it is a few kilobytes."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    return session
+
+
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_partition(skew_prone):
     vehicle_id = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
-    moves = session.range(0, 60_000, 1, 8).select(vehicle_id.alias("vehicle_id"), F.xxhash64("id").alias("payload"))
-    joined = lookup_vehicles(moves, session.range(60_000), []).groupBy("vehicle_id").agg(F.max("payload"))
+    moves = skew_prone.range(0, 60_000, 1, 8).select(vehicle_id.alias("vehicle_id"), F.xxhash64("id").alias("payload"))
+    joined = lookup_vehicles(moves, skew_prone.range(60_000), []).groupBy("vehicle_id").agg(F.max("payload"))
     joined.collect()
     assert "skew=true" in plan(joined)
 
 
+def test_splitting_a_skewed_partition_never_splits_a_vehicles_cooldown(skew_prone):
+    skew_prone.conf.set(MIN_PIECE_ROWS, "1000")
+    skew_prone.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    moves = skew_prone.range(0, 36_000, 1, 8).select(
+        F.col("id").alias("seq"),
+        floor_div(F.col("id"), 36_000).alias("vehicle_id"),
+        F.timestamp_seconds(F.col("id") * 600).alias("event_time"),
+    )
+    waits = frame(skew_prone, [(2, at(), 0)], "vehicle_id long, event_time timestamp, suppressed long")
+    sent = space_out(moves, waits, timedelta(hours=6))
+    assert rows(sent.dropna(), "seq") == [(seq,) for seq in range(0, 36_000, 36)]
+
+
 def test_a_crowd_at_one_instant_is_not_paired_up(spark, tmp_path):
     """Pairing these 40,000 vehicles would take 1.6 billion rows."""
     crowd = range(40_000)
