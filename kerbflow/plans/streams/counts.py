@@ -30,18 +30,18 @@ def hourly_counts_bounded_lateness(
 ) -> DataFrame:
     """Count as :func:`hourly_vehicle_counts` does, but close each hour a minute after its end.
 
-    The log is replayed in order as several batches, so hours close as they would have done live.
+    The log is replayed in order and with its own arrival times, so hours close as they would have live.
     """
     data, work = Data(spark, data_dir), Work(spark, work_dir)
     replay, topic = work.topic(ACTIVITY_TOPIC), work.topic(HOURLY_COUNT_TOPIC)
     first, *later = segments(data.log("activity_messages", spread=False).read(), batches)
-    replay.publish(first, "segment-0")
+    replay.batches.append(first, "segment-0")
     runner = replace(work.runner, interval="0 seconds")
     query = counts.start_closing_hourly_counts(runner, replay, data.table("vehicles"), topic)
     try:
         query.processAllAvailable()
         for number, segment in enumerate(later, start=1):
-            replay.publish(segment, f"segment-{number}")
+            replay.batches.append(segment, f"segment-{number}")
             query.processAllAvailable()
     finally:
         query.stop()

@@ -38,7 +38,7 @@ LOT_WINDOWS = (
 
 def countable_activities(messages: DataFrame) -> DataFrame:
     activities = decode_activities(messages).dropna(subset=["vehicle_id", "event_time"])
-    return activities.select("seq", "vehicle_id", "parking_lot_id", "activity_type", "event_time")
+    return activities.select("seq", "arrived_at", "vehicle_id", "parking_lot_id", "activity_type", "event_time")
 
 
 def count_by_hour(
@@ -83,19 +83,27 @@ def start_closing_hourly_counts(
     """Publish only the hours that a batch changed, and forget an hour ``lateness`` after its end."""
     job = "closing_hourly_counts"
     hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
-    recent = with_lateness(countable_activities(activities.stream()), "event_time", lateness)
+    recent = _closing(countable_activities(activities.stream()), lateness)
     messages = to_messages(count_by_hour(recent, vehicles.read(), types, hot), "window_start", types, batch_seq())
     return runner.write_topic(job, messages, target, "update")
 
 
 def start_lot_hour_counts(
-    runner: Runner, activities: Source, vehicles: Table, table: KeyedTable, hot_vehicles: Sequence[int] = ()
+    runner: Runner,
+    activities: Source,
+    vehicles: Table,
+    table: KeyedTable,
+    lateness: timedelta | None = None,
+    hot_vehicles: Sequence[int] = (),
 ) -> StreamingQuery:
-    """Keep counts by lot, hour and direction, with a column for each vehicle type and one for the rest."""
+    """Keep counts by lot, hour and direction, with a column for each vehicle type and one for the rest.
+
+    Late messages count, unless ``lateness`` closes the hours and so bounds the state.
+    """
     job = "lot_hour_counts"
     hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
     located = countable_activities(activities.stream()).dropna(subset=["parking_lot_id"])
-    typed = lookup_vehicles(located, vehicles.read(), ["vehicle_type"], hot=hot)
+    typed = lookup_vehicles(_closing(located, lateness), vehicles.read(), ["vehicle_type"], hot=hot)
     direction = F.when(is_entry(), "in").when(is_exit(), "out").otherwise("other")
     measures = category_counts("vehicle_type", VEHICLE_TYPES)
     measures["other_type"] = 1 - sum(measures.values())
@@ -123,12 +131,20 @@ def start_visit_counts(
 
 
 def start_sliding_traffic(
-    runner: Runner, activities: Source, table: KeyedTable, length: str = "1 hour", step: str = "15 minutes"
+    runner: Runner,
+    activities: Source,
+    table: KeyedTable,
+    length: str = "1 hour",
+    step: str = "15 minutes",
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep each lot's entries and exits for overlapping windows. Late messages count."""
+    """Keep each lot's entries and exits for overlapping windows.
+
+    Late messages count, unless ``lateness`` closes the windows and so bounds the state.
+    """
     moves = decode_activities(activities.stream()).dropna(subset=["parking_lot_id", "event_time"])
     windows = (
-        moves.where(is_entry() | is_exit())
+        _closing(moves.where(is_entry() | is_exit()), lateness)
         .groupBy("parking_lot_id", F.window("event_time", length, step))
         .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
         .withColumns(
@@ -149,3 +165,7 @@ def start_serving(runner: Runner, counts: Source, keyspace: str, store: HashStor
         write_hashes(batch, keyspace, store, token)
 
     return runner.start(f"serve_{keyspace}", counts.stream(), handle)
+
+
+def _closing(activities: DataFrame, lateness: timedelta | None) -> DataFrame:
+    return activities if lateness is None else with_lateness(activities, "event_time", lateness, "arrived_at")

@@ -90,10 +90,19 @@ class Runner:
         return self.remember(job, "id", lambda: uuid.uuid4().hex)
 
 
-def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS) -> DataFrame:
-    """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them."""
+def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS, arrival: str | None = None) -> DataFrame:
+    """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them.
+
+    With ``arrival``, a row's time counts only up to that column, so that one message dated months
+    ahead does not make all real ones late. The message itself is kept under its own time.
+    """
     # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
-    return rows.withWatermark(time, f"{delay // timedelta(milliseconds=1) + 1} milliseconds")
+    threshold = f"{delay // timedelta(milliseconds=1) + 1} milliseconds"
+    if arrival is None:
+        return rows.withWatermark(time, threshold)
+    marked = rows.withColumn("_clock", F.least(time, arrival)).withWatermark("_clock", threshold)
+    # Spark knows a watermarked column by its metadata. The time is never behind the clock, so the mark holds for it.
+    return marked.withMetadata(time, marked.schema["_clock"].metadata).drop("_clock")
 
 
 def batch_seq() -> Column:

@@ -204,8 +204,8 @@ def start_bursts(
 
     With ``lateness``, a burst is instead stored once it is over, and then forgotten.
     """
-    timed = timed_readings(readings.stream()).select("sensor_id", "state", "created_at")
+    timed = timed_readings(readings.stream()).select("sensor_id", "state", "created_at", "arrived_at")
     if lateness is None:
         return runner.start("bursts", find_bursts(timed, gap, min_messages), table.replace, "complete")
-    closing = find_bursts(with_lateness(timed, "created_at", lateness), gap, min_messages)
+    closing = find_bursts(with_lateness(timed, "created_at", lateness, "arrived_at"), gap, min_messages)
     return runner.start("closing_bursts", closing, table.upsert)

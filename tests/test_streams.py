@@ -228,6 +228,29 @@ def test_closing_counts_publish_only_changes_and_drop_closed_hours(spark, work,
     assert published(topic) == [{"00": 1, "08": 1, "09": 1}, {"08": 2}]
 
 
+def test_a_message_dated_months_ahead_is_counted_but_closes_no_hour(spark, work, moves):
+    topic, ahead = work.topic("counts"), at(days=90, hours=5)
+    run = partial(counts.start_closing_hourly_counts, work.runner, moves, Rows(spark, "vehicles", vehicle(1)), topic)
+    first, second = (at(), at(hours=2), ahead), (at(), at(hours=2), at(hours=3), ahead)
+    for times in (first, second):
+        moves.send(*[activity(None, "in", 1, time) for time in times], arrived_at=at(hours=2, minutes=30))
+        finish(run())
+    assert published(topic) == [{"00": 1, "02": 1, "05": 1}, {"02": 2, "03": 1, "05": 2}]
+
+
+def test_counts_by_lot_can_forget_what_is_closed(spark, work, moves):
+    hours = work.keyed("hours", counts.LOT_HOURS, counts.LOT_HOUR_KEYS)
+    windows = work.keyed("windows", counts.LOT_WINDOWS, counts.LOT_WINDOW_KEYS)
+    vehicles, lateness = Rows(spark, "vehicles", vehicle(1)), timedelta(minutes=1)
+    for _ in range(2):
+        moves.send(activity(1, "in", 1, at()), activity(2, "in", 1, at(hours=8, minutes=5)))
+        by_hour = finish(counts.start_lot_hour_counts(work.runner, moves, vehicles, hours, lateness))
+        sliding = finish(counts.start_sliding_traffic(work.runner, moves, windows, lateness=lateness))
+    assert rows(hours.read(), "hour_start", "car") == [(at(), 1), (at(hours=8), 2)]
+    assert rows(windows.read(), "entries") == [(1,)] * 4 + [(2,)] * 4
+    assert [query.lastProgress.stateOperators[0].numRowsTotal for query in (by_hour, sliding)] == [1, 4]
+
+
 def test_a_switched_off_sensor_loses_only_its_later_readings(spark, work, readings):
     sensors, topic = Rows(spark, "sensors", ("a", 7, True, at(days=9))), work.topic("states")
     run = partial(spaces.start_space_states, work.runner, readings, sensors, topic)
