@@ -48,11 +48,14 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's top-level fields by JSON kind, to spot producers that drift from the schema."""
     data = Data(spark, data_dir)
     logs = [data.read(log).withColumn("source_table", F.lit(log)) for log in _DECODERS]
-    kinds = F.transform_values(parse_object("msg_value"), lambda _, value: _kind(value))
-    fields = F.coalesce(kinds, F.create_map(F.lit(""), F.lit("unreadable")))
+    parsed = compute_once(reduce(DataFrame.union, logs), "fields", parse_object("msg_value"))
+    # An empty object adds nothing, and whatever is no object gives one row without a name.
+    fields = parsed.where(F.col("fields").isNull() | (F.size("fields") > 0)).select(
+        "source_table", "arrived_at", F.explode_outer("fields").alias("name", "value")
+    )
+    kind = F.when(F.col("name").isNull(), "unreadable").otherwise(_kind(F.col("value")))
     return (
-        compute_once(reduce(DataFrame.union, logs), "fields", fields)
-        .select("source_table", "arrived_at", F.explode("fields").alias("field_name", "json_kind"))
+        fields.withColumns({"field_name": F.coalesce("name", F.lit("")), "json_kind": kind})
         .groupBy("source_table", "field_name", "json_kind")
         .agg(
             F.count("*").alias("messages"),
