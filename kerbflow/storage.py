@@ -26,6 +26,10 @@ class Storage:
     def __truediv__(self, name: str) -> Storage:
         return Storage(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for programs that do not know Spark's default one."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
