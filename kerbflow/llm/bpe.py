@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -22,6 +23,17 @@ from kerbflow.llm.text import text_or_empty
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The letters and numbers that Unicode added after version 16; to tiktoken they are neither yet.
+# The first range only makes the search quick.
+_AFTER_UNICODE_16 = re.compile(
+    "[\u0558-\U0003ffff](?<=[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd"
+    "\ua7e2\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
+    "\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff])"
+)
+
 # What one Python worker remembers: about 100 MB.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_CHARS = 40
@@ -102,9 +114,15 @@ class Codec(dict):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.pattern = regex.compile(vocabulary.pattern)
         self.queue = RankQueue(max(self.tokens) + 1)
 
+    def split(self, text: str) -> list[str]:
+        masked, changes = _AFTER_UNICODE_16.subn("\ufffd", text)
+        if changes:
+            return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
+        return self.pattern.findall(text)
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
