@@ -16,9 +16,9 @@ from kerbflow.plans.folders import Data
 from kerbflow.records.activities import lot_entries
 from kerbflow.records.sensors import space_readings
 from kerbflow.schemas import OCCUPIED
+from kerbflow.session import materialize
 
 FORECAST_START = datetime(2025, 3, 24, tzinfo=UTC)
-HISTORY = timedelta(weeks=8)
 
 _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
 _WEEK_HOURS = _WEEK // _HOUR
@@ -27,36 +27,43 @@ _WEEK_HOURS = _WEEK // _HOUR
 _PERSISTENCE = timedelta(hours=5)
 
 
-def hourly_demand_forecast(
-    spark: SparkSession, data_dir: str, start: datetime = FORECAST_START, history: timedelta = HISTORY
-) -> DataFrame:
-    """Forecast each lot's entries for the 168 hours from ``start``, beside the actual ones so far."""
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
+    """Forecast each lot's entries for the 168 hours from ``start``, beside the actual ones so far.
+
+    All history counts. A week in which a lot had no entry at all is taken as one in which it was
+    closed, so that a row with a wrong year does not add years without demand.
+    """
     hour = floor_div(micros_between(F.lit(start), "logged_at"), micros(_HOUR))
-    oldest = -(history // _HOUR)
-    seen, actual = F.count_if(hour.between(oldest, -1)), F.count_if(hour >= 0)
-    slot, first = F.col("slot"), F.col("first_hour")
-    counted = (
+    hours = materialize(
         lot_entries(Data(spark, data_dir).read("activity_logs"))
         .where(hour < _WEEK_HOURS)
-        .groupBy("parking_lot_id", F.pmod(hour, _WEEK_HOURS).alias("slot"))
-        .agg(F.struct(seen.alias("seen"), actual.alias("actual")).alias("counts"), F.min(hour).alias("first_hour"))
+        .groupBy("parking_lot_id", hour.alias("hour"))
+        .count()
+    )
+    hour, slot, first = F.col("hour"), F.col("slot"), F.col("first_hour")
+    seen, actual = (F.sum(F.when(when, F.col("count")).otherwise(0)) for when in (hour < 0, hour >= 0))
+    open_weeks = (
+        hours.where(hour < 0)
         .groupBy("parking_lot_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("by_slot"),
-            F.min("first_hour").alias("first_hour"),
-        )
+        .agg(F.min(hour).alias("first_hour"), F.count_distinct(floor_div(hour, _WEEK_HOURS)).alias("weeks"))
+    )
+    counted = (
+        hours.groupBy("parking_lot_id", F.pmod(hour, _WEEK_HOURS).alias("slot"))
+        .agg(F.struct(seen.alias("seen"), actual.alias("actual")).alias("counts"))
+        .groupBy("parking_lot_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("by_slot"))
     )
     counts = F.try_element_at("by_slot", slot)
-    # Weeks before the day on which a lot opened are not weeks without demand.
-    opened = F.greatest(first - F.pmod(first, 24), F.lit(oldest))
+    # In a lot's first week, the days before it opened are not days without demand.
+    not_yet_open = slot < F.pmod(first - F.pmod(first, 24), _WEEK_HOURS)
     week = (
-        counted.where(first < 0)
+        counted.join(open_weeks, "parking_lot_id")
         .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_WEEK_HOURS - 1))))
         .select(
             "parking_lot_id",
             _after(start, slot, _HOUR).alias("hour_start"),
             F.coalesce(counts["seen"], F.lit(0)).alias("seen"),
-            floor_div(slot - opened, _WEEK_HOURS).alias("times"),
+            (F.col("weeks") - not_yet_open.cast("int")).alias("times"),
             F.coalesce(counts["actual"], F.lit(0)).alias("actual"),
         )
     )
@@ -73,18 +80,21 @@ def space_occupancy_forecast(
     data_dir: str,
     start: datetime = FORECAST_START,
     step: timedelta = timedelta(hours=3),
-    history: timedelta = HISTORY,
 ) -> DataFrame:
-    """Forecast the chance that each space is occupied at every ``step`` of the week from ``start``."""
+    """Forecast the chance that each space is occupied at every ``step`` of the week from ``start``.
+
+    All history counts. A reading is evidence until the next one, but for a week at most: a sensor
+    that is silent for longer says nothing about its space.
+    """
     data = Data(spark, data_dir)
-    steps, oldest = _WEEK // step, -(history // step)
+    steps = _WEEK // step
     reading = F.struct("created_at", "seq", (F.col("state") == OCCUPIED).alias("occupied"))
     # A reading first shows at the next instant of the grid, and only the last one before that counts.
     shows_at = -floor_div(micros_between("created_at", F.lit(start)), micros(step))
     grid = (
         space_readings(data.read("sensor_messages"), data.read("sensors"))
         .where(shows_at < steps)
-        .groupBy("parking_space_id", F.greatest(shows_at, F.lit(oldest)).alias("since"))
+        .groupBy("parking_space_id", shows_at.alias("since"))
         .agg(
             F.max(reading)["occupied"].alias("occupied"),
             F.max(F.when(F.col("created_at") < F.lit(start), reading)).alias("known"),
@@ -93,11 +103,13 @@ def space_occupancy_forecast(
     # From here on a space has at most one row per step of the history and the week.
     space = Window.partitionBy("parking_space_id")
     until = F.lead("since", 1, steps).over(space.orderBy("since"))
-    past, occupied = F.col("number") < 0, F.col("occupied")
+    past, occupied, since = F.col("number") < 0, F.col("occupied"), F.col("since")
+    observed = _numbers(since, F.least("until", since + steps, F.lit(0)))
+    to_forecast = _numbers(F.greatest(since, F.lit(0)), F.col("until"))
     week = (
         grid.withColumns({"until": until, "last_known": F.max("known").over(space)["occupied"]})
         .dropna(subset=["last_known"])
-        .withColumn("number", F.explode(F.sequence("since", F.col("until") - 1)))
+        .withColumn("number", F.explode(F.concat(observed, to_forecast)))
         .groupBy("parking_space_id", "last_known", F.pmod("number", steps).alias("slot"))
         .agg(
             F.count_if(past & occupied).alias("seen"),
@@ -115,6 +127,10 @@ def space_occupancy_forecast(
     return week.select("parking_space_id", "forecast_at", probability.alias("probability"), "occupied")
 
 
+def _numbers(first: Column, end: Column) -> Column:
+    return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+
+
 def _after(start: datetime, count: Column, step: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(F.lit(start)) + count * micros(step))
 

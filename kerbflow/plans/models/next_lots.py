@@ -36,9 +36,10 @@ def next_lot_prediction(
     )
     favourite = F.max_by("parking_lot_id", F.struct("score", "parking_lot_id"))
     favourites = materialize(visits.groupBy("vehicle_id").agg(favourite.alias("favourite")))
+    fill = _fill_scores(visits, favourites, places)
     scored = (
-        visits.unionByName(_peer_scores(visits, favourites, places))
-        .unionByName(_fill_scores(visits, favourites, places))
+        visits.unionByName(_peer_scores(visits, favourites, fill, places))
+        .unionByName(fill.drop("favourite"))
         .groupBy("vehicle_id", "parking_lot_id")
         .agg(F.round(F.sum("score"), 9).alias("score"))
     )
@@ -46,14 +47,21 @@ def next_lot_prediction(
     return best.select("vehicle_id", "place", "parking_lot_id")
 
 
-def _peer_scores(visits: DataFrame, favourites: DataFrame, places: int) -> DataFrame:
-    """Each vehicle has one vote per lot, so that a single busy vehicle cannot speak for its peers."""
-    votes = visits.join(favourites, "vehicle_id").groupBy("favourite", "parking_lot_id").count()
+def _peer_scores(visits: DataFrame, favourites: DataFrame, fill: DataFrame, places: int) -> DataFrame:
+    """Each vehicle has one vote per lot, so that a single busy vehicle cannot speak for its peers.
+
+    A vehicle gets the score of all its own lots, of the busiest ones and of its peers' leading ones.
+    No other lot can rank above those, so none is left out that could take a place.
+    """
+    own = visits.join(favourites, "vehicle_id").select("vehicle_id", "favourite", "parking_lot_id")
+    votes = own.groupBy("favourite", "parking_lot_id").count()
     voters = favourites.groupBy("favourite").agg(F.count("*").alias("voters"))
-    leading = top_per_key(votes, ["favourite"], [F.desc("count"), F.asc("parking_lot_id")], 2 * places)
     score = _PEER_WEIGHT * F.col("count") / (F.col("voters") + 1)
-    peer_lots = leading.join(voters, "favourite").select("favourite", "parking_lot_id", score.alias("score"))
-    return favourites.join(splittable(peer_lots), "favourite").drop("favourite")
+    scores = materialize(votes.join(voters, "favourite").select("favourite", "parking_lot_id", score.alias("score")))
+    leading = top_per_key(scores, ["favourite"], [F.desc("score"), F.asc("parking_lot_id")], places)
+    proposed = favourites.join(splittable(leading), "favourite").select(own.columns)
+    candidates = own.union(proposed).union(fill.select(own.columns))
+    return candidates.distinct().join(scores, ["favourite", "parking_lot_id"]).drop("favourite")
 
 
 def _fill_scores(visits: DataFrame, vehicles: DataFrame, places: int) -> DataFrame:
@@ -61,4 +69,4 @@ def _fill_scores(visits: DataFrame, vehicles: DataFrame, places: int) -> DataFra
     busiest = [row.parking_lot_id for row in totals.orderBy(F.desc("visits"), "parking_lot_id").take(places)]
     lots = F.posexplode(F.lit(busiest).cast("array<long>")).alias("rank", "parking_lot_id")
     score = _FILL_WEIGHT * (places - F.col("rank"))
-    return vehicles.select("vehicle_id", lots).select("vehicle_id", "parking_lot_id", score.alias("score"))
+    return vehicles.select("*", lots).select(*vehicles.columns, "parking_lot_id", score.alias("score"))
