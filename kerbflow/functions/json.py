@@ -1,8 +1,9 @@
 """Strict but forgiving JSON: a bad field spoils only itself, and a bad message only itself.
 
 Spark's parsers stop after the first value and ignore whatever follows it. To notice such
-left-overs, each text is parsed inside a frame, ``{"items":[ <text> ],"closed":true}``. The text is
-one JSON value exactly if the frame holds one item and its end is reached.
+left-overs, each text is parsed inside a frame, ``{"items":[ <mark>, <text>, <mark> ]}``. The mark
+holds a hash of the text, so the text can neither end the list nor start another in its place. It is
+one JSON value exactly if the list holds three items, with the marks at both ends.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 from kerbflow.functions.times import as_column
 
@@ -20,6 +21,17 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_MARK = "_mark"
+
+# The parser turns a number with a fraction or exponent into a double, and so changes its text. Such
+# numbers are parsed as strings, fenced by a code point that Unicode keeps out of all text.
+_FENCE = "\ufdd0"
+_MAY_HOLD_FRACTION = r"""(?:"\s*+:|[,\[])\s*+(?:-?\d++[.eE]|-0)"""
+_NEXT_FRACTION = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)"""
+    r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"""
+)
+_FENCED_NUMBER = f'"?{_FENCE}([-+.eE0-9]+){_FENCE}"?'
 
 
 def as_text(value: Column | str) -> Column:
@@ -27,6 +39,11 @@ def as_text(value: Column | str) -> Column:
     return as_column(value).cast("string")
 
 
+def digits_to_id(text: Column) -> Column:
+    """The number that a text of 1 to 18 ASCII digits spells, as producers that quote their ids send it; else null."""
+    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
+
+
 def encode_json(*fields: Column | str, keep_nulls: bool = False) -> Column:
     """A compact JSON object with the fields in the given order."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()})
@@ -36,29 +53,29 @@ def decode_json(rows: DataFrame, text: Column | str, schema: StructType, name: s
     """Add the struct column ``name``, parsed from ``text``; null unless that is one JSON object.
 
     Missing and mistyped fields are null, and of a repeated name the last counts. A text field
-    takes any JSON value, as its JSON text.
+    takes any JSON value, as its JSON text, with every number spelled as it was.
     """
     text, frame = as_column(text), F.col("_frame")
-    item, exact = F.get(frame["items"], 0), F.try_parse_json(text)
+    item, exact = F.get(frame["items"], 1), F.try_parse_json(text)
     # The typed parser keeps an earlier value of a name whose repeat it cannot convert, and reads on
     # past some syntax errors. The few messages that it reports as damaged get a second look.
-    decoded = F.when(frame["damage"].isNull(), item).otherwise(_confirmed(item, schema, exact, "$"))
-    framed = rows.withColumn("_frame", _parse_framed(text, schema))
-    return compute_once(framed, name, F.when(_is_whole(frame), decoded)).drop("_frame")
+    decoded = F.when(frame["damage"].isNull(), _checked(item, schema)).otherwise(_checked(item, schema, exact))
+    marked = StructType([*schema]).add(_MARK, LongType())
+    framed = rows.withColumn("_frame", _parse_framed(text, marked))
+    return compute_once(framed, name, F.when(_is_whole(frame["items"][_MARK], F.xxhash64(text)), decoded)).drop("_frame")
 
 
-def _confirmed(value: Column, kind: DataType, exact: Column, path: str) -> Column:
-    """``value``, with null wherever the variant ``exact`` holds another type than ``kind``."""
+def _checked(value: Column, kind: DataType, exact: Column | None = None, path: str = "$") -> Column:
+    """``value`` without fences, and null wherever the variant ``exact`` holds another type than ``kind``."""
     if isinstance(kind, StringType):
-        return value
-    found = F.schema_of_variant(F.try_variant_get(exact, path, "variant"))
+        return _unfenced(value)
+    found = None if exact is None else F.schema_of_variant(F.try_variant_get(exact, path, "variant"))
     if not isinstance(kind, StructType):
-        return F.when(found == kind.simpleString().upper(), value)
+        return value if found is None else F.when(found == kind.simpleString().upper(), value)
     fields = [
-        _confirmed(value[field.name], field.dataType, exact, f"{path}.{field.name}").alias(field.name)
-        for field in kind
+        _checked(value[field.name], field.dataType, exact, f"{path}.{field.name}").alias(field.name) for field in kind
     ]
-    return F.when(found.startswith("OBJECT"), F.struct(*fields))
+    return F.when(value.isNotNull() if found is None else found.startswith("OBJECT"), F.struct(*fields))
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -72,28 +89,36 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is one JSON value of any kind. Never null."""
-    return F.coalesce(_let(_parse_framed(as_column(text), StringType()), _is_sound), F.lit(False))
+    text = as_column(text)
+
+    def is_sound(frame: Column) -> Column:
+        return _is_whole(frame["items"], _mark(text)) & frame["damage"].isNull()
+
+    return F.coalesce(_let(_parse_framed(text, StringType()), is_sound), F.lit(False))
 
 
 def json_to_fields(text: Column | str) -> Column:
-    """The top-level fields of one JSON object as a map of texts; null for anything else."""
+    """The top-level fields of one JSON object as a map of texts, numbers spelled as they were; else null."""
+    text = as_column(text)
 
     def fields(frame: Column) -> Column:
-        entries = F.map_entries(F.when(_is_sound(frame), F.get(frame["items"], 0)))
-        return F.map_from_entries(_let(entries, _last_of_each_key))
+        marks = F.transform(frame["items"], lambda item: F.try_element_at(item, F.lit(_MARK)))
+        sound = _is_whole(marks, as_text(F.xxhash64(text))) & frame["damage"].isNull()
+        entries = F.map_entries(F.when(sound, F.get(frame["items"], 1)))
+        return F.transform_values(F.map_from_entries(_let(entries, _last_of_each_key)), lambda _, value: _unfenced(value))
 
-    return _let(_parse_framed(as_column(text), MapType(StringType(), StringType())), fields)
+    return _let(_parse_framed(text, MapType(StringType(), StringType())), fields)
 
 
 def parse_object(text: Column | str) -> Column:
     """One JSON object as a map from its names to variants, whatever they are; else null."""
+    text = as_column(text)
 
-    def only_object(frame: Column) -> Column:
-        closed = F.try_variant_get(frame, "$.closed", "boolean")
-        single = F.try_variant_get(frame, "$.items[1]", "variant").isNull()
-        return F.when(closed & single, F.try_variant_get(frame, "$.items[0]", "map<string,variant>"))
+    def only_object(items: Column) -> Column:
+        marks = F.transform(items, lambda item: F.try_variant_get(item, f"$.{_MARK}", "long"))
+        return F.when(_is_whole(marks, F.xxhash64(text)), F.try_variant_get(F.get(items, 1), "$", "map<string,variant>"))
 
-    return _let(F.try_parse_json(_framed(as_column(text))), only_object)
+    return _let(F.try_variant_get(F.try_parse_json(_framed(text, text)), "$.items", "array<variant>"), only_object)
 
 
 def json_type(value: Column) -> Column:
@@ -111,26 +136,27 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_type, spark_type), F.lit("number")))
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+def _mark(text: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_MARK}":'), as_text(F.xxhash64(text)), F.lit("}"))
+
+
+def _framed(content: Column, text: Column) -> Column:
+    return F.concat(F.lit('{"items":['), _mark(text), F.lit(","), content, F.lit(","), _mark(text), F.lit("]}"))
 
 
 def _parse_framed(text: Column, item: DataType) -> Column:
-    frame = (
-        StructType()
-        .add("items", ArrayType(item))
-        .add("closed", BooleanType())
-        .add("damage", StringType())
-    )
-    return F.from_json(_framed(text), frame, _STRICT)
+    fenced = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_FENCE}$2{_FENCE}"')
+    content = F.when(text.rlike(_MAY_HOLD_FRACTION), fenced).otherwise(text)
+    frame = StructType().add("items", ArrayType(item)).add("damage", StringType())
+    return F.from_json(_framed(content, text), frame, _STRICT)
 
 
-def _is_whole(frame: Column) -> Column:
-    return frame["closed"] & (F.array_size(frame["items"]) == 1)
+def _is_whole(marks: Column, expected: Column) -> Column:
+    return (F.array_size(marks) == 3) & (F.get(marks, 0) == expected) & (F.get(marks, 2) == expected)
 
 
-def _is_sound(frame: Column) -> Column:
-    return _is_whole(frame) & frame["damage"].isNull()
+def _unfenced(value: Column) -> Column:
+    return F.when(value.contains(_FENCE), F.regexp_replace(value, _FENCED_NUMBER, "$1")).otherwise(value)
 
 
 def _last_of_each_key(entries: Column) -> Column:

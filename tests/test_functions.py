@@ -36,6 +36,8 @@ TEXTS = [
     '{"id":1,"damage":"x","closed":false,"items":[]}',
     *('{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":1}}', 'x{"id":1}'),
     *('{"id":1', '{"id":1,"name":"a', '{"id":1,"extra":[{"a":1}', '{"id":1,}', "{'id':1}", "{id:1}"),
+    *('{"id":1}],"x":[', '{"id":1}],"closed":true} junk', '1],"x":[2', '1],"items":[{"id":1}', '{"id":1}]}'),
+    *('{"id":1},{"_mark":0}]}', '{"id":1,"_mark":"x"}', '{"id":1,1.5:2}', '{"id":1,"x":01.5}', '{"id":1,"x":1.}'),
     *('{"id":01}', '{"id":1,"x":NaN}', '{"id":1,"name":"a\tb"}', '{"id":1,"name":"a\\x}'),
 ]
 INVALID = object()
@@ -89,6 +91,22 @@ def test_objects_become_maps_with_the_last_of_each_name(spark):
     assert found == [fields and {name: as_json_text(value) for name, value in fields.items()} for fields in objects]
 
 
+def test_numbers_keep_their_spelling_as_text(spark):
+    spellings = ["1e2", "1.50", "-0", "-0.0", "12345678901234567890.123", "1e999", "-1E-7", '[1.10,{"a":2e0,"b":"3.0"}]']
+    texts = [f'{{"note":"a\\": 1.0", "id": 7, "name" : {spelling}}}' for spelling in spellings]
+    served = [dict(fields) for fields in evaluate(spark, texts, "string", json_to_fields)]
+    assert served == [{"note": 'a": 1.0', "id": "7", "name": spelling} for spelling in spellings]
+    decoded = decode_json(frame(spark, enumerate(texts), "n long, text string"), "text", SCHEMA, "body")
+    assert rows(decoded, "n", "body.id", "body.name") == [(n, 7, spelling) for n, spelling in enumerate(spellings)]
+
+
+def test_every_decoder_and_envelope_is_as_strict(spark):
+    is_object = evaluate(spark, TEXTS, "string", lambda text: parse_object(text).isNotNull())
+    assert is_object == [isinstance(strictly(text), dict) for text in TEXTS]
+    for text, wrapped in zip(TEXTS, evaluate(spark, TEXTS, "string", wrap_value)):
+        assert wrapped is None if strictly(text) is INVALID else strictly(wrapped)["payload"] == strictly(text)
+
+
 def test_json_types_of_unknown_fields(spark):
     def kinds(text):
         return F.transform_values(parse_object(text), lambda _, value: F.coalesce(json_type(value), F.lit("null")))
