@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.json import as_text
 
-# The record header that carries a message's seq from one job to the next.
-SEQ_HEADER = "seq"
-
-# Without that header, seq packs the record's time, partition and offset into 63 bits.
-_SEQ_EPOCH_MS = 1_577_836_800_000
-_PARTITION_BITS = 10
-_OFFSET_BITS = 12
+# A seq is a record's offset, then its partition. That leaves 47 bits for offsets.
+_PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +31,7 @@ class KafkaTopic:
         return from_records(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, token: str) -> None:
-        """At least once: a retried batch is sent again, with the same seq headers."""
+        """At least once: a retried batch is sent again, and leaves each key with the same last message."""
         to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self) -> dict[str, str]:
@@ -44,7 +39,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "includeHeaders": "true",
             # Lets every core parse messages, however few partitions the topic has.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
@@ -56,21 +50,13 @@ class KafkaTopic:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages.
+    """Kafka records as messages, whose seq follows the offset, whoever wrote them and whatever their clocks say.
 
-    Offsets compare only within a partition, so records from other producers are ordered by their
-    time, then partition, then offset. Only the offset's low bits fit, which can swap two records
-    of the same millisecond once in 4096 offsets.
+    Kafka orders records only within a partition. So messages whose order matters, such as those of
+    the sensors of one space, must be sent under one key.
     """
-    header = F.get(F.filter("headers", lambda entry: entry["key"] == SEQ_HEADER), 0)
-    millis = F.unix_millis("timestamp") - _SEQ_EPOCH_MS
-    packed = (
-        F.shiftleft(millis, _PARTITION_BITS + _OFFSET_BITS)
-        + F.shiftleft(F.pmod(F.col("partition"), 2**_PARTITION_BITS).cast("long"), _OFFSET_BITS)
-        + F.pmod(F.col("offset"), 2**_OFFSET_BITS)
-    )
     return records.select(
-        F.coalesce(as_text(header["value"]).try_cast("long"), packed).alias("seq"),
+        (F.shiftleft(F.col("offset").cast("long"), _PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         as_text("key").alias("msg_key"),
         as_text("value").alias("msg_value"),
@@ -78,9 +64,6 @@ def from_records(records: DataFrame) -> DataFrame:
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    header = F.struct(F.lit(SEQ_HEADER).alias("key"), as_text("seq").cast("binary").alias("value"))
-    return messages.select(
-        F.col("msg_key").cast("binary").alias("key"),
-        F.col("msg_value").cast("binary").alias("value"),
-        F.array(header).alias("headers"),
-    )
+    """One task sends each key's messages, in the order of their seq, which thereby becomes the order of offsets."""
+    ordered = messages.repartition(F.coalesce("msg_key", as_text("seq"))).sortWithinPartitions("seq")
+    return ordered.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
