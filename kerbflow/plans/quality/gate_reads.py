@@ -12,7 +12,7 @@ from kerbflow.schemas import UNREAD_VEHICLE
 _FINDINGS = ("unusable", "unread_plate", "double_read", "exit_without_entry", "entry_without_exit")
 
 
-def gate_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_read_quality(spark: SparkSession, data_dir: str, unread_vehicle: int = UNREAD_VEHICLE) -> DataFrame:
     """Count per lot and day the gate rows that are unusable, unread, read twice, or lack their other end.
 
     A row has at most one finding. An entry lacks its exit only if the vehicle was seen again, and
@@ -22,10 +22,10 @@ def gate_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     place = ["parking_lot_id", F.to_date("logged_at").alias("activity_date")]
     complete = F.col("vehicle_id").isNotNull() & F.col("parking_lot_id").isNotNull() & F.col("logged_at").isNotNull()
     usable = complete & (is_entry() | is_exit()).eqNullSafe(True)
-    unpairable = activity_logs.where(~usable | (F.col("vehicle_id") == UNREAD_VEHICLE)).select(
+    unpairable = activity_logs.where(~usable | (F.col("vehicle_id") == unread_vehicle)).select(
         *place, F.when(usable, "unread_plate").otherwise("unusable").alias("finding")
     )
-    judged = gate_steps(activity_logs).select(*place, _finding().alias("finding")).union(unpairable)
+    judged = gate_steps(activity_logs, unread_vehicle).select(*place, _finding().alias("finding")).union(unpairable)
     return judged.groupBy("parking_lot_id", "activity_date").agg(
         F.count("*").alias("gate_rows"),
         *[F.count_if(F.col("finding") == name).alias(name) for name in _FINDINGS],

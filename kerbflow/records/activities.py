@@ -85,12 +85,12 @@ def lot_entries(activity_logs: DataFrame) -> DataFrame:
     return activity_logs.where(is_entry()).dropna(subset=["parking_lot_id", "logged_at"])
 
 
-def gate_steps(activity_logs: DataFrame) -> DataFrame:
+def gate_steps(activity_logs: DataFrame, unread_vehicle: int = UNREAD_VEHICLE) -> DataFrame:
     """Each entry or exit with the vehicle's one ``before`` and the one ``then``.
 
     The id that stands for unread plates is many vehicles, and is left out.
     """
-    moves = gate_rows(activity_logs).where(F.col("vehicle_id") != UNREAD_VEHICLE).withColumn("entering", is_entry())
+    moves = gate_rows(activity_logs).where(F.col("vehicle_id") != unread_vehicle).withColumn("entering", is_entry())
     fields = ["id", "logged_at", "parking_lot_id", "entering"]
     timeline = Timeline.of(moves.drop("activity_type"), ["vehicle_id"], ["logged_at", "id"])
     return timeline.add(before=previous(*fields), then=following(*fields)).rows

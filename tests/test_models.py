@@ -241,3 +241,36 @@ def test_repaired_occupancy_counts_a_stay_whose_exit_was_missed(spark, tmp_path)
     )
     expected = [(1, at(), 0, 1, 0), (1, at(hours=1), 1, 0, 0), (1, at(hours=2), 1, 0, 1)]
     assert rows(repaired_occupancy_hourly(spark, str(data))) == expected
+
+
+def test_the_oldest_of_twenty_weeks_shape_both_forecasts(spark, tmp_path):
+    def forecasts(name: str, busy_weeks: range) -> tuple[float, float]:
+        mondays = {week: FORECAST_START - timedelta(weeks=week) for week in range(1, 21)}
+        visits = [(week, 0) for week in mondays] + [(week, 1) for week in busy_weeks]
+        states = [(week, "in" if week in busy_weeks else "out") for week in mondays]
+        data = write_tables(
+            tmp_path / name,
+            activity_logs=[(id, "in", vehicle, mondays[week], 1) for id, (week, vehicle) in enumerate(visits)],
+            sensors=[("a", 7, True, None)],
+            sensor_messages=[(week, mondays[week], None, reading("a", state, mondays[week])) for week, state in states],
+        )
+        demand, occupancy = hourly_demand_forecast(spark, str(data)), space_occupancy_forecast(spark, str(data))
+        return rows(demand, "hour_start", "forecast")[0][1], rows(occupancy, "forecast_at", "probability")[-1][1]
+
+    quiet, once_busy = forecasts("quiet", range(0)), forecasts("once_busy", range(17, 21))
+    assert once_busy[0] > quiet[0] + 0.1 and once_busy[1] > quiet[1] + 0.1
+
+
+def test_a_vehicle_s_own_lot_gets_its_peer_score_however_low_it_ranks_among_the_peers(spark, tmp_path):
+    visits = [(peer, lot) for peer in range(2, 12) for lot in (1, 1, 1, *range(10, 16))]
+    visits += [(peer, 30) for peer in range(2, 11)] + [(99, lot) for lot in (1,) * 9 + (20,) * 6 + (30,) * 5]
+    data = write_tables(tmp_path, activity_logs=[(id, "in", vehicle, at(), lot) for id, (vehicle, lot) in enumerate(visits)])
+    assert rows(next_lot_prediction(spark, str(data)).where("vehicle_id = 99")) == [(99, 1, 1), (99, 2, 30), (99, 3, 20)]
+
+
+def test_a_stray_row_from_the_future_changes_no_repair(spark, tmp_path):
+    parked = [(id, "in", id, at(minutes=id), 1) for id in range(2, 22)]
+    data = str(write_tables(tmp_path, activity_logs=[*parked, (50, "in", 50, at(days=90), 2)]))
+    assert rows(repair_missing_gate_events(spark, data)) == []
+    closed = repair_missing_gate_events(spark, data, as_of=at(days=8), unread_vehicle=2)
+    assert rows(closed, "vehicle_id") == [(id,) for id in range(3, 22)]
