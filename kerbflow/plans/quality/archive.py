@@ -26,6 +26,7 @@ def activity_archive_backfill(spark: SparkSession, data_dir: str, work_dir: str
     if not archive.exists():
         archive.create(first_messages(data.read("activity_messages")))
     backfill(archive, data.read("activity_logs"), data.cursor("activity_logs"))
+    archive.retire()
     return archive.read().select("event_date", *_FIELDS, "origin")
 
 

@@ -17,12 +17,15 @@ class DailyArchive:
 
     Overwriting a partition deletes it first, so a crash at that moment would lose the day. Here a
     day's new rows are written beside the old ones, and count from the moment a small record of
-    the revision is committed. Nothing is deleted: old revisions are left to a retention policy.
+    the revision is committed. :meth:`retire` then clears away the replaced rows, so that any Parquet
+    reader sees each day once. It deletes only what this run wrote; what earlier runs wrote is named
+    by :meth:`replaced_folders`, for the storage's retention job.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str):
         self.spark, self.path, self.schema, self.day = spark, path, schema, day
         self._revisions = Storage(spark, path) / "_revisions"
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._revisions.names())
@@ -33,11 +36,35 @@ class DailyArchive:
         self._write(rows, days=[])
 
     def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Make the ``rows`` of each of ``days`` all that this day holds. Other days are not touched."""
+        """Make the ``rows`` of each of ``days`` all that this day holds.
+
+        Other days are not touched, and neither is a day that already holds exactly those rows.
+        """
         if not self.exists():
             raise FileNotFoundError(f"there is no archive at {self.path}")
-        if days:
-            self._write(rows.where(F.col(self.day).isin(list(days))), days)
+        stored, among = self.read(), F.col(self.day).isin(list(days))
+        signed = rows.where(among).select(*stored.columns, F.lit(1).alias("sign")).union(
+            stored.where(among).withColumn("sign", F.lit(-1))
+        )
+        differing = signed.groupBy(stored.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+        if changed := sorted(day for (day,) in differing.select(self.day).distinct().collect()):
+            self._write(rows.where(F.col(self.day).isin(changed)), changed)
+
+    def replaced_folders(self) -> list[Storage]:
+        """The folders that the records show as replaced by a later revision."""
+        first, *later = self._revisions.names()
+        holder, folders = {}, []
+        for name in later:
+            for day in (self._revisions / name).read_json():
+                folders.append(Storage(self.spark, f"{self.path}/{self.day}={day}/revision={holder.get(day, first)}"))
+                holder[day] = name
+        return [folder for folder in folders if folder.exists()]
+
+    def retire(self) -> None:
+        """Delete the replaced folders that this run wrote. Call it when no reader is under way."""
+        for folder in self.replaced_folders():
+            if folder.path.rpartition("=")[2] in self._written:
+                folder.remove()
 
     def read(self) -> DataFrame:
         first, *later = self._revisions.names()
@@ -54,4 +81,5 @@ class DailyArchive:
         # Rebalancing gives a quiet day one file, and spreads a busy day over several tasks.
         spread = rows.withColumn("revision", F.lit(name)).hint("rebalance", self.day)
         spread.write.mode("append").partitionBy(self.day, "revision").parquet(self.path)
+        self._written.add(name)
         self._revisions.write_json(name, [day.isoformat() for day in days])
