@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from kerbflow.operators.aggregates import latest_per_key
+from kerbflow.session import cached
 from kerbflow.sinks.batches import conform, no_rows
 from kerbflow.storage import Storage
 
 _VERSION = "_version"
 _FULL, _CHANGES = "full", "changes"
 
+# Up to this many values of the first key go to the Parquet reader as a list; more go as their range.
+_LISTED_KEYS = 500
+
 
 class UpdateTarget(Protocol):
     def require(self) -> None:
@@ -28,10 +32,10 @@ class UpdateTarget(Protocol):
 class KeyedTable:
     """Holds, for each key, the row with the greatest ``order``, and among equals the last written.
 
-    A batch stores only its own winners, so its cost follows the batch and not the table; reading
-    picks the winners among the batches. Every ``compact_every`` batches the whole table is written
-    instead, which keeps reads short. A batch whose token the table has seen is ignored. One job at
-    a time may write.
+    A batch stores only its own winners, and reading picks the winners among the batches. Files are
+    sorted by key, so looking up a batch's keys skips the row groups and pages that cannot hold them.
+    Every ``compact_every`` batches the whole table is written instead, by key range, which keeps
+    reads short. A batch whose token the table has seen is ignored. One job at a time may write.
     """
 
     def __init__(
@@ -57,38 +61,57 @@ class KeyedTable:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those whose key occurs in ``among``, if that is given."""
+        """The current rows; only those whose key, or its leading columns, occurs in ``among`` if that is given."""
         names = self._current(self.folder.names())
         rows = self._scan(names)
-        if among is not None:
-            rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
+        if among is not None and names:
+            wanted = among.select([key for key in self.keys if key in among.columns])
+            rows = rows.where(self._may_be_among(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
         return conform(self._winners(rows) if len(names) > 1 else rows, self.schema)
 
+    def unmerged(self) -> DataFrame:
+        """The current rows and some that they replaced, as a plain scan with no shuffle."""
+        return self._scan(self._current(self.folder.names())).drop(_VERSION)
+
     def replace(self, rows: DataFrame, token: str) -> None:
         """Make ``rows``, one per key, the table's whole content."""
         self._commit(conform(rows, self.schema), _FULL, token)
 
-    def upsert(self, rows: DataFrame, token: str) -> None:
-        """Insert new keys and update known ones. A table without an ``order`` takes one row per key."""
-        self._add(self._per_key(conform(rows, self.schema)), token)
+    def upsert(self, rows: DataFrame, token: str, keep: Column | None = None) -> None:
+        """Insert new keys and update known ones. A table without an ``order`` takes one row per key.
+
+        If this batch writes the whole table, rows that fail ``keep`` are left out.
+        """
+        self._add(self._per_key(conform(rows, self.schema)), token, keep)
 
     def update(self, changes: DataFrame, token: str) -> None:
         """Set the given columns, nulls included, on existing rows. Other keys are ignored."""
         self.require()
         kept = [name for name in self.schema.names if name not in changes.columns]
-        updated = self.read().select(*self.keys, *kept).join(self._per_key(changes), self.keys)
+        updated = self.read(among=changes).select(*self.keys, *kept).join(self._per_key(changes), self.keys)
         self._add(conform(updated, self.schema), token)
 
+    def _may_be_among(self, wanted: DataFrame) -> Column:
+        """A test on the first key that Parquet statistics can answer. It only saves reading."""
+        key = F.col(self.keys[0])
+        if isinstance(self.schema[self.keys[0]].dataType, TimestampType):
+            low, high = wanted.agg(F.unix_micros(F.min(key)), F.unix_micros(F.max(key))).first()
+            return key.between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+        values = [value for (value,) in wanted.select(key).distinct().take(_LISTED_KEYS + 1)]
+        return key.isin(values) if len(values) <= _LISTED_KEYS else key.between(*wanted.agg(F.min(key), F.max(key)).first())
+
     def _per_key(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order) if self.order else rows
 
-    def _add(self, rows: DataFrame, token: str) -> None:
+    def _add(self, rows: DataFrame, token: str, keep: Column | None = None) -> None:
         current = self._current(self.folder.names())
         if len(current) < self.compact_every:
             self._commit(rows, _CHANGES if current else _FULL, token)
         else:
             newest = rows.withColumn(_VERSION, F.lit(2**63 - 1))
-            self._commit(self._winners(self._scan(current).unionByName(newest)), _FULL, token)
+            winners = self._winners(self._scan(current).unionByName(newest))
+            with cached(winners if keep is None else winners.where(keep)) as kept:
+                self._commit(kept.repartitionByRange(*self.keys), _FULL, token)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.order, _VERSION])
@@ -103,7 +126,7 @@ class KeyedTable:
         names = self.folder.names()
         version = int(names[-1].split("-")[0]) + 1 if names else 0
         draft = self.folder.draft()
-        rows.withColumn(_VERSION, F.lit(version).cast("long")).write.parquet(draft.path)
+        rows.withColumn(_VERSION, F.lit(version).cast("long")).sortWithinPartitions(self.keys).write.parquet(draft.path)
         if any(name.split("-", 2)[2] == token for name in names):
             draft.remove()
             return

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from kerbflow.operators.skew import HotKeys
 from kerbflow.records.activities import timed_activities
 from kerbflow.records.vehicles import decode_vehicles, tracked_only
 from kerbflow.schemas import ALERT_MESSAGE
+from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder, conform
 from kerbflow.sources.topics import Source, Topic
 from kerbflow.streaming.runner import LATENESS, Runner, with_lateness
@@ -57,20 +58,26 @@ def pair_with_versions(
     lateness: timedelta = LATENESS,
     hot_activities: HotKeys = HotKeys(),
     hot_versions: HotKeys = HotKeys(),
+    only_tracked: bool = False,
 ) -> DataFrame:
     """Each activity with every version of its vehicle from the preceding ``horizon``.
 
-    Works on tables and on streams. A stream forgets rows only as far as both inputs have advanced,
-    so activities stay in the state for as long as no version arrives.
+    Works on tables and on streams. A stream forgets rows as far as both inputs have advanced. Every
+    version advances its input, also one that ``only_tracked`` leaves out, but no message does so
+    beyond its own arrival. Rows that can match nothing stay out of the state of an inner join.
     """
 
-    def watermarked(rows: DataFrame, time: str, clock: str) -> DataFrame:
+    def watermarked(rows: DataFrame, time: str, arrival: str, clock: str, keep: Column | None) -> DataFrame:
         # Spark's first watermark is the epoch, and would drop a row of that very second as late.
-        return with_lateness(rows.withColumn(clock, valid_until(time, timedelta(seconds=1))), clock, lateness)
+        second = timedelta(seconds=1)
+        shifted = rows.withColumns({clock: valid_until(time, second), arrival: valid_until(arrival, second)})
+        return with_lateness(shifted, clock, lateness, arrival, keep).drop(arrival)
 
+    identified = F.col("vehicle_id").isNotNull() if how == "inner" else None
+    tracked = F.col("is_tracked") if only_tracked else None
     pairs = interval_join(
-        watermarked(activities.drop("arrived_at"), "event_time", "activity_clock"),
-        watermarked(versions.drop("version_arrived_at"), "updated_at", "version_clock"),
+        watermarked(activities, "event_time", "arrived_at", "activity_clock", identified),
+        watermarked(versions, "updated_at", "version_arrived_at", "version_clock", tracked),
         keys=("vehicle_id", "id"),
         times=("activity_clock", "version_clock"),
         row_ids=("seq", "version_seq"),
@@ -100,30 +107,43 @@ def start_alerts(
     alert, unless ``version_time`` falls back to ``created_at``. ``hot_vehicles`` names vehicles that
     will be very busy, for a job that starts without a backlog to show it.
 
-    The whole backlog passes through the stream's state. For a long one, give ``backfill_until``:
-    when the job first starts, a plain join publishes the alerts of all earlier activities, and the
-    stream is left with the rest. The alerts are the same.
+    The backlog stays out of the stream's state. When the job first starts, a plain join publishes
+    the alerts of the activities that no timely version can still match, and the stream is left with
+    the rest. ``backfill_until`` moves that line, for a vehicle topic that has long been quiet.
     """
     job = "alerts"
-
-    def tracked_versions(messages: DataFrame) -> DataFrame:
-        return tracked_only(edited_versions(messages, version_time))
-
-    moves, versions = timed_activities(activities.stream()), tracked_versions(vehicles.stream())
-    if until := runner.remember(job, "cutover", lambda: backfill_until and backfill_until.isoformat()):
-        cutover = F.lit(until).cast("timestamp")
-        earlier = timed_activities(activities.read()).where(F.col("event_time") < cutover)
-        history = pair_with_versions(earlier, tracked_versions(vehicles.read()), "inner", horizon)
-        runner.once(job, "backfill", partial(target.publish, alert_messages(history)))
-        moves = moves.where(F.col("event_time") >= cutover)
-        versions = versions.where(valid_until("updated_at", horizon) >= cutover)
+    versions_of = partial(edited_versions, time=version_time)
+    moves, versions = timed_activities(activities.stream()), versions_of(vehicles.stream())
+    # Caches are filled only when they are read, which is at the first start.
+    with cached(timed_activities(activities.read())) as old_moves, cached(versions_of(vehicles.read())) as old_versions:
+
+        def first_cutover() -> str | None:
+            until = backfill_until or _first_watermark(old_moves, old_versions, lateness)
+            return until and until.isoformat()
+
+        if until := runner.remember(job, "cutover", first_cutover):
+            cutover = F.lit(until).cast("timestamp")
+            earlier = old_moves.where(F.col("event_time") < cutover)
+            history = pair_with_versions(earlier, tracked_only(old_versions), "inner", horizon)
+            runner.once(job, "backfill", partial(target.publish, alert_messages(history)))
+            moves = moves.where(F.col("event_time") >= cutover)
+            versions = versions.where(valid_until("updated_at", horizon) >= cutover)
 
     hot_activities = runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles)
-    hot_versions = runner.hot_keys(job, vehicles, tracked_versions, "id")
-    pairs = pair_with_versions(moves, versions, "inner", horizon, lateness, hot_activities, hot_versions)
+    hot_versions = runner.hot_keys(job, vehicles, lambda messages: tracked_only(versions_of(messages)), "id")
+    pairs = pair_with_versions(moves, versions, "inner", horizon, lateness, hot_activities, hot_versions, True)
     return runner.write_topic(job, alert_messages(pairs), target)
 
 
+def _first_watermark(activities: DataFrame, versions: DataFrame, lateness: timedelta) -> datetime | None:
+    """The time before which messages are late once this backlog is read; None if an input is empty."""
+    clocks = activities.select(F.lit(0).alias("input"), F.least("event_time", "arrived_at").alias("clock")).union(
+        versions.select(F.lit(1), F.least("updated_at", "version_arrived_at"))
+    )
+    newest = [seconds for _, seconds in clocks.groupBy("input").agg(F.unix_seconds(F.max("clock"))).collect()]
+    return datetime.fromtimestamp(min(newest), UTC) - lateness if len(newest) == 2 else None
+
+
 def alert_messages(pairs: DataFrame) -> DataFrame:
     return to_messages(pairs.withColumnRenamed("event_time", "timestamp"), "activity_log_id", ALERT_MESSAGE.names)
 
@@ -135,6 +155,7 @@ def start_version_pairs(
     output: BatchFolder,
     horizon: timedelta = HORIZON,
     lateness: timedelta = LATENESS,
+    hot_vehicles: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append matching pairs at once, and an unmatched activity when no version can still arrive.
 
@@ -147,7 +168,7 @@ def start_version_pairs(
         "left",
         horizon,
         lateness,
-        runner.hot_keys(job, activities, timed_activities, "vehicle_id"),
+        runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles),
     )
     return runner.start(job, pairs.withColumnRenamed("seq", "activity_seq"), output.append)
 
@@ -194,6 +215,7 @@ def start_latest_version_alerts(
             " license_plate string, is_tracked boolean, owner_id long"
         ),
         decide=partial(judge_by_latest_version, horizon=horizon),
+        due=F.when(F.col("input") == "activities", F.col("event_time")),
     )
     moves = timed_activities(activities.stream()).dropna(subset=["vehicle_id"])
     edits = (

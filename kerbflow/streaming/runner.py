@@ -90,19 +90,26 @@ class Runner:
         return self.remember(job, "id", lambda: uuid.uuid4().hex)
 
 
-def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS, arrival: str | None = None) -> DataFrame:
+def with_lateness(
+    rows: DataFrame, time: str, delay: timedelta = LATENESS, arrival: str | None = None, keep: Column | None = None
+) -> DataFrame:
     """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them.
 
     With ``arrival``, a row's time counts only up to that column, so that one message dated months
-    ahead does not make all real ones late. The message itself is kept under its own time.
+    ahead does not make all real ones late. The message itself is kept under its own time. With
+    ``keep``, only those rows pass, but all rows move the time on.
     """
     # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
     threshold = f"{delay // timedelta(milliseconds=1) + 1} milliseconds"
+    clock = time if arrival is None else "_clock"
+    marked = (rows if arrival is None else rows.withColumn(clock, F.least(time, arrival))).withWatermark(clock, threshold)
+    if keep is not None:
+        # A filter is moved in front of the watermark unless it mentions the watermarked column.
+        marked = marked.where(keep | (F.col(clock) < F.timestamp_micros(F.lit(-(2**63)))))
     if arrival is None:
-        return rows.withWatermark(time, threshold)
-    marked = rows.withColumn("_clock", F.least(time, arrival)).withWatermark("_clock", threshold)
+        return marked
     # Spark knows a watermarked column by its metadata. The time is never behind the clock, so the mark holds for it.
-    return marked.withMetadata(time, marked.schema["_clock"].metadata).drop("_clock")
+    return marked.withMetadata(time, marked.schema[clock].metadata).drop(clock)
 
 
 def batch_seq() -> Column:

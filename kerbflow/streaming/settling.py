@@ -32,11 +32,15 @@ class Rule:
     Events have an ``input`` (one of ``inputs``), ``seq``, ``arrived_at``, ``event_time``, the time
     when they ``expires`` as evidence, and the further columns in ``fields``. ``decide`` turns any
     set of events into results, each with the event time at which it is ``due``.
+
+    If each result follows from one vehicle's events, ``due`` gives the due time of the result that
+    an event yields, if any. A batch then looks only at the vehicles that have a result due.
     """
 
     inputs: tuple[str, ...]
     fields: str
     decide: Callable[[DataFrame], DataFrame]
+    due: Column | None = None
 
 
 class Settler:
@@ -51,22 +55,29 @@ class Settler:
         self, runner: Runner, job: str, rule: Rule, output: BatchFolder, lateness: timedelta = LATENESS
     ):
         self.rule, self.output, self.lateness = rule, output, lateness
-        self.buffer = KeyedTable(
-            runner.spark, runner.folder(job, "buffer"), f"{_BOOKKEEPING}, {rule.fields}", ["input", "seq"]
-        )
+        schema, keys = f"{_BOOKKEEPING}, {rule.fields}", ["vehicle_id", "input", "seq"]
+        self.buffer = KeyedTable(runner.spark, runner.folder(job, "buffer"), schema, keys)
 
     def handle(self, events: DataFrame, token: str) -> None:
-        fresh = conform(events.withColumn("frontier", F.lit(None)), self.buffer.schema)
-        with cached(fresh.unionByName(self.buffer.read())) as rows:
-            before, now = self._frontiers(rows)
-            due = self.rule.decide(rows).where(_reaches("due", before) & ~_reaches("due", now))
-            self.output.append(due, token)
-            self.buffer.replace(rows.where(_reaches("expires", now)).withColumn("frontier", F.lit(now)), token)
+        """The batch's events are added to the buffer; expired ones leave it when it is next compacted."""
+        with cached(conform(events.withColumn("frontier", F.lit(None)), self.buffer.schema)) as fresh:
+            known = fresh.unionByName(self.buffer.unmerged())
+            before, now = self._frontiers(known)
+            becomes_due = _reaches("due", before) & ~_reaches("due", now)
+            if self.rule.due is None:
+                rows = known
+            else:
+                vehicles = known.withColumn("due", self.rule.due).where(becomes_due).select("vehicle_id")
+                rows = fresh.join(vehicles.distinct(), "vehicle_id", "left_semi").unionByName(self.buffer.read(among=vehicles))
+            with cached(rows.where(_reaches("expires", before))) as evidence:
+                self.output.append(self.rule.decide(evidence).where(becomes_due), token)
+            alive = _reaches("expires", now)
+            self.buffer.upsert(fresh.where(alive).withColumn("frontier", F.lit(now)), token, keep=alive)
 
     def all_results(self) -> DataFrame:
         """The settled results, and those that would follow if the input ended now."""
-        rows = self.buffer.read()
-        frontier = rows.agg(F.max("frontier")).first()[0]
+        frontier = self.buffer.unmerged().agg(F.max("frontier")).first()[0]
+        rows = self.buffer.read().where(_reaches("expires", frontier))
         unsettled = self.rule.decide(rows).where(_reaches("due", frontier))
         return self.output.read().unionByName(conform(unsettled, self.output.schema))
 
