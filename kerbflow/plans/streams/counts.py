@@ -12,7 +12,7 @@ from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.plans.folders import Data, Work
 from kerbflow.schemas import ACTIVITY_TOPIC, HOURLY_COUNT_MESSAGE, HOURLY_COUNT_TOPIC, MOTOR_TYPES, VISIT_COUNT_TOPIC
 from kerbflow.sinks.hashes import folder_hashes
-from kerbflow.sources.topics import Source, segments
+from kerbflow.sources.topics import Source, replay
 from kerbflow.streaming import counts
 
 
@@ -33,19 +33,15 @@ def hourly_counts_bounded_lateness(
     The log is replayed in order and with its own arrival times, so hours close as they would have live.
     """
     data, work = Data(spark, data_dir), Work(spark, work_dir)
-    replay, topic = work.topic(ACTIVITY_TOPIC), work.topic(HOURLY_COUNT_TOPIC)
-    first, *later = segments(data.log("activity_messages", spread=False).read(), batches)
-    replay.batches.append(first, "segment-0")
+    activities, topic = work.topic(ACTIVITY_TOPIC), work.topic(HOURLY_COUNT_TOPIC)
     runner = replace(work.runner, interval="0 seconds")
-    query = counts.start_closing_hourly_counts(runner, replay, data.table("vehicles"), topic)
+    query = counts.start_closing_hourly_counts(runner, activities, data.table("vehicles"), topic)
     try:
         query.processAllAvailable()
-        for number, segment in enumerate(later, start=1):
-            replay.batches.append(segment, f"segment-{number}")
-            query.processAllAvailable()
+        replay(data.log("activity_messages", spread=False).read(), activities, batches, query.processAllAvailable)
     finally:
         query.stop()
-    return _last_counts(topic).select(F.col("msg_key").cast("timestamp").alias("hour_start"), *MOTOR_TYPES)
+    return final_counts(topic)
 
 
 def hourly_lot_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -85,6 +81,11 @@ def served_hourly_counts(spark: SparkSession, data_dir: str, work_dir: str | Non
     return store.read().drop("seq")
 
 
+def final_counts(topic: Source) -> DataFrame:
+    """``hour_start`` and the counts of each hour's last message."""
+    return _last_counts(topic).select(F.col("msg_key").cast("timestamp").alias("hour_start"), *MOTOR_TYPES)
+
+
 def _last_counts(topic: Source) -> DataFrame:
     last = latest_per_key(topic.read(), ["msg_key"], ["seq"])
     return decode_json(last, "msg_value", HOURLY_COUNT_MESSAGE, "counts").select("msg_key", "msg_value", "counts.*")

@@ -83,7 +83,7 @@ def stream_sensor_bursts(spark: SparkSession, data_dir: str, work_dir: str | Non
     work = Work(spark, work_dir)
     table = work.keyed("bursts", spaces.BURSTS, spaces.BURST_KEYS)
     spaces.start_bursts(work.runner, Data(spark, data_dir).log("sensor_messages"), table).awaitTermination()
-    return table.read()
+    return spaces.bursts_of(table)
 
 
 def _publish_states(data: Data, work: Work, readings: Source) -> FolderTopic:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kerbflow.functions.json import decode_json
 from kerbflow.functions.times import epoch_to_time
 from kerbflow.operators.joins import lookup
-from kerbflow.operators.skew import HotKeys
 from kerbflow.records.faults import fault
 from kerbflow.schemas import VEHICLE_MESSAGE
 from kerbflow.sources.capture import capture_changes
@@ -49,11 +48,7 @@ def tracked_only(rows: DataFrame) -> DataFrame:
 
 
 def lookup_vehicles(
-    rows: DataFrame,
-    vehicles: DataFrame,
-    columns: Sequence[str] = VEHICLE_FIELDS,
-    how: str = "inner",
-    hot: HotKeys = HotKeys(),
+    rows: DataFrame, vehicles: DataFrame, columns: Sequence[str] = VEHICLE_FIELDS, how: str = "inner"
 ) -> DataFrame:
     """Add fields of each row's vehicle. An inner join leaves out unknown vehicles."""
-    return lookup(rows, vehicles, "vehicle_id", columns, how, hot)
+    return lookup(rows, vehicles, "vehicle_id", columns, how)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -28,8 +28,8 @@ class Topic(Source, Protocol):
     def publish(self, messages: DataFrame, token: str) -> None:
         """Append ``(seq, msg_key, msg_value)`` rows; ``token`` is the same when this is a retry.
 
-        A message keeps the seq it is given, so the order of each key's messages survives any
-        shuffle on the way.
+        Readers see each key's messages in the order of the seq they were given, whatever shuffle
+        they went through.
         """
 
 
@@ -94,12 +94,17 @@ class ArchivedLog:
         return messages
 
 
-def segments(log: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut a log into up to ``count`` stretches of similar size, oldest first, to replay it."""
-    shares = [number / count for number in range(1, count)]
-    cuts = log.agg(F.percentile_approx("seq", shares)).first()[0] if shares else None
-    rest = log
-    for cut in sorted(set(cuts or [])):
-        yield rest.where(F.col("seq") <= cut)
-        rest = log.where(F.col("seq") > cut)
-    yield rest
+def replay(log: DataFrame, topic: FolderTopic, batches: int, after_each: Callable[[], None] = lambda: None) -> None:
+    """Copy what ``topic`` still lacks of a log, in up to ``batches`` stretches of similar size, oldest first.
+
+    The topic's own last seq says where to go on, so a replay that was stopped, or whose log has
+    grown, neither loses nor repeats a message. Messages keep their arrival times.
+    """
+    seq, last = F.col("seq"), topic.read().agg(F.max("seq")).first()[0]
+    shares = [number / batches for number in range(1, batches + 1)]
+    rest = log if last is None else log.where(seq > last)
+    cuts, end = rest.agg(F.percentile_approx(seq, shares), F.max(seq)).first()
+    for cut in [] if end is None else sorted({*cuts[:-1], end}):
+        topic.batches.append(rest.where(seq <= cut), f"up-to-{cut}")
+        rest = log.where(seq > cut)
+        after_each()

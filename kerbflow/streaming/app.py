@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -54,7 +55,8 @@ def run_app(spark: SparkSession, settings: Settings, drain: bool = False) -> Non
     for job, (table, capture, topic) in CAPTURES.items():
         if job in settings.jobs:
             source, target = settings.table(spark, table), settings.topic(spark, topic)
-            poller = Poller(spark, capture, source, target, runner.folder(job, "cursor"))
+            rule, start = replace(capture, settle=settings.settle), settings.start_cursor(spark, table)
+            poller = Poller(spark, rule, source, target, runner.folder(job, "cursor"), start, settings.poll_rows)
             # Streams start after the first polls, so that they take the whole table as backlog.
             poller.catch_up()
             if not drain:
@@ -69,9 +71,7 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
     source, topic = partial(settings.source, spark), partial(settings.topic, spark)
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)
     rejects = partial(settings.rejects, spark)
-    start_counts = counts.start_hourly_counts
-    if settings.close_hours:
-        start_counts = partial(counts.start_closing_hourly_counts, hot_vehicles=settings.hot_vehicles)
+    start_counts = counts.start_closing_hourly_counts if settings.close_hours else counts.start_hourly_counts
     return {
         "alerts": lambda: alerts.start_alerts(
             runner,

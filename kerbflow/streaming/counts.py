@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.times import micros
 from kerbflow.operators.aggregates import category_counts, windowed_sums
 from kerbflow.operators.messages import to_messages
-from kerbflow.operators.skew import HotKeys
 from kerbflow.records.activities import decode_activities, is_entry, is_exit
 from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.schemas import MOTOR_TYPES, VEHICLE_TYPES
+from kerbflow.session import cached
 from kerbflow.sinks.hashes import HashStore, write_hashes
 from kerbflow.sinks.keyed import KeyedTable
 from kerbflow.sources.tables import Table
@@ -24,7 +25,7 @@ from kerbflow.streaming.runner import LATENESS, Runner, batch_seq, with_lateness
 HOURLY_KEYSPACE = "parking_lot_vehicle"
 VISIT_KEYSPACE = "parking_lot"
 
-LOT_HOUR_KEYS = ("parking_lot_id", "hour_start", "direction")
+LOT_HOUR_KEYS = ("hour_start", "parking_lot_id", "direction")
 LOT_HOURS = (
     "parking_lot_id long, hour_start timestamp, direction string,"
     " car long, motorbike long, truck long, bicycle long, other_type long"
@@ -41,14 +42,9 @@ def countable_activities(messages: DataFrame) -> DataFrame:
     return activities.select("seq", "arrived_at", "vehicle_id", "parking_lot_id", "activity_type", "event_time")
 
 
-def count_by_hour(
-    activities: DataFrame,
-    vehicles: DataFrame,
-    types: Sequence[str] = MOTOR_TYPES,
-    hot: HotKeys = HotKeys(),
-) -> DataFrame:
+def count_by_hour(activities: DataFrame, vehicles: DataFrame, types: Sequence[str] = MOTOR_TYPES) -> DataFrame:
     """Movements of registered vehicles per hour, one column per type. Other types only add a row."""
-    typed = lookup_vehicles(activities, vehicles, ["vehicle_type"], hot=hot)
+    typed = lookup_vehicles(activities, vehicles, ["vehicle_type"])
     return windowed_sums(typed, "event_time", category_counts("vehicle_type", types))
 
 
@@ -78,39 +74,63 @@ def start_closing_hourly_counts(
     target: Topic,
     types: Sequence[str] = MOTOR_TYPES,
     lateness: timedelta = LATENESS,
-    hot_vehicles: Sequence[int] = (),
 ) -> StreamingQuery:
-    """Publish only the hours that a batch changed, and forget an hour ``lateness`` after its end."""
+    """Publish only the hours that a batch changed, and forget an hour ``lateness`` after its end.
+
+    Each batch is counted against a fresh read of ``vehicles``, which a join inside the stream would
+    not do for Parquet files, and added to the stored open hours. A message's time closes hours only
+    up to its arrival, so one that is dated months ahead closes none early.
+    """
     job = "closing_hourly_counts"
-    hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
-    recent = _closing(countable_activities(activities.stream()), lateness)
-    messages = to_messages(count_by_hour(recent, vehicles.read(), types, hot), "window_start", types, batch_seq())
-    return runner.write_topic(job, messages, target, "update")
+    table = open_hours(runner, types)
+    hour, measures = F.col("window_start"), category_counts("vehicle_type", types)
 
+    def handle(batch: DataFrame, token: str) -> None:
+        stored = table.read()
+        newest = stored.agg(F.unix_micros(F.max("clock"))).first()[0]
+        fresh = lookup_vehicles(batch, vehicles.read(), ["vehicle_type"]).select(
+            F.date_trunc("hour", "event_time").alias("window_start"),
+            *[measure.alias(name) for name, measure in measures.items()],
+            F.least("event_time", "arrived_at").alias("clock"),
+            F.lit(True).alias("changed"),
+        )
+        parts = fresh.unionByName(stored.withColumn("changed", F.lit(False)))
+        if newest is not None:
+            parts = parts.where(F.unix_micros(hour) + micros(timedelta(hours=1) + lateness) >= newest)
+        sums = [F.sum(name).alias(name) for name in types]
+        table.replace(parts.groupBy(hour).agg(*sums, F.max("clock").alias("clock"), F.max("changed").alias("changed")), token)
+        # Publishing from the table, not from the batch, makes a retry send the same counts.
+        target.publish(to_messages(table.read().where("changed"), hour, types, batch_seq()), token)
 
-def start_lot_hour_counts(
-    runner: Runner,
-    activities: Source,
-    vehicles: Table,
-    table: KeyedTable,
-    lateness: timedelta | None = None,
-    hot_vehicles: Sequence[int] = (),
-) -> StreamingQuery:
+    stream = countable_activities(activities.stream()).select("vehicle_id", "event_time", "arrived_at")
+    return runner.start(job, stream, handle)
+
+
+def open_hours(runner: Runner, types: Sequence[str] = MOTOR_TYPES) -> KeyedTable:
+    """All that the closing count remembers: the hours that were open when its last batch began."""
+    schema = ", ".join(["window_start timestamp", *[f"`{name}` long" for name in types], "clock timestamp, changed boolean"])
+    return KeyedTable(runner.spark, runner.folder("closing_hourly_counts", "open_hours"), schema, ["window_start"])
+
+
+def start_lot_hour_counts(runner: Runner, activities: Source, vehicles: Table, table: KeyedTable) -> StreamingQuery:
     """Keep counts by lot, hour and direction, with a column for each vehicle type and one for the rest.
 
-    Late messages count, unless ``lateness`` closes the hours and so bounds the state.
+    Each batch is counted against a fresh read of ``vehicles`` and added to the rows that it touches.
+    The table is the only state, so a message counts however late it is.
     """
-    job = "lot_hour_counts"
-    hot = runner.hot_keys(job, activities, countable_activities, "vehicle_id", hot_vehicles)
-    located = countable_activities(activities.stream()).dropna(subset=["parking_lot_id"])
-    typed = lookup_vehicles(_closing(located, lateness), vehicles.read(), ["vehicle_type"], hot=hot)
     direction = F.when(is_entry(), "in").when(is_exit(), "out").otherwise("other")
     measures = category_counts("vehicle_type", VEHICLE_TYPES)
     measures["other_type"] = 1 - sum(measures.values())
-    counts = windowed_sums(
-        typed.withColumn("direction", direction), "event_time", measures, by=["parking_lot_id", "direction"]
-    ).withColumnRenamed("window_start", "hour_start")
-    return runner.start(job, counts, table.upsert, "update")
+
+    def handle(batch: DataFrame, token: str) -> None:
+        typed = lookup_vehicles(batch, vehicles.read(), ["vehicle_type"]).withColumn("direction", direction)
+        counted = windowed_sums(typed, "event_time", measures, by=["parking_lot_id", "direction"])
+        with cached(counted.withColumnRenamed("window_start", "hour_start")) as fresh:
+            parts = fresh.unionByName(table.read(among=fresh))
+            table.upsert(parts.groupBy(*LOT_HOUR_KEYS).agg(*[F.sum(name).alias(name) for name in measures]), token)
+
+    located = countable_activities(activities.stream()).dropna(subset=["parking_lot_id"])
+    return runner.start("lot_hour_counts", located, handle)
 
 
 def visit_counts(activities: DataFrame, types: Sequence[str] | None = None) -> DataFrame:

@@ -48,17 +48,21 @@ _ACTIVITY_FIELDS = ("seq", "activity_type", "vehicle_id", "parking_lot_id", "eve
 def start_dedup(runner: Runner, activities: Source, output: BatchFolder) -> StreamingQuery:
     """Pass on each activity id's first message, and no other, however late it comes.
 
-    ``dropDuplicates`` would keep an arbitrary one of a batch's copies, so this aggregates instead.
-    An id is new in the batch that is both the first and the last to have seen it.
+    ``dropDuplicates`` would keep an arbitrary one of a batch's copies. So each batch is reduced to its
+    first messages, and checked against a table of the bare ids. Ids rise, so little of it is read.
     """
+    job = "dedup"
+    seen = KeyedTable(runner.spark, runner.folder(job, "seen"), "activity_log_id long", ["activity_log_id"])
+
+    def handle(batch: DataFrame, token: str) -> None:
+        first = F.min_by(F.struct(*_ACTIVITY_FIELDS), "seq").alias("first")
+        with cached(batch.groupBy("activity_log_id").agg(first).select("activity_log_id", "first.*")) as firsts:
+            new = firsts.join(seen.read(among=firsts), "activity_log_id", "left_anti")
+            output.append(new, token)
+            seen.upsert(new, token)
+
     identified = decode_activities(activities.stream()).dropna(subset=["activity_log_id"])
-    seen = identified.withColumn("batch", F.current_timestamp()).groupBy("activity_log_id")
-    firsts = seen.agg(
-        F.min_by(F.struct(*_ACTIVITY_FIELDS), "seq").alias("first"),
-        (F.min("batch") == F.max("batch")).alias("is_new"),
-    )
-    new = firsts.where("is_new").select("activity_log_id", "first.*")
-    return runner.start("dedup", new, output.append, "update")
+    return runner.start(job, identified.select("activity_log_id", *_ACTIVITY_FIELDS), handle)
 
 
 def start_enrichment(runner: Runner, activities: Source, vehicles: Table, output: BatchFolder) -> StreamingQuery:
@@ -212,6 +216,7 @@ def start_searches(
         inputs=("entries", "readings"),
         fields="vehicle_id long, parking_lot_id long, parking_space_id long",
         decide=partial(find_searches, limit=limit),
+        due=F.when(F.col("input") == "entries", valid_until("event_time", limit)),
     )
     settler = Settler(runner, job, rule, output, lateness)
     entered = movements(decode_activities(activities.stream())).where("entering").drop("entering")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.envelopes import wrap_key, wrap_value
-from kerbflow.functions.times import micros
+from kerbflow.functions.times import micros, time_bucket, valid_until
+from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.messages import route_messages, to_messages
-from kerbflow.operators.timeline import Timeline, previous
+from kerbflow.operators.timeline import Timeline, last_known, max_before, previous
 from kerbflow.records.sensors import SPACE_FIELDS, decode_readings, lookup_sensors, timed_readings, to_update_rows
 from kerbflow.schemas import FREE, MESSAGES, OCCUPIED, SENSOR_TOPIC, TABLES
 from kerbflow.session import cached
@@ -21,7 +22,7 @@ from kerbflow.sinks.batches import BatchFolder
 from kerbflow.sinks.keyed import KeyedTable, UpdateTarget
 from kerbflow.sources.tables import Table
 from kerbflow.sources.topics import Source, Topic
-from kerbflow.streaming.runner import Runner, with_lateness
+from kerbflow.streaming.runner import LATENESS, Runner, with_lateness
 
 # Device topics that match a pattern as a whole go to the topic beside it.
 ROUTES = (("sensors*", SENSOR_TOPIC),)
@@ -156,22 +157,23 @@ def count_spaces(parking_spaces: DataFrame, reported: DataFrame) -> DataFrame:
 def start_availability(
     runner: Runner, readings: Source, sensors: Table, parking_spaces: Table, table: KeyedTable
 ) -> StreamingQuery:
-    """Keep each lot's number of free and occupied spaces. Counts are redone, never added to."""
+    """Keep each lot's number of free and occupied spaces. A batch recounts the lots that it touches."""
     job = "availability"
     reported = KeyedTable(
         runner.spark, runner.folder(job, "reported"), "id long, reported string, seq long", ["id"], order=["seq"]
     )
 
-    def recount(token: str) -> None:
-        table.replace(count_spaces(parking_spaces.read(), reported.read()), token)
-
     def handle(batch: DataFrame, token: str) -> None:
         located = lookup_sensors(batch, sensors.read().dropna(subset=["parking_space_id"]))
-        reported.upsert(located.withColumnsRenamed({"parking_space_id": "id", "state": "reported"}), token)
-        recount(token)
+        with cached(located.withColumnsRenamed({"parking_space_id": "id", "state": "reported"})) as reports:
+            reported.upsert(reports, token)
+            every = parking_spaces.read()
+            lots = every.join(reports.select("id").distinct(), "id").select("parking_lot_id").distinct()
+            with cached(every.join(lots, "parking_lot_id", "left_semi")) as touched:
+                table.upsert(count_spaces(touched, reported.read(among=touched)), token)
 
     if not table.exists():
-        recount("load")
+        table.replace(count_spaces(parking_spaces.read(), reported.read()), "load")
     valid = timed_readings(readings.stream()).dropna(subset=["state"])
     return runner.start(job, valid.select("seq", "sensor_id", "state"), handle)
 
@@ -192,20 +194,67 @@ def find_bursts(readings: DataFrame, gap: timedelta, min_messages: int) -> DataF
     return bursts.where(F.col("messages") >= min_messages).drop("session_window")
 
 
+def join_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge each sensor's runs, given with the columns of a burst, that are at most ``gap`` apart."""
+    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
+    timeline = Timeline.of(runs.withColumns({"start": start, "end": end}), ["sensor_id"], ["start", "end", "part"])
+    opens = F.coalesce(F.col("start") > F.col("reach") + micros(gap), F.lit(True))
+    numbered = timeline.add(reach=max_before("end")).add(run=last_known(F.when(opens, F.col("start"))))
+    return numbered.rows.groupBy("sensor_id", "run").agg(*_run_totals()).drop("run")
+
+
 def start_bursts(
+    runner: Runner, readings: Source, runs: KeyedTable, gap: timedelta = timedelta(seconds=60)
+) -> StreamingQuery:
+    """Keep the table of each sensor's runs of messages, which any late message can extend or join.
+
+    A batch rewrites only the runs that it touches. One that is merged into an earlier run stays
+    in the table with no messages. :func:`bursts_of` gives the runs that are long enough.
+    """
+    time = F.col("created_at")
+
+    def handle(batch: DataFrame, token: str) -> None:
+        single = batch.withColumns(
+            {
+                "started_at": time,
+                "ended_at": time,
+                "messages": F.lit(1),
+                "in_messages": F.col("state").eqNullSafe(OCCUPIED).cast("int"),
+                "out_messages": F.col("state").eqNullSafe(FREE).cast("int"),
+            }
+        )
+        # Messages in one stretch of the gap's length are one run, so a flooding sensor becomes few rows.
+        stretches = single.groupBy("sensor_id", time_bucket(time, gap).alias("stretch")).agg(*_run_totals())
+        with cached(stretches.drop("stretch")) as fresh:
+            earliest = fresh.agg(F.unix_micros(F.min("started_at"))).first()[0]
+            in_reach = F.col("ended_at") >= valid_until(F.timestamp_micros(F.lit(earliest)), -gap)
+            stored = runs.read(among=fresh.select("sensor_id")).where(in_reach & (F.col("messages") > 0))
+            parts = fresh.withColumn("part", F.lit(0)).unionByName(stored.withColumn("part", F.lit(1)))
+            joined = join_runs(parts, gap)
+            emptied = stored.withColumns(dict.fromkeys(["messages", "in_messages", "out_messages"], F.lit(0)))
+            runs.upsert(latest_per_key(joined.unionByName(emptied), BURST_KEYS, ["messages"]), token)
+
+    return runner.start("bursts", timed_readings(readings.stream()).select("sensor_id", "state", "created_at"), handle)
+
+
+def bursts_of(runs: KeyedTable, min_messages: int = 10) -> DataFrame:
+    return runs.read().where(F.col("messages") >= min_messages)
+
+
+def start_closing_bursts(
     runner: Runner,
     readings: Source,
     table: KeyedTable,
     gap: timedelta = timedelta(seconds=60),
     min_messages: int = 10,
-    lateness: timedelta | None = None,
+    lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
-    """Keep the table of sensors' bursts, which any late message can extend or join.
-
-    With ``lateness``, a burst is instead stored once it is over, and then forgotten.
-    """
+    """Store a burst once it has been over for ``lateness``, and then forget it."""
     timed = timed_readings(readings.stream()).select("sensor_id", "state", "created_at", "arrived_at")
-    if lateness is None:
-        return runner.start("bursts", find_bursts(timed, gap, min_messages), table.replace, "complete")
     closing = find_bursts(with_lateness(timed, "created_at", lateness, "arrived_at"), gap, min_messages)
     return runner.start("closing_bursts", closing, table.upsert)
+
+
+def _run_totals() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("messages", "in_messages", "out_messages")]
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *counts]

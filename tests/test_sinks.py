@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.session import materialize, shared_root
+from kerbflow.session import configure, materialize, shared_root
 from kerbflow.sinks.archive import DailyArchive
 from kerbflow.sinks.batches import BatchFolder
 from kerbflow.sinks.hashes import RedisHashes, folder_hashes, write_hashes
@@ -84,6 +84,39 @@ def test_replacing_days_leaves_every_existing_file_alone(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in before} == before
 
 
+def test_an_unchanged_day_is_not_rewritten_and_only_this_run_s_folders_are_retired(spark, tmp_path):
+    schema, days = "id long, day date", [date(2025, 3, 1), date(2025, 3, 2)]
+    archive = DailyArchive(spark, str(tmp_path), schema, "day")
+    archive.create(frame(spark, [(1, days[0]), (2, days[1])], schema))
+    for _ in range(2):
+        archive.replace_days(frame(spark, [(1, days[0]), (8, days[1])], schema), days)
+        archive.retire()
+        assert rows(spark.read.parquet(str(tmp_path)), "id") == [(1,), (8,)]
+    assert len(list((tmp_path / "_revisions").glob("0*"))) == 2
+
+    later = DailyArchive(spark, str(tmp_path), schema, "day")
+    later.replace_days(frame(spark, [(9, days[1])], schema), days[1:])
+    later.retire()
+    assert rows(later.read(), "id") == [(1,), (9,)]
+    assert [rows(spark.read.parquet(folder.path)) for folder in later.replaced_folders()] == [[(8,)]]
+
+
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_table(spark, tmp_path):
+    table = keyed(spark, tmp_path, order=["seq"])
+    large = spark.range(1_000_000).select(F.col("id") * 7919 % 1_000_000, F.lit("note"), F.lit("old"), F.lit(0))
+    table.replace(large.toDF("id", "note", "value", "seq"), "load")
+    changes = frame(spark, [(3, "new", 1), (5, "new", 1)], "id long, value string, seq long")
+    table.update(changes, "batch")
+    assert spark.read.parquet(str(next(tmp_path.glob("*-batch")))).count() == 2
+
+    unadaptive = configure(spark.newSession())
+    unadaptive.conf.set("spark.sql.adaptive.enabled", "false")
+    found = keyed(unadaptive, tmp_path, order=["seq"]).read(among=unadaptive.range(3, 6))
+    assert sorted((row.id, row.value) for row in found.collect()) == [(3, "new"), (4, "old"), (5, "new")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
 def test_hash_fields_are_set_one_by_one(spark, tmp_path):
     store = folder_hashes(spark, str(tmp_path))
     first = [(1, "h", '{"car":1,"truck":1,"bus":1}'), (2, None, '{"car":9}')]
@@ -124,22 +157,23 @@ def test_redis_gets_one_command_per_field_with_its_last_value(spark, tmp_path):
     assert commands == [["k:h", "a", "2"], ["k:h", "b", "1"], ["k:h", "c", "1"]]
 
 
-def test_kafka_records_keep_key_value_and_seq(spark):
-    messages = [(-5, None, "é"), (2**62, "7", None)]
-    records = to_records(frame(spark, messages, MESSAGES)).withColumns(
-        {"timestamp": F.current_timestamp(), "partition": F.lit(0), "offset": F.lit(0)}
-    )
-    assert rows(from_records(records), "seq", "msg_key", "msg_value") == messages
+def test_each_key_is_sent_to_kafka_by_one_task_in_the_order_of_seq(spark):
+    messages = [(seq, key, f"{seq} é") for seq in (5, -5, 2**62, 0) for key in ("a", "b", None)]
+    records = to_records(frame(spark, messages, MESSAGES).repartition(3)).withColumn("task", F.spark_partition_id())
+    sent = records.select(F.col("key").cast("string"), F.col("value").cast("string"), "task").collect()
+    assert len(sent) == len(messages)
+    for key in "ab":
+        assert [row.value for row in sent if row.key == key] == [f"{seq} é" for seq in (-5, 0, 5, 2**62)]
+        assert len({row.task for row in sent if row.key == key}) == 1
 
 
-def test_foreign_kafka_records_are_ordered_by_time_partition_and_offset(spark):
-    places = [(at(), 0, 5), (at(), 0, 6), (at(), 2, 1), (at(milliseconds=1), 0, 7), (at(days=9000), 1, 0)]
-    numbered = [(n, *place) for n, place in enumerate(places)]
-    records = frame(spark, numbered, "key long, timestamp timestamp, partition int, offset long")
-    records = records.withColumns(
-        {"value": F.lit(None).cast("binary"), "headers": F.lit(None).cast("array<struct<key:string,value:binary>>")}
-    )
-    assert [key for _, key in rows(from_records(records), "seq", "msg_key")] == list("01234")
+def test_kafka_records_are_ordered_by_their_whole_offset_whatever_their_clock_or_producer(spark):
+    times = {0: at(days=9000), 4095: at(), 4096: at(), 5000: at(seconds=5), 5001: at(seconds=-5), 2**46: at()}
+    places = [(str(offset), time, partition, offset) for offset, time in times.items() for partition in (0, 1024)]
+    records = frame(spark, places, "key string, timestamp timestamp, partition int, offset long")
+    ordered = rows(from_records(records.withColumn("value", F.lit(None).cast("binary"))), "seq", "msg_key")
+    assert [int(key) for _, key in ordered] == sorted([*times, *times])
+    assert len({seq for seq, _ in ordered}) == len(places)
 
 
 def test_kafka_options_reach_the_right_side(spark):

@@ -16,10 +16,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from kerbflow.plans.folders import Work
+from kerbflow.plans.folders import Data, Work
 from kerbflow.plans.streams.capture import database_to_alerts, database_to_hourly_hashes
-from kerbflow.schemas import TABLES
+from kerbflow.plans.streams.counts import hourly_counts_bounded_lateness
+from kerbflow.schemas import ACTIVITY_TOPIC, TABLES
 from kerbflow.sinks.batches import MustStayEmpty
+from kerbflow.sources.topics import replay
 from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
 from tests.helpers import EPOCH, Feed, activity, at, frame, reading, rows, version, write_tables
@@ -84,7 +86,7 @@ def published(topic) -> list[dict]:
 
 def test_alerts_allow_a_minute_of_lateness_and_forget_what_cannot_match(work, moves, edits):
     topic = work.topic("alerts")
-    run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
+    run = partial(alerts.start_alerts, work.runner, moves, edits, topic, backfill_until=EPOCH)
     edits.send(version(1, at(days=-31)), version(1, at(days=-1), owner=2))
     edits.send(version(1, at(), tracked=False), version(2, at(days=1)))
     moves.send(activity(10, "in", 1, at(days=-20)))
@@ -99,6 +101,39 @@ def test_alerts_allow_a_minute_of_lateness_and_forget_what_cannot_match(work, mo
     assert rows(topic.read(), "msg_key") == [("10",), ("11",), ("12",), ("13",)]
 
 
+def test_untracked_edits_alone_let_the_alert_stream_forget(work, moves, edits):
+    edits.send(version(1, at()))
+    with running(work, alerts.start_alerts, moves, edits, work.topic("alerts")) as live:
+        for day in (1, 40, 83):
+            moves.send(*[activity(id, "in", id or None, at(days=day)) for id in range(50)])
+            edits.send(version(99, at(days=day), tracked=False))
+            live.processAllAvailable()
+        assert live.lastProgress.stateOperators[0].numRowsTotal == 49
+
+
+def test_messages_dated_months_ahead_in_both_topics_silence_no_alert(work, moves, edits):
+    topic = work.topic("alerts")
+    run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
+    edits.send(version(1, at()), version(2, at(days=90)), arrived_at=at())
+    moves.send(activity(10, "out", 3, at(days=90)), arrived_at=at())
+    finish(run())
+    for id in (11, 12):
+        moves.send(activity(id, "in", 1, at(hours=id)), arrived_at=at(hours=id))
+        finish(run())
+    assert rows(topic.read(), "msg_key") == [("11",), ("12",)]
+
+
+def test_by_default_the_backlog_stays_out_of_the_state_and_timely_versions_still_match(work, moves, edits):
+    topic = work.topic("alerts")
+    run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
+    edits.send(version(1, at(days=-40)), version(9, at(), tracked=False))
+    moves.send(*[activity(day, "in", 1, at(days=-day)) for day in range(9, 41)], activity(0, "in", 2, at(seconds=-60)))
+    assert finish(run()).recentProgress[0].stateOperators[0].numRowsUpdated == 1
+    edits.send(version(2, at(seconds=-60)))
+    finish(run())
+    assert sorted(int(key) for (key,) in rows(topic.read(), "msg_key")) == [0, *range(10, 41)]
+
+
 def test_a_backfill_is_published_once_and_stays_out_of_the_state(work, moves, edits):
     topic = work.topic("alerts")
     run = partial(alerts.start_alerts, work.runner, moves, edits, topic)
@@ -117,7 +152,7 @@ def test_a_backfill_is_published_once_and_stays_out_of_the_state(work, moves, ed
 def test_a_batch_that_drops_late_rows_is_logged_as_a_warning(work, moves, edits, caplog):
     edits.send(version(1, at(days=1)))
     moves.send(activity(10, "in", 1, at(days=1)))
-    run = partial(alerts.start_alerts, work.runner, moves, edits, work.topic("alerts"))
+    run = partial(alerts.start_alerts, work.runner, moves, edits, work.topic("alerts"), backfill_until=EPOCH)
     batches = [finish(run()).recentProgress[0]]
     moves.send(activity(11, "in", 1, at()))
     batches.append(finish(run()).recentProgress[0])
@@ -222,10 +257,42 @@ def test_closing_counts_publish_only_changes_and_drop_closed_hours(spark, work,
     run = partial(counts.start_closing_hourly_counts, work.runner, moves, Rows(spark, "vehicles", vehicle(1)), topic)
     times = (at(), at(hours=8), at(hours=9, seconds=59))
     moves.send(*[activity(id, "in", 1, time) for id, time in enumerate(times, start=1)])
-    assert finish(run()).lastProgress.stateOperators[0].numRowsTotal == 2
+    finish(run())
     moves.send(activity(4, "in", 1, at()), activity(5, "in", 1, at(hours=8)))
     finish(run())
     assert published(topic) == [{"00": 1, "08": 1, "09": 1}, {"08": 2}]
+    assert rows(counts.open_hours(work.runner).read(), "window_start") == [(at(hours=8),), (at(hours=9),)]
+
+
+def test_a_vehicle_registered_while_the_counts_run_counts_from_the_next_batch(spark, work, moves, tmp_path):
+    data = write_tables(tmp_path / "data", vehicles=[vehicle(1)])
+    vehicles, topic = Data(spark, str(data)).table("vehicles"), work.topic("counts")
+    hours = work.keyed("hours", counts.LOT_HOURS, counts.LOT_HOUR_KEYS)
+    with (
+        running(work, counts.start_closing_hourly_counts, moves, vehicles, topic) as closing,
+        running(work, counts.start_lot_hour_counts, moves, vehicles, hours) as by_lot,
+    ):
+        for part in (1, 2):
+            moves.send(activity(1, "in", 1, at()), activity(2, "in", 2, at()))
+            closing.processAllAvailable()
+            by_lot.processAllAvailable()
+            write_tables(data, part=part, vehicles=[vehicle(part + 1)])
+    assert published(topic) == [{"00": 1}, {"00": 3}]
+    assert rows(hours.read(), "car") == [(3,)]
+
+
+@pytest.mark.parametrize("stopped_midway", [False, True])
+def test_the_bounded_count_takes_each_message_once_across_runs(spark, work, tmp_path, stopped_midway):
+    messages = [(seq, at(hours=1), None, activity(seq, "in", 1, at(minutes=seq))) for seq in range(12)]
+    data = str(write_tables(tmp_path / "data", vehicles=[vehicle(1)], activity_messages=messages[:6]))
+    if stopped_midway:
+        with pytest.raises(ZeroDivisionError):
+            replay(Data(spark, data).read("activity_messages"), work.topic(ACTIVITY_TOPIC), 3, lambda: 1 / 0)
+    else:
+        assert rows(hourly_counts_bounded_lateness(spark, data, work.folder), "car") == [(6,)]
+    write_tables(tmp_path / "data", part=1, activity_messages=messages[6:])
+    for _ in range(2):
+        assert rows(hourly_counts_bounded_lateness(spark, data, work.folder), "car") == [(12,)]
 
 
 def test_a_message_dated_months_ahead_is_counted_but_closes_no_hour(spark, work, moves):
@@ -238,17 +305,36 @@ def test_a_message_dated_months_ahead_is_counted_but_closes_no_hour(spark, work,
     assert published(topic) == [{"00": 1, "02": 1, "05": 1}, {"02": 2, "03": 1, "05": 2}]
 
 
-def test_counts_by_lot_can_forget_what_is_closed(spark, work, moves):
+def test_counts_by_lot_keep_no_state_or_forget_what_is_closed(spark, work, moves):
     hours = work.keyed("hours", counts.LOT_HOURS, counts.LOT_HOUR_KEYS)
     windows = work.keyed("windows", counts.LOT_WINDOWS, counts.LOT_WINDOW_KEYS)
-    vehicles, lateness = Rows(spark, "vehicles", vehicle(1)), timedelta(minutes=1)
     for _ in range(2):
         moves.send(activity(1, "in", 1, at()), activity(2, "in", 1, at(hours=8, minutes=5)))
-        by_hour = finish(counts.start_lot_hour_counts(work.runner, moves, vehicles, hours, lateness))
-        sliding = finish(counts.start_sliding_traffic(work.runner, moves, windows, lateness=lateness))
-    assert rows(hours.read(), "hour_start", "car") == [(at(), 1), (at(hours=8), 2)]
+        by_hour = finish(counts.start_lot_hour_counts(work.runner, moves, Rows(spark, "vehicles", vehicle(1)), hours))
+        sliding = finish(counts.start_sliding_traffic(work.runner, moves, windows, lateness=timedelta(minutes=1)))
+    assert rows(hours.read(), "hour_start", "car") == [(at(), 2), (at(hours=8), 2)]
     assert rows(windows.read(), "entries") == [(1,)] * 4 + [(2,)] * 4
-    assert [query.lastProgress.stateOperators[0].numRowsTotal for query in (by_hour, sliding)] == [1, 4]
+    assert [state.numRowsTotal for query in (by_hour, sliding) for state in query.lastProgress.stateOperators] == [4]
+
+
+def last_written(table) -> int:
+    return table.spark.read.parquet(f"{table.folder.path}/{table.folder.names()[-1]}").count()
+
+
+def test_a_small_batch_rewrites_only_the_lots_runs_and_events_that_it_touches(spark, work, readings, moves, edits):
+    sensors = Rows(spark, "sensors", *[(f"s{n}", n, True, None) for n in range(40)])
+    stored = Rows(spark, "parking_spaces", *[(n, n // 2, "out", None, None) for n in range(40)])
+    lots = work.keyed("lots", spaces.AVAILABILITY, ["parking_lot_id"])
+    runs, output = work.keyed("runs", spaces.BURSTS, spaces.BURST_KEYS), work.batches("alerts", alerts.LATEST_VERSION_ALERTS)
+    for count, second in ((40, 0), (1, 30)):
+        readings.send(*[reading(f"s{n}", "in", at(seconds=second)) for n in range(count)])
+        edits.send(*[version(n, at(seconds=second)) for n in range(count)])
+        moves.send(activity(1, "in", 0, at(seconds=second)))
+        finish(spaces.start_availability(work.runner, readings, sensors, stored, lots))
+        finish(spaces.start_bursts(work.runner, readings, runs))
+        settler = finish(alerts.start_latest_version_alerts(work.runner, moves, edits, output))
+    assert [last_written(table) for table in (lots, runs, settler.buffer)] == [1, 1, 2]
+    assert [table.read().count() for table in (lots, runs, settler.buffer)] == [20, 40, 43]
 
 
 def test_a_switched_off_sensor_loses_only_its_later_readings(spark, work, readings):
@@ -284,19 +370,19 @@ def test_bad_states_are_set_aside_at_either_stage(spark, work, readings):
 
 def test_a_late_message_joins_two_bursts(work, readings):
     table = work.keyed("bursts", spaces.BURSTS, spaces.BURST_KEYS)
-    run = partial(spaces.start_bursts, work.runner, readings, table, min_messages=2)
+    run = partial(spaces.start_bursts, work.runner, readings, table)
     readings.send(*[reading("a", "in", at(seconds=second)) for second in (0, 1, 121, 122)])
     finish(run())
-    assert rows(table.read(), "messages") == [(2,), (2,)]
+    assert rows(spaces.bursts_of(table, 2), "messages") == [(2,), (2,)]
     readings.send(reading("a", "out", at(seconds=61)))
     finish(run())
-    assert rows(table.read()) == [("a", at(), at(seconds=122), 5, 4, 1)]
+    assert rows(spaces.bursts_of(table, 2)) == [("a", at(), at(seconds=122), 5, 4, 1)]
 
 
 def test_with_lateness_a_burst_is_stored_once_it_is_over(work, readings):
     table = work.keyed("bursts", spaces.BURSTS, spaces.BURST_KEYS)
     readings.send(*[reading("a", "in", at(seconds=second)) for second in (0, 1, 3600, 3601)])
-    finish(spaces.start_bursts(work.runner, readings, table, min_messages=2, lateness=timedelta(minutes=1)))
+    finish(spaces.start_closing_bursts(work.runner, readings, table, min_messages=2, lateness=timedelta(minutes=1)))
     assert rows(table.read(), "started_at") == [(at(),)]
 
 
