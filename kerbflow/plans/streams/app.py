@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow import schemas
+from kerbflow.functions.json import decode_json
+from kerbflow.functions.times import hour_start
 from kerbflow.plans.folders import Data, Work
 from kerbflow.settings import Settings
-from kerbflow.streaming.app import run_app
+from kerbflow.streaming.app import CAPTURES, run_app
+from kerbflow.streaming.counts import HOURLY_KEYSPACE
 
 _TARGETS = (schemas.ALERT_TOPIC, schemas.HOURLY_COUNT_TOPIC, schemas.RAW_SPACE_TOPIC, schemas.SPACE_TOPIC)
 
@@ -39,3 +42,34 @@ def run_streaming_app(spark: SparkSession, data_dir: str, work_dir: str | None =
         return counted.select(F.lit(topic).alias("topic"), "*")
 
     return reduce(DataFrame.union, map(size, _TARGETS))
+
+
+def take_over_deployment(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, poll_rows: int | None = None
+) -> DataFrame:
+    """Carry on from the topics and capture cursors of an earlier deployment; report counts and alerts by hour.
+
+    Its exported topics are imported once. Capture then adds only the rows beyond its cursors, so
+    nothing is counted twice. A later start goes on from the cursors that this one stored.
+    """
+    data, work = Data(spark, data_dir), Work(spark, work_dir)
+    settings = Settings(
+        folder=work.folder,
+        jobs=(*CAPTURES, "alerts", "hourly_counts", "hourly_hashes"),
+        table_folder=data.folder,
+        cursor_table="capture_cursors",
+        poll_rows=poll_rows,
+    )
+    for topic, export in ((schemas.ACTIVITY_TOPIC, "activity_messages"), (schemas.VEHICLE_TOPIC, "vehicle_messages")):
+        work.runner.once("import", topic, partial(work.topic(topic).batches.append, data.read(export)))
+    run_app(spark, settings, drain=True)
+
+    served = settings.hashes(spark, HOURLY_KEYSPACE).read().select(
+        F.substring("hash_key", len(HOURLY_KEYSPACE) + 2, 19).cast("timestamp").alias("hour_start"),
+        F.col("field_name").alias("measure"),
+        F.col("field_value").cast("long").alias("value"),
+    )
+    alerts = decode_json(work.topic(schemas.ALERT_TOPIC).read(), "msg_value", schemas.ALERT_MESSAGE, "alert")
+    raised = alerts.select(hour_start(F.col("alert.timestamp").cast("timestamp")), F.lit("alerts"), F.lit(1))
+    by_hour = served.union(raised).groupBy("hour_start").pivot("measure", [*schemas.MOTOR_TYPES, "alerts"])
+    return by_hour.sum("value").fillna(0)

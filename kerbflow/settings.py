@@ -6,7 +6,7 @@ import os
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +16,9 @@ from kerbflow.sinks.batches import BatchFolder, MustStayEmpty
 from kerbflow.sinks.hashes import HashStore, RedisHashes, folder_hashes
 from kerbflow.sinks.jdbc import JdbcUpdates
 from kerbflow.sinks.keyed import UpdateTarget
+from kerbflow.sources.capture import Cursor, stored_cursor
 from kerbflow.sources.kafka import KafkaTopic
-from kerbflow.sources.tables import Database, JdbcTable, ParquetTable, Table
+from kerbflow.sources.tables import Database, JdbcTable, ParquetTable, PolledTable
 from kerbflow.sources.topics import ArchivedLog, FolderTopic, Source, Topic
 from kerbflow.streaming.spaces import REJECTS, space_table
 
@@ -43,7 +44,11 @@ class Settings:
 
     ``close_hours`` bounds the state of the hourly counts, at the price of dropping late messages.
     ``spaces_by_event_time`` keeps a delayed update from overwriting a fresher one.
-    ``backfill_alerts_until`` keeps the activities before that time out of the alert stream's state.
+    ``backfill_alerts_until`` moves the time before which a plain join raises the first alerts.
+
+    To take over from an earlier deployment, ``cursor_table`` names the table of its capture cursors;
+    they apply until this one has stored its own. A poll publishes at most ``poll_rows`` rows, and
+    leaves the changes of the last ``settle_seconds`` to a later one.
     """
 
     folder: str
@@ -54,6 +59,9 @@ class Settings:
     fail_on_rejects: bool = False
     hot_vehicles: Sequence[int] = ()
     backfill_alerts_until: datetime | None = None
+    cursor_table: str | None = None
+    poll_rows: int | None = None
+    settle_seconds: float = 0
     brokers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     archives: Mapping[str, str] = field(default_factory=dict)
@@ -72,6 +80,18 @@ class Settings:
         values.update({name: environment[key] for key, name in ENVIRONMENT.items() if key in environment})
         return cls(**values)
 
+    @property
+    def settle(self) -> timedelta | None:
+        return timedelta(seconds=self.settle_seconds) or None
+
+    def start_cursor(self, spark: SparkSession, source_table: str) -> Cursor:
+        if self.cursor_table is None:
+            return Cursor()
+        if self.database_url:
+            return stored_cursor(JdbcTable(spark, self._database(), self.cursor_table).read(), source_table)
+        cursors = ParquetTable(spark, f"{self.table_folder}/{self.cursor_table}.parquet", TABLES["capture_cursors"])
+        return stored_cursor(cursors.read(), source_table)
+
     def topic(self, spark: SparkSession, name: str) -> Topic:
         if self.brokers:
             return KafkaTopic(spark, self.brokers, name, self.kafka_options)
@@ -82,7 +102,7 @@ class Settings:
             return ArchivedLog(spark, self.archives[name], "device_topic" if name == DEVICE_TOPIC else "msg_key")
         return self.topic(spark, name)
 
-    def table(self, spark: SparkSession, name: str) -> Table:
+    def table(self, spark: SparkSession, name: str) -> PolledTable:
         if self.database_url:
             split_by = "parking_space_id" if name == "sensors" else "id"
             renames = self.column_renames.get(name, {})

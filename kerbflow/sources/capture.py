@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.messages import rows_to_change_json
-from kerbflow.sources.tables import Table
+from kerbflow.sources.tables import PolledTable
 from kerbflow.sources.topics import Topic
 from kerbflow.storage import Storage
 
@@ -124,7 +124,7 @@ class Poller:
         self,
         spark: SparkSession,
         capture: Capture,
-        table: Table,
+        table: PolledTable,
         topic: Topic,
         progress: str,
         start: Cursor = Cursor(),
@@ -141,16 +141,16 @@ class Poller:
     def poll(self) -> bool:
         """Publish the next range of rows. If there is none, write nothing and return false."""
         name = f"{self._polls:012d}"
-        rows, records = self.table.read(), [self._sent / name]
+        records = [self._sent / name]
         if not (self._planned / name).exists():
-            end = self.capture.next_cursor(rows, self.cursor, self.max_rows)
+            end = self.capture.next_cursor(self.table.read(), self.cursor, self.max_rows)
             if end is None:
                 return False
             self._planned.write_json(name, {"end": end, "token": f"{name}-{uuid.uuid4().hex}"})
             records.append(self._planned / name)
         plan = (self._planned / name).read_json()
         end = Cursor(*plan["end"])
-        new = rows.where(self.capture.beyond(self.cursor) & self.capture.up_to(end))
+        new = self.table.read_where(self.capture.beyond(self.cursor) & self.capture.up_to(end))
         self.topic.publish(self.capture.messages(new), plan["token"])
         self._sent.write_json(name, end)
         # What this poller wrote for the poll before is no longer needed.

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ class Table(Protocol):
         """The table as it stands now."""
 
 
+class PolledTable(Table, Protocol):
+    def read_where(self, wanted: Column) -> DataFrame:
+        """The ``wanted`` rows, spread over tasks as evenly as the whole table would be."""
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     spark: SparkSession
@@ -24,6 +29,9 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_where(self, wanted: Column) -> DataFrame:
+        return self.read().where(wanted)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,8 +56,11 @@ class JdbcTable:
     renames: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        rows = read_table(self.spark, self.database, self.name, self.split_by, self.connections)
-        return rows.withColumnsRenamed(dict(self.renames))
+        return self.read_where(None)
+
+    def read_where(self, wanted: Column | None) -> DataFrame:
+        """The ``wanted`` rows, with the ranges cut from their own bounds, so that new rows do not all fall in the last."""
+        return read_table(self.spark, self.database, self.name, self.split_by, self.connections, self.renames, wanted)
 
 
 def read_table(
@@ -58,15 +69,25 @@ def read_table(
     name: str,
     split_by: str | None = None,
     connections: int = 16,
+    renames: Mapping[str, str] | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Scan a database table. Filters and column choices are passed on to the database."""
     properties = {"fetchsize": "10000", **database.properties}
-    whole = spark.read.jdbc(database.url, name, properties=properties)
+    renames = dict(renames or {})
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed(renames).where(F.lit(True) if wanted is None else wanted)
+
+    whole = narrowed(spark.read.jdbc(database.url, name, properties=properties))
     if split_by is None:
         return whole
-    bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) bounds'
-    limits = spark.read.jdbc(database.url, bounds, properties=properties)
+    if wanted is None:
+        bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) bounds'
+        limits = spark.read.jdbc(database.url, bounds, properties=properties)
+    else:
+        limits = whole.agg(F.min(renames.get(split_by, split_by)).alias("low"), F.max(renames.get(split_by, split_by)).alias("high"))
     low, high = limits.select(*[F.col(bound).cast("long") for bound in limits.columns]).first()
     if low is None:
         return whole
-    return spark.read.jdbc(database.url, name, split_by, low, high, connections, properties=properties)
+    return narrowed(spark.read.jdbc(database.url, name, split_by, low, high, connections, properties=properties))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.records.sensors import SPACE_FIELDS, active_only
 from kerbflow.records.vehicles import VEHICLE_CAPTURE
@@ -99,3 +100,10 @@ def test_changes_that_a_retried_task_loaded_twice_are_staged_again(spark, databa
 def test_a_missing_target_is_an_error(spark, database):
     with pytest.raises(Exception, match="(?i)parking_spaces"):
         JdbcUpdates(spark, database, "parking_spaces", ["id"], SPACE_FIELDS).require()
+
+
+def test_a_poll_spreads_its_new_rows_over_all_connections(spark, database):
+    load(spark, database, "activity_logs", [(id, "in", 1, at(), 1) for id in range(1000)])
+    new = JdbcTable(spark, database, "activity_logs", "id", 4).read_where(F.col("id") >= 960)
+    sizes = [size for _, size in rows(new.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 40 and len(sizes) == 4 and max(sizes) <= 13
