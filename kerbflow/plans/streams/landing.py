@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.folders import Data, Work
+from kerbflow.schemas import ACTIVITY_TOPIC, MESSAGES
 from kerbflow.streaming.landing import ACTIVITY_LANDING, READING_LANDING, Landing
+from kerbflow.streaming.recovery import RECOVERIES, start_recovery
 
 
 def land_activity_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -22,3 +24,13 @@ def _land(landing: Landing, data: Data, work: Work, log: str) -> DataFrame:
     # Left in log order, each task meets few days and so writes few files.
     landing.start(work.runner, data.log(log, spread=False), work.path(log)).awaitTermination()
     return landing.table(data.spark, work.path(log))
+
+
+def recover_activity_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replay the movements whose vehicle or time came in another form, quarantine the rest, and list both."""
+    data, work = Data(spark, data_dir), Work(spark, work_dir)
+    replay, quarantine = work.topic(f"{ACTIVITY_TOPIC}_replay"), work.batches("unrecovered", MESSAGES)
+    report = work.batches("recoveries", RECOVERIES)
+    query = start_recovery(work.runner, data.log("activity_messages"), data.table("vehicles"), replay, quarantine, report)
+    query.awaitTermination()
+    return report.read()
