@@ -12,6 +12,8 @@ from kerbflow.functions.times import time_bucket, valid_until
 from kerbflow.operators.skew import HotKeys
 from kerbflow.operators.timeline import Timeline, last_known
 
+_COPIES = "_copies"
+
 
 def lookup(
     rows: DataFrame,
@@ -53,9 +55,10 @@ def interval_join(
     On watermarked streams the time bound is what lets Spark forget old rows. A key that is hot on
     one side is spread over several state partitions, and the other side's rows are copied to each.
     Tables are also joined on stretches of time, so that a long history adds no comparisons.
+
+    In a left join, each copy of an event can go unmatched by itself. On a stream with
+    ``hot_versions``, pass every batch through :func:`merge_unmatched`.
     """
-    if hot_versions and how != "inner":
-        raise ValueError("events can be copied to the pieces of a hot key only in an inner join")
     (event_key, version_key), (event_time, version_time) = keys, times
     condition = (F.col(event_key) == F.col(version_key)) & F.col(event_time).between(
         F.col(version_time), valid_until(version_time, within)
@@ -74,8 +77,23 @@ def interval_join(
         copies = hot_versions.every_salt([_typed_as(event_key, versions, version_key)])
         events = events.withColumn("_version_copy", copies)
         condition &= F.col("_version_salt") == F.col("_version_copy")
+        if how != "inner":
+            events = events.withColumn(_COPIES, hot_versions.piece_count([_typed_as(event_key, versions, version_key)]))
     joined = events.join(versions, condition, how)
-    return joined.drop("_stretch", "_event_salt", "_event_copy", "_version_salt", "_version_copy")
+    joined = joined.drop("_stretch", "_event_salt", "_event_copy", "_version_salt", "_version_copy")
+    return joined if joined.isStreaming else merge_unmatched(joined, row_ids[1])
+
+
+def merge_unmatched(joined: DataFrame, version_id: str) -> DataFrame:
+    """Keep one row for an event none of whose copies found a version, and no empty row for any other.
+
+    A stream releases all unmatched copies of an event in the same batch, so they can be counted there.
+    """
+    if _COPIES not in joined.columns:
+        return joined
+    undecided = F.col(version_id).isNull() & (F.col(_COPIES) > 1)
+    lone = joined.where(undecided).groupBy(joined.columns).count().where(F.col("count") >= F.col(_COPIES))
+    return joined.where(~undecided).union(lone.drop("count")).drop(_COPIES)
 
 
 def _typed_as(key: str, other: DataFrame, other_key: str) -> Column:

@@ -61,13 +61,13 @@ class HotKeys:
 
     def salt(self, keys: Sequence[Column | str], row_id: Column | str) -> Column:
         """The piece that a row of the uneven side belongs to; always 0 for ordinary keys."""
-        return F.pmod(F.xxhash64(row_id), self._piece_count(keys)).cast("int")
+        return F.pmod(F.xxhash64(row_id), self.piece_count(keys)).cast("int")
 
     def every_salt(self, keys: Sequence[Column | str]) -> Column:
         """One copy of a row of the other side for each piece of its key."""
-        return F.explode(F.sequence(F.lit(0), self._piece_count(keys) - 1))
+        return F.explode(F.sequence(F.lit(0), self.piece_count(keys) - 1))
 
-    def _piece_count(self, keys: Sequence[Column | str]) -> Column:
+    def piece_count(self, keys: Sequence[Column | str]) -> Column:
         if not self.pieces:
             return F.lit(1)
         hashes = F.array(*[F.lit(hashed).cast("long") for hashed in self.pieces])

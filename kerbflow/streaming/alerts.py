@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.times import valid_until, whole_seconds
-from kerbflow.operators.joins import as_of_join, interval_join
+from kerbflow.operators.joins import as_of_join, interval_join, merge_unmatched
 from kerbflow.operators.messages import to_messages
 from kerbflow.operators.skew import HotKeys
 from kerbflow.records.activities import timed_activities
@@ -162,6 +163,7 @@ def start_version_pairs(
     After a restart, Spark releases unmatched activities only once each input has sent something new.
     """
     job = "version_pairs"
+    hot_versions = runner.hot_keys(job, vehicles, edited_versions, "id")
     pairs = pair_with_versions(
         timed_activities(activities.stream()),
         edited_versions(vehicles.stream()),
@@ -169,8 +171,15 @@ def start_version_pairs(
         horizon,
         lateness,
         runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles),
+        hot_versions,
     )
-    return runner.start(job, pairs.withColumnRenamed("seq", "activity_seq"), output.append)
+
+    def handle(batch: DataFrame, token: str) -> None:
+        # Merging reads the batch twice, and the join's state must be stepped only once.
+        with cached(batch) if hot_versions else nullcontext(batch) as joined:
+            output.append(merge_unmatched(joined, "version_seq"), token)
+
+    return runner.start(job, pairs.withColumnRenamed("seq", "activity_seq"), handle)
 
 
 def all_version_pairs(activities: Source, output: BatchFolder) -> DataFrame:

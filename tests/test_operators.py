@@ -41,11 +41,9 @@ def test_salting_either_side_changes_no_pair(splitting):
     events, versions = side(200, 1, "seq", "key", "time"), side(150, 2, "version", "owner", "since")
     hot = {"hot_events": find_hot_keys(events, ["key"]), "hot_versions": find_hot_keys(versions, ["owner"])}
     assert all(hot.values())
-    assert rows(join_within_30_days(events, versions, "inner", **hot)) == rows(
-        join_within_30_days(events, versions, "inner")
-    )
-    with pytest.raises(ValueError):
-        join_within_30_days(events, versions, "left", **hot)
+    for how in ("inner", "left"):
+        salted, plain = join_within_30_days(events, versions, how, **hot), join_within_30_days(events, versions, how)
+        assert rows(salted) == rows(plain)
 
 
 def test_lookup_takes_only_the_named_columns_and_may_be_salted(splitting):

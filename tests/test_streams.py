@@ -198,6 +198,17 @@ def test_an_unmatched_activity_waits_for_both_inputs(work, moves, edits):
     assert rows(output.read(), "activity_log_id", "version_seq") == [(10, None), (11, 1), (12, None), (13, 2)]
 
 
+def test_a_vehicle_with_many_versions_is_spread_and_its_unmatched_activity_appears_once(splitting, tmp_path):
+    work = Work(splitting, str(tmp_path / "work"))
+    moves, edits = Feed(splitting, tmp_path / "moves"), Feed(splitting, tmp_path / "edits")
+    output = work.batches("pairs", alerts.VERSION_PAIRS)
+    edits.send(*[version(1, at(days=day)) for day in range(60)])
+    moves.send(activity(10, "in", 1, at(days=-1)), activity(11, "in", 1, at()), activity(12, "in", 2, at(days=70)))
+    finish(alerts.start_version_pairs(work.runner, moves, edits, output))
+    assert [pieces > 1 for _, pieces in work.runner.remember("version_pairs", "hot_id", list)] == [True]
+    assert rows(output.read(), "activity_log_id", "version_seq") == [(10, None), (11, 1)]
+
+
 def test_untracking_in_a_later_batch_still_silences_an_unsettled_alert(work, moves, edits):
     output = work.batches("alerts", alerts.LATEST_VERSION_ALERTS)
     run = partial(alerts.start_latest_version_alerts, work.runner, moves, edits, output)
