@@ -11,9 +11,9 @@ from kerbflow.plans.folders import Data
 from kerbflow.records.activities import trips, vehicle_entries
 from kerbflow.session import materialize, shuffle_partitions
 
-# Two lots become candidates if they agree on both minimum hashes of some band. At an overlap of
-# 0.2 that fails for about 0.1% of pairs; at 0.01 it happens to 2% of them.
-_BANDS = 192
+# Two lots are measured if they agree on both minimum hashes of two bands. At an overlap of 0.2 that
+# fails for under 1% of pairs. At 0.01, 2% share one band, but only about 0.1% share two.
+_BANDS = 224
 _BINS = 512
 # Each lot's sketch keeps up to 2^12 hashes: exact below that, and within about 0.01 above.
 _SKETCH_BITS = 12
@@ -65,8 +65,10 @@ def approx_lot_overlap(spark: SparkSession, data_dir: str, min_overlap: float =
         buckets.withColumnRenamed("lot", "lot_a")
         .join(buckets.withColumnRenamed("lot", "lot_b"), "bucket")
         .where(F.col("lot_a") < F.col("lot_b"))
-        .select("lot_a", "lot_b")
-        .distinct()
+        .groupBy("lot_a", "lot_b")
+        .count()
+        .where(F.col("count") > 1)
+        .drop("count")
     )
     sketches = visits.groupBy("lot").agg(F.theta_sketch_agg("vehicle_id", _SKETCH_BITS).alias("sketch"))
     for side in ("a", "b"):

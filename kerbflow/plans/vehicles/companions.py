@@ -61,7 +61,11 @@ def _meetings(spans: DataFrame, tracked: DataFrame, within: timedelta) -> DataFr
     Such a pair also meets on some other day than the tracked vehicle's most crowded one. So that
     day need not be paired up: it is enough to look there for the companions of the other days.
     This keeps a crowd, such as a flood of rows with one timestamp, from yielding all its pairs.
+    Vehicles that come within reach of only one day are nobody's companions, and count in no crowd.
     """
+    first_day, last_day = F.to_date(valid_until(F.min("first"), -within)), F.to_date(valid_until(F.max("last"), within))
+    returning = spans.groupBy("vehicle_id").agg((first_day < last_day).alias("returns")).where("returns")
+    spans = materialize(spans.join(splittable(returning), "vehicle_id", "left_semi"))
     others = spans.select(
         *_CELL,
         F.col("vehicle_id").alias("companion_id"),

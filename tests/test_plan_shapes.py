@@ -36,7 +36,9 @@ def data(spark, sample_dir) -> Data:
 def test_a_message_and_its_time_are_parsed_once_inside_the_jvm(data):
     messages, sensors = data.read("sensor_messages"), data.read("sensors")
     readings, states = plan(space_readings(messages, sensors)), plan(space_states(messages, sensors))
-    assert readings.count("from_json(") == states.count("from_json(") == readings.count("RLIKE") == 1
+    assert readings.count("from_json(") == states.count("from_json(") == 1
+    # One pattern looks for fractions in the message, and one checks its time.
+    assert readings.count("RLIKE") == 2
     assert "Python" not in readings + states
 
 
@@ -94,3 +96,14 @@ def test_a_crowd_at_one_instant_is_not_paired_up(spark, tmp_path):
     vehicles = [(vehicle, None, None, None, None, True, None) for vehicle in crowd]
     found = tracked_vehicle_companions(spark, str(write_tables(tmp_path, activity_logs=logs, vehicles=vehicles)))
     assert rows(found, "tracked_vehicle_id", "companion_id", "meeting_days") == [(v, v ^ 1, 2) for v in crowd]
+
+
+def test_crowds_that_recur_with_other_vehicles_are_not_paired_up(spark, tmp_path):
+    """Pairing 500 tracked vehicles with the strangers around them on four days would take 200 million rows."""
+    tracked, days = range(500), range(4)
+    logs = [(vehicle, at(days=day, hours=12)) for day in days for vehicle in tracked]
+    logs += [(10**6 * (day + 1) + number, at(days=day, hours=12)) for day in days for number in range(100_000)]
+    gates = [(id, "in", vehicle, time, 1) for id, (vehicle, time) in enumerate(logs)]
+    vehicles = [(vehicle, None, None, None, None, True, None) for vehicle in tracked]
+    found = tracked_vehicle_companions(spark, str(write_tables(tmp_path, activity_logs=gates, vehicles=vehicles)))
+    assert rows(found.groupBy("meeting_days").count()) == [(4, 500 * 499)]
