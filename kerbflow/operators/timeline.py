@@ -150,7 +150,10 @@ class Timeline:
 
         same_slice = [F.col(name).eqNullSafe(F.col(f"_edge{name}")) for name in group]
         # There are a few slices per shuffle partition and one row per slice, whatever the data.
-        joined = frame.join(F.broadcast(self._edges(group, scans)), same_slice, "left")
+        # They are fetched now, so that each later call does not compute them again for its own.
+        edges = self._edges(group, scans)
+        edges = frame.sparkSession.createDataFrame(edges.toArrow(), edges.schema)
+        joined = frame.join(F.broadcast(edges), same_slice, "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_edge{name}")) for name, scan in scans.items()}
         return replace(self, frame=joined.withColumns(merged).select(frame.columns))
 
