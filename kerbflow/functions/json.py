@@ -62,7 +62,8 @@ def decode_json(rows: DataFrame, text: Column | str, schema: StructType, name: s
     decoded = F.when(frame["damage"].isNull(), _checked(item, schema)).otherwise(_checked(item, schema, exact))
     marked = StructType([*schema]).add(_MARK, LongType())
     framed = rows.withColumn("_frame", _parse_framed(text, marked))
-    return compute_once(framed, name, F.when(_is_whole(frame["items"][_MARK], F.xxhash64(text)), decoded)).drop("_frame")
+    whole = _is_whole(frame["items"][_MARK], F.xxhash64(text))
+    return compute_once(framed, name, F.when(whole, decoded)).drop("_frame")
 
 
 def _checked(value: Column, kind: DataType, exact: Column | None = None, path: str = "$") -> Column:
@@ -105,7 +106,8 @@ def json_to_fields(text: Column | str) -> Column:
         marks = F.transform(frame["items"], lambda item: F.try_element_at(item, F.lit(_MARK)))
         sound = _is_whole(marks, as_text(F.xxhash64(text))) & frame["damage"].isNull()
         entries = F.map_entries(F.when(sound, F.get(frame["items"], 1)))
-        return F.transform_values(F.map_from_entries(_let(entries, _last_of_each_key)), lambda _, value: _unfenced(value))
+        fenced = F.map_from_entries(_let(entries, _last_of_each_key))
+        return F.transform_values(fenced, lambda _, value: _unfenced(value))
 
     return _let(_parse_framed(text, MapType(StringType(), StringType())), fields)
 
@@ -116,7 +118,8 @@ def parse_object(text: Column | str) -> Column:
 
     def only_object(items: Column) -> Column:
         marks = F.transform(items, lambda item: F.try_variant_get(item, f"$.{_MARK}", "long"))
-        return F.when(_is_whole(marks, F.xxhash64(text)), F.try_variant_get(F.get(items, 1), "$", "map<string,variant>"))
+        fields = F.try_variant_get(F.get(items, 1), "$", "map<string,variant>")
+        return F.when(_is_whole(marks, F.xxhash64(text)), fields)
 
     return _let(F.try_variant_get(F.try_parse_json(_framed(text, text)), "$.items", "array<variant>"), only_object)
 

@@ -31,6 +31,6 @@ def recover_activity_messages(spark: SparkSession, data_dir: str, work_dir: str
     data, work = Data(spark, data_dir), Work(spark, work_dir)
     replay, quarantine = work.topic(f"{ACTIVITY_TOPIC}_replay"), work.batches("unrecovered", MESSAGES)
     report = work.batches("recoveries", RECOVERIES)
-    query = start_recovery(work.runner, data.log("activity_messages"), data.table("vehicles"), replay, quarantine, report)
-    query.awaitTermination()
+    activities, vehicles = data.log("activity_messages"), data.table("vehicles")
+    start_recovery(work.runner, activities, vehicles, replay, quarantine, report).awaitTermination()
     return report.read()

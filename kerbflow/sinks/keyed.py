@@ -98,7 +98,9 @@ class KeyedTable:
             low, high = wanted.agg(F.unix_micros(F.min(key)), F.unix_micros(F.max(key))).first()
             return key.between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
         values = [value for (value,) in wanted.select(key).distinct().take(_LISTED_KEYS + 1)]
-        return key.isin(values) if len(values) <= _LISTED_KEYS else key.between(*wanted.agg(F.min(key), F.max(key)).first())
+        if len(values) <= _LISTED_KEYS:
+            return key.isin(values)
+        return key.between(*wanted.agg(F.min(key), F.max(key)).first())
 
     def _per_key(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order) if self.order else rows

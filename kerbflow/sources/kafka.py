@@ -66,4 +66,4 @@ def from_records(records: DataFrame) -> DataFrame:
 def to_records(messages: DataFrame) -> DataFrame:
     """One task sends each key's messages, in the order of their seq, which thereby becomes the order of offsets."""
     ordered = messages.repartition(F.coalesce("msg_key", as_text("seq"))).sortWithinPartitions("seq")
-    return ordered.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
+    return ordered.select(*[F.col(f"msg_{part}").cast("binary").alias(part) for part in ("key", "value")])

@@ -59,7 +59,7 @@ class JdbcTable:
         return self.read_where(None)
 
     def read_where(self, wanted: Column | None) -> DataFrame:
-        """The ``wanted`` rows, with the ranges cut from their own bounds, so that new rows do not all fall in the last."""
+        """The ``wanted`` rows, in ranges cut from their own bounds, so that new rows do not all fall in the last."""
         return read_table(self.spark, self.database, self.name, self.split_by, self.connections, self.renames, wanted)
 
 
@@ -86,7 +86,8 @@ def read_table(
         bounds = f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {name}) bounds'
         limits = spark.read.jdbc(database.url, bounds, properties=properties)
     else:
-        limits = whole.agg(F.min(renames.get(split_by, split_by)).alias("low"), F.max(renames.get(split_by, split_by)).alias("high"))
+        column = renames.get(split_by, split_by)
+        limits = whole.agg(F.min(column).alias("low"), F.max(column).alias("high"))
     low, high = limits.select(*[F.col(bound).cast("long") for bound in limits.columns]).first()
     if low is None:
         return whole

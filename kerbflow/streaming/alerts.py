@@ -132,7 +132,9 @@ def start_alerts(
 
     hot_activities = runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles)
     hot_versions = runner.hot_keys(job, vehicles, lambda messages: tracked_only(versions_of(messages)), "id")
-    pairs = pair_with_versions(moves, versions, "inner", horizon, lateness, hot_activities, hot_versions, True)
+    pairs = pair_with_versions(
+        moves, versions, "inner", horizon, lateness, hot_activities, hot_versions, only_tracked=True
+    )
     return runner.write_topic(job, alert_messages(pairs), target)
 
 

@@ -98,7 +98,8 @@ def start_closing_hourly_counts(
         if newest is not None:
             parts = parts.where(F.unix_micros(hour) + micros(timedelta(hours=1) + lateness) >= newest)
         sums = [F.sum(name).alias(name) for name in types]
-        table.replace(parts.groupBy(hour).agg(*sums, F.max("clock").alias("clock"), F.max("changed").alias("changed")), token)
+        marks = [F.max(name).alias(name) for name in ("clock", "changed")]
+        table.replace(parts.groupBy(hour).agg(*sums, *marks), token)
         # Publishing from the table, not from the batch, makes a retry send the same counts.
         target.publish(to_messages(table.read().where("changed"), hour, types, batch_seq()), token)
 
@@ -108,7 +109,8 @@ def start_closing_hourly_counts(
 
 def open_hours(runner: Runner, types: Sequence[str] = MOTOR_TYPES) -> KeyedTable:
     """All that the closing count remembers: the hours that were open when its last batch began."""
-    schema = ", ".join(["window_start timestamp", *[f"`{name}` long" for name in types], "clock timestamp, changed boolean"])
+    counts = ", ".join(f"`{name}` long" for name in types)
+    schema = f"window_start timestamp, {counts}, clock timestamp, changed boolean"
     return KeyedTable(runner.spark, runner.folder("closing_hourly_counts", "open_hours"), schema, ["window_start"])
 
 

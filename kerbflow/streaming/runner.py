@@ -102,7 +102,8 @@ def with_lateness(
     # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
     threshold = f"{delay // timedelta(milliseconds=1) + 1} milliseconds"
     clock = time if arrival is None else "_clock"
-    marked = (rows if arrival is None else rows.withColumn(clock, F.least(time, arrival))).withWatermark(clock, threshold)
+    clocked = rows if arrival is None else rows.withColumn(clock, F.least(time, arrival))
+    marked = clocked.withWatermark(clock, threshold)
     if keep is not None:
         # A filter is moved in front of the watermark unless it mentions the watermarked column.
         marked = marked.where(keep | (F.col(clock) < F.timestamp_micros(F.lit(-(2**63)))))

@@ -68,7 +68,8 @@ class Settler:
                 rows = known
             else:
                 vehicles = known.withColumn("due", self.rule.due).where(becomes_due).select("vehicle_id")
-                rows = fresh.join(vehicles.distinct(), "vehicle_id", "left_semi").unionByName(self.buffer.read(among=vehicles))
+                buffered = self.buffer.read(among=vehicles)
+                rows = fresh.join(vehicles.distinct(), "vehicle_id", "left_semi").unionByName(buffered)
             with cached(rows.where(_reaches("expires", before))) as evidence:
                 self.output.append(self.rule.decide(evidence).where(becomes_due), token)
             alive = _reaches("expires", now)

@@ -92,7 +92,9 @@ def test_objects_become_maps_with_the_last_of_each_name(spark):
 
 
 def test_numbers_keep_their_spelling_as_text(spark):
-    spellings = ["1e2", "1.50", "-0", "-0.0", "12345678901234567890.123", "1e999", "-1E-7", '[1.10,{"a":2e0,"b":"3.0"}]']
+    spellings = [
+        "1e2", "1.50", "-0", "-0.0", "12345678901234567890.123", "1e999", "-1E-7", '[1.10,{"a":2e0,"b":"3.0"}]'
+    ]
     texts = [f'{{"note":"a\\": 1.0", "id": 7, "name" : {spelling}}}' for spelling in spellings]
     served = [dict(fields) for fields in evaluate(spark, texts, "string", json_to_fields)]
     assert served == [{"note": 'a": 1.0', "id": "7", "name": spelling} for spelling in spellings]

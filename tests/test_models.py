@@ -264,8 +264,11 @@ def test_the_oldest_of_twenty_weeks_shape_both_forecasts(spark, tmp_path):
 def test_a_vehicle_s_own_lot_gets_its_peer_score_however_low_it_ranks_among_the_peers(spark, tmp_path):
     visits = [(peer, lot) for peer in range(2, 12) for lot in (1, 1, 1, *range(10, 16))]
     visits += [(peer, 30) for peer in range(2, 11)] + [(99, lot) for lot in (1,) * 9 + (20,) * 6 + (30,) * 5]
-    data = write_tables(tmp_path, activity_logs=[(id, "in", vehicle, at(), lot) for id, (vehicle, lot) in enumerate(visits)])
-    assert rows(next_lot_prediction(spark, str(data)).where("vehicle_id = 99")) == [(99, 1, 1), (99, 2, 30), (99, 3, 20)]
+    data = write_tables(
+        tmp_path, activity_logs=[(id, "in", vehicle, at(), lot) for id, (vehicle, lot) in enumerate(visits)]
+    )
+    found = rows(next_lot_prediction(spark, str(data)).where("vehicle_id = 99"))
+    assert found == [(99, 1, 1), (99, 2, 30), (99, 3, 20)]
 
 
 def test_a_stray_row_from_the_future_changes_no_repair(spark, tmp_path):

@@ -39,8 +39,10 @@ def test_a_peak_can_be_at_midnight_and_stays_that_touch_or_have_no_length_do_not
 
 
 def test_a_lot_stays_full_when_one_vehicle_leaves_as_another_enters(run):
-    gates, spaces = stays((2, 1, 9), (3, 2, 4), (4, 4, 6), (5, 5, 5.5), (6, 8, 8)), [(id, 1, "out", None, None) for id in (1, 2)]
-    assert run(lot_full_periods, activity_logs=gates, parking_spaces=spaces) == [(1, at(hours=2), at(hours=6), 14_400, 3, 2)]
+    gates = stays((2, 1, 9), (3, 2, 4), (4, 4, 6), (5, 5, 5.5), (6, 8, 8))
+    spaces = [(id, 1, "out", None, None) for id in (1, 2)]
+    found = run(lot_full_periods, activity_logs=gates, parking_spaces=spaces)
+    assert found == [(1, at(hours=2), at(hours=6), 14_400, 3, 2)]
 
 
 def test_a_silence_of_exactly_36_hours_is_no_outage(run):
@@ -58,13 +60,15 @@ def test_a_conflict_of_exactly_60_seconds_does_not_count_and_lengths_are_rounded
     states = [("a", "in", 0), ("b", "out", 0), ("b", "in", 60), ("b", "out", 100), ("b", "in", 160.6)]
     states += [("a", "out", 200), ("b", "out", 260.6), ("a", "in", 900)]
     messages = log(*[reading(sensor, state, at(seconds=second)) for sensor, state, second in states])
-    assert run(sensor_disagreements, sensor_messages=messages, sensors=[(id, 7, True, None) for id in "ab"]) == [(7, 2, 2, 121)]
+    found = run(sensor_disagreements, sensor_messages=messages, sensors=[(id, 7, True, None) for id in "ab"])
+    assert found == [(7, 2, 2, 121)]
 
 
 def test_a_plate_is_cloned_from_the_other_stay_s_entry_up_to_but_not_at_its_exit(run):
     vehicles = [(id, plate, "car", None, None, None, None) for id, plate in ((2, "ab-1"), (3, "AB 1"), (4, "AB1"))]
     gates = stays((2, 1, 3), (3, 1, 2), (4, 3, 4), (2, 10, 10), (3, 10, 11))
-    assert run(cloned_plate_entries, "entry_id", "other_vehicles", activity_logs=gates, vehicles=vehicles) == [(0, 1), (2, 1), (6, 1)]
+    found = run(cloned_plate_entries, "entry_id", "other_vehicles", activity_logs=gates, vehicles=vehicles)
+    assert found == [(0, 1), (2, 1), (6, 1)]
 
 
 def test_a_score_of_exactly_four_is_an_anomaly(run):
@@ -81,6 +85,15 @@ def test_an_edit_alerts_for_exactly_30_days_even_after_untracking(run):
 
 
 def test_reads_exactly_two_minutes_apart_are_one_passage(run):
-    seen = [("in", 2, 0), ("in", 2, 120), ("out", 2, 900), ("out", 2, 1021), ("in", 3, 0), ("in", 3, 121), ("in", 1, 0), ("IN", 4, 0)]
+    seen = [
+        ("in", 2, 0),
+        ("in", 2, 120),
+        ("out", 2, 900),
+        ("out", 2, 1021),
+        ("in", 3, 0),
+        ("in", 3, 121),
+        ("in", 1, 0),
+        ("IN", 4, 0),
+    ]
     gates = [(id, kind, vehicle, at(seconds=second), 1) for id, (kind, vehicle, second) in enumerate(seen)]
     assert run(gate_read_quality, activity_logs=gates) == [(1, date(2025, 3, 3), 8, 1, 1, 1, 1, 1, 0.375)]

@@ -336,7 +336,8 @@ def test_a_small_batch_rewrites_only_the_lots_runs_and_events_that_it_touches(sp
     sensors = Rows(spark, "sensors", *[(f"s{n}", n, True, None) for n in range(40)])
     stored = Rows(spark, "parking_spaces", *[(n, n // 2, "out", None, None) for n in range(40)])
     lots = work.keyed("lots", spaces.AVAILABILITY, ["parking_lot_id"])
-    runs, output = work.keyed("runs", spaces.BURSTS, spaces.BURST_KEYS), work.batches("alerts", alerts.LATEST_VERSION_ALERTS)
+    runs = work.keyed("runs", spaces.BURSTS, spaces.BURST_KEYS)
+    output = work.batches("alerts", alerts.LATEST_VERSION_ALERTS)
     for count, second in ((40, 0), (1, 30)):
         readings.send(*[reading(f"s{n}", "in", at(seconds=second)) for n in range(count)])
         edits.send(*[version(n, at(seconds=second)) for n in range(count)])

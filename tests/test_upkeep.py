@@ -1,4 +1,4 @@
-"""Taking over a deployment, recovering messages and erasing vehicles. All rows are made up, some deliberately broken."""
+"""Taking over a deployment, recovering messages and erasing vehicles. All rows are made up, some broken."""
 
 from __future__ import annotations
 
@@ -14,7 +14,10 @@ from tests.helpers import activity, at, ms, rows, time_text, version, write_tabl
 
 
 def log(*values: str | dict | None) -> list[tuple]:
-    return [(seq, at(days=1), None, json.dumps(value) if isinstance(value, dict) else value) for seq, value in enumerate(values)]
+    return [
+        (seq, at(days=1), None, json.dumps(value) if isinstance(value, dict) else value)
+        for seq, value in enumerate(values)
+    ]
 
 
 def vehicle(id: int, plate: str | None = None) -> tuple:
@@ -48,24 +51,33 @@ def test_lost_movements_are_replayed_once_and_the_rest_is_quarantined(spark, tmp
         "{",
     )
     data = write_tables(
-        tmp_path / "data", activity_messages=messages, vehicles=[vehicle(5, "ONE"), vehicle(6, "SHARED"), vehicle(8, "SHARED")]
+        tmp_path / "data",
+        activity_messages=messages,
+        vehicles=[vehicle(5, "ONE"), vehicle(6, "SHARED"), vehicle(8, "SHARED")],
     )
     work = Work(spark, str(tmp_path / "work"))
     for _ in range(2):
-        assert rows(recover_activity_messages(spark, str(data), work.folder), "seq", "vehicle_id", "event_time", "recovered") == [
+        found = rows(recover_activity_messages(spark, str(data), work.folder), "seq", "vehicle_id", "event_time", "recovered")
+        assert found == [
             (1, 7, at(), True),
             (2, 5, exact, True),
             (3, None, at(), False),
             (4, None, None, False),
             (5, None, None, False),
         ]
-        replayed = [json.loads(value) for _, value in rows(work.topic(f"{ACTIVITY_TOPIC}_replay").read(), "seq", "msg_value")]
+        replayed = [
+            json.loads(value) for _, value in rows(work.topic(f"{ACTIVITY_TOPIC}_replay").read(), "seq", "msg_value")
+        ]
         assert replayed == [json.loads(activity(1, "in", id, time, 3)) for id, time in ((7, at()), (5, exact))]
         assert rows(work.batches("unrecovered", MESSAGES).read()) == messages[3:]
 
 
 def test_an_erasure_leaves_no_trace_gives_receipts_and_finishes_as_it_began(spark, tmp_path):
-    envelopes = [{"payload": {"vehicle_id": 2}}, {"payload": {"vehicle_id": None}, "vehicle_id": "2"}, {"payload": {"vehicle_id": 1}, "vehicle_id": 2}]
+    envelopes = [
+        {"payload": {"vehicle_id": 2}},
+        {"payload": {"vehicle_id": None}, "vehicle_id": "2"},
+        {"payload": {"vehicle_id": 1}, "vehicle_id": 2},
+    ]
     data = write_tables(
         tmp_path / "data",
         vehicles=[vehicle(1)],
@@ -77,12 +89,22 @@ def test_an_erasure_leaves_no_trace_gives_receipts_and_finishes_as_it_began(spar
     work = tmp_path / "work"
     expected = [
         *[("activity_logs", id, kept) for id, kept in ((1, 1), (2, None), (3, None), (4, 4))],
-        *[("sensor_messages", 2, None), ("sensor_messages", 3, None), ("space_envelopes", 2, 1), ("vehicle_messages", 0, 1)],
+        *[
+            ("sensor_messages", 2, None),
+            ("sensor_messages", 3, None),
+            ("space_envelopes", 2, 1),
+            ("vehicle_messages", 0, 1),
+        ],
     ]
     assert rows(erase_deleted_vehicles(spark, str(data), str(work))) == expected
     assert rows(spark.read.parquet(str(work / "erased/vehicle_messages.parquet"))) == log(version(1, at()))
-    receipts = {name: json.loads((work / "receipts" / name).read_text()) for name in ("activity_logs", "sensor_messages", "parking_spaces")}
-    assert receipts == {"activity_logs": {"changed": 2}, "sensor_messages": {"removed": 2}, "parking_spaces": {"changed": 0}}
+    receipts = {
+        name: json.loads((work / "receipts" / name).read_text())
+        for name in ("activity_logs", "sensor_messages", "parking_spaces")
+    }
+    assert receipts == {
+        "activity_logs": {"changed": 2}, "sensor_messages": {"removed": 2}, "parking_spaces": {"changed": 0}
+    }
 
     # As if the run had stopped before its last table, and a vehicle had been registered anew since.
     shutil.rmtree(work / "erased/space_envelopes.parquet")
