@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # White space is ASCII white space throughout: the space and the characters 9 to 13.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
-# Digits, ASCII letters and every character beyond ASCII.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and every character beyond ASCII. The others are listed one by one, because
+# Java looks single characters up in a table but tests ranges in turn, which is several times slower.
+ALPHANUMERIC_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def text_or_empty() -> Column:
