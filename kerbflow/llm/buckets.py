@@ -20,6 +20,8 @@ from kerbflow.session import materialize
 # Given some rows, returns the test that says which of the pairs (left[i], right[i]) of them link.
 Verifier = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_SAMPLES_PER_BLOCK = 32
+
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The ``entries (bucket, item, indexed)`` that have something to be compared with, plus ``size``.
@@ -31,13 +33,24 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return entries.join(shared, "bucket")
 
 
+def crowded_buckets(entries: DataFrame, block: int) -> DataFrame:
+    """``bucket, size`` for the buckets of ``entries (bucket, item)`` that seem to hold more than ``block``.
+
+    Sizes are estimated from a share of the items. They decide only where work is done, never its result.
+    """
+    step = max(1, block // _SAMPLES_PER_BLOCK)
+    sampled = entries.where(F.pmod(F.xxhash64("item", F.lit(step)), step) == 0)
+    return materialize(sampled.groupBy("bucket").agg((F.count("*") * step).alias("size")).where(F.col("size") > block))
+
+
 def bucket_links(members: DataFrame, verifier: Verifier, block: int) -> DataFrame:
     """``src, dst``: links that connect all verified pairs among ``members (bucket, item, size, ...)``.
 
     A bucket of more than ``block`` members is dealt into blocks, and each two blocks meet in a cell
-    of their own. So no task holds much more than two blocks of a bucket, and no pair is missed.
+    of their own. So no task holds much more than two blocks of a bucket, and no pair is missed. A
+    null ``size`` stands for a small bucket.
     """
-    blocks = F.ceil(F.col("size") / block)
+    blocks = F.ceil(F.coalesce("size", F.lit(1)) / block)
     own = F.pmod(F.xxhash64("item"), blocks)
     other = F.col("other")
     cells = (

@@ -3,6 +3,9 @@
 Fingerprints that differ in at most ``d`` bits, cut into ``d // 2 + 1`` segments, have a segment in
 which they differ in at most one. With that bit blanked out, the two segments are equal. So each
 fingerprint is filed under every segment with one bit blanked, and compared within those buckets.
+
+Such a key has some 20 bits, so buckets grow crowded from a billion fingerprints on. A crowded one is
+divided by ``d + 1`` parts of the bits outside its segment, of which close fingerprints share one.
 """
 
 from __future__ import annotations
@@ -13,15 +16,15 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kerbflow.llm.buckets import bucket_links, shared_buckets
+from kerbflow.llm.buckets import bucket_links, crowded_buckets
 from kerbflow.llm.runtime import map_values
-from kerbflow.llm.text import document_key, text_or_empty
+from kerbflow.llm.text import constant_array, document_key, positions, text_or_empty
 from kerbflow.operators.graphs import connected_components
-from kerbflow.session import materialize
+from kerbflow.session import materialize, shuffle_partitions
 
 HASH_SEED = 42
 _BITS = 64
@@ -48,14 +51,26 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, block: int
     """``src, dst``: links that connect all distinct ``fingerprints (item)`` within ``max_distance`` bits."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    masks = _variant_masks(max_distance)
-    signed = F.array(*[F.lit(int(mask)).cast("long") for mask in masks.view(np.int64)])
-    # The low six bits of a bucket say which bit was blanked.
-    bucket = F.shiftleft(F.xxhash64(F.col("item").bitwiseAND(F.col("mask"))), 6) + F.col("blanked")
-    entries = fingerprints.select("item", F.posexplode(signed).alias("blanked", "mask")).select(
-        bucket.alias("bucket"), "item", F.lit(True).alias("indexed")
+    item, blanked = F.col("item"), F.col("blanked")
+    variants, parts = (constant_array(masks.view(np.int64).tolist(), "long") for masks in _masks(max_distance))
+
+    def filed(*keys: Column) -> Column:
+        """The low six bits of a bucket say which bit was blanked."""
+        return F.shiftleft(F.xxhash64(*keys), 6) + blanked
+
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "item")
+    entries = spread.select(item, F.posexplode(variants).alias("blanked", "mask"))
+    entries = entries.select(item, blanked, filed(item.bitwiseAND(F.col("mask"))).alias("bucket"))
+    crowded, part = crowded_buckets(entries, block), F.col("part")
+    finer = (
+        entries.join(crowded, "bucket", "left_semi")
+        .withColumn("part", F.explode(positions(F.lit(max_distance + 1))))
+        .select(filed(F.col("bucket"), part, item.bitwiseAND(parts[part * _BITS + blanked])).alias("bucket"), item)
+    )
+    members = finer.join(crowded_buckets(finer, block), "bucket", "left").unionByName(
+        entries.join(crowded, "bucket", "left_anti").drop("blanked"), allowMissingColumns=True
     )
-    return bucket_links(shared_buckets(entries).drop("indexed"), partial(_verifier, max_distance), block)
+    return bucket_links(members, partial(_verifier, max_distance), block)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, block: int = 1024) -> DataFrame:
@@ -94,10 +109,13 @@ def _segments(max_distance: int) -> list[range]:
     return [range(low, high) for low, high in pairwise(_BITS * number // count for number in range(count + 1))]
 
 
-def _variant_masks(max_distance: int) -> np.ndarray:
-    """For each bit, the other bits of its segment."""
-    masks = [sum(1 << other for other in bits if other != bit) for bits in _segments(max_distance) for bit in bits]
-    return np.array(masks, np.uint64)
+def _masks(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each bit, the rest of its segment; and for each part and bit, that part of what lies outside its segment."""
+    homes = [(bit, bits) for bits in _segments(max_distance) for bit in bits]
+    variants = [sum(1 << other for other in bits if other != bit) for bit, bits in homes]
+    outside = [[1 << other for other in range(_BITS) if other not in bits] for _, bits in homes]
+    parts = [sum(others[part :: max_distance + 1]) for part in range(max_distance + 1) for others in outside]
+    return np.array(variants, np.uint64), np.array(parts, np.uint64)
 
 
 def _verifier(max_distance: int, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
