@@ -8,15 +8,17 @@ line probes the lengths and places that such a segment can have. Lines that meet
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from kerbflow.llm.buckets import bucket_links, shared_buckets
 from kerbflow.llm.edit_distance import within_edits
+from kerbflow.llm.runtime import map_values
 from kerbflow.llm.text import document_key, let, positions
 from kerbflow.operators.graphs import connected_components
 from kerbflow.session import materialize
@@ -36,22 +38,16 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32, blo
     """
     if not 0 <= max_edits <= _LENGTHS_PER_INDEX or min_chars < _LENGTHS_PER_INDEX + max_edits:
         raise ValueError(f"max_edits must be from 0 to {_LENGTHS_PER_INDEX}, and min_chars at least {_LENGTHS_PER_INDEX} more")
-    line = F.col("line")
     split = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    texts = split.where(line.rlike(r"\S")).withColumns({"item": F.unhex(F.md5(line)), "length": F.length(line)})
-    place = F.struct("key", "line_no")
-    occurrences = materialize(texts.select("item", place.alias("place"), *_signatures(max_edits, min_chars)))
+    placed = split.where(F.col("line").rlike(r"\S")).select(F.struct("key", "line_no").alias("place"), "line")
+    signed = map_values(placed, "line", partial(_signatures, max_edits, min_chars), "item binary, buckets array<long>")
+    occurrences = materialize(signed)
 
     # However often a line occurs, it is one item from here on.
-    distinct = materialize(
-        occurrences.groupBy("item").agg(
-            F.min("place").alias("first"), F.count("*").alias("count"), *[F.first(name).alias(name) for name in ("segments", "probes")]
-        )
-    )
-    entries = distinct.select("item", F.size("segments").alias("n_segments"), F.posexplode(F.concat("segments", "probes")))
-    members = materialize(
-        shared_buckets(entries.select(F.col("col").alias("bucket"), "item", (F.col("pos") < F.col("n_segments")).alias("indexed")))
-    )
+    summary = F.min("place").alias("first"), F.count("*").alias("count"), F.first("buckets").alias("buckets")
+    distinct = materialize(occurrences.groupBy("item").agg(*summary))
+    entries = distinct.select("item", F.posexplode("buckets").alias("number", "bucket"))
+    members = materialize(shared_buckets(entries.select("bucket", "item", (F.col("number") <= max_edits).alias("indexed"))))
     wanted = materialize(distinct.join(members, "item", "left_semi").select("item", "first.key", "first.line_no"))
     contents = materialize(_fetch_lines(docs, wanted))
     labels = connected_components(bucket_links(members.join(contents, "item"), partial(_verifier, max_edits), block))
@@ -99,33 +95,33 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32
     return cleaned.where(untouched | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
-def _signatures(max_edits: int, min_chars: int) -> list[Column]:
-    """``segments``, under which a line is indexed, and ``probes``, the other buckets in which a near copy can be.
+def _signatures(max_edits: int, min_chars: int, line: str) -> tuple[bytes, list[int]]:
+    """A 128-bit digest that stands for the line, and its buckets: those of its own segments, then its probes."""
+    cuts = _cuts(len(line), max_edits, min_chars)
+    return xxh3_128_digest(line.encode()), [xxh3_64_intdigest(line[cut].encode(), seed) >> 1 for cut, seed in cuts]
+
+
+@lru_cache(maxsize=1 << 14)
+def _cuts(length: int, max_edits: int, min_chars: int) -> list[tuple[slice, int]]:
+    """The substrings to look up, each with a number that names its index and segment.
 
     Some unchanged segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it.
     So it is probed that far to either side of its place, measured from the nearer end of the line.
     A line probes its own index, and that of shorter lines if it is within reach of them.
     """
-    line, length = F.col("line"), F.col("length")
-
-    def buckets(index: Column, shifted: Callable[[int], bool]) -> Column:
-        size = F.floor(index * _LENGTHS_PER_INDEX / (max_edits + 1)).cast("int")
-        found = []
+    if length < min_chars:
+        return []
+    own, segments, probes = length // _LENGTHS_PER_INDEX, [], []
+    for index in {own, max(length - max_edits, min_chars) // _LENGTHS_PER_INDEX}:
+        size = index * _LENGTHS_PER_INDEX // (max_edits + 1)
         for number in range(max_edits + 1):
             from_end = max_edits - number
             start = number * size if number <= from_end else length - (from_end + 1) * size
             reach = min(number, from_end)
-            for shift in filter(shifted, range(-reach, reach + 1)):
-                found.append(F.xxhash64(index, F.lit(number), F.substring(line, start + shift + 1, size)))
-        return F.array(*found).cast("array<long>")
-
-    own, shorter = (F.floor(value / _LENGTHS_PER_INDEX) for value in (length, F.greatest(length - max_edits, F.lit(min_chars))))
-    beyond = F.when(shorter < own, buckets(shorter, lambda shift: True)).otherwise(F.array())
-    fuzzy = length >= min_chars
-    return [
-        F.when(fuzzy, buckets(own, lambda shift: shift == 0)).alias("segments"),
-        F.when(fuzzy, F.concat(buckets(own, lambda shift: shift != 0), beyond)).alias("probes"),
-    ]
+            for shift in range(-reach, reach + 1):
+                cut = slice(start + shift, start + shift + size), index * (max_edits + 1) + number
+                (segments if index == own and shift == 0 else probes).append(cut)
+    return segments + probes
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
