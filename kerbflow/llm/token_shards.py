@@ -7,7 +7,6 @@ stored table. Shard ``n`` is the ``n``-th range of slots, so a slot's place on d
 
 from __future__ import annotations
 
-import hashlib
 import json
 import math
 import uuid
@@ -20,20 +19,20 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.times import floor_div
 from kerbflow.llm.bpe import Vocabulary
 from kerbflow.llm.buckets import whole_groups
 from kerbflow.llm.offsets import with_offsets
 from kerbflow.llm.runtime import map_batches, map_values
-from kerbflow.llm.text import document_key, text_or_empty
+from kerbflow.llm.text import document_key, let, positions, text_or_empty
 from kerbflow.session import shuffle_partitions
 from kerbflow.storage import Storage
 
 _ROUNDS = 6
 _MANIFEST = "manifest.json"
-_FRAGMENTS = "slot long, sequence long, start int, doc_id long, tokens binary"
 _INDEX = "slot long, shard int, byte_offset long, sequence long, n_tokens int, doc_ids array<long>, crc32 long"
 
 
@@ -58,23 +57,28 @@ class Layout:
         return math.ceil(self.sequences / self.sequences_per_shard)
 
 
-def feistel_permutation(numbers: np.ndarray, count: int, seed: str) -> np.ndarray:
-    """Where the permutation of ``range(count)`` that ``seed`` selects takes each of ``numbers``.
+def feistel_permutation(number: Column, count: int, seed: str) -> Column:
+    """Where the permutation of ``range(count)`` that ``seed`` selects takes ``number``.
 
     A Feistel network permutes the next power of four. A value that lands beyond ``count`` is sent
     through it again, which follows its cycle back into range in fewer than four steps on average.
+    Expressions cannot loop without end, so the walk fails after 512 steps, a chance of 1 in 10^64.
     """
-    half = np.uint64(max(1, ((count - 1).bit_length() + 1) // 2))
-    mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = np.frombuffer(hashlib.shake_128(seed.encode()).digest(8 * _ROUNDS), "<u8")
-    values, walking = numbers.astype(np.uint64), np.arange(len(numbers))
-    while len(walking):
-        left, right = values[walking] >> half, values[walking] & mask
-        for key in keys:
-            left, right = right, left ^ (_mix(right + key) & mask)
-        values[walking] = left << half | right
-        walking = walking[values[walking] >= count]
-    return values.astype(np.int64)
+    half = max(1, ((count - 1).bit_length() + 1) // 2)
+    mask = (1 << half) - 1
+
+    def one_round(value: Column, round_number: Column) -> Column:
+        left, right = F.shiftright(value, half), value.bitwiseAND(mask)
+        return F.shiftleft(right, half) + left.bitwiseXOR(F.xxhash64(F.lit(seed), round_number, right).bitwiseAND(mask))
+
+    def walk(value: Column, depth: int) -> Column:
+        """Up to ``8 ** depth`` steps; nested, so that a value in range skips all the rest at once."""
+        if depth == 0:
+            return F.aggregate(positions(F.lit(_ROUNDS)), value, one_round)
+        return F.aggregate(positions(F.lit(8)), value, lambda at, _: F.when(at < count, at).otherwise(walk(at, depth - 1)))
+
+    walked = walk(walk(number.cast("long"), 0), 3)
+    return let(walked, lambda slot: F.when(slot < count, slot).otherwise(F.raise_error("cycle walk did not end")))
 
 
 def write_training_shards(
@@ -114,11 +118,10 @@ def write_training_shards(
     layout = Layout(math.ceil(total / sequence_length), sequence_length, sequences_per_shard, dtype, end_token, seed, vocabulary.digest)
 
     folder.make_folder()
-    placed = stream.select(F.col("key.doc_id").cast("long").alias("doc_id"), "offset", "tokens")
     per_wave = max(1, math.ceil(layout.shards / waves))
     for first in range(0, max(1, layout.shards), per_wave):
         slots = range(first * sequences_per_shard, (first + per_wave) * sequences_per_shard)
-        fragments = map_batches(placed, partial(_cut, layout, slots), _FRAGMENTS)
+        fragments = stream.select(F.col("key.doc_id").cast("long").alias("doc_id"), F.inline(_fragments(layout, slots)))
         shard = F.floor(F.col("slot") / sequences_per_shard).cast("int")
         by_shard = fragments.withColumn("shard", shard).repartitionById(per_wave, F.col("shard") - first)
         index = map_batches(by_shard.sortWithinPartitions("slot", "start"), partial(_write, layout, folder.uri()), _INDEX)
@@ -140,30 +143,22 @@ def read_sequences(path: str, start: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, layout.dtype)
 
 
-def _cut(layout: Layout, slots: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut documents where sequences end, and keep the fragments whose slot is one of ``slots``."""
-    length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
-    for batch in batches:
-        tokens = batch["tokens"].to_pylist()
-        starts = batch["offset"].to_numpy()
-        ends = starts + np.array([len(ids) for ids in tokens]) // width
-        counts = (ends - 1) // length - starts // length + 1
-        doc = np.repeat(np.arange(len(tokens)), counts)
-        sequence = starts[doc] // length + np.arange(len(doc)) - (np.cumsum(counts) - counts)[doc]
-        slot = feistel_permutation(sequence, layout.sequences, layout.seed)
-        wanted = (slot >= slots.start) & (slot < slots.stop)
-        doc, sequence = doc[wanted], sequence[wanted]
-        lead = sequence * length - starts[doc]
-        pieces = [tokens[at][max(skip, 0) * width : (skip + length) * width] for at, skip in zip(doc, lead)]
-        yield pa.record_batch(
-            {
-                "slot": slot[wanted],
-                "sequence": sequence,
-                "start": np.maximum(-lead, 0).astype(np.int32),
-                "doc_id": batch["doc_id"].take(doc),
-                "tokens": pa.array(pieces, pa.binary()),
-            }
-        )
+def _fragments(layout: Layout, slots: range) -> Column:
+    """A row's ``tokens``, which begin at ``offset``, cut where sequences end; only the parts that go to ``slots``."""
+    length, width, offset = layout.sequence_length, np.dtype(layout.dtype).itemsize, F.col("offset")
+
+    def placed(sequence: Column) -> Column:
+        return F.struct(feistel_permutation(sequence, layout.sequences, layout.seed).alias("slot"), sequence.alias("sequence"))
+
+    def fragment(tokens: Column, place: Column) -> Column:
+        lead = (place["sequence"] * length - offset).cast("int")
+        skipped, start = F.greatest(lead, F.lit(0)), F.greatest(-lead, F.lit(0))
+        part = F.substring(tokens, skipped * width + 1, (length - start) * width)
+        return F.struct(place["slot"].alias("slot"), place["sequence"].alias("sequence"), start.alias("start"), part.alias("tokens"))
+
+    sequences = F.sequence(floor_div(offset, length), floor_div(offset + F.col("weight") - 1, length))
+    wanted = F.filter(F.transform(sequences, placed), lambda place: place["slot"].between(slots.start, slots.stop - 1))
+    return let(F.col("tokens"), lambda tokens: F.transform(wanted, lambda place: fragment(tokens, place)))
 
 
 def _write(layout: Layout, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,13 +196,6 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64, with its published constants."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
-
-
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
