@@ -7,6 +7,8 @@ import hashlib
 import os
 import re
 import struct
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -24,18 +26,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The letters and numbers that Unicode added after version 16; to tiktoken they are neither yet.
-# The first range only makes the search quick.
-_AFTER_UNICODE_16 = re.compile(
-    "[\u0558-\U0003ffff](?<=[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd"
-    "\ua7e2\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
-    "\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+_AFTER_UNICODE_16 = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
     "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
     "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
-    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff])"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
 )
 
-# What one Python worker remembers: about 100 MB.
-_REMEMBERED_PIECES = 600_000
+# What one Python worker remembers: about 150 MB.
+_REMEMBERED_PIECES = 900_000
 _REMEMBERED_CHARS = 40
 
 
@@ -113,21 +114,17 @@ class Codec(dict):
         self.ranks = vocabulary.ranks()
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pattern = regex.compile(vocabulary.pattern)
-        self.queue = RankQueue(max(self.tokens) + 1)
-
-    def split(self, text: str) -> list[str]:
-        masked, changes = _AFTER_UNICODE_16.subn("\ufffd", text)
-        if changes:
-            return [text[match.start() : match.end()] for match in self.pattern.finditer(masked)]
-        return self.pattern.findall(text)
+        self.tokens = np.full(max(self.ranks.values()) + 1, None)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.split = _usual_splitter() if vocabulary.pattern == SPLIT_PATTERN else regex.compile(vocabulary.pattern).findall
+        self.queue = RankQueue(len(self.tokens))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        return b"".join(self.tokens[np.frombuffer(packed, "<u4")].tolist())
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -205,3 +202,26 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _codec(vocabulary: Vocabulary) -> Codec:
     """One per worker, so that what it remembers outlasts a task."""
     return Codec(vocabulary)
+
+
+def _usual_splitter() -> Callable[[str], list[str]]:
+    """``SPLIT_PATTERN`` with its classes spelled out, which lets the faster ``re`` module run it.
+
+    That module has a table only for the first 65,536 code points, so most texts get a pattern without the rest.
+    """
+
+    def compiled(end: int) -> re.Pattern:
+        characters = np.arange(end, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+        def spelled(name: str) -> str:
+            runs = regex.findall(f"(?V1)[{name}--[{_AFTER_UNICODE_16}]]+", characters)
+            return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+        letter, number, space = map(spelled, (r"\p{L}", r"\p{N}", r"\s"))
+        return re.compile(
+            f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+            f"|[{space}]+(?![^{space}])|[{space}]+"
+        )
+
+    basic, full, beyond = compiled(1 << 16), compiled(sys.maxunicode + 1), re.compile("[\U00010000-\U0010ffff]")
+    return lambda text: (full if beyond.search(text) else basic).findall(text)
