@@ -8,13 +8,23 @@ A hit is then extended to the windows around it, and these are compared word for
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.text import ALPHANUMERIC_WORD, document_key, folded_words, let, matches, positions, text_or_empty
+from kerbflow.llm.text import (
+    ALPHANUMERIC_WORD,
+    constant_array,
+    document_key,
+    folded_words,
+    let,
+    matches,
+    positions,
+    text_or_empty,
+)
 from kerbflow.session import materialize
 
 # A table derived from the benchmark is broadcast only if its rows are measured to be this small.
@@ -22,6 +32,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 _PLACE_BITS = 32
 
+# The sieve of benchmark hashes has 64 bits for each, up to this many words of 64 bits.
+_MAX_SIEVE_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -40,15 +53,15 @@ class Winnowing:
         return self.shortest - self.gram
 
     def fingerprints(self, words: Column) -> Column:
-        """In text order; each is 32 bits of hash, then 32 bits of place, so that of equal hashes the first is least."""
+        """In text order. Each is 32 bits of hash, then 32 of place, so that of equal hashes the first is least."""
 
         def marked(at: Column) -> Column:
             hashed = F.xxhash64(*[words[at + step] for step in range(self.gram)])
             return F.shiftleft(hashed, _PLACE_BITS) + at
 
         def minima(grams: Column) -> Column:
-            starts = positions(F.size(grams) - self.reach)
-            return F.transform(starts, lambda at: F.array_min(F.array(*[grams[at + step] for step in range(self.reach + 1)])))
+            starts, steps = positions(F.size(grams) - self.reach), range(self.reach + 1)
+            return F.transform(starts, lambda at: F.array_min(F.array(*[grams[at + step] for step in steps])))
 
         return F.array_distinct(let(F.transform(positions(F.size(words) - self.gram + 1), marked), minima))
 
@@ -77,11 +90,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         "key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place")
     )
     items = hits.join(_broadcast_if_small(windows.select("passage", "item_id")), "passage").select("key", "item_id")
-    return materialize(
-        places.unionByName(items, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("place")).alias("hit_words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    hit_words, item_ids = (F.sort_array(F.collect_set(name)) for name in ("place", "item_id"))
+    by_document = places.unionByName(items, allowMissingColumns=True).groupBy("key")
+    return materialize(by_document.agg(hit_words.alias("hit_words"), item_ids.alias("item_ids")))
 
 
 def measure_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -138,9 +149,9 @@ def _extended_hits(worded: DataFrame, windows: DataFrame, scheme: Winnowing) ->
 
         return let(_place_of(fingerprint), entry)
 
-    lead = F.col("lead")
+    lead, sieved = F.col("lead"), F.filter(scheme.fingerprints(words), _sieve(anchors))
     return (
-        worded.select("key", F.inline(F.transform(scheme.fingerprints(words), in_context)))
+        worded.select("key", F.inline(F.transform(sieved, in_context)))
         .join(_broadcast_if_small(anchors), "hash")
         .select(
             "key",
@@ -151,6 +162,24 @@ def _extended_hits(worded: DataFrame, windows: DataFrame, scheme: Winnowing) ->
     )
 
 
+def _sieve(anchors: DataFrame) -> Callable[[Column], Column]:
+    """A bitmap test that every fingerprint with a hash of ``anchors`` passes, and few others do.
+
+    It spares most fingerprints their context and the join. For a huge benchmark it only spares fewer.
+    """
+    size = min(max(anchors.count(), 1), _MAX_SIEVE_WORDS)
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), size).cast("int")
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+
+    filled = dict(anchors.groupBy(word(F.col("hash"))).agg(F.bit_or(bit(F.col("hash")))).collect())
+    bitmap = constant_array([filled.get(number, 0) for number in range(size)], "long")
+    return lambda fingerprint: bitmap[word(_hash_of(fingerprint))].bitwiseAND(bit(_hash_of(fingerprint))) != 0
+
+
 def _hash_of(fingerprint: Column) -> Column:
     return F.shiftright(fingerprint, _PLACE_BITS)
 
