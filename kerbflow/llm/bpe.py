@@ -117,7 +117,8 @@ class Codec(dict):
         self.tokens = np.full(max(self.ranks.values()) + 1, None)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        self.split = _usual_splitter() if vocabulary.pattern == SPLIT_PATTERN else regex.compile(vocabulary.pattern).findall
+        usual = vocabulary.pattern == SPLIT_PATTERN
+        self.split = _usual_splitter() if usual else regex.compile(vocabulary.pattern).findall
         self.queue = RankQueue(len(self.tokens))
 
     def encode(self, text: str) -> bytes:

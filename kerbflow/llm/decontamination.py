@@ -144,8 +144,8 @@ def _extended_hits(worded: DataFrame, windows: DataFrame, scheme: Winnowing) ->
 
     def in_context(fingerprint: Column) -> Column:
         def entry(place: Column) -> Column:
-            around = [F.get(words, place + step) for step in range(-scheme.reach, scheme.longest)]
-            return F.struct(_hash_of(fingerprint).alias("hash"), place.alias("place"), F.array(*around).alias("context"))
+            around = F.array(*[F.get(words, place + step) for step in range(-scheme.reach, scheme.longest)])
+            return F.struct(_hash_of(fingerprint).alias("hash"), place.alias("place"), around.alias("context"))
 
         return let(_place_of(fingerprint), entry)
 

@@ -57,7 +57,8 @@ def profile(text: str, dimensions: int) -> np.ndarray:
     letters = letters[np.append(True, (letters[1:] != _SPACE) | (letters[:-1] != _SPACE))].astype(np.int64)
     if len(letters) < _GRAM:
         return np.zeros(dimensions, np.int64)
-    grams = np.sort(sum(letters[place : len(letters) - _GRAM + 1 + place] << _LETTER_BITS * place for place in range(_GRAM)))
+    count = len(letters) - _GRAM + 1
+    grams = np.sort(sum(letters[place : count + place] << _LETTER_BITS * place for place in range(_GRAM)))
     grams = grams[np.append(True, grams[1:] != grams[:-1])]
     places = [grams >> _LETTER_BITS * place & (1 << _LETTER_BITS) - 1 for place in range(_GRAM)]
     alphabet = np.union1d(places[0], places[1])
@@ -88,9 +89,11 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
             if len(sums) > MAX_LANGUAGES:
                 raise ValueError(f"more than {MAX_LANGUAGES} languages")
         for language, vector in sums.items():
-            yield pa.record_batch({"lang": [language] * dimensions, "dimension": np.arange(dimensions), "value": vector})
+            columns = {"lang": [language] * dimensions, "dimension": np.arange(dimensions), "value": vector}
+            yield pa.record_batch(columns)
 
-    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text)
     bundles = (
         map_batches(rows, bundle, "lang string, dimension long, value long")
         .groupBy("lang", "dimension")

@@ -35,12 +35,20 @@ _WORDINGS = [
     ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
     ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted provided that"),
     ("0bsd", "fee", "for any purpose with or without fee is hereby granted the software is provided"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    (
+        "bsd",
+        "redistribution",
+        "redistribution and use in source and binary forms with or without modification are permitted",
+    ),
     ("bsd-3-clause", "endorse", "may (?:not )?be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("apache-2", "apache", "apache org licenses license 2 0"),
     ("apache-2", "compliance", "you may not use this file except in compliance with the license you may obtain a copy"),
-    ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor license agreements"),
+    (
+        "apache-2",
+        "asf",
+        "licensed to the apache software foundation asf under one or more contributor license agreements",
+    ),
     ("mpl-2", "mozilla", f"this source code form is subject to the terms of the mozilla public {_LICENSE} v 2 0"),
     ("mpl-2", "mozilla", "mozilla org mpl 2 0"),
     ("epl-1", "eclipse", "eclipse org legal epl v10"),
@@ -128,7 +136,12 @@ _NAMES = [
     ("isc", "isc", f"isc {_LICENSE}|identifier isc", ""),
     ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause", ""),
     ("bsd-2-clause", "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: {_LICENSE})?", ""),
-    ("bsd-3-clause", "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)(?: {_LICENSE})?", ""),
+    (
+        "bsd-3-clause",
+        "bsd",
+        f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)(?: {_LICENSE})?",
+        "",
+    ),
     ("bsd-4-clause", "bsd", f"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: {_LICENSE})?", ""),
     ("bsd", "bsd", f"bsd (?:style )?(?:{_LICENSE}|licensed)", ""),
     ("ms-pl", "microsoft", f"microsoft public {_LICENSE}", ""),
@@ -168,7 +181,11 @@ _STATEMENTS = [
     ("proprietary", _LICENSE_WORDS, f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial noncommercial", "for (?:personal )?non ?commercial (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|into|to) the public domain|is in the public domain"),
+    (
+        "public-domain",
+        "domain",
+        "(?:released|dedicated|placed) (?:in|into|to) the public domain|is in the public domain",
+    ),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
 ]
 
@@ -203,7 +220,8 @@ def _commons() -> Iterator[Signature]:
     for conditions in map(str.split, _COMMONS):
         label, short = "-".join(["cc-by", *conditions]), " ".join(["by", *conditions])
         spelled = " ".join(["creative commons attribution", *(_CONDITIONS[each] for each in conditions)])
-        for keywords, name in [("cc creativecommons", f"(?:cc|creativecommons org licenses) {short}"), ("commons", spelled)]:
+        names = {"cc creativecommons": f"(?:cc|creativecommons org licenses) {short}", "commons": spelled}
+        for keywords, name in names.items():
             for version in _COMMONS_VERSIONS.split():
                 yield Signature(f"{label}-{version}", keywords, f"{name} {_version(version)}", 0.95)
             yield Signature(label, keywords, name, 0.8 if conditions else 0.6)

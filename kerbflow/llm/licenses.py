@@ -17,7 +17,7 @@ from kerbflow.llm.text import text_or_empty
 # Puts A to Z in lower case, and turns all other ASCII but letters and digits into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
-_FIELDS = "n_words long, detections array<struct<label string, first_word long, end_word long, confidence double, pinned boolean>>"
+_DETECTION = "struct<label string, first_word long, end_word long, confidence double, pinned boolean>"
 
 
 class Detection(NamedTuple):
@@ -70,8 +70,8 @@ def resolve(found: Sequence[Detection]) -> list[Detection]:
         reach = max(reach, each.end_word)
 
     order = {each: number for number, each in reversed(list(enumerate(found)))}
-    starts, kept = [each.first_word for each in outermost], [False] * len(outermost)
-    beaten = [False] * len(outermost)
+    starts = [each.first_word for each in outermost]
+    kept, beaten = [False] * len(outermost), [False] * len(outermost)
     for at in sorted(range(len(outermost)), key=lambda at: (-outermost[at].confidence, order[outermost[at]])):
         # None contains another, so starts and ends both rise, and rivals are neighbours.
         rivals = range(at + 1, bisect_right(starts, outermost[at].end_word - 1))
@@ -92,4 +92,4 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
     whole text is scanned, but only by the rules whose keyword it holds.
     """
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
-    return map_values(texts, "text", Scanner(rules).scan, _FIELDS)
+    return map_values(texts, "text", Scanner(rules).scan, f"n_words long, detections array<{_DETECTION}>")

@@ -37,7 +37,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32, blo
     ``doc_id``. Blank lines belong to no class. Rows equal in id and text are one document.
     """
     if not 0 <= max_edits <= _LENGTHS_PER_INDEX or min_chars < _LENGTHS_PER_INDEX + max_edits:
-        raise ValueError(f"max_edits must be from 0 to {_LENGTHS_PER_INDEX}, and min_chars at least {_LENGTHS_PER_INDEX} more")
+        raise ValueError(f"max_edits must be from 0 to {_LENGTHS_PER_INDEX}, and min_chars at least as much more")
     split = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     placed = split.where(F.col("line").rlike(r"\S")).select(F.struct("key", "line_no").alias("place"), "line")
     signed = map_values(placed, "line", partial(_signatures, max_edits, min_chars), "item binary, buckets array<long>")
@@ -47,7 +47,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32, blo
     summary = F.min("place").alias("first"), F.count("*").alias("count"), F.first("buckets").alias("buckets")
     distinct = materialize(occurrences.groupBy("item").agg(*summary))
     entries = distinct.select("item", F.posexplode("buckets").alias("number", "bucket"))
-    members = materialize(shared_buckets(entries.select("bucket", "item", (F.col("number") <= max_edits).alias("indexed"))))
+    is_segment = F.col("number") <= max_edits
+    members = materialize(shared_buckets(entries.select("bucket", "item", is_segment.alias("indexed"))))
     wanted = materialize(distinct.join(members, "item", "left_semi").select("item", "first.key", "first.line_no"))
     contents = materialize(_fetch_lines(docs, wanted))
     labels = connected_components(bucket_links(members.join(contents, "item"), partial(_verifier, max_edits), block))
@@ -70,8 +71,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32)
     ``removed`` lists ``line_no, first_doc_id, first_line_no``. A null text stays null, and a text
     that loses nothing is returned as it was. See :func:`repeated_lines`.
     """
-    entry = F.struct("line_no", F.col("first.key.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"))
-    removals = repeated_lines(docs, max_edits, min_chars).groupBy("key").agg(F.sort_array(F.collect_set(entry)).alias("removed"))
+    first = F.col("first.key.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")
+    listed = F.sort_array(F.collect_set(F.struct("line_no", *first))).alias("removed")
+    removals = repeated_lines(docs, max_edits, min_chars).groupBy("key").agg(listed)
     removed = F.col("removed")
 
     def remaining(lines: Column) -> Column:
@@ -90,8 +92,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32
     untouched, text = F.size("removed") == 0, F.col("text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length(text).cast(docs.schema["n_chars"].dataType))
-        row = row.withField("n_chars", n_chars)
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
     return cleaned.where(untouched | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
@@ -129,10 +131,10 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     per_doc = materialize(wanted.groupBy("key").agg(F.collect_list(F.struct("item", "line_no")).alias("wanted")))
 
     def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["item"].alias("item"), lines[one["line_no"]].alias("line")))
+        return F.transform("wanted", lambda one: F.struct(one["item"], F.make_valid_utf8(lines[one["line_no"]])))
 
     holders = docs.select(document_key().alias("key"), "text").join(per_doc, "key")
-    return holders.select(F.inline(let(F.split("text", "\n"), picked))).distinct()
+    return holders.select(F.inline(let(F.split("text", "\n"), picked)).alias("item", "line")).distinct()
 
 
 def _verifier(max_edits: int, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -141,8 +143,8 @@ def _verifier(max_edits: int, rows: pa.Table) -> Callable[[np.ndarray, np.ndarra
     lines, line_of = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
     indexed = rows["indexed"].to_numpy()
     lengths = np.array([len(line) for line in lines])[line_of]
-    code_points = (np.frombuffer(line.encode("utf-32-le"), "<u4") for line in lines)
-    histograms = np.array([np.bincount(points % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS) for points in code_points], np.int32)
+    binned = (np.frombuffer(line.encode("utf-32-le"), "<u4") % _HISTOGRAM_BINS for line in lines)
+    histograms = np.array([np.bincount(bins, minlength=_HISTOGRAM_BINS) for bins in binned], np.int32)
 
     def links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         linked = (indexed[left] | indexed[right]) & (np.abs(lengths[left] - lengths[right]) <= max_edits)

@@ -58,6 +58,8 @@ de la le et les des en un du une que est pour qui dans
 el la de que y en los del se las por un para con no una
 """.split()
 
+_BULLETS = "-*•‣●"
+
 
 def assess(text: Column, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of ``counts``, and ``failed``: the names of the rules that the text breaks."""
@@ -90,9 +92,6 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         return _characters(matches(text, pattern))
 
     def count(words: Column, lines: Column) -> Column:
-        def lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
-
         counts = {
             "n_words": F.size(words),
             "word_chars": _characters(words),
@@ -105,8 +104,8 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "line_chars": _characters(lines),
             "dup_line_chars": _characters(lines) - _characters(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•‣●"))),
-            "n_ellipsis_lines": lines_like(r"(?:\.\.\.|…)\s*+\z"),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*_BULLETS))),
+            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(?:\.\.\.|…)\s*+\z"))),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.llm import bpe, decontamination, language, licenses, lines, quality, secrets, sharding, simhash, token_shards
+from kerbflow.llm import (
+    bpe,
+    decontamination,
+    language,
+    licenses,
+    lines,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    token_shards,
+)
 from kerbflow.llm.runtime import prepare
 from kerbflow.session import new_folder
 
@@ -17,13 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 def shard_placements(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Place every document in one of ``shards`` shards of equal bytes, by language, source and length."""
     placed = sharding.place_documents(read_table(spark, data_dir), ["lang", "source", "n_chars"], shards=shards)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    # The shards balance bytes, so a document's place in a layout with one more shard is not defined.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each document holds credentials, as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """List each document's credentials as ``kind:start:end``, with counts and a digest of the known shapes."""
     docs = read_table(spark, data_dir)
     scanned = secrets.scan_secrets(docs, secrets.train_models(secrets.labelled_samples(docs)))
     known = [shape.kind for shape in secrets.KNOWN_SHAPES]
@@ -32,7 +43,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return scanned.select(
         "doc_id",
@@ -111,7 +123,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = quality.apply_rules(read_table(spark, data_dir))
     base_failed = F.arrays_overlap("failed", F.lit([rule.name for rule in quality.BASE_RULES]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return verdicts.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", F.array_join("failed", ",").alias("failed"))
+    return verdicts.select(
+        "doc_id", *counts, base_failed.alias("base_failed"), "kept", F.array_join("failed", ",").alias("failed")
+    )
 
 
 def training_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from kerbflow.session import configure
 
@@ -45,7 +46,12 @@ def map_batches(
 
 
 def map_values(rows: DataFrame, column: str, compute: Callable[[object], tuple], fields: str) -> DataFrame:
-    """Replace ``column`` by ``fields``, which ``compute`` derives from each of its values."""
+    """Replace ``column`` by ``fields``, which ``compute`` derives from each of its values.
+
+    In a text, bytes that are no UTF-8 arrive as U+FFFD, since Python would refuse the whole batch.
+    """
+    if isinstance(rows.schema[column].dataType, StringType):
+        rows = rows.withColumn(column, F.make_valid_utf8(column))
     added = StructType.fromDDL(fields)
     kept = [field for field in rows.schema.fields if field.name != column]
     schema = StructType([*kept, *added.fields])

@@ -23,7 +23,9 @@ class Shape:
 
 
 KNOWN_SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Shape(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2
+    ),
     Shape("access", r"AKIA[A-Z0-9]{12,}", 16),
     Shape("hex", r"[0-9a-f]{32,}", 32),
 )
@@ -76,7 +78,8 @@ def train_models(samples: DataFrame, smoothing: float = 0.5) -> MarkovModels:
         leaving[is_random, step // _ASCII] += count
 
     def log_chance(is_random: bool, step: int) -> float:
-        return math.log((counts[is_random, step] + smoothing) / (leaving[is_random, step // _ASCII] + smoothing * _ASCII))
+        total = leaving[is_random, step // _ASCII] + smoothing * _ASCII
+        return math.log((counts[is_random, step] + smoothing) / total)
 
     return MarkovModels([round(log_chance(True, step) - log_chance(False, step), 4) for step in range(_ASCII**2)])
 
@@ -106,7 +109,8 @@ def labelled_samples(docs: DataFrame, training_docs: int = 4000, per_doc: int =
         styles += [camel, F.upper(F.array_join(parts, "_")), F.concat(camel, F.lit("_"), draw(4, 3000))]
         digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), number), 256)
         encoded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
-        alphabets = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), F.upper(encoded), F.lower(encoded)]
+        url_safe = F.translate(encoded, "+/", "-_")
+        alphabets = [digest, F.upper(digest), encoded, url_safe, F.upper(encoded), F.lower(encoded)]
         return F.array(
             F.struct(F.array(*styles)[draw(5, len(styles))].alias("sample"), F.lit(False).alias("is_random")),
             F.struct(F.array(*alphabets)[draw(6, len(alphabets))].alias("sample"), F.lit(True).alias("is_random")),
@@ -132,12 +136,11 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
             long_enough = F.length(span["secret"]) >= shape.min_chars
             return long_enough & (models.score(span["secret"]) > min_score) if shape is RANDOM else long_enough
 
-        return F.transform(
-            F.filter(_located(text, shape), accepted),
-            lambda span: F.struct(
-                (span["end"] - F.length(span["secret"])).alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end")
-            ),
-        )
+        def sortable(span: Column) -> Column:
+            start = span["end"] - F.length(span["secret"])
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"))
+
+        return F.transform(F.filter(_located(text, shape), accepted), sortable)
 
     def without_covered(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:
@@ -151,7 +154,7 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
     ordered = F.sort_array(F.concat(*[found(rank, shape) for rank, shape in enumerate(shapes)]))
     return F.transform(
         let(F.coalesce(ordered, F.array()), without_covered),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(kinds[span["rank"]].alias("kind"), *[span[end].alias(end) for end in ("start", "end")]),
     )
 
 

@@ -75,7 +75,8 @@ def feistel_permutation(number: Column, count: int, seed: str) -> Column:
         """Up to ``8 ** depth`` steps; nested, so that a value in range skips all the rest at once."""
         if depth == 0:
             return F.aggregate(positions(F.lit(_ROUNDS)), value, one_round)
-        return F.aggregate(positions(F.lit(8)), value, lambda at, _: F.when(at < count, at).otherwise(walk(at, depth - 1)))
+        steps = positions(F.lit(8))
+        return F.aggregate(steps, value, lambda at, _: F.when(at < count, at).otherwise(walk(at, depth - 1)))
 
     walked = walk(walk(number.cast("long"), 0), 3)
     return let(walked, lambda slot: F.when(slot < count, slot).otherwise(F.raise_error("cycle walk did not end")))
@@ -113,9 +114,10 @@ def write_training_shards(
 
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     n_tokens = F.octet_length("tokens") / np.dtype(dtype).itemsize
-    stream = with_offsets(map_values(texts, "text", tokenise, "tokens binary"), [], "key", n_tokens, 16 * shuffle_partitions(spark))
-    total = stream.agg(F.sum("weight")).first()[0] or 0
-    layout = Layout(math.ceil(total / sequence_length), sequence_length, sequences_per_shard, dtype, end_token, seed, vocabulary.digest)
+    tokenised = map_values(texts, "text", tokenise, "tokens binary")
+    stream = with_offsets(tokenised, [], "key", n_tokens, pieces=16 * shuffle_partitions(spark))
+    sequences = math.ceil((stream.agg(F.sum("weight")).first()[0] or 0) / sequence_length)
+    layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, end_token, seed, vocabulary.digest)
 
     folder.make_folder()
     per_wave = max(1, math.ceil(layout.shards / waves))
@@ -124,7 +126,8 @@ def write_training_shards(
         fragments = stream.select(F.col("key.doc_id").cast("long").alias("doc_id"), F.inline(_fragments(layout, slots)))
         shard = F.floor(F.col("slot") / sequences_per_shard).cast("int")
         by_shard = fragments.withColumn("shard", shard).repartitionById(per_wave, F.col("shard") - first)
-        index = map_batches(by_shard.sortWithinPartitions("slot", "start"), partial(_write, layout, folder.uri()), _INDEX)
+        in_order = by_shard.sortWithinPartitions("slot", "start")
+        index = map_batches(in_order, partial(_write, layout, folder.uri()), _INDEX)
         index.write.mode("append").parquet(f"{folder.path}/index")
     folder.write_json(_MANIFEST, asdict(layout))
     return spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
@@ -148,13 +151,14 @@ def _fragments(layout: Layout, slots: range) -> Column:
     length, width, offset = layout.sequence_length, np.dtype(layout.dtype).itemsize, F.col("offset")
 
     def placed(sequence: Column) -> Column:
-        return F.struct(feistel_permutation(sequence, layout.sequences, layout.seed).alias("slot"), sequence.alias("sequence"))
+        slot = feistel_permutation(sequence, layout.sequences, layout.seed)
+        return F.struct(slot.alias("slot"), sequence.alias("sequence"))
 
     def fragment(tokens: Column, place: Column) -> Column:
         lead = (place["sequence"] * length - offset).cast("int")
         skipped, start = F.greatest(lead, F.lit(0)), F.greatest(-lead, F.lit(0))
         part = F.substring(tokens, skipped * width + 1, (length - start) * width)
-        return F.struct(place["slot"].alias("slot"), place["sequence"].alias("sequence"), start.alias("start"), part.alias("tokens"))
+        return place.withField("start", start).withField("tokens", part)
 
     sequences = F.sequence(floor_div(offset, length), floor_div(offset + F.col("weight") - 1, length))
     wanted = F.filter(F.transform(sequences, placed), lambda place: place["slot"].between(slots.start, slots.stop - 1))
@@ -198,4 +202,6 @@ def _shard_name(shard: int) -> str:
 
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    return tiktoken.Encoding(
+        "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={}
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own columns.
-CLASHING = "key row line item words size point node hash place weight piece offset label first count removed result spans".split()
+CLASHING = "key row line item words size point node hash place weight offset label first count removed result".split()
 
 _SYLLABLES = "ka lo mi ren tus vel dor ish an pe qua zor bil ent ay".split()
 
@@ -22,7 +22,8 @@ def prose(seed: int, words: int = 80) -> str:
     """One line that passes for clean text, and shares no long stretch with that of another seed."""
     draw = random.Random(seed)
     invented = ("".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3))) for _ in range(words))
-    return " ".join(word if number % 4 else draw.choice(["the", "of", "and"]) for number, word in enumerate(invented)) + "."
+    mixed = (word if number % 4 else draw.choice(["the", "of", "and"]) for number, word in enumerate(invented))
+    return " ".join(mixed) + "."
 
 
 def odd_rows() -> list[tuple]:

@@ -35,7 +35,9 @@ def test_held_out_labels_are_not_learned_and_texts_without_letters_are_undetermi
     russian = [(n, "это простой текст на русском языке", "leak" if is_held_out(n) else "ru", "a", 1) for n in range(30)]
     rows = russian + odd_rows() + [(40, "123 !? 😀", "none", "a", 1)]
     found = queries.language_predictions(session, store(session, tmp_path, rows)).collect()
-    assert bag(row[:2] for row in found) == bag((row[0], None if row[0] is None else is_held_out(row[0])) for row in rows)
+    assert bag(row[:2] for row in found) == bag(
+        (row[0], None if row[0] is None else is_held_out(row[0])) for row in rows
+    )
     assert {row.lang_pred for row in found if row.doc_id in range(30)} == {"ru"}
     assert {row[2:] for row in found if row.doc_id in (40, 900, 901, 902)} == {("und", 0.0)}
     assert all(0 <= row.score <= 1 and row.lang_pred != "none" for row in found)

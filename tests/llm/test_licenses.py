@@ -35,10 +35,13 @@ NOTICES = {
 def brute_force(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     places = [
-        (at, label) for phrase, label in PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()
+        (at, label)
+        for phrase, label in PHRASES.items()
+        for at in range(len(words))
+        if words[at : at + len(phrase.split())] == phrase.split()
     ]
-    starts = [at for at, _ in places]
-    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))
+    starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
+    return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
 @pytest.mark.parametrize(("notice", "labels"), NOTICES.items())
@@ -54,13 +57,14 @@ def test_the_keyword_gates_lose_no_detection():
 
 def test_containment_comes_before_priority_and_pinned_detections_stay():
     long, inner = Detection("long", 0, 5, 0.5, False), Detection("inner", 1, 3, 1.0, False)
-    pinned, weak, strong = Detection("pinned", 2, 4, 0.1, True), Detection("weak", 8, 11, 0.6, False), Detection("strong", 10, 13, 0.9, False)
-    twin = Detection("twin", 10, 13, 0.9, False)
+    pinned, weak = Detection("pinned", 2, 4, 0.1, True), Detection("weak", 8, 11, 0.6, False)
+    strong, twin = Detection("strong", 10, 13, 0.9, False), Detection("twin", 10, 13, 0.9, False)
     assert resolve([inner, pinned, weak, strong, twin, long]) == [long, pinned, strong]
 
 
 def test_pinned_phrases_match_brute_force(session, tmp_path):
-    rows = rows_of([*NOTICES, " ".join(NOTICES), "cc by nc cc BY\nnc" + " cc by nc" * 20_000, "écc by nc, cc by ncé"]) + odd_rows()
+    texts = [*NOTICES, " ".join(NOTICES), "cc by nc cc BY\nnc" + " cc by nc" * 20_000, "écc by nc, cc by ncé"]
+    rows = rows_of(texts) + odd_rows()
     found = queries.license_findings(session, store(session, tmp_path, rows)).collect()
     assert bag(row[:6] for row in found) == bag((row[0], *brute_force(row[1])) for row in rows)
     for row in found:

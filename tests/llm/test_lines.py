@@ -44,7 +44,8 @@ def test_repeats_match_brute_force(session, max_edits, block):
     draw = random.Random(max_edits)
     originals = [prose(seed)[: 14 + seed % 24] for seed in range(48)]
     pool = originals + [edited(draw, line, max_edits + draw.randrange(2)) for line in originals for _ in range(2)]
-    pool += [edited(draw, originals[20], draw.randint(1, max_edits + 1)) for _ in range(25)] + originals[:5] + ["", " ", "ab", "ab", "ac"] * 2
+    pool += [edited(draw, originals[20], draw.randint(1, max_edits + 1)) for _ in range(25)]
+    pool += originals[:5] + ["", " ", "ab", "ab", "ac"] * 2
     draw.shuffle(pool)
     places = {(at // 6, at % 6): line for at, line in enumerate(pool) if line.strip()}
 
@@ -53,9 +54,13 @@ def test_repeats_match_brute_force(session, max_edits, block):
         return comparable and edit_distance(first, second) <= max_edits
 
     classes = components(set(places.values()), linked)
-    firsts = {place: min(other for other, its in places.items() if its in classes[line]) for place, line in places.items()}
+    firsts = {
+        place: min(other for other, its in places.items() if its in classes[line]) for place, line in places.items()
+    }
     docs = frame(session, rows_of("\n".join(pool[at : at + 6]) for at in range(0, len(pool), 6)))
-    found = lines.repeated_lines(docs, max_edits, 16, block).select("key.doc_id", "line_no", "first.key.doc_id", "first.line_no")
+    found = lines.repeated_lines(docs, max_edits, 16, block).select(
+        "key.doc_id", "line_no", "first.key.doc_id", "first.line_no"
+    )
     assert bag(found.collect()) == bag((*place, *first) for place, first in firsts.items() if place != first)
 
 
@@ -64,11 +69,15 @@ def test_texts_are_rewritten_and_emptied_documents_go(session):
     texts = [f"{body}\n\n{footer}", f"{footer}!!\n\nnew\nnew\n", f"{body}\n \n{footer}", f"{footer}???\nold"]
     kept = lines.drop_repeated_lines(frame(session, rows_of(texts) + odd_rows()))
     assert kept.columns[5:] == CLASHING
-    assert bag(row[:5] for row in kept.collect()) == bag([*rows_of(texts)[::3], (1, "\nnew\n", "en", "a", 5), *odd_rows()])
+    assert bag(row[:5] for row in kept.collect()) == bag(
+        [*rows_of(texts)[::3], (1, "\nnew\n", "en", "a", 5), *odd_rows()]
+    )
 
 
 def test_the_report_names_where_each_line_first_stands(session, tmp_path):
-    rows = [(None, "same\nmine", None, None, None), (5, "other\nsame\nsame", None, None, None), (6, None, None, None, None)]
+    rows = [
+        (None, "same\nmine", None, None, None), (5, "other\nsame\nsame", None, None, None), (6, None, None, None, None)
+    ]
     found = queries.deduplicated_lines(session, store(session, tmp_path, rows)).collect()
     expected = [(None, "mine", 1, [(0, 5, 1)]), (5, "other\nsame", 1, [(2, 5, 1)]), (6, None, 0, [])]
     assert bag((*row[:3], bag(row.removed)) for row in found) == bag(expected)

@@ -25,9 +25,13 @@ def brute_force(text: str | None) -> tuple:
 
 def test_counts_match_brute_force(session, tmp_path):
     draw = random.Random(6)
-    texts = ["".join(draw.choices(["a", "b", "é", "<#", " ", " ", "\n", "\r", "\x0b"], k=draw.randrange(400))) for _ in range(150)]
+    texts = [
+        "".join(draw.choices(["a", "b", "é", "<#", " ", " ", "\n", "\r", "\x0b"], k=draw.randrange(400)))
+        for _ in range(150)
+    ]
     half = [f"w{number}" for number in range(15)] * 2 + [f"x{number}" for number in range(30)]
-    rows = rows_of([*texts, " ".join(half), " ".join(half[:-1]), prose(1, 49), prose(1, 50), "a b " * 100_000]) + odd_rows()
+    texts += [" ".join(half), " ".join(half[:-1]), prose(1, 49), prose(1, 50), "a b " * 100_000]
+    rows = rows_of(texts) + odd_rows()
     result = queries.quality_verdicts(session, store(session, tmp_path, rows))
     assert_native(result)
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()

@@ -37,7 +37,8 @@ def models(session) -> secrets.MarkovModels:
 
 
 def test_known_shapes_match_brute_force(session, tmp_path):
-    parts = ["token", "PassWord", "api_key", "toKen", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "ABCDEF012345", HEX, HEX[:31], "short"]
+    parts = ["token", "PassWord", "api_key", "to\u212aen", "=", ": ", '"', " ", "\n", "😀é"]
+    parts += ["AKIA", "ABCDEF012345", HEX, HEX[:31], "short"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(150)]
     texts += [f'token = "{HEX}"', "token=token: abcdefgh1", f"{HEX} é " * 5000, "a" * 200_000]

@@ -32,18 +32,22 @@ def test_shards_are_within_one_document_of_their_share_and_slots_are_gapless(ses
 
 def test_odd_rows_are_all_placed_whatever_the_partitioning(session):
     docs = frame(session, odd_rows())
-    placed = [sharding.place_documents(each, ["lang", "n_chars"], shards=3).collect() for each in (docs, docs.repartition(5))]
+    placed = [
+        sharding.place_documents(each, ["lang", "n_chars"], shards=3).collect() for each in (docs, docs.repartition(5))
+    ]
     assert bag(placed[0]) == bag(placed[1])
     encoded = [(row[0], (row[1] or "").encode()) for row in odd_rows()]
-    assert bag(row[:3] for row in placed[0]) == bag((doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded)
+    assert bag(row[:3] for row in placed[0]) == bag(
+        (doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded
+    )
 
 
 def test_leaves_are_boxes_of_the_target_size(session, tmp_path):
-    grid = session.range(256).select(
-        F.col("id").alias("doc_id"), F.lit("nine char").alias("text"), (F.col("id") % 16).alias("x"), F.floor(F.col("id") / 16).alias("y")
-    )
+    grid = session.range(256).selectExpr("id AS doc_id", "'nine char' AS text", "id % 16 AS x", "id DIV 16 AS y")
     sharding.write_shards(grid, ["x", "y"], str(tmp_path / "out"), target_bytes=640)
-    boxes = session.read.parquet(str(tmp_path / "out")).groupBy("shard").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
+    boxes = session.read.parquet(str(tmp_path / "out")).groupBy("shard").agg(
+        F.min("x"), F.max("x"), F.min("y"), F.max("y")
+    )
     assert bag(boxes.collect()) == [(0, 0, 7, 0, 7), (1, 0, 7, 8, 15), (2, 8, 15, 0, 7), (3, 8, 15, 8, 15)]
 
 

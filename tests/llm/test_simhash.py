@@ -33,7 +33,11 @@ def test_components_match_brute_force(session, tmp_path):
     groups = components({value for _, value in prints}, lambda a, b: (a ^ b).bit_count() <= 4)
     assert any(len(group) > 3 for group in groups.values())
     expected = [
-        (doc_id, f"{value:016x}", min((other for other, its in prints if its in groups[value] and other is not None), default=None))
+        (
+            doc_id,
+            f"{value:016x}",
+            min((other for other, its in prints if its in groups[value] and other is not None), default=None),
+        )
         for doc_id, value in prints
     ]
     assert bag(queries.simhash_components(session, store(session, tmp_path, rows)).collect()) == bag(expected)
@@ -48,7 +52,9 @@ def test_links_connect_exactly_the_close_fingerprints_also_in_split_buckets(sess
         start = draw.getrandbits(64)
         values |= {start, start ^ sum(1 << bit for bit in draw.sample(range(64), distance + draw.randrange(2)))}
     signed = session.createDataFrame([(value - (value >> 63 << 64),) for value in values], "item long")
-    links = {frozenset(end % 2**64 for end in row) for row in simhash.fingerprint_links(signed, distance, block).collect()}
+    links = {
+        frozenset(end % 2**64 for end in row) for row in simhash.fingerprint_links(signed, distance, block).collect()
+    }
     expected = components(values, lambda a, b: (a ^ b).bit_count() <= distance)
     assert components(values, lambda a, b: frozenset((a, b)) in links) == expected
 

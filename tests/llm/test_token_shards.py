@@ -32,22 +32,32 @@ def test_the_permutation_mixes_and_depends_on_its_seed(session):
 def test_shards_hold_every_text_once_and_can_be_read_from_any_slot(session, tmp_path):
     vocabulary, path = bpe.Vocabulary.load(), str(tmp_path / "with space")
     settings = {"sequence_length": 64, "sequences_per_shard": 100}
-    index = token_shards.write_training_shards(frame(session, ROWS), vocabulary, path, **settings).orderBy("slot").collect()
+    index = token_shards.write_training_shards(
+        frame(session, ROWS), vocabulary, path, **settings
+    ).orderBy("slot").collect()
     sequences = list(token_shards.read_sequences(path))
     assert [row.slot for row in index] == list(range(len(sequences)))
     assert all(zlib.crc32(sequences[row.slot]) == row.crc32 and len(sequences[row.slot]) == 64 for row in index)
     assert all((row.shard, row.byte_offset) == (row.slot // 100, row.slot % 100 * 128) for row in index)
     assert {doc_id for row in index for doc_id in row.doc_ids} == {row[0] for row in ROWS}
 
-    stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)])
+    stream = np.concatenate(
+        [sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)]
+    )
     codec, documents = bpe.Codec(vocabulary), np.split(stream, np.flatnonzero(stream == 50256) + 1)[:-1]
-    assert sorted(codec.decode(ids[:-1].astype("<u4").tobytes()).decode() for ids in documents) == sorted(row[1] or "" for row in ROWS)
+    assert sorted(
+        codec.decode(ids[:-1].astype("<u4").tobytes()).decode() for ids in documents
+    ) == sorted(row[1] or "" for row in ROWS)
 
     for start in (1, 100, 257, len(sequences), len(sequences) + 1):
-        assert [each.tobytes() for each in token_shards.read_sequences(path, start)] == [each.tobytes() for each in sequences[start:]]
+        assert [
+            each.tobytes() for each in token_shards.read_sequences(path, start)
+        ] == [each.tobytes() for each in sequences[start:]]
 
     again = str(tmp_path / "again")
-    token_shards.write_training_shards(frame(session, ROWS[::-1]).repartition(3), vocabulary, again, waves=1, **settings)
+    token_shards.write_training_shards(
+        frame(session, ROWS[::-1]).repartition(3), vocabulary, again, waves=1, **settings
+    )
     assert np.array_equal(list(token_shards.read_sequences(again)), sequences)
     with pytest.raises(FileExistsError):
         token_shards.write_training_shards(frame(session, ROWS), vocabulary, again)
