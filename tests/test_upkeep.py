@@ -57,8 +57,8 @@ def test_lost_movements_are_replayed_once_and_the_rest_is_quarantined(spark, tmp
     )
     work = Work(spark, str(tmp_path / "work"))
     for _ in range(2):
-        found = rows(recover_activity_messages(spark, str(data), work.folder), "seq", "vehicle_id", "event_time", "recovered")
-        assert found == [
+        report = recover_activity_messages(spark, str(data), work.folder)
+        assert rows(report, "seq", "vehicle_id", "event_time", "recovered") == [
             (1, 7, at(), True),
             (2, 5, exact, True),
             (3, None, at(), False),
