@@ -26,6 +26,9 @@ class Source:
     def read(self):
         return frame(self.spark, [(id, *row) for id, row in self.rows.items()], TABLES[self.name])
 
+    def read_where(self, wanted):
+        return self.read().where(wanted)
+
     def poller(self, topic=None, **options) -> Poller:
         return Poller(self.spark, self.capture, self, topic or self.topic, str(self.folder / "progress"), **options)
 
