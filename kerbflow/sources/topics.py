@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
 
@@ -58,6 +58,7 @@ class FolderTopic:
 class ArchivedLog:
     """A log exported to a Parquet file or folder. As a stream, all of it is the first batch.
 
+    ``options`` go to Spark's file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` make smaller batches.
     An export with fewer splits than the cluster has cores is spread over them first, because
     parsing a message costs several times as much as moving it.
     """
@@ -66,11 +67,12 @@ class ArchivedLog:
     path: str
     key_column: str = "msg_key"
     spread: bool = True
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
         # The stream source accepts a single file only when it is named by a pattern.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(self._schema).options(recursiveFileLookup="true")
+        reader = self.spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **self.options)
         return self._shaped(reader.parquet(f"{folder}{slash}{{{name}}}"))
 
     def read(self) -> DataFrame:

@@ -21,7 +21,7 @@ from kerbflow.plans.streams.capture import database_to_alerts, database_to_hourl
 from kerbflow.plans.streams.counts import hourly_counts_bounded_lateness
 from kerbflow.schemas import ACTIVITY_TOPIC, TABLES
 from kerbflow.sinks.batches import MustStayEmpty
-from kerbflow.sources.topics import replay
+from kerbflow.sources.topics import ArchivedLog, replay
 from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
 from tests.helpers import EPOCH, Feed, activity, at, frame, reading, rows, version, write_tables
@@ -349,6 +349,16 @@ def test_a_small_batch_rewrites_only_the_lots_runs_and_events_that_it_touches(sp
     assert [table.read().count() for table in (lots, runs, settler.buffer)] == [20, 40, 43]
 
 
+def test_an_exported_log_can_be_streamed_a_file_at_a_time(spark, work, moves):
+    for id in (1, 2):
+        moves.send(activity(id, "in", 1, at()), activity(1, "in", 1, at()))
+    log = ArchivedLog(spark, str(moves.path), options={"maxFilesPerTrigger": "1"})
+    output = work.batches("unique", gates.UNIQUE_ACTIVITIES)
+    finish(gates.start_dedup(work.runner, log, output))
+    assert len(output.folder.names()) == 2
+    assert rows(output.read(), "activity_log_id") == [(1,), (2,)]
+
+
 def test_a_switched_off_sensor_loses_only_its_later_readings(spark, work, readings):
     sensors, topic = Rows(spark, "sensors", ("a", 7, True, at(days=9))), work.topic("states")
     run = partial(spaces.start_space_states, work.runner, readings, sensors, topic)
