@@ -19,6 +19,8 @@ _FULL, _CHANGES = "full", "changes"
 
 # Up to this many values of the first key go to the Parquet reader as a list; more go as their range.
 _LISTED_KEYS = 500
+# A smaller table is read sooner than the keys are found.
+_PRUNED_FROM_BYTES = 1 << 20
 
 
 class UpdateTarget(Protocol):
@@ -66,7 +68,9 @@ class KeyedTable:
         rows = self._scan(names)
         if among is not None and names:
             wanted = among.select([key for key in self.keys if key in among.columns])
-            rows = rows.where(self._may_be_among(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
+            if sum((self.folder / name).size() for name in names) >= _PRUNED_FROM_BYTES:
+                rows = rows.where(self._may_be_among(wanted))
+            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
         return conform(self._winners(rows) if len(names) > 1 else rows, self.schema)
 
     def unmerged(self) -> DataFrame:

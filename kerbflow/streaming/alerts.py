@@ -129,9 +129,9 @@ def start_alerts(
             runner.once(job, "backfill", partial(target.publish, alert_messages(history)))
             moves = moves.where(F.col("event_time") >= cutover)
             versions = versions.where(valid_until("updated_at", horizon) >= cutover)
+        hot_activities = runner.hot_keys(job, old_moves, "vehicle_id", hot_vehicles)
+        hot_versions = runner.hot_keys(job, tracked_only(old_versions), "id")
 
-    hot_activities = runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles)
-    hot_versions = runner.hot_keys(job, vehicles, lambda messages: tracked_only(versions_of(messages)), "id")
     pairs = pair_with_versions(
         moves, versions, "inner", horizon, lateness, hot_activities, hot_versions, only_tracked=True
     )
@@ -165,14 +165,14 @@ def start_version_pairs(
     After a restart, Spark releases unmatched activities only once each input has sent something new.
     """
     job = "version_pairs"
-    hot_versions = runner.hot_keys(job, vehicles, edited_versions, "id")
+    hot_versions = runner.hot_keys(job, vehicles.read(), "id", decode=edited_versions)
     pairs = pair_with_versions(
         timed_activities(activities.stream()),
         edited_versions(vehicles.stream()),
         "left",
         horizon,
         lateness,
-        runner.hot_keys(job, activities, timed_activities, "vehicle_id", hot_vehicles),
+        runner.hot_keys(job, activities.read(), "vehicle_id", hot_vehicles, timed_activities),
         hot_versions,
     )
 

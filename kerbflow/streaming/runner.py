@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.operators.skew import HotKeys, find_hot_keys, hashes_of
 from kerbflow.session import shuffle_partitions
-from kerbflow.sources.topics import Source, Topic
+from kerbflow.sources.topics import Topic
 from kerbflow.storage import Storage
 
 # How far behind the newest event a message may be and still be taken into account.
@@ -50,16 +50,21 @@ class Runner:
         self.remember(job, name, lambda: action(f"{name}-{self._job_id(job)}"))
 
     def hot_keys(
-        self, job: str, source: Source, decode: Callable[[DataFrame], DataFrame], key: str, expected: Sequence[int] = ()
+        self,
+        job: str,
+        backlog: DataFrame,
+        key: str,
+        expected: Sequence[int] = (),
+        decode: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ) -> HotKeys:
-        """The keys that were hot in the backlog when the job first started, and the ``expected`` ones.
+        """The keys that were hot in the ``backlog`` when the job first started, and the ``expected`` ones.
 
         In a join of streams they decide where a row's state lives, so they hold for the job's whole life.
         """
 
         def find() -> list[tuple[int, int]]:
             named = hashes_of(self.spark, [[F.lit(value).cast("long")] for value in expected])
-            found = find_hot_keys(source.read(), [key], decode).pieces
+            found = find_hot_keys(backlog, [key], decode).pieces
             return list({**dict.fromkeys(named, shuffle_partitions(self.spark)), **found}.items())
 
         return HotKeys(dict(self.remember(job, f"hot_{key}", find)))

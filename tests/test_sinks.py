@@ -117,6 +117,15 @@ def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_table(spark, tmp
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 100_000
 
 
+@pytest.mark.parametrize(("kind", "count"), [("long", 3), ("long", 0), ("string", 900), ("timestamp", 3)])
+def test_pruning_a_lookup_loses_no_row(spark, tmp_path, monkeypatch, kind, count):
+    monkeypatch.setattr("kerbflow.sinks.keyed._PRUNED_FROM_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), f"id {kind}, n long", ["id"])
+    table.replace(spark.range(2000).select(F.col("id").cast(kind), F.col("id").alias("n")), "load")
+    wanted = spark.range(0, 2 * count, 2).select(F.col("id").cast(kind))
+    assert rows(table.read(among=wanted), "n") == [(2 * n,) for n in range(count)]
+
+
 def test_hash_fields_are_set_one_by_one(spark, tmp_path):
     store = folder_hashes(spark, str(tmp_path))
     first = [(1, "h", '{"car":1,"truck":1,"bus":1}'), (2, None, '{"car":9}')]
