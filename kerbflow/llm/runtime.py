@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_SLICE_BYTES = 1 << 20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Prepare a session for corpus jobs. Calling it again changes nothing."""
@@ -58,10 +61,15 @@ def map_values(rows: DataFrame, column: str, compute: Callable[[object], tuple],
     types = to_arrow_schema(added).types
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                results = zip(*map(compute, batch.column(column).to_pylist()))
-                computed = [pa.array(values, kind) for values, kind in zip(results, types)]
-                yield pa.record_batch([batch.column(field.name) for field in kept] + computed, names=schema.names)
+        for batch in chain.from_iterable(map(_slices, batches)):
+            results = zip(*map(compute, batch.column(column).to_pylist()))
+            computed = [pa.array(values, kind) for values, kind in zip(results, types)]
+            yield pa.record_batch([batch.column(field.name) for field in kept] + computed, names=schema.names)
 
     return map_batches(rows, work, schema)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """As Python objects, values and their results take several times the memory that they do in a batch."""
+    step = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
+    return (batch.slice(start, step) for start in range(0, batch.num_rows, step))

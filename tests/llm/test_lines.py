@@ -85,3 +85,9 @@ def test_the_report_names_where_each_line_first_stands(session, tmp_path):
 
 def test_an_empty_table_has_no_repeats(session):
     assert lines.drop_repeated_lines(frame(session, [])).collect() == []
+
+
+def test_rows_keep_their_place_when_a_batch_is_worked_off_in_slices(session):
+    texts = [f"{number} {'é' * 20_000}\nsame" for number in range(0, 10**8, 1_001_001)]
+    removed = lines.repeated_lines(frame(session, rows_of(texts)), max_edits=0).select("key.doc_id", "line_no")
+    assert sorted(map(tuple, removed.collect())) == [(number, 1) for number in range(1, len(texts))]
