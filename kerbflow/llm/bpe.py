@@ -15,9 +15,11 @@ from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from kerbflow.llm.ragged import Ragged
 from kerbflow.llm.runtime import map_values
 from kerbflow.llm.text import text_or_empty
 
@@ -35,6 +37,9 @@ _AFTER_UNICODE_16 = (
     "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
 )
 
+# In UTF-8, the characters that start with one of these bytes are certainly no white space.
+_NO_WHITE_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+
 # What one Python worker remembers: about 100 MB.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_CHARS = 40
@@ -174,6 +179,32 @@ class Codec(dict):
         return ids
 
 
+def word_starts(texts: Ragged, pattern: str) -> np.ndarray:
+    """For each byte, and the end: whether a text can be cut there and its halves encoded apart.
+
+    ``SPLIT_PATTERN`` always starts a pre-token at a space that no white space follows, and splits
+    either side as if it stood alone. Of other patterns nothing is known, so they have no such place.
+    """
+    starts = np.zeros(len(texts.values) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        spaces = np.flatnonzero(texts.values[:-1] == ord(" "))
+        starts[spaces] = _NO_WHITE_SPACE[texts.values[spaces + 1]]
+        # What follows a text's last byte belongs to the next text.
+        starts[texts.bounds - 1] = False
+    return starts
+
+
+def encode_by_words(texts: pa.Array, pattern: str, encode: Callable[[pa.Array], pa.Array]) -> Ragged:
+    """The ids of each text, where ``encode`` packs the ids of each distinct word of the batch once."""
+    spelled = Ragged.of(texts)
+    starts = word_starts(spelled, pattern)
+    starts[spelled.bounds] = True
+    cuts = np.flatnonzero(starts)
+    words = Ragged(spelled.values, cuts).to_arrow().dictionary_encode()
+    packed = encode(words.dictionary.view(pa.large_string())).take(words.indices)
+    return Ragged.of(packed, "<u4").joined(np.searchsorted(cuts, spelled.bounds))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """``doc_id, token_ids`` for every row, repeated or not; the ids are little-endian unsigned 32-bit integers.
 

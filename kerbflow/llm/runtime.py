@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,7 +23,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-_SLICE_BYTES = 1 << 20
+# How much of a batch is worked on at once. As Python objects, values take several times the memory of an array.
+_ARRAY_SLICE_BYTES = 4 << 20
+_VALUE_SLICE_BYTES = 1 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -48,8 +49,14 @@ def map_batches(
     return rows.mapInArrow(work, schema)
 
 
-def map_values(rows: DataFrame, column: str, compute: Callable[[object], tuple], fields: str) -> DataFrame:
-    """Replace ``column`` by ``fields``, which ``compute`` derives from each of its values.
+def map_arrays(
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    fields: str,
+    slice_bytes: int = _ARRAY_SLICE_BYTES,
+) -> DataFrame:
+    """Replace ``column`` by ``fields``, which ``compute`` derives from about ``slice_bytes`` of it at a time.
 
     In a text, bytes that are no UTF-8 arrive as U+FFFD, since Python would refuse the whole batch.
     """
@@ -61,15 +68,24 @@ def map_values(rows: DataFrame, column: str, compute: Callable[[object], tuple],
     types = to_arrow_schema(added).types
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_slices, batches)):
-            results = zip(*map(compute, batch.column(column).to_pylist()))
-            computed = [pa.array(values, kind) for values, kind in zip(results, types)]
+        for batch in _slices(batches, slice_bytes):
+            computed = [array.cast(kind) for array, kind in zip(compute(batch.column(column)), types)]
             yield pa.record_batch([batch.column(field.name) for field in kept] + computed, names=schema.names)
 
     return map_batches(rows, work, schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """As Python objects, values and their results take several times the memory that they do in a batch."""
-    step = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
-    return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+def map_values(rows: DataFrame, column: str, compute: Callable[[object], tuple], fields: str) -> DataFrame:
+    """Like :func:`map_arrays`, for a ``compute`` that derives the fields of one row from one value."""
+    types = to_arrow_schema(StructType.fromDDL(fields)).types
+
+    def compute_all(values: pa.Array) -> list[pa.Array]:
+        return [pa.array(results, kind) for results, kind in zip(zip(*map(compute, values.to_pylist())), types)]
+
+    return map_arrays(rows, column, compute_all, fields, _VALUE_SLICE_BYTES)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))

@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.times import floor_div
-from kerbflow.llm.bpe import Vocabulary
+from kerbflow.llm.bpe import Vocabulary, encode_by_words, word_starts
 from kerbflow.llm.buckets import whole_groups
 from kerbflow.llm.offsets import with_offsets
-from kerbflow.llm.runtime import map_batches, map_values
+from kerbflow.llm.ragged import Ragged
+from kerbflow.llm.runtime import map_arrays, map_batches
 from kerbflow.llm.text import document_key, let, positions, text_or_empty
 from kerbflow.session import shuffle_partitions
 from kerbflow.storage import Storage
 
 _ROUNDS = 6
+_TOKENISED_AT_ONCE = 8 << 20
 _MANIFEST = "manifest.json"
 _INDEX = "slot long, shard int, byte_offset long, sequence long, n_tokens int, doc_ids array<long>, crc32 long"
 
@@ -108,13 +110,14 @@ def write_training_shards(
     end_token = max(vocabulary.ranks().values()) + 1
     dtype = "<u2" if end_token < 1 << 16 else "<u4"
 
-    def tokenise(text: str) -> tuple[bytes]:
-        ids = _encoding(vocabulary).encode_to_numpy(text, disallowed_special=())
-        return (np.append(ids, end_token).astype(dtype).tobytes(),)
+    def tokenise(texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = encode_by_words(texts, vocabulary.pattern, partial(_encode_words, vocabulary))
+        ended = np.insert(ids.astype(dtype), bounds[1:], end_token)
+        return [Ragged(ended, bounds + np.arange(len(bounds))).to_arrow()]
 
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     n_tokens = F.octet_length("tokens") / np.dtype(dtype).itemsize
-    tokenised = map_values(texts, "text", tokenise, "tokens binary")
+    tokenised = map_arrays(texts, "text", tokenise, "tokens binary", _TOKENISED_AT_ONCE)
     stream = with_offsets(tokenised, [], "key", n_tokens, pieces=16 * shuffle_partitions(spark))
     sequences = math.ceil((stream.agg(F.sum("weight")).first()[0] or 0) / sequence_length)
     layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, end_token, seed, vocabulary.digest)
@@ -200,8 +203,22 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    """Words that cannot merge with the one before share a call, and are told apart by the lengths of their tokens."""
+    encoding, token_bytes = _encoding(vocabulary)
+    spelled = Ragged.of(words)
+    continues = word_starts(spelled, vocabulary.pattern)[spelled.bounds]
+    runs = spelled.joined(np.union1d([0], np.flatnonzero(~continues))).to_arrow().to_pylist()
+    ids = np.concatenate([encoding.encode_to_numpy(run.decode(), disallowed_special=()) for run in runs or [b""]])
+    ends = np.cumsum(token_bytes[ids])
+    return Ragged(ids.astype("<u4"), np.searchsorted(ends, spelled.bounds, side="right")).to_arrow()
+
+
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    return tiktoken.Encoding(
-        "corpus", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks(), special_tokens={}
-    )
+def _encoding(vocabulary: Vocabulary) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The tokeniser, and the length in bytes of each of its tokens."""
+    ranks = vocabulary.ranks()
+    token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    encoding = tiktoken.Encoding("corpus", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding, token_bytes

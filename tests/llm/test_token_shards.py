@@ -1,9 +1,13 @@
 from __future__ import annotations
 
 import zlib
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbflow.llm import bpe, queries, token_shards
@@ -29,11 +33,19 @@ def test_the_permutation_mixes_and_depends_on_its_seed(session):
     assert permuted(session, 10**13, "a", start=10**13 - 5).max() < 10**13
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text() | st.text("ab é's.   \n\t\x85\xa0\u2003…0"), max_size=6))
+def test_words_that_share_a_call_keep_their_ids(vocabulary, library, texts):
+    encode = partial(token_shards._encode_words, vocabulary)
+    encoded = bpe.encode_by_words(pa.array(texts, pa.string()), vocabulary.pattern, encode).to_arrow().to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == list(map(library.encode_ordinary, texts))
+
+
 def test_shards_hold_every_text_once_and_can_be_read_from_any_slot(session, tmp_path):
     vocabulary, path = bpe.Vocabulary.load(), str(tmp_path / "with space")
-    settings = {"sequence_length": 64, "sequences_per_shard": 100}
+    layout = {"sequence_length": 64, "sequences_per_shard": 100}
     index = token_shards.write_training_shards(
-        frame(session, ROWS), vocabulary, path, **settings
+        frame(session, ROWS), vocabulary, path, **layout
     ).orderBy("slot").collect()
     sequences = list(token_shards.read_sequences(path))
     assert [row.slot for row in index] == list(range(len(sequences)))
@@ -56,7 +68,7 @@ def test_shards_hold_every_text_once_and_can_be_read_from_any_slot(session, tmp_
 
     again = str(tmp_path / "again")
     token_shards.write_training_shards(
-        frame(session, ROWS[::-1]).repartition(3), vocabulary, again, waves=1, **settings
+        frame(session, ROWS[::-1]).repartition(3), vocabulary, again, waves=1, **layout
     )
     assert np.array_equal(list(token_shards.read_sequences(again)), sequences)
     with pytest.raises(FileExistsError):
