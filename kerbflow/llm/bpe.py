@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.ragged import Ragged
-from kerbflow.llm.runtime import map_values
+from kerbflow.llm.runtime import map_arrays
 from kerbflow.llm.text import text_or_empty
 
 # How the published byte-level vocabularies cut a text into pre-tokens, across which nothing merges.
@@ -113,24 +113,35 @@ class RankQueue:
 
 
 class Codec(dict):
-    """Encodes and decodes single texts. As a mapping, it remembers the packed ids of short pre-tokens."""
+    """Encodes and decodes batches of texts. As a mapping, it remembers the packed ids of short pre-tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks()
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.tokens = np.full(max(self.ranks.values()) + 1, None)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
-        usual = vocabulary.pattern == SPLIT_PATTERN
-        self.split = _usual_splitter() if usual else regex.compile(vocabulary.pattern).findall
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+        self.pattern = vocabulary.pattern
+        self.split = _usual_splitter() if self.pattern == SPLIT_PATTERN else regex.compile(self.pattern).findall
         self.queue = RankQueue(len(self.tokens))
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
-    def decode(self, packed: bytes) -> bytes:
-        return b"".join(self.tokens[np.frombuffer(packed, "<u4")].tolist())
+    def encode_all(self, texts: pa.Array) -> Ragged:
+        """The ids of each text. A word that is a remembered pre-token need not even be split."""
+
+        def encode_words(words: pa.Array) -> pa.Array:
+            packed = [self.get(word) or self.encode(word) for word in words.to_numpy(zero_copy_only=False)]
+            return pa.array(packed, pa.large_binary())
+
+        return encode_by_words(texts, self.pattern, encode_words)
+
+    def decode_all(self, ids: Ragged) -> pa.Array:
+        tokens = self.tokens.take(ids.values)
+        if tokens.null_count:
+            raise IndexError("a token id is not in the vocabulary")
+        return Ragged.of(tokens).joined(ids.bounds).to_arrow()
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -212,22 +223,22 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     takes time n log n. With ``round_trip``, the same pass adds ``decoded``: the bytes of those ids.
     """
 
-    def encode(text: str) -> tuple[bytes, ...]:
+    def encode(texts: pa.Array) -> list[pa.Array]:
         codec = _codec(vocabulary)
-        packed = codec.encode(text)
-        return (packed, codec.decode(packed)) if round_trip else (packed,)
+        ids = codec.encode_all(texts)
+        return [ids.to_arrow(), codec.decode_all(ids)] if round_trip else [ids.to_arrow()]
 
     fields = "token_ids binary, decoded binary" if round_trip else "token_ids binary"
-    return map_values(docs.select("doc_id", text_or_empty().alias("text")), "text", encode, fields)
+    return map_arrays(docs.select("doc_id", text_or_empty().alias("text")), "text", encode, fields)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, decoded`` for ``encoded (doc_id, token_ids)``. Null ids are none; an unknown id is an error."""
 
-    def decode(packed: bytes | None) -> tuple[bytes]:
-        return (_codec(vocabulary).decode(packed or b""),)
+    def decode(packed: pa.Array) -> list[pa.Array]:
+        return [_codec(vocabulary).decode_all(Ragged.of(packed, "<u4"))]
 
-    return map_values(encoded.select("doc_id", "token_ids"), "token_ids", decode, "decoded binary")
+    return map_arrays(encoded.select("doc_id", "token_ids"), "token_ids", decode, "decoded binary")
 
 
 @lru_cache(maxsize=1)

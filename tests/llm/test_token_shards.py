@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbflow.llm import bpe, queries, token_shards
+from kerbflow.llm.ragged import Ragged
 from tests.llm.corpus import frame, odd_rows, prose, rows_of, store
 
 ROWS = rows_of(prose(seed, 1 + seed * 3) for seed in range(40)) + odd_rows()
@@ -57,9 +58,9 @@ def test_shards_hold_every_text_once_and_can_be_read_from_any_slot(session, tmp_
         [sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)]
     )
     codec, documents = bpe.Codec(vocabulary), np.split(stream, np.flatnonzero(stream == 50256) + 1)[:-1]
-    assert sorted(
-        codec.decode(ids[:-1].astype("<u4").tobytes()).decode() for ids in documents
-    ) == sorted(row[1] or "" for row in ROWS)
+    written, texts = [ids[:-1].astype("<u4").tobytes() for ids in documents], [row[1] or "" for row in ROWS]
+    assert sorted(written) == sorted(map(codec.encode, texts))
+    assert sorted(codec.decode_all(Ragged.of(pa.array(written), "<u4")).to_pylist()) == sorted(map(str.encode, texts))
 
     for start in (1, 100, 257, len(sequences), len(sequences) + 1):
         assert [
