@@ -1,9 +1,17 @@
-"""Strict but forgiving JSON: a bad field spoils only itself, and a bad message only itself.
+"""Strict but forgiving JSON: a bad field spoils only itself, a bad message only itself, and nothing raises.
 
 Spark's parsers stop after the first value and ignore whatever follows it. To notice such
 left-overs, each text is parsed inside a frame, ``{"items":[ <mark>, <text>, <mark> ]}``. The mark
 holds a hash of the text, so the text can neither end the list nor start another in its place. It is
 one JSON value exactly if the list holds three items, with the marks at both ends.
+
+Types are told apart without converting anything. Before parsing, every string gets a leading space
+and every number becomes a string that ends in one: ``{"a":["x",1.0]}`` is read as
+``{" a":[" x","1.0 "]}``. Any value can then be read as text, its first character gives its type,
+and a number keeps its spelling at any length. The ``json_`` functions take such *tagged* values.
+
+Two limits of the parser remain, and make a message unreadable: a name of 50,000 characters or
+more, and a value that has to be read and is nested a thousand levels deep.
 """
 
 from __future__ import annotations
@@ -12,26 +20,34 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 from kerbflow.functions.times import as_column
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "damage",
 }
 _MARK = "_mark"
+_FIELDS = MapType(StringType(), StringType())
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# A number is tagged only where a value can stand, so that tagging never mends a broken text.
+_SCALAR = rf'(?s)"({_IN_STRING})"|(?<![^\s,:\[])({_NUMBER})(?!\s*+:)'
+_TAGGED_SCALAR = rf'(?s)(") ({_IN_STRING}")|"([^" ]++) "'
+
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_NEXT_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
 
-# The parser turns a number with a fraction or exponent into a double, and so changes its text. Such
-# numbers are parsed as strings, fenced by a code point that Unicode keeps out of all text.
-_FENCE = "\ufdd0"
-_MAY_HOLD_FRACTION = r"""(?:"\s*+:|[,\[])\s*+(?:-?\d++[.eE]|-0)"""
-_NEXT_FRACTION = (
-    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)"""
-    r"""(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"""
-)
-_FENCED_NUMBER = f'"?{_FENCE}([-+.eE0-9]+){_FENCE}"?'
+# What the typed parser changes without complaint: the spelling of some numbers, and half of a surrogate pair.
+_NEEDS_TAGS = r"""(?:"\s*+:|[,\[])\s*+(?:-?\d++[.eE]|-0)|\\u[dD]"""
+
+# The type of a tagged value, by its first character. The rest are numbers.
+_TYPES = {"{": "object", "[": "array", " ": "string", "t": "boolean", "f": "boolean"}
 
 
 def as_text(value: Column | str) -> Column:
@@ -52,31 +68,16 @@ def encode_json(*fields: Column | str, keep_nulls: bool = False) -> Column:
 def decode_json(rows: DataFrame, text: Column | str, schema: StructType, name: str) -> DataFrame:
     """Add the struct column ``name``, parsed from ``text``; null unless that is one JSON object.
 
-    Missing and mistyped fields are null, and of a repeated name the last counts. A text field
-    takes any JSON value, as its JSON text, with every number spelled as it was.
+    Missing and mistyped fields are null, unknown ones are ignored, and of a repeated name the last
+    counts. A text field takes any JSON value, as its JSON text, with every number spelled as it was.
+    Half of a surrogate pair becomes U+FFFD. Fields may be texts, booleans, numbers and such structs.
+
+    A well-typed message is parsed once. Only the others are tagged and read a second time.
     """
-    text, frame = as_column(text), F.col("_frame")
-    item, exact = F.get(frame["items"], 1), F.try_parse_json(text)
-    # The typed parser keeps an earlier value of a name whose repeat it cannot convert, and reads on
-    # past some syntax errors. The few messages that it reports as damaged get a second look.
-    decoded = F.when(frame["damage"].isNull(), _checked(item, schema)).otherwise(_checked(item, schema, exact))
-    marked = StructType([*schema]).add(_MARK, LongType())
-    framed = rows.withColumn("_frame", _parse_framed(text, marked))
-    whole = _is_whole(frame["items"][_MARK], F.xxhash64(text))
-    return compute_once(framed, name, F.when(whole, decoded)).drop("_frame")
-
-
-def _checked(value: Column, kind: DataType, exact: Column | None = None, path: str = "$") -> Column:
-    """``value`` without fences, and null wherever the variant ``exact`` holds another type than ``kind``."""
-    if isinstance(kind, StringType):
-        return _unfenced(value)
-    found = None if exact is None else F.schema_of_variant(F.try_variant_get(exact, path, "variant"))
-    if not isinstance(kind, StructType):
-        return value if found is None else F.when(found == kind.simpleString().upper(), value)
-    fields = [
-        _checked(value[field.name], field.dataType, exact, f"{path}.{field.name}").alias(field.name) for field in kind
-    ]
-    return F.when(value.isNotNull() if found is None else found.startswith("OBJECT"), F.struct(*fields))
+    text = as_column(text)
+    well_typed = F.when(~text.rlike(_NEEDS_TAGS), _only_value(text, schema))
+    by_tags = _let(_only_value(_tagged(text), _tagged_names(schema)), lambda fields: _typed_fields(fields, schema))
+    return compute_once(rows, name, F.coalesce(well_typed, by_tags))
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -88,88 +89,125 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def peek_integer(text: Column | str, name: str) -> Column:
+    """The first whole number that follows ``"name":`` in a text, at a fraction of the cost of parsing it.
+
+    It also answers for broken messages and nested fields, so it suits clocks, and not results.
+    """
+    return F.regexp_extract(text, rf'"\Q{name}\E"\s*+:\s*+(\d{{1,18}})\s*+[,}}]', 1).try_cast("long")
+
+
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is one JSON value of any kind. Never null."""
-    text = as_column(text)
+    return F.coalesce(_only_value(_tagged(as_column(text)), StringType(), lambda _: F.lit(True)), F.lit(False))
 
-    def is_sound(frame: Column) -> Column:
-        return _is_whole(frame["items"], _mark(text)) & frame["damage"].isNull()
 
-    return F.coalesce(_let(_parse_framed(text, StringType()), is_sound), F.lit(False))
+def parse_object(text: Column | str) -> Column:
+    """One JSON object as a map from its names to tagged values, whatever they are; else null."""
+    return _by_name(_only_value(_tagged(as_column(text)), _FIELDS))
 
 
 def json_to_fields(text: Column | str) -> Column:
     """The top-level fields of one JSON object as a map of texts, numbers spelled as they were; else null."""
-    text = as_column(text)
+    return F.transform_values(parse_object(text), lambda _, value: json_text(value))
 
-    def fields(frame: Column) -> Column:
-        marks = F.transform(frame["items"], lambda item: F.try_element_at(item, F.lit(_MARK)))
-        sound = _is_whole(marks, as_text(F.xxhash64(text))) & frame["damage"].isNull()
-        entries = F.map_entries(F.when(sound, F.get(frame["items"], 1)))
-        fenced = F.map_from_entries(_let(entries, _last_of_each_key))
-        return F.transform_values(fenced, lambda _, value: _unfenced(value))
 
-    return _let(_parse_framed(text, MapType(StringType(), StringType())), fields)
+def json_type(value: Column) -> Column:
+    """What a tagged value holds: object, array, string, boolean, null, integer (64 bits) or number."""
+    by_first = F.create_map(*[F.lit(part) for pair in _TYPES.items() for part in pair])
+    number = F.when(value.isNull(), "null").when(json_integer(value).isNull(), "number").otherwise("integer")
+    return F.coalesce(F.try_element_at(by_first, F.left(value, F.lit(1))), number)
 
 
-def parse_object(text: Column | str) -> Column:
-    """One JSON object as a map from its names to variants, whatever they are; else null."""
-    text = as_column(text)
+def json_text(value: Column) -> Column:
+    """A string without its quotes, and any other tagged value as its compact JSON text."""
+    return (
+        F.when(value.startswith(" "), F.substr(value, F.lit(2)))
+        .when(value.endswith(" "), F.rtrim(value))
+        .otherwise(F.regexp_replace(value, _TAGGED_SCALAR, "$1$2$3"))
+    )
 
-    def only_object(items: Column) -> Column:
-        marks = F.transform(items, lambda item: F.try_variant_get(item, f"$.{_MARK}", "long"))
-        fields = F.try_variant_get(F.get(items, 1), "$", "map<string,variant>")
-        return F.when(_is_whole(marks, F.xxhash64(text)), fields)
 
-    return _let(F.try_variant_get(F.try_parse_json(_framed(text, text)), "$.items", "array<variant>"), only_object)
+def json_integer(value: Column) -> Column:
+    """A tagged whole number that fits 64 bits; else null."""
+    return _number(value, "long")
 
 
-def json_type(value: Column) -> Column:
-    """What a variant holds: object, array, string, boolean, null, integer (64 bits) or number."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "BIGINT": "integer",
-    }
-    by_type = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_type, spark_type), F.lit("number")))
+def json_fields(value: Column) -> Column:
+    """A tagged object as :func:`parse_object` gives it; else null."""
+    return _by_name(_opened(value, "{", _FIELDS))
+
+
+def json_items(value: Column) -> Column:
+    """The tagged values of a tagged array; else null."""
+    return _opened(value, "[", ArrayType(StringType()))
+
+
+def _tagged(text: Column) -> Column:
+    paired = F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)
+    return F.regexp_replace(paired, _SCALAR, '"$2 $1"')
+
+
+def _tagged_names(schema: StructType) -> StructType:
+    return StructType([StructField(f" {name}", StringType()) for name in schema.names])
+
+
+def _typed_fields(fields: Column, schema: StructType) -> Column:
+    typed = [_typed(fields[f" {field.name}"], field.dataType).alias(field.name) for field in schema]
+    return F.when(fields.isNotNull(), F.struct(*typed))
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return json_text(value)
+    if isinstance(kind, BooleanType):
+        return F.when(value == "true", True).when(value == "false", False)
+    if isinstance(kind, StructType):
+        return _let(_opened(value, "{", _tagged_names(kind)), lambda fields: _typed_fields(fields, kind))
+    return _number(value, kind)
 
 
-def _mark(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_MARK}":'), as_text(F.xxhash64(text)), F.lit("}"))
+def _number(value: Column, kind: DataType | str) -> Column:
+    return F.when(~value.startswith(" "), value.try_cast(kind))
 
 
-def _framed(content: Column, text: Column) -> Column:
-    return F.concat(F.lit('{"items":['), _mark(text), F.lit(","), content, F.lit(","), _mark(text), F.lit("]}"))
+def _opened(value: Column, bracket: str, kind: DataType) -> Column:
+    return F.when(value.startswith(bracket), F.from_json(value, kind))
 
 
-def _parse_framed(text: Column, item: DataType) -> Column:
-    fenced = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_FENCE}$2{_FENCE}"')
-    content = F.when(text.rlike(_MAY_HOLD_FRACTION), fenced).otherwise(text)
-    frame = StructType().add("items", ArrayType(item)).add("damage", StringType())
-    return F.from_json(_framed(content, text), frame, _STRICT)
+def _only_value(text: Column, kind: DataType, use: Callable[[Column], Column] = lambda value: value) -> Column:
+    """``use`` of the one value that ``text`` is; null if there is more, less or anything that is not of ``kind``."""
+    is_struct = isinstance(kind, StructType)
+    item = StructType([*kind, StructField(_MARK, StringType())]) if is_struct else kind
+    hashed = as_text(F.xxhash64(text))
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), hashed, F.lit('"}'))
 
+    def unframed(frame: Column) -> Column:
+        items = frame["items"]
+        first, value, last = (F.get(items, at) for at in range(3))
+        ends = [end == mark if isinstance(kind, StringType) else end[_MARK] == hashed for end in (first, last)]
+        whole = frame["damage"].isNull() & (F.array_size(items) == 3) & ends[0] & ends[1]
+        return F.when(whole, use(value.dropFields(_MARK) if is_struct else value))
 
-def _is_whole(marks: Column, expected: Column) -> Column:
-    return (F.array_size(marks) == 3) & (F.get(marks, 0) == expected) & (F.get(marks, 2) == expected)
+    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    schema = StructType().add("items", ArrayType(item)).add("damage", StringType())
+    return _let(F.from_json(framed, schema, _STRICT), unframed)
 
 
-def _unfenced(value: Column) -> Column:
-    return F.when(value.contains(_FENCE), F.regexp_replace(value, _FENCED_NUMBER, "$1")).otherwise(value)
+def _by_name(fields: Column) -> Column:
+    """A parsed map with its names untagged, and only the last entry of each."""
 
+    def last_of_each(entries: Column) -> Column:
+        def keep(reversed_keys: Column) -> Column:
+            count = F.size(entries)
+            last = F.filter(entries, lambda entry, at: F.array_position(reversed_keys, entry["key"]) == count - at)
+            # The search is quadratic in the number of fields, so it is kept for objects that repeat a name.
+            return F.when(F.size(F.array_distinct(reversed_keys)) == count, entries).otherwise(last)
 
-def _last_of_each_key(entries: Column) -> Column:
-    def keep(reversed_keys: Column) -> Column:
-        count = F.size(entries)
-        last = F.filter(entries, lambda entry, at: F.array_position(reversed_keys, entry["key"]) == count - at)
-        # The search is quadratic in the number of fields, so it is kept for objects that repeat a name.
-        return F.when(F.size(F.array_distinct(reversed_keys)) == count, entries).otherwise(last)
+        return _let(F.reverse(entries["key"]), keep)
 
-    return _let(F.reverse(entries["key"]), keep)
+    unique = F.map_from_entries(_let(F.map_entries(fields), last_of_each))
+    return F.transform_keys(unique, lambda name, _: F.substr(name, F.lit(2)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

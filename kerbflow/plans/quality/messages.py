@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json import compute_once, json_type, parse_object
+from kerbflow.functions.json import compute_once, json_fields, json_items, json_text, json_type, parse_object
 from kerbflow.functions.times import floor_div, micros, micros_between, seconds_between
 from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.operators.timeline import Timeline, max_before
@@ -66,7 +66,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kind(value: Column) -> Column:
-    return F.replace(F.coalesce(json_type(value), F.lit("null")), F.lit("integer"), F.lit("number"))
+    return F.replace(json_type(value), F.lit("integer"), F.lit("number"))
 
 
 def unwrap_envelope_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,18 +76,15 @@ def unwrap_envelope_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = compute_once(Data(spark, data_dir).read("space_envelopes"), "parts", parse_object("msg_value"))
     parts = F.col("parts")
-    unwrapped = messages.withColumn("payload", F.try_variant_get(parts["payload"], "$", "map<string,variant>"))
-    declared = F.when(F.col("payload").isNotNull(), F.try_variant_get(parts["schema"], "$.fields", "array<variant>"))
-    fields = unwrapped.select("seq", "payload", F.posexplode_outer(declared).alias("at", "declared")).withColumns(
-        {
-            "field_name": F.try_variant_get("declared", "$.field", "string"),
-            "field_type": F.try_variant_get("declared", "$.type", "string"),
-        }
-    )
+    unwrapped = compute_once(messages, "payload", json_fields(parts["payload"]))
+    listed = F.when(F.col("payload").isNotNull(), json_items(json_fields(parts["schema"])["fields"]))
+    declared = F.col("declared")
+    fields = unwrapped.select(
+        "seq", "payload", F.posexplode_outer(F.transform(listed, json_fields)).alias("at", "declared")
+    ).withColumns({"field_name": json_text(declared["field"]), "field_type": json_text(declared["type"])})
 
     value = F.try_element_at("payload", "field_name")
-    found = F.coalesce(json_type(value), F.lit("null"))
-    optional = F.to_json(F.try_variant_get("declared", "$.optional", "variant")) == "true"
+    found, optional = json_type(value), declared["optional"] == "true"
     fits = reduce(
         Column.__or__, [(F.col("field_type") == name) & (found == kind) for name, kind in _DECLARED_TYPES.items()]
     )
@@ -104,7 +101,7 @@ def unwrap_envelope_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "field_name",
         "field_type",
         "status",
-        F.when(F.col("status") == "ok", F.try_variant_get(value, "$", "string")).alias("field_value"),
+        F.when(F.col("status") == "ok", json_text(value)).alias("field_value"),
     )
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json import compute_once, digits_to_id, json_type, parse_object
+from kerbflow.functions.json import compute_once, digits_to_id, json_fields, json_integer, json_text, parse_object
 from kerbflow.plans.folders import Data, Work
 from kerbflow.schemas import TABLES
 from kerbflow.storage import Storage
@@ -18,17 +18,13 @@ def _id_in(name: str) -> Callable[[Column], Column]:
     """A field of a parsed object as a vehicle id: a JSON integer, or its digits in quotes."""
 
     def read(fields: Column) -> Column:
-        value = F.try_element_at(fields, F.lit(name))
-        kind = json_type(value)
-        quoted = digits_to_id(F.try_variant_get(value, "$", "string"))
-        return F.when(kind == "integer", F.try_variant_get(value, "$", "long")).when(kind == "string", quoted)
+        return F.coalesce(json_integer(fields[name]), digits_to_id(json_text(fields[name])))
 
     return read
 
 
 def _id_in_envelope(fields: Column) -> Column:
-    payload = F.try_variant_get(F.try_element_at(fields, F.lit("payload")), "$", "map<string,variant>")
-    return F.coalesce(_id_in("vehicle_id")(payload), _id_in("vehicle_id")(fields))
+    return F.coalesce(_id_in("vehicle_id")(json_fields(fields["payload"])), _id_in("vehicle_id")(fields))
 
 
 # Where each log's messages name their vehicle. Such a message is removed; a table row only loses its vehicle.

@@ -12,10 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.storage import Storage
 
 # Results depend on these, so they are always set.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 # These only affect speed and memory, so a value chosen by the cluster wins.
 PREFERRED_SETTINGS = {

@@ -36,7 +36,10 @@ def data(spark, sample_dir) -> Data:
 def test_a_message_and_its_time_are_parsed_once_inside_the_jvm(data):
     messages, sensors = data.read("sensor_messages"), data.read("sensors")
     readings, states = plan(space_readings(messages, sensors)), plan(space_states(messages, sensors))
-    assert readings.count("from_json(") == states.count("from_json(") == 1
+    # The second parser is the fallback of a coalesce, which only messages that the first refuses reach.
+    for text in (readings, states):
+        assert text.count("from_json(") == 2
+        assert re.search(r"coalesce\(CASE WHEN NOT RLIKE.*from_json\(.*from_json\(.*regexp_replace\(", text)
     # One pattern looks for fractions in the message, and one checks its time.
     assert readings.count("RLIKE") == 2
     assert "Python" not in readings + states
