@@ -16,7 +16,9 @@ more, and a value that has to be read and is nested a thousand levels deep.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,11 @@ def as_text(value: Column | str) -> Column:
     return as_column(value).cast("string")
 
 
+def constant(value: Any, kind: str) -> Column:
+    """A list or dictionary that reaches the plan as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def digits_to_id(text: Column) -> Column:
     """The number that a text of 1 to 18 ASCII digits spells, as producers that quote their ids send it; else null."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
@@ -97,6 +104,11 @@ def peek_integer(text: Column | str, name: str) -> Column:
     return F.regexp_extract(text, rf'"\Q{name}\E"\s*+:\s*+(\d{{1,18}})\s*+[,}}]', 1).try_cast("long")
 
 
+def peek_text(text: Column | str, name: str) -> Column:
+    """Like :func:`peek_integer`, for a string without escapes; empty if there is none."""
+    return F.regexp_extract(text, rf'"\Q{name}\E"\s*+:\s*+"([^"\\]*+)"', 1)
+
+
 def is_json(text: Column | str) -> Column:
     """Whether ``text`` is one JSON value of any kind. Never null."""
     return F.coalesce(_only_value(_tagged(as_column(text)), StringType(), lambda _: F.lit(True)), F.lit(False))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(time: datetime) -> int:
+    """A time without a zone is taken as UTC."""
+    return micros(time.replace(tzinfo=time.tzinfo or UTC) - datetime.fromtimestamp(0, UTC))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, with no detour through floating point."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
@@ -57,6 +62,11 @@ def valid_until(time: Column | str, within: timedelta) -> Column:
     return as_column(time) + F.lit(within)
 
 
+def up_to_arrival(time: Column | str, arrival: Column | str = "arrived_at") -> Column:
+    """How far a message shows time to have come: the time that it names, but no further than its own arrival."""
+    return F.get(F.sort_array(F.array(time, arrival)), 0)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

@@ -11,7 +11,6 @@ summary row per slice. Ordinary keys are one slice each, so the rows are shuffle
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from kerbflow.functions.json import constant
 from kerbflow.functions.times import as_column
 from kerbflow.operators.skew import (
     PIECES_PER_PARTITION,
@@ -127,9 +127,10 @@ class Timeline:
         """
         hot = find_hot_keys(rows, keys) if keys else _whole_table(rows)
         if hot:
-            position = F.array(key_hash(keys), *[_as_long(rows, name) for name in order])
+            position = F.array(key_hash(keys), *[as_long(rows, name) for name in order])
             cuts = _cut_points(rows.where(hot.holds(keys)), position, hot.piece_rows)
-            rows = rows.withColumn(_SLICE, F.when(hot.holds(keys), _cuts_passed(cuts, position)).otherwise(0))
+            passed = cuts_passed(cuts, position, "array<long>")
+            rows = rows.withColumn(_SLICE, F.when(hot.holds(keys), passed).otherwise(0))
         return cls(rows, tuple(keys), tuple(order), hot)
 
     @property
@@ -152,6 +153,8 @@ class Timeline:
         # There are a few slices per shuffle partition and one row per slice, whatever the data.
         # They are fetched now, so that each later call does not compute them again for its own.
         edges = self._edges(group, scans)
+        # Arrow refuses a null struct whose fields are declared never to be null.
+        edges = edges.select(*[F.col(field.name).cast(field.dataType) for field in edges.schema.toNullable()])
         edges = frame.sparkSession.createDataFrame(edges.toArrow(), edges.schema)
         joined = frame.join(F.broadcast(edges), same_slice, "left")
         merged = {name: scan.merge(F.col(name), F.col(f"_edge{name}")) for name, scan in scans.items()}
@@ -181,7 +184,8 @@ def _whole_table(rows: DataFrame) -> HotKeys:
     return HotKeys({only_key: pieces}, max(1, math.ceil(total / pieces)))
 
 
-def _as_long(rows: DataFrame, name: str) -> Column:
+def as_long(rows: DataFrame, name: str) -> Column:
+    """An integer column, or a time in epoch microseconds."""
     is_time = isinstance(rows.schema[name].dataType, TimestampType)
     return F.unix_micros(name) if is_time else F.col(name).cast("long")
 
@@ -197,9 +201,9 @@ def _cut_points(rows: DataFrame, position: Column, piece_rows: int) -> list[list
     return nulls_first[step::step]
 
 
-def _cuts_passed(cuts: list[list[int | None]], position: Column) -> Column:
-    """The number of cuts at or before ``position``, by binary search."""
-    points = F.from_json(F.lit(json.dumps(cuts)), "array<array<long>>")
+def cuts_passed(cuts: list, position: Column, kind: str) -> Column:
+    """How many of the ascending ``cuts``, of type ``kind``, lie at or before ``position``, by binary search."""
+    points = constant(cuts, f"array<{kind}>")
     strides = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:

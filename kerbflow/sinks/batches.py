@@ -19,6 +19,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def consume(rows: DataFrame) -> None:
+    """Compute a batch that is already stored, since a stateful stream steps its state only then."""
+    rows.write.format("noop").mode("append").save()
+
+
 class BatchFolder:
     """One subfolder per batch, written out of sight and then renamed to the batch's token."""
 
@@ -39,6 +44,11 @@ class BatchFolder:
         reader = self.spark.read.schema(self.schema).options(recursiveFileLookup="true")
         return reader.parquet(self.folder.path)
 
+    def stream(self, **options: str) -> DataFrame:
+        self.folder.make_folder()
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
+        return reader.parquet(self.folder.path)
+
 
 class MustStayEmpty(BatchFolder):
     """A folder for rejects, for a job that should rather stop than go on without a message."""

@@ -7,17 +7,12 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from kerbflow.operators.aggregates import latest_per_key
-from kerbflow.session import cached
-from kerbflow.sinks.batches import conform, no_rows
-from kerbflow.storage import Storage
+from kerbflow.sinks.batches import conform
+from kerbflow.sinks.ranges import VERSION, KeyRange, RangedTable, folders_of, touched
 
-_VERSION = "_version"
-_FULL, _CHANGES = "full", "changes"
-
-# Up to this many values of the first key go to the Parquet reader as a list; more go as their range.
+# Up to this many values of the first key go to the Parquet reader as a list, which skips pages inside a range.
 _LISTED_KEYS = 500
 # A smaller table is read sooner than the keys are found.
 _PRUNED_FROM_BYTES = 1 << 20
@@ -31,13 +26,11 @@ class UpdateTarget(Protocol):
         """Set the given columns, nulls included, on the rows whose key is in the table."""
 
 
-class KeyedTable:
+class KeyedTable(RangedTable):
     """Holds, for each key, the row with the greatest ``order``, and among equals the last written.
 
-    A batch stores only its own winners, and reading picks the winners among the batches. Files are
-    sorted by key, so looking up a batch's keys skips the row groups and pages that cannot hold them.
-    Every ``compact_every`` batches the whole table is written instead, by key range, which keeps
-    reads short. A batch whose token the table has seen is ignored. One job at a time may write.
+    A batch stores only its own winners, and reading picks the winners among the batches. A lookup
+    reads only the key ranges that its keys lie in. :meth:`replace` takes one row per key.
     """
 
     def __init__(
@@ -49,14 +42,8 @@ class KeyedTable:
         order: Sequence[str] = (),
         compact_every: int = 16,
     ):
-        self.spark = spark
-        self.folder = Storage(spark, path)
-        self.schema = StructType.fromDDL(schema)
-        self.keys, self.order, self.compact_every = list(keys), list(order), compact_every
-        self._written: set[str] = set()
-
-    def exists(self) -> bool:
-        return bool(self.folder.names())
+        super().__init__(spark, path, schema, keys, compact_every)
+        self.order = list(order)
 
     def require(self) -> None:
         if not self.exists():
@@ -64,89 +51,46 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those whose key, or its leading columns, occurs in ``among`` if that is given."""
-        names = self._current(self.folder.names())
-        rows = self._scan(names)
-        if among is not None and names:
-            wanted = among.select([key for key in self.keys if key in among.columns])
-            if sum((self.folder / name).size() for name in names) >= _PRUNED_FROM_BYTES:
-                rows = rows.where(self._may_be_among(wanted))
-            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
-        return conform(self._winners(rows) if len(names) > 1 else rows, self.schema)
+        ranges = self.ranges()
+        size = sum(sum(one.parts.values()) for one in ranges)
+        if among is None or not size:
+            rows = self._scan(folders_of(ranges))
+        else:
+            wanted, test = among.select([key for key in self.keys if key in among.columns]), F.lit(True)
+            if size >= _PRUNED_FROM_BYTES:
+                ranges, test = self._narrowed(ranges, wanted)
+            rows = self._scan(folders_of(ranges)).where(test).join(wanted.distinct(), wanted.columns, "left_semi")
+        return conform(self._merged(rows) if any(len(one.parts) > 1 for one in ranges) else rows, self.schema)
 
     def unmerged(self) -> DataFrame:
         """The current rows and some that they replaced, as a plain scan with no shuffle."""
-        return self._scan(self._current(self.folder.names())).drop(_VERSION)
-
-    def replace(self, rows: DataFrame, token: str) -> None:
-        """Make ``rows``, one per key, the table's whole content."""
-        self._commit(conform(rows, self.schema), _FULL, token)
+        return self._scan(folders_of(self.ranges())).drop(VERSION)
 
     def upsert(self, rows: DataFrame, token: str, keep: Column | None = None) -> None:
         """Insert new keys and update known ones. A table without an ``order`` takes one row per key.
 
-        If this batch writes the whole table, rows that fail ``keep`` are left out.
+        Rows that fail ``keep`` are left out when they are next merged, so all rows of a key must fail it alike.
         """
-        self._add(self._per_key(conform(rows, self.schema)), token, keep)
+        self.append(self._per_key(conform(rows, self.schema)), token, keep)
 
     def update(self, changes: DataFrame, token: str) -> None:
         """Set the given columns, nulls included, on existing rows. Other keys are ignored."""
         self.require()
         kept = [name for name in self.schema.names if name not in changes.columns]
-        updated = self.read(among=changes).select(*self.keys, *kept).join(self._per_key(changes), self.keys)
-        self._add(conform(updated, self.schema), token)
-
-    def _may_be_among(self, wanted: DataFrame) -> Column:
-        """A test on the first key that Parquet statistics can answer. It only saves reading."""
-        key = F.col(self.keys[0])
-        if isinstance(self.schema[self.keys[0]].dataType, TimestampType):
-            low, high = wanted.agg(F.unix_micros(F.min(key)), F.unix_micros(F.max(key))).first()
-            return key.between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
-        values = [value for (value,) in wanted.select(key).distinct().take(_LISTED_KEYS + 1)]
-        if len(values) <= _LISTED_KEYS:
-            return key.isin(values)
-        return key.between(*wanted.agg(F.min(key), F.max(key)).first())
+        self.append(self.read(among=changes).select(*self.keys, *kept).join(self._per_key(changes), self.keys), token)
+
+    def _narrowed(self, ranges: list[KeyRange], wanted: DataFrame) -> tuple[list[KeyRange], Column]:
+        """The ranges that hold a wanted key, and a test for the Parquet reader. Both only save reading."""
+        keys = wanted.select(self.keys[0]).dropna()
+        listed = [key for (key,) in keys.distinct().select(self._key()).take(_LISTED_KEYS + 1)]
+        if len(listed) <= _LISTED_KEYS:
+            return touched(ranges, zip(listed, listed)), F.col(self.keys[0]).isin([*map(self._literal, listed)])
+        by_range = keys.groupBy(self._range_number(ranges).alias("number")).agg(F.min(self._key()), F.max(self._key()))
+        spans = [(low, high) for _, low, high in by_range.collect()]
+        return touched(ranges, spans), self._within(spans)
 
     def _per_key(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order) if self.order else rows
 
-    def _add(self, rows: DataFrame, token: str, keep: Column | None = None) -> None:
-        current = self._current(self.folder.names())
-        if len(current) < self.compact_every:
-            self._commit(rows, _CHANGES if current else _FULL, token)
-        else:
-            newest = rows.withColumn(_VERSION, F.lit(2**63 - 1))
-            winners = self._winners(self._scan(current).unionByName(newest))
-            with cached(winners if keep is None else winners.where(keep)) as kept:
-                self._commit(kept.repartitionByRange(*self.keys), _FULL, token)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.order, _VERSION])
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        if not names:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder.path}/{name}" for name in names])
-
-    def _commit(self, rows: DataFrame, kind: str, token: str) -> None:
-        names = self.folder.names()
-        version = int(names[-1].split("-")[0]) + 1 if names else 0
-        draft = self.folder.draft()
-        rows.withColumn(_VERSION, F.lit(version).cast("long")).sortWithinPartitions(self.keys).write.parquet(draft.path)
-        if any(name.split("-", 2)[2] == token for name in names):
-            draft.remove()
-            return
-        name = f"{version:012d}-{kind}-{token}"
-        self.folder.commit(draft, name)
-        self._written.add(name)
-        if kind == _FULL:
-            # What was current until now stays for readers that are under way.
-            for stale in self._written.intersection(names).difference(self._current(names)):
-                (self.folder / stale).remove()
-                self._written.remove(stale)
-
-    @staticmethod
-    def _current(names: Sequence[str]) -> Sequence[str]:
-        """The last full version and the changes since."""
-        full = [at for at, name in enumerate(names) if name.split("-")[1] == _FULL]
-        return names[full[-1] :] if full else names
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.order, VERSION])

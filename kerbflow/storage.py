@@ -88,3 +88,30 @@ class Storage:
     def remove_at_exit(self) -> None:
         """Only for scratch tables that the caller wrote itself in this run."""
         self._system.deleteOnExit(self._path)
+
+
+class Journal:
+    """Numbered JSON records in a folder, of which the last one counts. A run keeps only its own last two."""
+
+    def __init__(self, folder: Storage):
+        self.folder = folder
+        self._written: list[str] = []
+
+    def next_number(self) -> int:
+        names = self.folder.names()
+        return int(names[-1].partition("-")[0]) + 1 if names else 0
+
+    def has(self, token: str) -> bool:
+        """Whether a recent record was added under ``token``, as it was if a batch is being retried."""
+        return any(name.partition("-")[2] == token for name in self.folder.names())
+
+    def last(self, default: Any = None) -> Any:
+        names = self.folder.names()
+        return (self.folder / names[-1]).read_json() if names else default
+
+    def add(self, token: str, content: Any) -> None:
+        name = f"{self.next_number():012d}-{token}"
+        self.folder.write_json(name, content)
+        self._written.append(name)
+        if len(self._written) > 2:
+            (self.folder / self._written.pop(0)).remove()
