@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 from typing import Protocol
 
@@ -11,17 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import MESSAGES
-from kerbflow.sinks.batches import BatchFolder
+from kerbflow.sinks.logged import LoggedFolder
 
 
 class Source(Protocol):
     """A log of ``(seq, arrived_at, msg_key, msg_value)``."""
 
     def stream(self) -> DataFrame:
-        """The log as a stream, from its first message."""
+        """The log as a stream, from its first message.
+
+        The partitions of a log are put in one order batch by batch, by ``Runner.consume``. Until
+        then a seq tells messages apart, but orders only those of one partition.
+        """
 
     def read(self) -> DataFrame:
-        """The messages that the log holds now."""
+        """The messages that the log holds now. Of any two, the one with the higher seq arrived later."""
+
+    def snapshot(self, since: int | None = None) -> DataFrame:
+        """What the stream would give now, with its seq; only what arrived from that epoch microsecond on, if given."""
+        messages = self._unordered(since)
+        return messages if since is None else messages.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since)))
+
+    def _unordered(self, since: int | None) -> DataFrame:
+        return self.read()
 
 
 class Topic(Source, Protocol):
@@ -33,18 +46,25 @@ class Topic(Source, Protocol):
         """
 
 
-class FolderTopic:
-    """A topic kept as Parquet files on shared storage. Each batch appears whole and only once."""
+class FolderTopic(Topic):
+    """A topic kept as Parquet files on shared storage. Each batch appears whole and only once.
+
+    ``options`` go to Spark's file source. Readers no longer see batches older than ``retention``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        retention: timedelta | None = None,
+    ):
         self.spark = spark
-        self.batches = BatchFolder(spark, path, MESSAGES)
+        self.batches = LoggedFolder(spark, path, MESSAGES, retention)
         self.options = dict(options or {})
 
     def stream(self) -> DataFrame:
-        self.batches.folder.make_folder()
-        reader = self.spark.readStream.schema(MESSAGES).options(recursiveFileLookup="true")
-        return reader.options(**self.options).parquet(self.batches.folder.path)
+        return self.batches.stream(**self.options)
 
     def read(self) -> DataFrame:
         return self.batches.read()
@@ -55,7 +75,7 @@ class FolderTopic:
 
 
 @dataclass(frozen=True)
-class ArchivedLog:
+class ArchivedLog(Source):
     """A log exported to a Parquet file or folder. As a stream, all of it is the first batch.
 
     ``options`` go to Spark's file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` make smaller batches.

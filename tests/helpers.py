@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.plans.folders import Work
 from kerbflow.plans.sql import with_views
 from kerbflow.schemas import MESSAGES, TABLES
 from kerbflow.sources.topics import FolderTopic
@@ -37,6 +39,7 @@ _TYPES = {
     "long": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -104,6 +107,21 @@ class Feed(FolderTopic):
         (self.path / "_draft").rename(self.path / f"{self.sent:06d}.parquet")
 
 
+def finish(started):
+    query, *rest = started if isinstance(started, tuple) else (started,)
+    query.awaitTermination()
+    return rest[0] if rest else query
+
+
+@contextmanager
+def running(work: Work, start, *arguments):
+    query = start(replace(work.runner, interval="0 seconds"), *arguments)
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
