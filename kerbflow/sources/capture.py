@@ -3,24 +3,37 @@
 A poll first records how far it will read, then publishes that range, and only then stores the
 cursor. After a crash the recorded range is published again under the same token, so no row is
 lost, and a folder topic receives none twice.
+
+Transactions commit out of order. A capture by change time stays ``settle`` behind the clock. A capture
+by id sends what it sees at once, stores the gaps between the ids, and reads those again for ``settle``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbflow.operators.messages import rows_to_change_json
+from kerbflow.functions.times import epoch_micros
+from kerbflow.operators.messages import rows_to_change_json, to_messages
+from kerbflow.session import write_table
+from kerbflow.sinks.batches import no_rows
+from kerbflow.sources.gaps import GAPS, LEAST_ID, fill_gaps, may_lie_in, one_gap
 from kerbflow.sources.tables import PolledTable
 from kerbflow.sources.topics import Topic
 from kerbflow.storage import Storage
 
+# The key of a message that holds no row, and only says up to which time all changes have been sent.
+HEARTBEAT_KEY = "heartbeat"
+
+_UNSENT = "seq long, msg_key string, msg_value string"
+
 
 class Cursor(NamedTuple):
     """The last row sent: its change time in epoch microseconds, and its id. None is below all."""
@@ -45,8 +58,8 @@ class Capture:
 
     ``fields`` maps each JSON name to its column. Without ``time_columns`` a row is new if its id
     is above the cursor's. With them, its change time is the first of them that is not null, and
-    ids only break ties. ``settle`` leaves the most recent changes to a later poll, so that slow
-    transactions do not commit behind the cursor.
+    ids only break ties. ``settle`` is how long a transaction may take to commit without its rows
+    being missed.
     """
 
     fields: Mapping[str, str]
@@ -60,6 +73,10 @@ class Capture:
             return F.lit(None).cast("long")
         return F.unix_micros(F.coalesce(*self.time_columns))
 
+    @property
+    def watches_gaps(self) -> bool:
+        return bool(self.settle) and not self.time_columns
+
     def beyond(self, cursor: Cursor) -> Column:
         higher_id = F.lit(True) if cursor.id is None else F.col(self.id_column) > cursor.id
         if not self.time_columns:
@@ -76,12 +93,11 @@ class Capture:
         mark = F.timestamp_micros(F.lit(cursor.time))
         return self._on_change_time(lambda time: (time < mark) | ((time == mark) & lower_id))
 
-    def next_cursor(self, rows: DataFrame, cursor: Cursor, max_rows: int | None) -> Cursor | None:
+    def next_cursor(self, rows: DataFrame, cursor: Cursor, max_rows: int | None, now: datetime) -> Cursor | None:
         """Where a poll that starts at ``cursor`` ends; None if nothing is new."""
         new = rows.where(self.beyond(cursor))
         if self.settle and self.time_columns:
-            settled = F.current_timestamp() - F.lit(self.settle)
-            new = new.where(self._on_change_time(lambda time: time <= settled))
+            new = new.where(self._on_change_time(lambda time: time <= F.lit(now - self.settle)))
         places = new.select(self.change_time.alias("time"), F.col(self.id_column).alias("id"))
         if max_rows is not None:
             places = places.orderBy("time", "id").limit(max_rows)
@@ -93,6 +109,13 @@ class Capture:
         seq = self.change_time if self.time_columns else F.col(self.id_column).cast("long")
         return rows_to_change_json(rows, self.fields, seq)
 
+    def heartbeat(self, spark: SparkSession, now: datetime) -> DataFrame:
+        """A message with a change time and no other field: that of the newest change a poll at ``now`` can see."""
+        settled = F.lit(now - (self.settle or timedelta()))
+        name = next(name for name, column in self.fields.items() if column == self.time_columns[0])
+        fields = [F.unix_millis(settled).alias(name)]
+        return to_messages(spark.range(0, 1, 1, 1), F.lit(HEARTBEAT_KEY), fields, F.unix_micros(settled))
+
     def _on_change_time(self, test) -> Column:
         """``test`` on the change time, as plain comparisons, which reach the database or file scan."""
         found, earlier_null = F.lit(False), F.lit(True)
@@ -102,9 +125,9 @@ class Capture:
         return found
 
 
-def capture_inserts(fields: Mapping[str, str], id_column: str = "id") -> Capture:
+def capture_inserts(fields: Mapping[str, str], id_column: str = "id", settle: timedelta | None = None) -> Capture:
     """Capture rows by their rising id. Edits and deletes go unseen."""
-    return Capture(fields, id_column)
+    return Capture(fields, id_column, settle=settle)
 
 
 def capture_changes(
@@ -118,7 +141,11 @@ def capture_changes(
 
 
 class Poller:
-    """Runs one capture. ``start`` applies only until ``progress`` holds a cursor of its own."""
+    """Runs one capture. ``start`` applies only until ``progress`` holds a cursor of its own.
+
+    With ``heartbeat``, a capture by change time that has caught up says so on its topic, at most that
+    often. A stream that waits for this topic can then move on while the table stays unchanged.
+    """
 
     def __init__(
         self,
@@ -129,29 +156,39 @@ class Poller:
         progress: str,
         start: Cursor = Cursor(),
         max_rows: int | None = None,
+        heartbeat: timedelta | None = None,
+        clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ):
-        self.capture, self.table, self.topic, self.max_rows = capture, table, topic, max_rows
+        if heartbeat is not None and not capture.time_columns:
+            raise ValueError("only a capture by change time can send heartbeats")
+        self.spark, self.capture, self.table, self.topic = spark, capture, table, topic
+        self.max_rows, self.heartbeat, self.clock = max_rows, heartbeat, clock
         self._planned = Storage(spark, progress) / "planned"
         self._sent = Storage(spark, progress) / "sent"
         done = self._sent.names()
         self._polls = int(done[-1]) + 1 if done else 0
         self.cursor = Cursor(*(self._sent / done[-1]).read_json()) if done else start
         self._last_records: list[Storage] = []
+        self._polled_at: datetime | None = None
+        self._beat_at: datetime | None = None
 
     def poll(self) -> bool:
         """Publish the next range of rows. If there is none, write nothing and return false."""
-        name = f"{self._polls:012d}"
-        records = [self._sent / name]
-        if not (self._planned / name).exists():
-            end = self.capture.next_cursor(self.table.read(), self.cursor, self.max_rows)
-            if end is None:
+        name, now = f"{self._polls:012d}", self.clock()
+        planned, records = self._planned / name, [self._sent / name]
+        if not planned.exists():
+            self._plan(name, now)
+            self._polled_at = now
+            if not planned.exists():
                 return False
-            self._planned.write_json(name, {"end": end, "token": f"{name}-{uuid.uuid4().hex}"})
-            records.append(self._planned / name)
-        plan = (self._planned / name).read_json()
+            records.append(planned)
+        plan = (planned / "plan").read_json()
         end = Cursor(*plan["end"])
-        new = self.table.read_where(self.capture.beyond(self.cursor) & self.capture.up_to(end))
-        self.topic.publish(self.capture.messages(new), plan["token"])
+        if (planned / "messages").exists():
+            messages = self.spark.read.schema(_UNSENT).parquet((planned / "messages").path)
+        else:
+            messages = self._read(self.capture.beyond(self.cursor) & self.capture.up_to(end))
+        self.topic.publish(messages, plan["token"])
         self._sent.write_json(name, end)
         # What this poller wrote for the poll before is no longer needed.
         for record in self._last_records:
@@ -160,6 +197,51 @@ class Poller:
         return True
 
     def catch_up(self) -> None:
-        """Poll until nothing is new."""
+        """Poll until nothing is new, and then send a heartbeat if one is due."""
         while self.poll():
             pass
+        now = self._polled_at
+        if self.heartbeat is not None and (self._beat_at is None or now - self._beat_at >= self.heartbeat):
+            self.topic.publish(self.capture.heartbeat(self.spark, now), f"heartbeat-{uuid.uuid4().hex}")
+            self._beat_at = now
+
+    def open_gaps(self) -> DataFrame:
+        """The gaps behind the cursor that the next poll reads again. Each is read once more after its time is up."""
+        stored = self._planned / f"{self._polls - 1:012d}" / "gaps"
+        if not stored.exists():
+            return no_rows(self.spark, StructType.fromDDL(GAPS))
+        gaps = self.spark.read.schema(GAPS).parquet(stored.path)
+        return gaps if self._polled_at is None else gaps.where(F.col("until") >= epoch_micros(self._polled_at))
+
+    def _plan(self, name: str, now: datetime) -> None:
+        """Record what this poll will send, unless that is nothing."""
+        draft, end = self._planned.draft(), self.capture.next_cursor(self.table.read(), self.cursor, self.max_rows, now)
+        if self._stage_with_gaps(draft, end) if self.capture.watches_gaps else end is not None:
+            draft.write_json("plan", {"end": end or self.cursor, "token": f"{name}-{uuid.uuid4().hex}"})
+            self._planned.commit(draft, name)
+
+    def _stage_with_gaps(self, draft: Storage, end: Cursor | None) -> bool:
+        """Store the new rows, those in gaps included, and the gaps that they leave. False if there are none.
+
+        The table is read once, into a file, because a row that committed between two reads would be
+        in neither the messages nor the gaps, or in both.
+        """
+        gaps = self.open_gaps()
+        wanted = may_lie_in(gaps, self.capture.id_column)
+        if end is not None:
+            low = LEAST_ID if self.cursor.id is None else self.cursor.id + 1
+            gaps = gaps.union(one_gap(self.spark, low, end.id, epoch_micros(self.clock() + self.capture.settle)))
+            new = self.capture.beyond(self.cursor) & self.capture.up_to(end)
+            wanted = new if wanted is None else wanted | new
+        elif wanted is None or self._read(wanted).isEmpty():
+            return False
+        unsent, left = fill_gaps(gaps, write_table(self._read(wanted), (draft / "read").path), "seq")
+        if write_table(unsent, (draft / "messages").path).isEmpty() and end is None:
+            draft.remove()
+            return False
+        left.write.parquet((draft / "gaps").path)
+        (draft / "read").remove()
+        return True
+
+    def _read(self, wanted: Column) -> DataFrame:
+        return self.capture.messages(self.table.read_where(wanted))

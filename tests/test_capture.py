@@ -53,7 +53,7 @@ def vehicle(created_at, updated_at=None) -> tuple:
 def test_inserts_are_sent_once_and_edits_never(activities):
     activities.rows = dict.fromkeys([-4, 2, 9], ("in", 1, at(), 1))
     activities.poller(max_rows=2).catch_up()
-    assert len(activities.topic.batches.folder.names()) == 2
+    assert activities.topic.batches.batch_count() == 2
 
     activities.rows |= {2: ("out", 1, at(), 1), 10: (None, None, None, None)}
     activities.poller().catch_up()
@@ -122,3 +122,86 @@ def test_a_null_or_absent_cursor_lies_below_everything(spark, vehicles, cursors,
     vehicles.rows = {1: vehicle(at()), 2: vehicle(at(hours=1))}
     vehicles.poller(start=stored_cursor(frame(spark, cursors, TABLES["capture_cursors"]), "vehicles")).catch_up()
     assert vehicles.sent() == expected
+
+
+class Clock:
+    """A clock that a test sets."""
+
+    def __init__(self):
+        self.seconds = 0
+
+    def __call__(self) -> datetime:
+        return at(seconds=self.seconds).replace(tzinfo=UTC)
+
+
+@pytest.fixture
+def settling(activities) -> Source:
+    activities.capture = replace(ACTIVITY_CAPTURE, settle=timedelta(seconds=10))
+    return activities
+
+
+def commit(source: Source, *ids: int) -> None:
+    source.rows |= dict.fromkeys(ids, ("in", 1, at(), 1))
+
+
+def test_an_id_that_commits_behind_the_cursor_is_sent_once_while_its_gap_is_open(settling):
+    clock = Clock()
+    poller = settling.poller(clock=clock)
+    commit(settling, 1, 2, 6, 9)
+    poller.catch_up()
+    assert rows(poller.open_gaps(), "low", "high") == [(-(2**63), 0), (3, 5), (7, 8)]
+
+    clock.seconds = 5
+    commit(settling, 4, 7, 8, 11)
+    poller.catch_up()
+    assert rows(poller.open_gaps(), "low", "high") == [(-(2**63), 0), (3, 3), (5, 5), (10, 10)]
+
+    # This row may have committed in time, so its gap is read once more.
+    clock.seconds = 12
+    commit(settling, 3)
+    poller.catch_up()
+    assert rows(poller.open_gaps(), "low", "high") == [(10, 10)]
+
+    commit(settling, 5)
+    files = sorted(settling.folder.rglob("*"))
+    assert not poller.poll() and sorted(settling.folder.rglob("*")) == files
+    assert settling.sent() == [1, 2, 3, 4, 6, 7, 8, 9, 11]
+
+
+def test_more_gaps_than_a_query_lists_survive_restarts_and_small_polls(settling):
+    ids = [-(2**63), *range(400), 2**63 - 1]
+    for committing in (ids[::3], ids[2::3], ids[1::3]):
+        commit(settling, *committing)
+        settling.poller(max_rows=100, clock=Clock()).catch_up()
+        assert settling.sent() == sorted(settling.rows)
+    assert rows(settling.poller().open_gaps(), "low", "high") == [(1 - 2**63, -1), (400, 2**63 - 2)]
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_row_that_commits_between_a_crash_and_its_retry_is_sent_once(settling, published):
+    class Failing:
+        def publish(self, messages, token):
+            if published:
+                settling.topic.publish(messages, token)
+            raise ConnectionError
+
+    commit(settling, 1, 3)
+    with pytest.raises(ConnectionError):
+        settling.poller(Failing()).poll()
+    commit(settling, 2)
+    settling.poller().catch_up()
+    assert settling.sent() == [1, 2, 3]
+
+
+def test_heartbeats_follow_the_changes_and_claim_only_settled_time(vehicles, activities):
+    vehicles.capture, clock = replace(VEHICLE_CAPTURE, settle=timedelta(seconds=5)), Clock()
+    vehicles.rows = {1: vehicle(at(seconds=-6)), 2: vehicle(at(seconds=-4))}
+    poller = vehicles.poller(heartbeat=timedelta(seconds=30), clock=clock)
+    for clock.seconds in (0, 29, 30):
+        poller.catch_up()
+    sent = [(key, json.loads(value)) for _, key, value in rows(vehicles.topic.read(), "seq", "msg_key", "msg_value")]
+    assert [fields if key else fields["id"] for key, fields in sent] == [
+        1, {"updated_at": ms(at(seconds=-5))}, 2, {"updated_at": ms(at(seconds=25))}
+    ]
+    with pytest.raises(ValueError, match="change time"):
+        activities.poller(heartbeat=timedelta(seconds=30))
