@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import time_bucket, valid_until
 from kerbflow.operators.skew import HotKeys
-from kerbflow.operators.timeline import Timeline, last_known
+from kerbflow.operators.timeline import Timeline, as_long, last_known
 
-_COPIES = "_copies"
+# How many copies of an event a salted join holds.
+COPIES = "_copies"
 
 
 def lookup(
@@ -48,6 +49,7 @@ def interval_join(
     how: str = "left",
     hot_events: HotKeys = HotKeys(),
     hot_versions: HotKeys = HotKeys(),
+    also: Column | None = None,
 ) -> DataFrame:
     """Pair each event with every version of its key from ``within`` before it, ends included.
 
@@ -55,6 +57,8 @@ def interval_join(
     On watermarked streams the time bound is what lets Spark forget old rows. A key that is hot on
     one side is spread over several state partitions, and the other side's rows are copied to each.
     Tables are also joined on stretches of time, so that a long history adds no comparisons.
+    Pairs must ``also`` meet that condition. Streams whose hot keys change bring their own salts that
+    way, with a width per stretch of event time; see :mod:`kerbflow.streaming.salts`.
 
     In a left join, each copy of an event can go unmatched by itself. On a stream with
     ``hot_versions``, pass every batch through :func:`merge_unmatched`.
@@ -63,6 +67,8 @@ def interval_join(
     condition = (F.col(event_key) == F.col(version_key)) & F.col(event_time).between(
         F.col(version_time), valid_until(version_time, within)
     )
+    if also is not None:
+        condition &= also
     if not events.isStreaming and within:
         first_stretch = time_bucket(version_time, within)
         versions = versions.withColumn("_stretch", F.explode(F.array(first_stretch, first_stretch + 1)))
@@ -78,7 +84,7 @@ def interval_join(
         events = events.withColumn("_version_copy", copies)
         condition &= F.col("_version_salt") == F.col("_version_copy")
         if how != "inner":
-            events = events.withColumn(_COPIES, hot_versions.piece_count([_typed_as(event_key, versions, version_key)]))
+            events = events.withColumn(COPIES, hot_versions.piece_count([_typed_as(event_key, versions, version_key)]))
     joined = events.join(versions, condition, how)
     joined = joined.drop("_stretch", "_event_salt", "_event_copy", "_version_salt", "_version_copy")
     return joined if joined.isStreaming else merge_unmatched(joined, row_ids[1])
@@ -89,11 +95,11 @@ def merge_unmatched(joined: DataFrame, version_id: str) -> DataFrame:
 
     A stream releases all unmatched copies of an event in the same batch, so they can be counted there.
     """
-    if _COPIES not in joined.columns:
+    if COPIES not in joined.columns:
         return joined
-    undecided = F.col(version_id).isNull() & (F.col(_COPIES) > 1)
-    lone = joined.where(undecided).groupBy(joined.columns).count().where(F.col("count") >= F.col(_COPIES))
-    return joined.where(~undecided).union(lone.drop("count")).drop(_COPIES)
+    undecided = F.col(version_id).isNull() & (F.col(COPIES) > 1)
+    lone = joined.where(undecided).groupBy(joined.columns).count().where(F.col("count") >= F.col(COPIES))
+    return joined.where(~undecided).union(lone.drop("count")).drop(COPIES)
 
 
 def _typed_as(key: str, other: DataFrame, other_key: str) -> Column:
@@ -119,7 +125,7 @@ def as_of_join(
     payload = [column for column in versions.columns if column not in keys]
 
     def placed(rows: DataFrame, side: int, rank: int) -> DataFrame:
-        time, row = F.unix_micros(times[side]), F.col(row_ids[side])
+        time, row = as_long(rows, times[side]), F.col(row_ids[side])
         if forward:
             # Flipping the bits reverses the order of longs and, unlike negation, cannot overflow.
             time, row = F.bitwise_not(time), F.bitwise_not(row)

@@ -11,9 +11,8 @@ from kerbflow.functions.times import valid_until, whole_seconds
 from kerbflow.operators.timeline import Timeline, last_known, running_sum
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import timed_activities
-from kerbflow.records.vehicles import lookup_vehicles, tracked_only
+from kerbflow.records.vehicles import HORIZON, VersionRule, lookup_vehicles, tracked_only
 from kerbflow.session import materialize
-from kerbflow.streaming.alerts import HORIZON, edited_versions
 
 # Within one second, edits take effect before the movements, and lapse after them.
 _EDIT, _MOVEMENT, _LAPSE = range(3)
@@ -46,7 +45,7 @@ def redundant_alerts(spark: SparkSession, data_dir: str, horizon: timedelta = HO
     only the first. A running count of the versions in reach stands in for the pairs.
     """
     data = Data(spark, data_dir)
-    versions = materialize(edited_versions(data.read("vehicle_messages")).withColumnRenamed("id", "vehicle_id"))
+    versions = materialize(VersionRule().versions(data.read("vehicle_messages")).withColumnRenamed("id", "vehicle_id"))
     tracked = F.col("is_tracked").eqNullSafe(True)
     edits = versions.select(
         "vehicle_id",

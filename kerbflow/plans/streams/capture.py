@@ -20,7 +20,7 @@ from kerbflow.schemas import (
 from kerbflow.sinks.hashes import folder_hashes
 from kerbflow.sources.capture import Cursor, Poller
 from kerbflow.sources.topics import FolderTopic
-from kerbflow.streaming.alerts import start_alerts
+from kerbflow.streaming.alerts import start_lossless_alerts
 from kerbflow.streaming.counts import HOURLY_KEYSPACE, start_hourly_counts, start_serving
 from kerbflow.streaming.replica import start_replica, vehicle_replica
 
@@ -54,7 +54,7 @@ def database_to_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
     data, work = Data(spark, data_dir), Work(spark, work_dir)
     activities, vehicles = _capture(data, work, "activity_logs"), _capture(data, work, "vehicles")
     alerts = work.topic(ALERT_TOPIC)
-    start_alerts(work.runner, activities, vehicles, alerts).awaitTermination()
+    start_lossless_alerts(work.runner, activities, vehicles, alerts).awaitTermination()
     return decode_json(alerts.read(), "msg_value", ALERT_MESSAGE, "alert").select(
         F.col("msg_key").cast("long").alias("activity_log_id"),
         "alert.vehicle_id",

@@ -7,8 +7,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json import decode_json
-from kerbflow.functions.times import epoch_to_event_time, epoch_to_time, micros, micros_between, seconds_between
+from kerbflow.functions.json import decode_json, peek_integer
+from kerbflow.functions.times import (
+    epoch_to_event_time,
+    epoch_to_time,
+    micros,
+    micros_between,
+    seconds_between,
+    up_to_arrival,
+)
 from kerbflow.operators.timeline import Timeline, following, previous
 from kerbflow.records.faults import fault
 from kerbflow.schemas import ACTIVITY_MESSAGE, ENTRY, EXITS, UNREAD_VEHICLE
@@ -62,6 +69,11 @@ def timed_activities(messages: DataFrame) -> DataFrame:
     )
 
 
+def activity_clock() -> Column:
+    """A raw message's time, up to its arrival, without parsing it; null if it names none."""
+    return up_to_arrival(epoch_to_event_time(peek_integer("msg_value", "timestamp")))
+
+
 def movements(activities: DataFrame) -> DataFrame:
     """The decoded messages that say which vehicle entered or left which lot, and when."""
     complete = activities.dropna(subset=["vehicle_id", "parking_lot_id", "event_time"])

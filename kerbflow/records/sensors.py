@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.envelopes import unwrap_envelope
-from kerbflow.functions.json import compute_once, decode_json
-from kerbflow.functions.times import parse_time
+from kerbflow.functions.json import compute_once, decode_json, peek_text
+from kerbflow.functions.times import parse_time, up_to_arrival
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.timeline import Timeline, following, previous, running_sum
 from kerbflow.records.faults import fault
@@ -42,6 +42,11 @@ def timed_readings(messages: DataFrame) -> DataFrame:
     return readings.dropna(subset=["sensor_id", "created_at"])
 
 
+def reading_clock() -> Column:
+    """A raw message's time, up to its arrival, without parsing it; null if it names none."""
+    return up_to_arrival(parse_time(peek_text("msg_value", "created_at")))
+
+
 def active_only(sensors: DataFrame) -> DataFrame:
     """Sensors whose ``is_active`` is true; null counts as switched off."""
     return sensors.where(F.col("is_active") == F.lit(True))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.json import decode_json
-from kerbflow.functions.times import epoch_to_time
+from kerbflow.functions.times import epoch_to_time, up_to_arrival, whole_seconds
 from kerbflow.operators.joins import lookup
 from kerbflow.records.faults import fault
 from kerbflow.schemas import VEHICLE_MESSAGE
@@ -17,6 +19,14 @@ from kerbflow.sources.capture import capture_changes
 # The fields that an edit can change.
 VEHICLE_FIELDS = ("license_plate", "vehicle_type", "is_tracked", "owner_id")
 
+# How long after an edit a vehicle's version still applies to its movements.
+HORIZON = timedelta(days=30)
+
+EDITED_VERSIONS = (
+    "version_seq long, version_arrived_at timestamp, id long, updated_at timestamp,"
+    " license_plate string, is_tracked boolean, owner_id long"
+)
+
 VEHICLE_CAPTURE = capture_changes(
     {name: name for name in VEHICLE_MESSAGE.names}, time_columns=("updated_at", "created_at")
 )
@@ -42,6 +52,35 @@ def vehicle_versions(messages: DataFrame) -> DataFrame:
     return versions.dropna(subset=["id", "changed_at"])
 
 
+@dataclass(frozen=True)
+class VersionRule:
+    """Which versions apply to a movement: those whose ``time`` lies up to ``horizon`` before it.
+
+    A vehicle that was never edited has none, unless ``time`` falls back to ``created_at``.
+    """
+
+    horizon: timedelta = HORIZON
+    time: Column | str = "updated_at"
+    only_tracked: bool = False
+
+    def versions(self, messages: DataFrame) -> DataFrame:
+        """The vehicle messages that can match an activity, as ``EDITED_VERSIONS``."""
+        timed = decode_vehicles(messages).withColumn("updated_at", whole_seconds(self.time))
+        return (tracked_only(timed) if self.only_tracked else timed).dropna(subset=["id", "updated_at"]).select(
+            F.col("seq").alias("version_seq"),
+            F.col("arrived_at").alias("version_arrived_at"),
+            "id",
+            "updated_at",
+            "license_plate",
+            "is_tracked",
+            "owner_id",
+        )
+
+    def clock(self, messages: DataFrame) -> DataFrame:
+        """How far the topic has come by each message, be it an untracked version or a heartbeat."""
+        return decode_vehicles(messages).select(up_to_arrival(whole_seconds(self.time)).alias("clock"))
+
+
 def tracked_only(rows: DataFrame) -> DataFrame:
     """Rows whose ``is_tracked`` is true; null counts as not tracked."""
     return rows.where(F.col("is_tracked"))

@@ -39,16 +39,20 @@ class Settings:
     """``folder`` holds each job's progress and rejects, and whatever has no server of its own.
 
     Topics are in Kafka if there are ``brokers``; ``archives`` names topics to read from an
-    exported log instead. Tables are in the database if there is a ``database_url``, or else
+    exported log instead. Otherwise they are folders, whose readers see the last
+    ``topic_retention_days``, or everything. Tables are in the database if there is a ``database_url``, or else
     Parquet files in ``table_folder``. Hashes are in Redis if there is a ``redis_url``.
 
     ``close_hours`` bounds the state of the hourly counts, at the price of dropping late messages.
     ``spaces_by_event_time`` keeps a delayed update from overwriting a fresher one.
-    ``backfill_alerts_until`` moves the time before which a plain join raises the first alerts.
+
+    Alerts take a message however late it is. With ``alert_lateness_seconds`` they drop later ones and
+    store no history. Only then do ``hot_vehicles`` and ``backfill_alerts_until`` apply, and are the
+    heartbeats of use that the vehicle capture sends every ``heartbeat_seconds``.
 
     To take over from an earlier deployment, ``cursor_table`` names the table of its capture cursors;
-    they apply until this one has stored its own. A poll publishes at most ``poll_rows`` rows, and
-    leaves the changes of the last ``settle_seconds`` to a later one.
+    they apply until this one has stored its own. A poll publishes at most ``poll_rows`` new rows,
+    and misses none whose transaction commits within ``settle_seconds``.
     """
 
     folder: str
@@ -57,11 +61,14 @@ class Settings:
     close_hours: bool = False
     spaces_by_event_time: bool = False
     fail_on_rejects: bool = False
+    alert_lateness_seconds: float | None = None
+    heartbeat_seconds: float | None = None
     hot_vehicles: Sequence[int] = ()
     backfill_alerts_until: datetime | None = None
     cursor_table: str | None = None
     poll_rows: int | None = None
     settle_seconds: float = 0
+    topic_retention_days: float | None = None
     brokers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     archives: Mapping[str, str] = field(default_factory=dict)
@@ -73,6 +80,10 @@ class Settings:
     table_folder: str | None = None
     redis_url: str | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.alert_lateness_seconds is None and (self.hot_vehicles or self.backfill_alerts_until):
+            raise ValueError("hot_vehicles and backfill_alerts_until apply only with alert_lateness_seconds")
+
     @classmethod
     def load(cls, path: str, environment: Mapping[str, str] = os.environ) -> Settings:
         with open(path, "rb") as file:
@@ -84,6 +95,10 @@ class Settings:
     def settle(self) -> timedelta | None:
         return timedelta(seconds=self.settle_seconds) or None
 
+    @property
+    def heartbeat(self) -> timedelta | None:
+        return None if self.heartbeat_seconds is None else timedelta(seconds=self.heartbeat_seconds)
+
     def start_cursor(self, spark: SparkSession, source_table: str) -> Cursor:
         if self.cursor_table is None:
             return Cursor()
@@ -95,7 +110,8 @@ class Settings:
     def topic(self, spark: SparkSession, name: str) -> Topic:
         if self.brokers:
             return KafkaTopic(spark, self.brokers, name, self.kafka_options)
-        return FolderTopic(spark, f"{self.folder}/topics/{name}")
+        retention = timedelta(days=self.topic_retention_days or 0) or None
+        return FolderTopic(spark, f"{self.folder}/topics/{name}", retention=retention)
 
     def source(self, spark: SparkSession, name: str) -> Source:
         if name in self.archives:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.json import as_text
-
-# A seq is a record's offset, then its partition. That leaves 47 bits for offsets.
-_PARTITION_BITS = 16
+from kerbflow.session import materialize
+from kerbflow.sources.partitions import by_log_time, by_offset
+from kerbflow.sources.topics import Topic
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """``options`` go to Spark's Kafka connector: security settings, ``maxOffsetsPerTrigger``, ..."""
 
     spark: SparkSession
@@ -24,11 +24,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        return from_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+        return by_offset(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def read(self) -> DataFrame:
-        options = {**self.read_options(), "startingOffsets": "earliest"}
-        return from_records(self.spark.read.format("kafka").options(**options).load())
+        """Ordering reads the messages more than once, and the topic may grow meanwhile, so they are stored first."""
+        return by_log_time(materialize(self.snapshot()))
 
     def publish(self, messages: DataFrame, token: str) -> None:
         """At least once: a retried batch is sent again, and leaves each key with the same last message."""
@@ -48,19 +48,19 @@ class KafkaTopic:
         client = {key: value for key, value in self.options.items() if key.startswith("kafka.")}
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **client}
 
+    def snapshot_options(self, since: int | None = None) -> dict[str, str]:
+        options = {**self.read_options(), "startingOffsets": "earliest"}
+        if since is None:
+            return options
+        return {**options, "startingTimestamp": str(since // 1000), "startingOffsetsByTimestampStrategy": "latest"}
+
+    def _unordered(self, since: int | None) -> DataFrame:
+        return by_offset(self.spark.read.format("kafka").options(**self.snapshot_options(since)).load())
+
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, whose seq follows the offset, whoever wrote them and whatever their clocks say.
-
-    Kafka orders records only within a partition. So messages whose order matters, such as those of
-    the sensors of one space, must be sent under one key.
-    """
-    return records.select(
-        (F.shiftleft(F.col("offset").cast("long"), _PARTITION_BITS) + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("arrived_at"),
-        as_text("key").alias("msg_key"),
-        as_text("value").alias("msg_value"),
-    )
+    """A table of Kafka records as messages: in the order of offsets within a partition, and of log time across them."""
+    return by_log_time(by_offset(records))
 
 
 def to_records(messages: DataFrame) -> DataFrame:

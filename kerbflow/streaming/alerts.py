@@ -1,31 +1,36 @@
-"""Alerts about tracked vehicles, from the activity topic and the vehicle change topic."""
+"""Alerts about tracked vehicles, from the activity topic and the vehicle change topic.
+
+:func:`start_alerts` holds little state and drops late messages. :func:`start_lossless_alerts` takes
+a message however late it is, and keeps the history for that in Parquet.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import nullcontext
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import valid_until, whole_seconds
+from kerbflow.functions.times import epoch_micros, micros, time_bucket, valid_until
 from kerbflow.operators.joins import as_of_join, interval_join, merge_unmatched
 from kerbflow.operators.messages import to_messages
-from kerbflow.operators.skew import HotKeys
-from kerbflow.records.activities import timed_activities
-from kerbflow.records.vehicles import decode_vehicles, tracked_only
-from kerbflow.schemas import ALERT_MESSAGE
+from kerbflow.records.activities import activity_clock, decode_activities, timed_activities
+from kerbflow.records.vehicles import EDITED_VERSIONS, HORIZON, VersionRule
+from kerbflow.schemas import ALERT_MESSAGE, MESSAGES
 from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder, conform
+from kerbflow.sinks.ranges import RangedTable
+from kerbflow.sources.partitions import beyond, log_ends
 from kerbflow.sources.topics import Source, Topic
 from kerbflow.streaming.runner import LATENESS, Runner, with_lateness
+from kerbflow.streaming.salts import REVIEW_EVERY, Salts
 from kerbflow.streaming.settling import Rule, Settler
 
-# How long after an edit a vehicle's version still applies to its movements.
-HORIZON = timedelta(days=30)
+# How far the activities may run ahead of a silent vehicle topic before it is no longer waited for.
+PATIENCE = timedelta(days=3)
 
 VERSION_PAIRS = (
     "activity_seq long, version_seq long, activity_log_id long, vehicle_id long, event_time timestamp,"
@@ -35,59 +40,61 @@ LATEST_VERSION_ALERTS = (
     "seq long, activity_log_id long, vehicle_id long, license_plate string, parking_lot_id long,"
     " event_time timestamp, activity_type string, owner_id long"
 )
+_MOVES = (
+    "seq long, activity_log_id long, activity_type string, vehicle_id long, parking_lot_id long, event_time timestamp"
+)
+_KEYS, _ROW_IDS = ("vehicle_id", "id"), ("seq", "version_seq")
 
 
-def edited_versions(messages: DataFrame, time: Column | str = "updated_at") -> DataFrame:
-    """The vehicle messages that can match an activity: those with an id and a ``time`` to count from."""
-    versions = decode_vehicles(messages).withColumn("updated_at", whole_seconds(time))
-    return versions.dropna(subset=["id", "updated_at"]).select(
-        F.col("seq").alias("version_seq"),
-        F.col("arrived_at").alias("version_arrived_at"),
-        "id",
-        "updated_at",
-        "license_plate",
-        "is_tracked",
-        "owner_id",
-    )
+def pair_with_versions(
+    activities: DataFrame, versions: DataFrame, how: str, horizon: timedelta = HORIZON, also: Column | None = None
+) -> DataFrame:
+    """Each row of a table of activities with every version of its vehicle from the preceding ``horizon``."""
+    return interval_join(activities, versions, _KEYS, ("event_time", "updated_at"), _ROW_IDS, horizon, how, also=also)
 
 
-def pair_with_versions(
+def pair_streams(
     activities: DataFrame,
-    versions: DataFrame,
+    vehicles: DataFrame,
+    salts: Salts,
     how: str,
-    horizon: timedelta = HORIZON,
     lateness: timedelta = LATENESS,
-    hot_activities: HotKeys = HotKeys(),
-    hot_versions: HotKeys = HotKeys(),
-    only_tracked: bool = False,
+    patience: timedelta | None = PATIENCE,
+    keep_versions: Column | None = None,
 ) -> DataFrame:
-    """Each activity with every version of its vehicle from the preceding ``horizon``.
+    """:func:`pair_with_versions` for two streams of messages, which forgets rows as far as both have advanced.
 
-    Works on tables and on streams. A stream forgets rows as far as both inputs have advanced. Every
-    version advances its input, also one that ``only_tracked`` leaves out, but no message does so
-    beyond its own arrival. Rows that can match nothing stay out of the state of an inner join.
+    No message advances its input beyond its own arrival. The vehicle input is advanced by every
+    version and heartbeat, and in any case to ``patience`` behind the activities, so the state stays
+    bounded while no vehicle is edited. Rows that can match nothing stay out of an inner join's state.
     """
+    rule, second = salts.rule, timedelta(seconds=1)
 
-    def watermarked(rows: DataFrame, time: str, arrival: str, clock: str, keep: Column | None) -> DataFrame:
+    def watermarked(rows: DataFrame, time: str, name: str, clock: DataFrame) -> DataFrame:
         # Spark's first watermark is the epoch, and would drop a row of that very second as late.
-        second = timedelta(seconds=1)
-        shifted = rows.withColumns({clock: valid_until(time, second), arrival: valid_until(arrival, second)})
-        return with_lateness(shifted, clock, lateness, arrival, keep).drop(arrival)
-
-    identified = F.col("vehicle_id").isNotNull() if how == "inner" else None
-    tracked = F.col("is_tracked") if only_tracked else None
+        shifted = rows.withColumn(name, valid_until(time, second))
+        return with_lateness(shifted, name, lateness, clock.select(valid_until("clock", second)))
+
+    moves_clock, edits_clock = activities.select(activity_clock().alias("clock")), rule.clock(vehicles)
+    if patience is not None:
+        edits_clock = edits_clock.union(moves_clock.select(valid_until("clock", -patience)))
+    moves, versions = timed_activities(activities), rule.versions(vehicles)
+    moves, versions = salts.spread(
+        moves.dropna(subset=["vehicle_id"]) if how == "inner" else moves,
+        versions if keep_versions is None else versions.where(keep_versions),
+    )
+    in_reach = F.unix_micros("event_time") - F.unix_micros("updated_at") <= micros(rule.horizon)
     pairs = interval_join(
-        watermarked(activities, "event_time", "arrived_at", "activity_clock", identified),
-        watermarked(versions, "updated_at", "version_arrived_at", "version_clock", tracked),
-        keys=("vehicle_id", "id"),
-        times=("activity_clock", "version_clock"),
-        row_ids=("seq", "version_seq"),
-        within=horizon,
-        how=how,
-        hot_events=hot_activities,
-        hot_versions=hot_versions,
+        watermarked(moves.drop("arrived_at"), "event_time", "activity_clock", moves_clock),
+        watermarked(versions.drop("version_arrived_at"), "count_from", "version_clock", edits_clock),
+        _KEYS,
+        ("activity_clock", "version_clock"),
+        _ROW_IDS,
+        rule.horizon,
+        how,
+        also=(F.col("salt") == F.col("version_salt")) & in_reach,
     )
-    return pairs.drop("activity_clock", "version_clock")
+    return pairs.drop("activity_clock", "version_clock", "count_from", "salt", "version_salt")
 
 
 def start_alerts(
@@ -100,51 +107,103 @@ def start_alerts(
     version_time: Column | str = "updated_at",
     hot_vehicles: Sequence[int] = (),
     backfill_until: datetime | None = None,
+    patience: timedelta | None = PATIENCE,
+    review_every: timedelta = REVIEW_EVERY,
 ) -> StreamingQuery:
     """Publish an alert for each activity and each tracked version of its vehicle within reach.
 
-    Nothing in the first batch, the backlog, is late. Untracking a vehicle does not silence its older
-    versions; see :func:`start_latest_version_alerts`. A vehicle that was never edited raises no
-    alert, unless ``version_time`` falls back to ``created_at``. ``hot_vehicles`` names vehicles that
-    will be very busy, for a job that starts without a backlog to show it.
+    Untracking a vehicle does not silence its older versions; see :func:`start_latest_version_alerts`.
+    Busy vehicles are found and spread as the job runs; ``hot_vehicles`` names some in advance. If the
+    vehicle topic has heartbeats, pass no ``patience``: the job then waits for a capture that is down.
 
-    The backlog stays out of the stream's state. When the job first starts, a plain join publishes
-    the alerts of the activities that no timely version can still match, and the stream is left with
-    the rest. ``backfill_until`` moves that line, for a vehicle topic that has long been quiet.
+    What the topics hold at the first start is the backlog, in which nothing is late. A plain join
+    raises its alerts, and the stream starts after it with only the activities that a timely version
+    can still match. So it is parsed once and stays out of the state. ``backfill_until`` moves that line.
     """
-    job = "alerts"
-    versions_of = partial(edited_versions, time=version_time)
-    moves, versions = timed_activities(activities.stream()), versions_of(vehicles.stream())
-    # Caches are filled only when they are read, which is at the first start.
-    with cached(timed_activities(activities.read())) as old_moves, cached(versions_of(vehicles.read())) as old_versions:
-
-        def first_cutover() -> str | None:
-            until = backfill_until or _first_watermark(old_moves, old_versions, lateness)
-            return until and until.isoformat()
-
-        if until := runner.remember(job, "cutover", first_cutover):
-            cutover = F.lit(until).cast("timestamp")
-            earlier = old_moves.where(F.col("event_time") < cutover)
-            history = pair_with_versions(earlier, tracked_only(old_versions), "inner", horizon)
-            runner.once(job, "backfill", partial(target.publish, alert_messages(history)))
-            moves = moves.where(F.col("event_time") >= cutover)
-            versions = versions.where(valid_until("updated_at", horizon) >= cutover)
-        hot_activities = runner.hot_keys(job, old_moves, "vehicle_id", hot_vehicles)
-        hot_versions = runner.hot_keys(job, tracked_only(old_versions), "id")
-
-    pairs = pair_with_versions(
-        moves, versions, "inner", horizon, lateness, hot_activities, hot_versions, only_tracked=True
-    )
-    return runner.write_topic(job, alert_messages(pairs), target)
+    job, rule = "alerts", VersionRule(horizon, version_time, only_tracked=True)
+    waiting = BatchFolder(runner.spark, runner.folder(job, "waiting"), MESSAGES)
+
+    def measure_backlog() -> dict:
+        ends = log_ends(activities.snapshot(), activity_clock())
+        newest = max((end.clock for end in ends if end.clock is not None), default=0)
+        edited = rule.clock(vehicles.snapshot()).agg(F.unix_micros(F.max("clock"))).first()[0] or 0
+        reached = min(newest, edited if patience is None else max(edited, newest - micros(patience)))
+        return {"ends": ends, "cutover": epoch_micros(backfill_until) if backfill_until else reached - micros(lateness)}
+
+    backlog = runner.remember(job, "backlog", measure_backlog)
+    cutover = F.timestamp_micros(F.lit(backlog["cutover"]))
+
+    def backfill(token: str) -> None:
+        old, settled = activities.snapshot(), F.col("event_time") < cutover
+        moves = decode_activities(old.where(~beyond(old, backlog["ends"]))).dropna(subset=["event_time"])
+        moves = moves.withColumns({name: F.when(~settled, F.col(name)) for name in ("msg_key", "msg_value")})
+        pairs = pair_with_versions(moves.drop("fault"), rule.versions(vehicles.snapshot()), "left", horizon, settled)
+        with cached(pairs.where(F.col("id").isNotNull() | ~settled)) as outcomes:
+            waiting.append(outcomes.where(~settled), token)
+            target.publish(alert_messages(outcomes.where(settled)), token)
+
+    if backlog["ends"]:
+        runner.once(job, "backfill", backfill)
+    salts = Salts(runner, job, activities, vehicles, rule, review_every)
+    salts.review(hot_vehicles)
 
+    def handle(batch: DataFrame, token: str) -> None:
+        target.publish(batch, token)
+        salts.review_if_due()
 
-def _first_watermark(activities: DataFrame, versions: DataFrame, lateness: timedelta) -> datetime | None:
-    """The time before which messages are late once this backlog is read; None if an input is empty."""
-    clocks = activities.select(F.lit(0).alias("input"), F.least("event_time", "arrived_at").alias("clock")).union(
-        versions.select(F.lit(1), F.least("updated_at", "version_arrived_at"))
-    )
-    newest = [seconds for _, seconds in clocks.groupBy("input").agg(F.unix_seconds(F.max("clock"))).collect()]
-    return datetime.fromtimestamp(min(newest), UTC) - lateness if len(newest) == 2 else None
+    live = activities.stream()
+    messages = waiting.stream().union(conform(live.where(beyond(live, backlog["ends"])), waiting.schema))
+    in_force = valid_until("updated_at", horizon) >= cutover
+    pairs = pair_streams(messages, vehicles.stream(), salts, "inner", lateness, patience, in_force)
+    return runner.start(job, alert_messages(pairs), handle)
+
+
+def start_lossless_alerts(
+    runner: Runner,
+    activities: Source,
+    vehicles: Source,
+    target: Topic,
+    horizon: timedelta = HORIZON,
+    version_time: Column | str = "updated_at",
+) -> StreamingQuery:
+    """Publish the alerts of :func:`start_alerts`, each once, however late either of its messages comes.
+
+    A batch raises the pairs that it completes, by two plain joins: its activities with all versions,
+    and its versions with the earlier activities. So the alerts do not depend on batches or restarts.
+    Both histories are stored by ranges of time, of which a batch reads only those in its reach, and
+    Spark splits whichever vehicle is busy in that batch. Nothing is kept in the state store.
+    """
+    job, rule = "lossless_alerts", VersionRule(horizon, version_time, only_tracked=True)
+    old_moves = RangedTable(runner.spark, runner.folder(job, "activities"), _MOVES, ["event_time"])
+    old_versions = RangedTable(runner.spark, runner.folder(job, "versions"), EDITED_VERSIONS, ["updated_at"])
+    is_move, reach = F.col("event_time").isNotNull(), micros(horizon)
+
+    def completed(rows: DataFrame, moves: DataFrame, versions: DataFrame) -> DataFrame:
+        sides = [(moves, versions)]
+        if old_moves.exists():
+            time = F.coalesce("event_time", "updated_at")
+            stretches = rows.groupBy(is_move, time_bucket(time, max(horizon, HORIZON)))
+            spans = stretches.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).collect()
+            before_moves = [(first - reach, last) for of_moves, _, first, last in spans if of_moves]
+            after_edits = [(first, last + reach) for of_moves, _, first, last in spans if not of_moves]
+            sides = [
+                (moves, versions.union(old_versions.read_between(before_moves))),
+                (old_moves.read_between(after_edits), versions),
+            ]
+        return reduce(DataFrame.union, [pair_with_versions(*side, "inner", horizon) for side in sides])
+
+    def handle(batch: DataFrame, token: str) -> None:
+        with cached(batch) as rows:
+            moves = conform(rows.where(is_move), old_moves.schema)
+            versions = conform(rows.where(~is_move), old_versions.schema)
+            # A batch that has reached the history has been published, and would now be paired with itself.
+            if not old_moves.has(token):
+                target.publish(alert_messages(completed(rows, moves, versions)), token)
+            old_moves.append(moves, token)
+            old_versions.append(versions, token)
+
+    identified = conform(timed_activities(activities.stream()).dropna(subset=["vehicle_id"]), old_moves.schema)
+    return runner.start(job, identified.unionByName(rule.versions(vehicles.stream()), allowMissingColumns=True), handle)
 
 
 def alert_messages(pairs: DataFrame) -> DataFrame:
@@ -159,35 +218,34 @@ def start_version_pairs(
     horizon: timedelta = HORIZON,
     lateness: timedelta = LATENESS,
     hot_vehicles: Sequence[int] = (),
+    patience: timedelta | None = PATIENCE,
+    review_every: timedelta = REVIEW_EVERY,
 ) -> StreamingQuery:
     """Append matching pairs at once, and an unmatched activity when no version can still arrive.
 
-    After a restart, Spark releases unmatched activities only once each input has sent something new.
+    After a restart, Spark releases unmatched activities only once each input has advanced again.
     """
     job = "version_pairs"
-    hot_versions = runner.hot_keys(job, vehicles.read(), "id", decode=edited_versions)
-    pairs = pair_with_versions(
-        timed_activities(activities.stream()),
-        edited_versions(vehicles.stream()),
-        "left",
-        horizon,
-        lateness,
-        runner.hot_keys(job, activities.read(), "vehicle_id", hot_vehicles, timed_activities),
-        hot_versions,
-    )
+    salts = Salts(runner, job, activities, vehicles, VersionRule(horizon), review_every)
+    salts.review(hot_vehicles)
 
     def handle(batch: DataFrame, token: str) -> None:
-        # Merging reads the batch twice, and the join's state must be stepped only once.
-        with cached(batch) if hot_versions else nullcontext(batch) as joined:
-            output.append(merge_unmatched(joined, "version_seq"), token)
-
+        if salts.copies_activities:
+            # Merging reads the batch twice, and the join's state must be stepped only once.
+            with cached(batch) as joined:
+                output.append(merge_unmatched(joined, "version_seq"), token)
+        else:
+            output.append(batch, token)
+        salts.review_if_due()
+
+    pairs = pair_streams(activities.stream(), vehicles.stream(), salts, "left", lateness, patience)
     return runner.start(job, pairs.withColumnRenamed("seq", "activity_seq"), handle)
 
 
 def all_version_pairs(activities: Source, output: BatchFolder) -> DataFrame:
     """At the end of input: the appended rows, and the activities still waiting for a version."""
     written = output.read()
-    every = timed_activities(activities.read()).withColumnRenamed("seq", "activity_seq")
+    every = timed_activities(activities.snapshot()).withColumnRenamed("seq", "activity_seq")
     waiting = every.join(written, "activity_seq", "left_anti")
     return conform(written.unionByName(waiting, allowMissingColumns=True), output.schema)
 
@@ -230,7 +288,8 @@ def start_latest_version_alerts(
     )
     moves = timed_activities(activities.stream()).dropna(subset=["vehicle_id"])
     edits = (
-        edited_versions(vehicles.stream())
+        VersionRule(horizon)
+        .versions(vehicles.stream())
         .withColumnsRenamed({"version_seq": "seq", "version_arrived_at": "arrived_at"})
         .withColumnsRenamed({"id": "vehicle_id", "updated_at": "event_time"})
     )

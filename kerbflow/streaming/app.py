@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,8 @@ def run_app(spark: SparkSession, settings: Settings, drain: bool = False) -> Non
         if job in settings.jobs:
             source, target = settings.table(spark, table), settings.topic(spark, topic)
             rule, start = replace(capture, settle=settings.settle), settings.start_cursor(spark, table)
-            poller = Poller(spark, rule, source, target, runner.folder(job, "cursor"), start, settings.poll_rows)
+            progress, heartbeat = runner.folder(job, "cursor"), settings.heartbeat if rule.time_columns else None
+            poller = Poller(spark, rule, source, target, progress, start, settings.poll_rows, heartbeat)
             # Streams start after the first polls, so that they take the whole table as backlog.
             poller.catch_up()
             if not drain:
@@ -72,14 +74,19 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)
     rejects = partial(settings.rejects, spark)
     start_counts = counts.start_closing_hourly_counts if settings.close_hours else counts.start_hourly_counts
-    return {
-        "alerts": lambda: alerts.start_alerts(
-            runner,
-            source(schemas.ACTIVITY_TOPIC),
-            source(schemas.VEHICLE_TOPIC),
-            topic(schemas.ALERT_TOPIC),
+    start_alerts = alerts.start_lossless_alerts
+    if settings.alert_lateness_seconds is not None:
+        has_heartbeats = settings.heartbeat is not None and "capture_vehicles" in settings.jobs
+        start_alerts = partial(
+            alerts.start_alerts,
+            lateness=timedelta(seconds=settings.alert_lateness_seconds),
             hot_vehicles=settings.hot_vehicles,
             backfill_until=settings.backfill_alerts_until,
+            patience=None if has_heartbeats else alerts.PATIENCE,
+        )
+    return {
+        "alerts": lambda: start_alerts(
+            runner, source(schemas.ACTIVITY_TOPIC), source(schemas.VEHICLE_TOPIC), topic(schemas.ALERT_TOPIC)
         ),
         "hourly_counts": lambda: start_counts(
             runner, source(schemas.ACTIVITY_TOPIC), table("vehicles"), topic(schemas.HOURLY_COUNT_TOPIC)

@@ -54,8 +54,9 @@ def start_cooldown(
             totals = last_sent.join(candidates.groupBy("vehicle_id").count(), "vehicle_id")
             waits.upsert(totals.withColumn("suppressed", F.col("count") - F.col("position")), token)
 
-    stream = timed_activities(activities.stream()).drop("arrived_at", "activity_type")
-    return runner.start(job, stream, handle)
+    return runner.consume(
+        job, activities, lambda messages: timed_activities(messages).drop("arrived_at", "activity_type"), handle
+    )
 
 
 def space_out(candidates: DataFrame, waits: DataFrame, cooldown: timedelta) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbflow.functions.times import micros
 from kerbflow.operators.aggregates import category_counts, windowed_sums
 from kerbflow.operators.messages import to_messages
-from kerbflow.records.activities import decode_activities, is_entry, is_exit
+from kerbflow.records.activities import activity_clock, decode_activities, is_entry, is_exit
 from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.schemas import MOTOR_TYPES, VEHICLE_TYPES
 from kerbflow.session import cached
@@ -164,10 +164,13 @@ def start_sliding_traffic(
 
     Late messages count, unless ``lateness`` closes the windows and so bounds the state.
     """
-    moves = decode_activities(activities.stream()).dropna(subset=["parking_lot_id", "event_time"])
+    messages = activities.stream()
+    moves = decode_activities(messages).select("parking_lot_id", "activity_type", "event_time").dropna()
+    moves = moves.where(is_entry() | is_exit())
+    if lateness is not None:
+        moves = with_lateness(moves, "event_time", lateness, messages.select(activity_clock()))
     windows = (
-        _closing(moves.where(is_entry() | is_exit()), lateness)
-        .groupBy("parking_lot_id", F.window("event_time", length, step))
+        moves.groupBy("parking_lot_id", F.window("event_time", length, step))
         .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
         .withColumns(
             {
@@ -186,8 +189,4 @@ def start_serving(runner: Runner, counts: Source, keyspace: str, store: HashStor
     def handle(batch: DataFrame, token: str) -> None:
         write_hashes(batch, keyspace, store, token)
 
-    return runner.start(f"serve_{keyspace}", counts.stream(), handle)
-
-
-def _closing(activities: DataFrame, lateness: timedelta | None) -> DataFrame:
-    return activities if lateness is None else with_lateness(activities, "event_time", lateness, "arrived_at")
+    return runner.consume(f"serve_{keyspace}", counts, lambda messages: messages, handle)

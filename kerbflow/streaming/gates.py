@@ -61,8 +61,11 @@ def start_dedup(runner: Runner, activities: Source, output: BatchFolder) -> Stre
             output.append(new, token)
             seen.upsert(new, token)
 
-    identified = decode_activities(activities.stream()).dropna(subset=["activity_log_id"])
-    return runner.start(job, identified.select("activity_log_id", *_ACTIVITY_FIELDS), handle)
+    def prepare(messages: DataFrame) -> DataFrame:
+        identified = decode_activities(messages).dropna(subset=["activity_log_id"])
+        return identified.select("activity_log_id", *_ACTIVITY_FIELDS)
+
+    return runner.consume(job, activities, prepare, handle)
 
 
 def start_enrichment(runner: Runner, activities: Source, vehicles: Table, output: BatchFolder) -> StreamingQuery:
@@ -92,7 +95,9 @@ class Register:
 
 
 def start_register(runner: Runner, activities: Source, register: Register) -> StreamingQuery:
-    return runner.start("register", movements(decode_activities(activities.stream())), register.table.upsert)
+    return runner.consume(
+        "register", activities, lambda messages: movements(decode_activities(messages)), register.table.upsert
+    )
 
 
 def find_violations(moves: DataFrame, known: DataFrame) -> DataFrame:
@@ -132,8 +137,10 @@ def start_violations(runner: Runner, activities: Source, output: BatchFolder) ->
             output.append(find_violations(moves, last_moves.read(among=moves)), token)
             last_moves.upsert(moves, token)
 
-    stream = movements(decode_activities(activities.stream())).drop("arrived_at")
-    return runner.start(job, stream.withColumn("rank", F.bitwise_not("seq")), handle)
+    def prepare(messages: DataFrame) -> DataFrame:
+        return movements(decode_activities(messages)).drop("arrived_at").withColumn("rank", F.bitwise_not("seq"))
+
+    return runner.consume(job, activities, prepare, handle)
 
 
 def find_overstays(moves: DataFrame, limit: timedelta) -> DataFrame:

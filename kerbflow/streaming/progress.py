@@ -16,11 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
-    """Add it with ``spark.streams.addListener``.
-
-    Watch the state of the alerts: while no tracked vehicle changes, its watermark stands still and
-    every activity is kept.
-    """
+    """Add it with ``spark.streams.addListener``."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("%s started", event.name)

@@ -23,4 +23,4 @@ def vehicle_replica(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_replica(runner: Runner, changes: Source, replica: KeyedTable) -> StreamingQuery:
     """Insert new vehicles and update known ones. Capture sends no deletes, so none are applied."""
-    return runner.start("replica", vehicle_versions(changes.stream()), replica.upsert)
+    return runner.consume("replica", changes, vehicle_versions, replica.upsert)

@@ -12,10 +12,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from kerbflow.operators.skew import HotKeys, find_hot_keys, hashes_of
-from kerbflow.session import shuffle_partitions
-from kerbflow.sources.topics import Topic
+from kerbflow.session import cached
+from kerbflow.sources.partitions import LogClocks, is_partitioned
+from kerbflow.sources.topics import Source, Topic
 from kerbflow.storage import Storage
 
 # How far behind the newest event a message may be and still be taken into account.
@@ -49,26 +50,6 @@ class Runner:
         """Call ``action(token)`` unless it has already succeeded; a retry gets the same token."""
         self.remember(job, name, lambda: action(f"{name}-{self._job_id(job)}"))
 
-    def hot_keys(
-        self,
-        job: str,
-        backlog: DataFrame,
-        key: str,
-        expected: Sequence[int] = (),
-        decode: Callable[[DataFrame], DataFrame] = lambda sample: sample,
-    ) -> HotKeys:
-        """The keys that were hot in the ``backlog`` when the job first started, and the ``expected`` ones.
-
-        In a join of streams they decide where a row's state lives, so they hold for the job's whole life.
-        """
-
-        def find() -> list[tuple[int, int]]:
-            named = hashes_of(self.spark, [[F.lit(value).cast("long")] for value in expected])
-            found = find_hot_keys(backlog, [key], decode).pieces
-            return list({**dict.fromkeys(named, shuffle_partitions(self.spark)), **found}.items())
-
-        return HotKeys(dict(self.remember(job, f"hot_{key}", find)))
-
     def start(
         self, job: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -83,6 +64,31 @@ class Runner:
         )
         return self.resume(job, writer).queryName(f"{job}-{job_id}").start()
 
+    def consume(
+        self,
+        job: str,
+        source: Source,
+        prepare: Callable[[DataFrame], DataFrame],
+        handle: Callable[[DataFrame, str], None],
+    ) -> StreamingQuery:
+        """:meth:`start` for a job that relies on the order of arrival. ``prepare`` must keep no state.
+
+        The messages of a partitioned log first get a seq that compares across its partitions.
+        """
+        messages = source.stream()
+        if not is_partitioned(messages):
+            return self.start(job, prepare(messages), handle)
+        clocks = self.log_clocks(job)
+
+        def in_order(batch: DataFrame, token: str) -> None:
+            with cached(batch) as fetched:
+                handle(prepare(clocks.order(fetched, token)), token)
+
+        return self.start(job, messages, in_order)
+
+    def log_clocks(self, job: str) -> LogClocks:
+        return LogClocks(self.spark, self.folder(job, "clocks"))
+
     def write_topic(self, job: str, messages: DataFrame, topic: Topic, mode: str = "append") -> StreamingQuery:
         return self.start(job, messages, topic.publish, mode)
 
@@ -95,27 +101,23 @@ class Runner:
         return self.remember(job, "id", lambda: uuid.uuid4().hex)
 
 
-def with_lateness(
-    rows: DataFrame, time: str, delay: timedelta = LATENESS, arrival: str | None = None, keep: Column | None = None
-) -> DataFrame:
+def with_lateness(rows: DataFrame, time: str, delay: timedelta = LATENESS, clock: DataFrame | None = None) -> DataFrame:
     """Let Spark close windows and forget rows once ``time`` has moved more than ``delay`` past them.
 
-    With ``arrival``, a row's time counts only up to that column, so that one message dated months
-    ahead does not make all real ones late. The message itself is kept under its own time. With
-    ``keep``, only those rows pass, but all rows move the time on.
+    With a ``clock``, a stream of one timestamp column, time moves by that and not by the rows. A clock
+    can count a message only up to its arrival, so that one dated months ahead makes no other late,
+    and it can tick while no row comes. The rows keep their own times.
     """
     # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
     threshold = f"{delay // timedelta(milliseconds=1) + 1} milliseconds"
-    clock = time if arrival is None else "_clock"
-    clocked = rows if arrival is None else rows.withColumn(clock, F.least(time, arrival))
-    marked = clocked.withWatermark(clock, threshold)
-    if keep is not None:
-        # A filter is moved in front of the watermark unless it mentions the watermarked column.
-        marked = marked.where(keep | (F.col(clock) < F.timestamp_micros(F.lit(-(2**63)))))
-    if arrival is None:
-        return marked
-    # Spark knows a watermarked column by its metadata. The time is never behind the clock, so the mark holds for it.
-    return marked.withMetadata(time, marked.schema[clock].metadata).drop(clock)
+    if clock is None:
+        return rows.withWatermark(time, threshold)
+    # A union has the watermark of its first input, which here lets no tick through. That filter and the
+    # empty columns mention the time, because Spark moves any other filter in front of the watermark.
+    tick = F.col(time)
+    ticks = clock.toDF(time).withWatermark(time, threshold).where(tick < F.timestamp_micros(F.lit(-(2**63))))
+    empty = {field.name: F.get(F.array().cast(ArrayType(field.dataType)), F.second(tick)) for field in rows.schema}
+    return ticks.select(*[tick if name == time else value.alias(name) for name, value in empty.items()]).union(rows)
 
 
 def batch_seq() -> Column:

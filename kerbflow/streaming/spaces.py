@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,14 @@ from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.messages import route_messages, to_messages
 from kerbflow.operators.timeline import Timeline, last_known, max_before, previous
-from kerbflow.records.sensors import SPACE_FIELDS, decode_readings, lookup_sensors, timed_readings, to_update_rows
+from kerbflow.records.sensors import (
+    SPACE_FIELDS,
+    decode_readings,
+    lookup_sensors,
+    reading_clock,
+    timed_readings,
+    to_update_rows,
+)
 from kerbflow.schemas import FREE, MESSAGES, OCCUPIED, SENSOR_TOPIC, TABLES
 from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder
@@ -49,7 +58,7 @@ def start_routing(
         for name, target in targets.items():
             target.publish(batch.where(F.col("topic") == name), token)
 
-    return runner.start("routing", route_messages(devices.stream(), rules), handle)
+    return runner.consume("routing", devices, partial(route_messages, rules=rules), handle)
 
 
 def space_states(messages: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -65,13 +74,13 @@ def start_space_states(runner: Runner, readings: Source, sensors: Table, target:
     def handle(batch: DataFrame, token: str) -> None:
         target.publish(space_states(batch, sensors.read()), token)
 
-    return runner.start("space_states", readings.stream().select("seq", "msg_value"), handle)
+    return runner.consume("space_states", readings, lambda messages: messages.select("seq", "msg_value"), handle)
 
 
 def start_space_envelopes(runner: Runner, states: Source, target: Topic, rejects: BatchFolder) -> StreamingQuery:
     """Wrap each state's key and value in a schema envelope, and set aside those that cannot be."""
     reason = F.when(F.col("key").isNull(), "bad_key").when(F.col("value").isNull(), "bad_value")
-    wrapped = states.stream().withColumns({"key": wrap_key("msg_key"), "value": wrap_value("msg_value")})
+    wrapped = {"key": wrap_key("msg_key"), "value": wrap_value("msg_value")}
 
     def handle(batch: DataFrame, token: str) -> None:
         with cached(batch.withColumn("reason", reason)) as rows:
@@ -79,7 +88,7 @@ def start_space_envelopes(runner: Runner, states: Source, target: Topic, rejects
             target.publish(valid.withColumns({"msg_key": F.col("key"), "msg_value": F.col("value")}), token)
             rejects.append(rows.where(F.col("reason").isNotNull()), token)
 
-    return runner.start("space_envelopes", wrapped, handle)
+    return runner.consume("space_envelopes", states, lambda messages: messages.withColumns(wrapped), handle)
 
 
 def space_table(spark: SparkSession, path: str, by_event_time: bool = False) -> KeyedTable:
@@ -89,8 +98,9 @@ def space_table(spark: SparkSession, path: str, by_event_time: bool = False) ->
 
 
 def load_spaces(table: KeyedTable, parking_spaces: DataFrame) -> KeyedTable:
-    """Fill a new :func:`space_table`. The rows get no seq, which ranks below every message's."""
-    table.replace(parking_spaces.withColumn("seq", F.lit(None)), "load")
+    """Fill a new table of spaces. The rows get no place in the log, which ranks below every message's."""
+    unset = [name for name in table.schema.names if name not in parking_spaces.columns]
+    table.replace(parking_spaces.withColumns(dict.fromkeys(unset, F.lit(None))), "load")
     return table
 
 
@@ -101,13 +111,47 @@ def start_space_updates(
     target.require()
 
     def handle(batch: DataFrame, token: str) -> None:
-        invalid = F.col("reason").isNotNull()
-        raw_if_invalid = {name: F.when(invalid, F.col(name)) for name in ("msg_key", "msg_value")}
-        with cached(batch.withColumns(raw_if_invalid)) as rows:
-            rejects.append(rows.where(invalid), token)
-            target.update(rows.where(~invalid).select("id", *SPACE_FIELDS, "seq"), token)
+        with _without_rejects(batch, rejects, token) as valid:
+            target.update(valid.select("id", *SPACE_FIELDS, "seq"), token)
+
+    return runner.consume("space_updates", envelopes, to_update_rows, handle)
+
+
+def sourced_space_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored parking spaces table whose rows name the record that set them. The greatest log time wins."""
+    schema = f"{TABLES['parking_spaces']}, source_partition int, source_offset long, log_time timestamp"
+    return KeyedTable(spark, path, schema, ["id"], ["log_time", "source_partition", "source_offset"])
+
+
+def start_reading_updates(
+    runner: Runner, readings: Source, sensors: Table, table: KeyedTable, rejects: BatchFolder
+) -> StreamingQuery:
+    """Apply a partitioned sensor topic straight to a :func:`sourced_space_table`, and set invalid readings aside.
+
+    The two sensors of a space may write to different partitions. As the table keeps each row's log
+    time, a partition that is read late overwrites no later update, whatever the batches are.
+    """
+    table.require()
+
+    def prepare(messages: DataFrame) -> DataFrame:
+        renames = {"partition": "source_partition", "offset": "source_offset", "created_at": "updated_at"}
+        return decode_readings(messages).withColumnsRenamed(renames).withColumn("reason", F.col("fault.reason"))
+
+    def handle(batch: DataFrame, token: str) -> None:
+        with _without_rejects(batch, rejects, token) as valid:
+            located = lookup_sensors(valid, sensors.read().dropna(subset=["parking_space_id"]))
+            table.update(located.select(F.col("parking_space_id").alias("id"), *SPACE_FIELDS, *table.order), token)
 
-    return runner.start("space_updates", to_update_rows(envelopes.stream()), handle)
+    return runner.consume("reading_updates", readings, prepare, handle)
+
+
+@contextmanager
+def _without_rejects(batch: DataFrame, rejects: BatchFolder, token: str) -> Iterator[DataFrame]:
+    """Store the messages that have a ``reason``, and give the others, which are cached without their text."""
+    invalid = F.col("reason").isNotNull()
+    with cached(batch.withColumns({name: F.when(invalid, F.col(name)) for name in ("msg_key", "msg_value")})) as rows:
+        rejects.append(rows.where(invalid), token)
+        yield rows.where(~invalid)
 
 
 def state_changes(updates: DataFrame, known: DataFrame) -> DataFrame:
@@ -136,9 +180,11 @@ def start_state_changes(runner: Runner, readings: Source, sensors: Table, output
             output.append(state_changes(updates, last_states.read(among=updates)), token)
             last_states.upsert(updates, token)
 
-    stated = decode_readings(readings.stream()).dropna(subset=["state"])
-    stream = stated.select("seq", "sensor_id", "state", "vehicle_id", F.col("created_text").alias("updated_at"))
-    return runner.start(job, stream, handle)
+    def prepare(messages: DataFrame) -> DataFrame:
+        stated = decode_readings(messages).dropna(subset=["state"])
+        return stated.select("seq", "sensor_id", "state", "vehicle_id", F.col("created_text").alias("updated_at"))
+
+    return runner.consume(job, readings, prepare, handle)
 
 
 def count_spaces(parking_spaces: DataFrame, reported: DataFrame) -> DataFrame:
@@ -172,10 +218,12 @@ def start_availability(
             with cached(every.join(lots, "parking_lot_id", "left_semi")) as touched:
                 table.upsert(count_spaces(touched, reported.read(among=touched)), token)
 
+    def prepare(messages: DataFrame) -> DataFrame:
+        return timed_readings(messages).dropna(subset=["state"]).select("seq", "sensor_id", "state")
+
     if not table.exists():
         table.replace(count_spaces(parking_spaces.read(), reported.read()), "load")
-    valid = timed_readings(readings.stream()).dropna(subset=["state"])
-    return runner.start(job, valid.select("seq", "sensor_id", "state"), handle)
+    return runner.consume(job, readings, prepare, handle)
 
 
 def find_bursts(readings: DataFrame, gap: timedelta, min_messages: int) -> DataFrame:
@@ -250,9 +298,10 @@ def start_closing_bursts(
     lateness: timedelta = LATENESS,
 ) -> StreamingQuery:
     """Store a burst once it has been over for ``lateness``, and then forget it."""
-    timed = timed_readings(readings.stream()).select("sensor_id", "state", "created_at", "arrived_at")
-    closing = find_bursts(with_lateness(timed, "created_at", lateness, "arrived_at"), gap, min_messages)
-    return runner.start("closing_bursts", closing, table.upsert)
+    messages = readings.stream()
+    timed = timed_readings(messages).select("sensor_id", "state", "created_at")
+    closing = with_lateness(timed, "created_at", lateness, messages.select(reading_clock()))
+    return runner.start("closing_bursts", find_bursts(closing, gap, min_messages), table.upsert)
 
 
 def _run_totals() -> list[Column]:

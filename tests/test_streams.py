@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import json
 import logging
-from contextlib import contextmanager
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +24,7 @@ from kerbflow.sinks.batches import MustStayEmpty
 from kerbflow.sources.topics import ArchivedLog, replay
 from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
-from tests.helpers import EPOCH, Feed, activity, at, frame, reading, rows, version, write_tables
+from tests.helpers import EPOCH, Feed, activity, at, finish, frame, reading, rows, running, version, write_tables
 
 
 class Rows:
@@ -61,27 +61,15 @@ def vehicle(id: int, kind: str = "car") -> tuple:
     return id, f"P-{id}", kind, at(), at(), True, 1
 
 
-def finish(started):
-    query, *rest = started if isinstance(started, tuple) else (started,)
-    query.awaitTermination()
-    return rest[0] if rest else query
-
-
-@contextmanager
-def running(work: Work, start, *arguments):
-    query = start(replace(work.runner, interval="0 seconds"), *arguments)
-    try:
-        yield query
-    finally:
-        query.stop()
-
-
 def published(topic) -> list[dict]:
     """What each batch sent to a topic of counts, as hour -> cars."""
-    batches = [topic.spark.read.parquet(f"{topic.batches.folder.path}/{name}") for name in topic.batches.folder.names()]
-    messages = [rows(batch, "msg_key", "msg_value") for batch in batches]
-    sent = [{key[11:13]: json.loads(value)["car"] for key, value in batch} for batch in messages]
-    return [batch for batch in sent if batch]
+    batches = groupby(rows(topic.read(), "arrived_at", "msg_key", "msg_value"), key=itemgetter(0))
+    return [{key[11:13]: json.loads(value)["car"] for _, key, value in batch} for _, batch in batches]
+
+
+def salt_widths(work: Work, job: str) -> list[tuple[str, int]]:
+    steps = work.spark.read.parquet(work.runner.folder(job, "salts"), recursiveFileLookup=True)
+    return rows(steps.where("id is null"), "side", "width")
 
 
 def test_alerts_allow_a_minute_of_lateness_and_forget_what_cannot_match(work, moves, edits):
@@ -205,7 +193,7 @@ def test_a_vehicle_with_many_versions_is_spread_and_its_unmatched_activity_appea
     edits.send(*[version(1, at(days=day)) for day in range(60)])
     moves.send(activity(10, "in", 1, at(days=-1)), activity(11, "in", 1, at()), activity(12, "in", 2, at(days=70)))
     finish(alerts.start_version_pairs(work.runner, moves, edits, output))
-    assert [pieces > 1 for _, pieces in work.runner.remember("version_pairs", "hot_id", list)] == [True]
+    assert [(side, width > 1) for side, width in salt_widths(work, "version_pairs")] == [("versions", True)]
     assert rows(output.read(), "activity_log_id", "version_seq") == [(10, None), (11, 1)]
 
 
@@ -450,4 +438,4 @@ def test_alerts_can_count_from_creation_and_spread_a_vehicle_known_to_be_busy(wo
     options = {"version_time": F.coalesce("updated_at", "created_at"), "hot_vehicles": [1]}
     finish(alerts.start_alerts(work.runner, moves, edits, topic, **options))
     assert sorted(int(key) for (key,) in rows(topic.read(), "msg_key")) == list(range(31))
-    assert [pieces for _, pieces in work.runner.remember("alerts", "hot_vehicle_id", list)] == [2]
+    assert salt_widths(work, "alerts") == [("activities", 2)]
