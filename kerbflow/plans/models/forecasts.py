@@ -23,6 +23,12 @@ FORECAST_START = datetime(2025, 3, 24, tzinfo=UTC)
 _HOUR, _WEEK = timedelta(hours=1), timedelta(weeks=1)
 _WEEK_HOURS = _WEEK // _HOUR
 
+# Weeks of demand count alike up to this age. Older ones lose half their weight every few weeks.
+_FULL_WEIGHT_WEEKS = 26
+_WEEKLY_FADE = 0.5 ** (1 / 4)
+# A lot has opened by the day on which this share of its weighted entries is reached.
+_OPENING_SHARE = 0.005
+
 # After this long, a space's last known state has lost all but 1/e of its weight.
 _PERSISTENCE = timedelta(hours=5)
 
@@ -30,8 +36,8 @@ _PERSISTENCE = timedelta(hours=5)
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
     """Forecast each lot's entries for the 168 hours from ``start``, beside the actual ones so far.
 
-    All history counts. A week in which a lot had no entry at all is taken as one in which it was
-    closed, so that a row with a wrong year does not add years without demand.
+    All history counts, weighted by its age, and every week since a lot opened counts even if it had
+    no entry. A row with a wrong year weighs too little to move the opening, so it adds no empty years.
     """
     hour = floor_div(micros_between(F.lit(start), "logged_at"), micros(_HOUR))
     hours = materialize(
@@ -40,12 +46,15 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime =
         .groupBy("parking_lot_id", hour.alias("hour"))
         .count()
     )
-    hour, slot, first = F.col("hour"), F.col("slot"), F.col("first_hour")
-    seen, actual = (F.sum(F.when(when, F.col("count")).otherwise(0)) for when in (hour < 0, hour >= 0))
-    open_weeks = (
+    hour, slot, count = F.col("hour"), F.col("slot"), F.col("count")
+    weighted, lot = count * _week_weight(-floor_div(hour, _WEEK_HOURS)), Window.partitionBy("parking_lot_id")
+    seen, actual = F.sum(F.when(hour < 0, weighted).otherwise(0)), F.sum(F.when(hour >= 0, count).otherwise(0))
+    openings = (
         hours.where(hour < 0)
+        .withColumn("is_open", F.sum(weighted).over(lot.orderBy(hour)) >= _OPENING_SHARE * F.sum(weighted).over(lot))
+        .where("is_open")
         .groupBy("parking_lot_id")
-        .agg(F.min(hour).alias("first_hour"), F.count_distinct(floor_div(hour, _WEEK_HOURS)).alias("weeks"))
+        .agg(F.min(hour - F.pmod(hour, 24)).alias("opening"))
     )
     counted = (
         hours.groupBy("parking_lot_id", F.pmod(hour, _WEEK_HOURS).alias("slot"))
@@ -54,23 +63,20 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime =
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("by_slot"))
     )
     counts = F.try_element_at("by_slot", slot)
-    # In a lot's first week, the days before it opened are not days without demand.
-    not_yet_open = slot < F.pmod(first - F.pmod(first, 24), _WEEK_HOURS)
     week = (
-        counted.join(open_weeks, "parking_lot_id")
+        counted.join(openings, "parking_lot_id")
         .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_WEEK_HOURS - 1))))
         .select(
             "parking_lot_id",
             _after(start, slot, _HOUR).alias("hour_start"),
             F.coalesce(counts["seen"], F.lit(0)).alias("seen"),
-            (F.col("weeks") - not_yet_open.cast("int")).alias("times"),
+            _weight_of_last(floor_div(slot - F.col("opening"), _WEEK_HOURS)).alias("times"),
             F.coalesce(counts["actual"], F.lit(0)).alias("actual"),
         )
     )
-    lot, time_of_day = F.col("parking_lot_id"), F.hour("hour_start")
-    overall = _pooled(F.lit(0.0), 1, Window.partitionBy(lot))
-    at_that_hour = _pooled(overall, 1, Window.partitionBy(lot, time_of_day))
-    on_such_days = _pooled(at_that_hour, 2, Window.partitionBy(lot, time_of_day, is_weekend("hour_start")))
+    time_of_day = ["parking_lot_id", F.hour("hour_start")]
+    at_that_hour = _pooled(_pooled(F.lit(0.0), 1, lot), 1, Window.partitionBy(*time_of_day))
+    on_such_days = _pooled(at_that_hour, 2, Window.partitionBy(*time_of_day, is_weekend("hour_start")))
     forecast = _shrunk(F.col("seen"), F.col("times"), on_such_days, 16)
     return week.select("parking_lot_id", "hour_start", forecast.alias("forecast"), "actual")
 
@@ -83,8 +89,7 @@ def space_occupancy_forecast(
 ) -> DataFrame:
     """Forecast the chance that each space is occupied at every ``step`` of the week from ``start``.
 
-    All history counts. A reading is evidence until the next one, but for a week at most: a sensor
-    that is silent for longer says nothing about its space.
+    All history counts, and a reading is evidence until the next one, however long that takes.
     """
     data = Data(spark, data_dir)
     steps = _WEEK // step
@@ -104,7 +109,10 @@ def space_occupancy_forecast(
     space = Window.partitionBy("parking_space_id")
     until = F.lead("since", 1, steps).over(space.orderBy("since"))
     past, occupied, since = F.col("number") < 0, F.col("occupied"), F.col("since")
-    observed = _numbers(since, F.least("until", since + steps, F.lit(0)))
+    # A reading gives one row for each step of its first week, which stands for that step in all its weeks.
+    seen_until = F.least("until", F.lit(0))
+    observed = _numbers(since, F.least(seen_until, since + steps))
+    weeks = F.when(past, -floor_div(F.col("number") - seen_until, steps)).otherwise(0)
     to_forecast = _numbers(F.greatest(since, F.lit(0)), F.col("until"))
     week = (
         grid.withColumns({"until": until, "last_known": F.max("known").over(space)["occupied"]})
@@ -112,8 +120,8 @@ def space_occupancy_forecast(
         .withColumn("number", F.explode(F.concat(observed, to_forecast)))
         .groupBy("parking_space_id", "last_known", F.pmod("number", steps).alias("slot"))
         .agg(
-            F.count_if(past & occupied).alias("seen"),
-            F.count_if(past).alias("times"),
+            F.sum(weeks * occupied.cast("int")).alias("seen"),
+            F.sum(weeks).alias("times"),
             F.bool_or(~past & occupied).alias("occupied"),
         )
         .withColumn("forecast_at", _after(start, F.col("slot"), step))
@@ -127,6 +135,15 @@ def space_occupancy_forecast(
     return week.select("parking_space_id", "forecast_at", probability.alias("probability"), "occupied")
 
 
+def _week_weight(weeks_ago: Column) -> Column:
+    return F.pow(_WEEKLY_FADE, F.greatest(weeks_ago - _FULL_WEIGHT_WEEKS, F.lit(0)))
+
+
+def _weight_of_last(weeks: Column) -> Column:
+    """The sum of :func:`_week_weight` from 1 to ``weeks``."""
+    return F.least(weeks, F.lit(_FULL_WEIGHT_WEEKS)) + (1 - _week_weight(weeks)) * _WEEKLY_FADE / (1 - _WEEKLY_FADE)
+
+
 def _numbers(first: Column, end: Column) -> Column:
     return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
 

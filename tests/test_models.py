@@ -277,3 +277,30 @@ def test_a_stray_row_from_the_future_changes_no_repair(spark, tmp_path):
     assert rows(repair_missing_gate_events(spark, data)) == []
     closed = repair_missing_gate_events(spark, data, as_of=at(days=8), unread_vehicle=2)
     assert rows(closed, "vehicle_id") == [(id,) for id in range(3, 22)]
+
+
+def test_quiet_weeks_count_as_no_demand_and_a_wrong_year_adds_none(spark, tmp_path):
+    weeks_ago = {1: [20] * 10, 2: [*range(1, 21)] * 10, 3: [*range(1, 5)] * 10, 4: [*range(1, 5)] * 10 + [54, 2800]}
+    entries = [(lot, FORECAST_START - timedelta(weeks=week)) for lot, weeks in weeks_ago.items() for week in weeks]
+    data = write_tables(tmp_path, activity_logs=[(id, "in", 2, time, lot) for id, (lot, time) in enumerate(entries)])
+    weekly = dict(rows(hourly_demand_forecast(spark, str(data)).groupBy("parking_lot_id").sum("forecast")))
+    assert weekly == pytest.approx({1: 0.5, 2: 10, 3: 10, 4: 10}, rel=0.1)
+    assert weekly[4] == pytest.approx(weekly[3], abs=0.01)
+
+
+def test_a_reading_is_evidence_until_the_next_however_long_that_takes(spark, tmp_path):
+    states = [("in", FORECAST_START - timedelta(weeks=1000)), ("out", FORECAST_START - timedelta(weeks=100))]
+    messages = [(seq, time, None, reading("a", state, time)) for seq, (state, time) in enumerate(states)]
+    data = write_tables(tmp_path, sensors=[("a", 7, True, None)], sensor_messages=messages)
+    forecasts = rows(space_occupancy_forecast(spark, str(data)), "forecast_at", "probability")
+    assert forecasts[-1][1] == pytest.approx(0.9, abs=0.001)
+
+
+@pytest.mark.parametrize("history", [100, 1500])
+def test_the_end_of_the_log_does_not_depend_on_the_length_of_its_history(spark, tmp_path, history):
+    """A silent day is followed by ten normal ones, on the first of which a vehicle's exit is missed."""
+    days = [*range(-history, 0), *range(1, 11)]
+    moves = [(kind, 2, at(days=day, hours=hour)) for day in days for hour, kind in enumerate(("in", "out"))]
+    moves += [("in", 3, at(days=1)), ("in", 4, at(days=9)), ("in", 5, at(days=90))]
+    data = write_tables(tmp_path, activity_logs=[(id, *move, 1) for id, move in enumerate(moves)])
+    assert rows(repair_missing_gate_events(spark, str(data)), "vehicle_id") == [(3,)]
