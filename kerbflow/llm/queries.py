@@ -1,13 +1,18 @@
-"""Each corpus operator as a job ``(spark, data_dir)`` over ``documents.parquet``, with production settings."""
+"""Each corpus operator as a job ``(spark, data_dir)`` over its whole table, with production settings."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm import (
     bpe,
+    chat_layouts,
+    chat_templates,
     decontamination,
+    fill_in_middle,
     language,
     licenses,
     lines,
@@ -16,9 +21,11 @@ from kerbflow.llm import (
     sharding,
     simhash,
     token_shards,
+    vector_codes,
 )
 from kerbflow.llm.runtime import prepare
-from kerbflow.session import new_folder
+from kerbflow.llm.text import let
+from kerbflow.session import materialize, new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -142,5 +149,60 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each vector of ``embeddings.parquet`` to 16 bytes; gives its error, its label's, and a model digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.train_codebooks(vectors)
+    # Wrapped in a struct, null labels join like any other.
+    label = F.struct("row.label").alias("label")
+    coded = materialize(vector_codes.encode_vectors(vectors, books).select("row.vec_id", label, "code", "error"))
+    by_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    spelled = ",".join(map(str, books.entries.ravel())) if books else ""
+    digest = F.lit(hashlib.sha256(spelled.encode()).hexdigest()).alias("codebooks_sha256")
+    in_hex = F.lower(F.hex("code")).alias("code")
+    return coded.join(by_label, "label").select("vec_id", in_hex, "error", "label_error", digest)
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-middle; gives its cuts, and digests of the result and of its undoing."""
+    rearranged = fill_in_middle.rearrange(read_table(spark, data_dir))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return rearranged.withColumns(digests).drop("output")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each conversation of ``conversations.parquet`` as a training text with its loss mask."""
+    return chat_templates.format_conversations(_turn_records(read_table(spark, data_dir, "conversations")))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format ``turns (conv_id, turn, role, text)``, and digest what is read back: all turns, and the masked text.
+
+    A SHA-256 cannot be put together from parts, so here each conversation is formatted as one.
+    """
+    template, formatted = chat_templates.Template(), F.col("formatted")
+
+    def of_turns(read: Column) -> Column:
+        lines = F.transform(read, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+        return F.struct(_count(read).alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"))
+
+    def of_loss(text: Column) -> Column:
+        return F.struct(F.length(text).cast("long").alias("loss_chars"), F.sha2(text, 256).alias("loss_sha256"))
+
+    digested = chat_templates.format_conversations(_turn_records(turns), template, positions_per_part=None).select(
+        "conv_id",
+        let(template.read_turns(formatted), of_turns).alias("turns"),
+        let(F.array_join(template.masked_texts(formatted, F.col("loss_spans")), ""), of_loss).alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    return digested.select("conv_id", "turns.*", "loss.*", "formatted_chars")
+
+
+def _turn_records(turns: DataFrame) -> DataFrame:
+    record = F.struct("role", "text").alias("record")
+    return chat_layouts.canonical_turns(turns.select("conv_id", F.col("turn").alias("position"), record))
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")

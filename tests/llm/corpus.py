@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple]:
 
 
 def rows_of(texts: Iterable[str | None]) -> list[tuple]:
-    return [(number, text, "en", "a", text and len(text)) for number, text in enumerate(texts)]
+    return [(number, text, "en", "a", None if text is None else len(text)) for number, text in enumerate(texts)]
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
