@@ -1,16 +1,23 @@
-"""Taking over a deployment, recovering messages and erasing vehicles. All rows are made up, some broken."""
+"""Taking over a deployment, recovering messages, erasing vehicles and expiring history.
+
+All rows are made up, some broken.
+"""
 
 from __future__ import annotations
 
 import json
 import shutil
 
-from kerbflow.plans.folders import Work
+import pytest
+
+from kerbflow.plans.folders import Data, Work
+from kerbflow.plans.sensors.retention import SUMMARIES, expire_sensor_history, sensor_archive
 from kerbflow.plans.streams.app import take_over_deployment
 from kerbflow.plans.streams.landing import recover_activity_messages
 from kerbflow.plans.vehicles.erasure import erase_deleted_vehicles
 from kerbflow.schemas import ACTIVITY_TOPIC, MESSAGES, VEHICLE_TOPIC
-from tests.helpers import activity, at, ms, rows, time_text, version, write_tables
+from kerbflow.sinks.retention import ExpiringArchive
+from tests.helpers import activity, at, ms, reading, rows, time_text, version, write_tables
 
 
 def log(*values: str | dict | None) -> list[tuple]:
@@ -37,7 +44,7 @@ def test_a_takeover_republishes_nothing_and_then_follows_its_own_cursors(spark,
     for _ in range(2):
         assert rows(take_over_deployment(spark, str(data), work.folder, poll_rows=1)) == [(at(), 4, 0, 0, 4)]
         assert [work.topic(name).read().count() for name in (ACTIVITY_TOPIC, VEHICLE_TOPIC)] == [4, 1]
-    assert len(work.topic(ACTIVITY_TOPIC).batches.folder.names()) == 3
+    assert work.topic(ACTIVITY_TOPIC).batches.batch_count() == 3
 
 
 def test_lost_movements_are_replayed_once_and_the_rest_is_quarantined(spark, tmp_path):
@@ -110,3 +117,42 @@ def test_an_erasure_leaves_no_trace_gives_receipts_and_finishes_as_it_began(spar
     shutil.rmtree(work / "erased/space_envelopes.parquet")
     write_tables(data, part=1, vehicles=[vehicle(2)])
     assert rows(erase_deleted_vehicles(spark, str(data), str(work))) == expected
+
+
+def sensor_log(days: dict[int, list[str | None]], first_seq: int = 0) -> list[tuple]:
+    arrivals = [(at(days=day), None, value) for day, values in days.items() for value in values]
+    return [(seq, *arrival) for seq, arrival in enumerate(arrivals, first_seq)]
+
+
+def test_expired_messages_leave_the_files_and_kept_days_stay_untouched(spark, tmp_path):
+    came, left = reading("a", "in", at()), reading("a", "out", at())
+    data = write_tables(tmp_path / "data", sensor_messages=sensor_log({0: [came, "{", left, None], 1: [came]}))
+    archive, stored = sensor_archive(spark, str(tmp_path / "archive")), tmp_path / "archive/messages"
+    archive.add(Data(spark, str(data)).read("sensor_messages"))
+    kept = {path: path.stat().st_mtime_ns for path in stored.glob("*/arrival_date=2025-03-04/*.parquet")}
+    for _ in range(2):
+        archive.expire(at(days=31).date())
+        assert rows(archive.summaries().drop("arrival_date")) == [(2, "a", 2, 1, 1, left), (3, None, 2, 0, 0, None)]
+        assert {path: path.stat().st_mtime_ns for path in stored.rglob("*.parquet")} == kept
+    assert rows(archive.messages(), "seq", "msg_value") == [(4, came)]
+
+
+def test_no_message_is_removed_if_its_summaries_do_not_add_up(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sensor_messages=sensor_log({0: [reading("a", "in", at()), "{"]}))
+    sound = sensor_archive(spark, str(tmp_path / "archive"))
+    lossy = ExpiringArchive(spark, str(tmp_path / "archive"), lambda rows: sound.summarise(rows).dropna(), SUMMARIES)
+    lossy.add(Data(spark, str(data)).read("sensor_messages"))
+    with pytest.raises(ValueError, match="off by -1"):
+        lossy.expire(at(days=99).date())
+    assert (sound.messages().count(), sound.summaries().count()) == (2, 0)
+
+
+def test_a_later_run_archives_what_is_new_and_only_names_the_folders_of_the_first(spark, tmp_path):
+    value, work = reading("a", "in", at()), str(tmp_path / "work")
+    data = write_tables(tmp_path / "data", sensor_messages=sensor_log({0: [value], 1: [value]}))
+    expire_sensor_history(spark, str(data), work, [at(days=3).date()], keep_days=2)
+    write_tables(data, part=1, sensor_messages=sensor_log({0: [value], 2: [value]}, first_seq=2))
+    later = expire_sensor_history(spark, str(data), work, [at(days=4).date()], keep_days=2)
+    assert rows(later, "last_seq", "tier", "messages") == [(1, "summary", 1), (2, "summary", 2), (3, "raw", 1)]
+    (overdue,) = sensor_archive(spark, f"{work}/sensor_archive").overdue_folders()
+    assert rows(spark.read.parquet(overdue.path), "seq") == [(1,)]
