@@ -47,8 +47,8 @@ def bucket_links(members: DataFrame, verifier: Verifier, block: int) -> DataFram
     """``src, dst``: links that connect all verified pairs among ``members (bucket, item, size, ...)``.
 
     A bucket of more than ``block`` members is dealt into blocks, and each two blocks meet in a cell
-    of their own. So no task holds much more than two blocks of a bucket, and no pair is missed. A
-    null ``size`` stands for a small bucket.
+    of their own. So no task holds much more than two blocks of a bucket, and no pair is missed. The
+    pairs inside a block are compared in one of its cells only. A null ``size`` stands for a small bucket.
     """
     blocks = F.ceil(F.coalesce("size", F.lit(1)) / block)
     own = F.pmod(F.xxhash64("item"), blocks)
@@ -57,13 +57,14 @@ def bucket_links(members: DataFrame, verifier: Verifier, block: int) -> DataFram
         members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .where((other != own) | (blocks == 1))
         .withColumn("cell", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+        .withColumn("side", F.when(other == (own + 1) % blocks, 0).when(own < other, 1).otherwise(2).cast("byte"))
         .drop("size", "other")
     )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "cell"):
             items = rows["item"].combine_chunks().dictionary_encode()
-            roots = _forest(rows["cell"].to_numpy(), items.indices.to_numpy(), verifier(rows))
+            roots = _forest(rows["cell"].to_numpy(), rows["side"].to_numpy(), items.indices.to_numpy(), verifier(rows))
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.record_batch({"src": items.dictionary.take(linked), "dst": items.dictionary.take(roots[linked])})
 
@@ -87,17 +88,21 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield rest
 
 
-def _forest(cells: np.ndarray, items: np.ndarray, links: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def _forest(
+    cells: np.ndarray, sides: np.ndarray, items: np.ndarray, links: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
     """The root of each item, after every row has been tested against the later rows of its cell.
 
     All cells advance together, one distance between rows at a time. Items that are already
-    connected are not tested again, so a crowd of near copies costs few tests.
+    connected are not tested again, so a crowd of near copies costs few tests. Neither are two rows
+    of side 1, or of side 2, which meet in another cell.
     """
     roots = np.arange(items.max() + 1)
     ends = np.searchsorted(cells, cells, side="right")
     rows, distance = np.arange(len(cells)), 1
     while len(rows := rows[rows + distance < ends[rows]]):
         left = rows[roots[items[rows]] != roots[items[rows + distance]]]
+        left = left[sides[left] & sides[left + distance] == 0]
         left = left[links(left, left + distance)]
         roots = _merged(roots, items[left], items[left + distance])
         distance += 1

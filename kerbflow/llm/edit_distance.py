@@ -4,7 +4,20 @@ from __future__ import annotations
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and replacements of code points turn one into the other.
+    """Whether at most ``limit`` insertions, deletions and replacements of code points turn one into the other."""
+    return _banded_distance(first, second, limit) is not None
+
+
+def count_edits(first: str, second: str) -> int:
+    """The edit distance, from bands that double in width until one holds it."""
+    limit = 2
+    while (distance := _banded_distance(first, second, limit)) is None:
+        limit *= 2
+    return distance
+
+
+def _banded_distance(first: str, second: str, limit: int) -> int | None:
+    """The edit distance, or None if it is above ``limit``.
 
     Only the ``2 * limit + 1`` diagonals around the main one can matter. Their vertical differences
     are the bits of two words, which slide down one row per column, so a column takes a constant
@@ -14,10 +27,10 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         first, second = second, first
     distance = len(first) - len(second)
     if distance > limit:
-        return False
-    start = _common_prefix(first, second)
+        return None
+    start = common_prefix(first, second)
     first, second = first[start:], second[start:]
-    end = _common_prefix(first[::-1], second[::-1])
+    end = common_prefix(first[::-1], second[::-1])
     rows, columns = first[: len(first) - end], second[: len(second) - end]
 
     # In column j, bit b stands for row j + b - limit. Rows above the first fall as they near it.
@@ -35,14 +48,14 @@ def within_edits(first: str, second: str, limit: int) -> bool:
         if not same & final:
             distance += 1
             if distance > limit:
-                return False
+                return None
         grows, shrinks = falling | ~(same | rising), same & rising
         same >>= 1
         rising, falling = (shrinks | ~(same | grows)) & band, same & grows
-    return True
+    return distance
 
 
-def _common_prefix(first: str, second: str) -> int:
+def common_prefix(first: str, second: str) -> int:
     low, high = 0, min(len(first), len(second))
     while low < high:
         middle = (low + high + 1) // 2

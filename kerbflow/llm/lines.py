@@ -1,57 +1,53 @@
-"""Line deduplication by a segment-partition edit join (Pass-Join: Li, Deng, Wang and Feng, 2011).
+"""Line deduplication by a segment-partition edit join.
 
-A line is cut into one more segment than the edits allowed, so a near copy holds one of them
-unchanged, and close to where it was. Segments are indexed by the length of their line, and each
-line probes the lengths and places that such a segment can have. Lines that meet are verified.
+Lines meet in the buckets of :mod:`kerbflow.llm.segments`, and are verified by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from kerbflow.llm.buckets import bucket_links, shared_buckets
-from kerbflow.llm.edit_distance import within_edits
+from kerbflow.llm.edit_distance import count_edits, within_edits
 from kerbflow.llm.runtime import map_values
+from kerbflow.llm.segments import MAX_EDITS, as_entries, segment_buckets, thin_out
 from kerbflow.llm.text import document_key, let, positions
 from kerbflow.operators.graphs import connected_components
 from kerbflow.session import materialize
 
-# Lines share an index, and the places of their segments, with others of about the same length.
-_LENGTHS_PER_INDEX = 8
 _HISTOGRAM_BINS = 32
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32, block: int = 512) -> DataFrame:
-    """``key, line_no, first``: every line that repeats an earlier one, and the ``key, line_no`` of the first.
+def repeated_lines(docs: DataFrame, max_edits: int = 2, block: int = 512) -> DataFrame:
+    """``key, line_no, first, edits``: every line that repeats an earlier one, the place of that, and their distance.
 
-    Lines end at ``\\n`` and count from 0. Two lines are linked if they are equal, or if both have
-    ``min_chars`` code points and they are within ``max_edits``; in shorter lines, an edit changes
-    the meaning. A class is all that links connect, and its first line is the one of the least
-    ``doc_id``. Blank lines belong to no class. Rows equal in id and text are one document.
+    Lines end at ``\\n`` and count from 0. Two lines of any length are linked if they are within
+    ``max_edits``. A class is all that links connect, so a chain can put a line further than that
+    from its first, which is the one of the least ``doc_id``. Blank lines belong to no class. Rows
+    equal in id and text are one document.
     """
-    if not 0 <= max_edits <= _LENGTHS_PER_INDEX or min_chars < _LENGTHS_PER_INDEX + max_edits:
-        raise ValueError(f"max_edits must be from 0 to {_LENGTHS_PER_INDEX}, and min_chars at least as much more")
+    if not 0 <= max_edits <= MAX_EDITS:
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
     split = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     placed = split.where(F.col("line").rlike(r"\S")).select(F.struct("key", "line_no").alias("place"), "line")
-    signed = map_values(placed, "line", partial(_signatures, max_edits, min_chars), "item binary, buckets array<long>")
+    signed = map_values(placed, "line", partial(_signatures, max_edits), "item binary, buckets array<long>")
     occurrences = materialize(signed)
 
     # However often a line occurs, it is one item from here on.
     summary = F.min("place").alias("first"), F.count("*").alias("count"), F.first("buckets").alias("buckets")
     distinct = materialize(occurrences.groupBy("item").agg(*summary))
-    entries = distinct.select("item", F.posexplode("buckets").alias("number", "bucket"))
-    is_segment = F.col("number") <= max_edits
-    members = materialize(shared_buckets(entries.select("bucket", "item", is_segment.alias("indexed"))))
+    members = materialize(shared_buckets(as_entries(distinct.select("item", "buckets"), max_edits)))
     wanted = materialize(distinct.join(members, "item", "left_semi").select("item", "first.key", "first.line_no"))
     contents = materialize(_fetch_lines(docs, wanted))
-    labels = connected_components(bucket_links(members.join(contents, "item"), partial(_verifier, max_edits), block))
+    candidates = thin_out(members, contents, max_edits, block).join(contents, "item")
+    labels = connected_components(bucket_links(candidates, partial(_verifier, max_edits), block))
 
     label = F.col("label")
     classed = materialize(
@@ -59,21 +55,22 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32, blo
         .where(label.isNotNull() | (F.col("count") > 1))
         .select("item", "first", F.coalesce(label, "item").alias("label"))
     )
-    firsts = materialize(classed.groupBy("label").agg(F.min("first").alias("first")))
-    first_of_item = materialize(classed.drop("first").join(firsts, "label").select("item", "first"))
-    repeats = occurrences.join(first_of_item, "item").where(F.col("place") != F.col("first"))
-    return materialize(repeats.select("place.key", "place.line_no", "first"))
+    firsts = classed.groupBy("label").agg(F.min("first").alias("first"), F.min_by("item", "first").alias("kept"))
+    led = materialize(classed.drop("first").join(materialize(firsts), "label").select("item", "first", "kept"))
+    repeats = occurrences.join(materialize(_with_edits(led, contents)), "item").where(F.col("place") != F.col("first"))
+    return materialize(repeats.select("place.key", "place.line_no", "first", "edits"))
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """``row, text, removed`` for every row: the input row, its text without repeated lines, and those lines.
 
-    ``removed`` lists ``line_no, first_doc_id, first_line_no``. A null text stays null, and a text
-    that loses nothing is returned as it was. See :func:`repeated_lines`.
+    ``removed`` lists ``line_no, first_doc_id, first_line_no, edits``; see :func:`repeated_lines`. A null
+    text stays null, and a text that loses nothing is returned as it was. Texts and lines may have any
+    length, other columns pass through in ``row`` whatever their names, and an empty table gives no rows.
     """
     first = F.col("first.key.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")
-    listed = F.sort_array(F.collect_set(F.struct("line_no", *first))).alias("removed")
-    removals = repeated_lines(docs, max_edits, min_chars).groupBy("key").agg(listed)
+    listed = F.sort_array(F.collect_set(F.struct("line_no", *first, "edits"))).alias("removed")
+    removals = repeated_lines(docs, max_edits).groupBy("key").agg(listed)
     removed = F.col("removed")
 
     def remaining(lines: Column) -> Column:
@@ -86,44 +83,34 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32)
     return joined.select("row", text.alias("text"), F.coalesce(removed, F.array()).alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 32) -> DataFrame:
-    """``docs`` with repeated lines cut out and ``n_chars`` brought up to date, less the rows that lost every line."""
-    cleaned = deduplicate_lines(docs, max_edits, min_chars)
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, still_good: Callable[[Column], Column] = lambda text: text.rlike(r"\S")
+) -> DataFrame:
+    """``docs`` with repeated lines cut out and ``n_chars`` brought up to date.
+
+    A row that lost lines stays only if the rest of its text is ``still_good``; by default, if any is left.
+    """
+    cleaned = deduplicate_lines(docs, max_edits)
     untouched, text = F.size("removed") == 0, F.col("text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
-    return cleaned.where(untouched | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
+    return cleaned.where(untouched | let(text, still_good)).select(row.alias("row")).select("row.*")
 
 
-def _signatures(max_edits: int, min_chars: int, line: str) -> tuple[bytes, list[int]]:
-    """A 128-bit digest that stands for the line, and its buckets: those of its own segments, then its probes."""
-    cuts = _cuts(len(line), max_edits, min_chars)
-    return xxh3_128_digest(line.encode()), [xxh3_64_intdigest(line[cut].encode(), seed) >> 1 for cut, seed in cuts]
+def _signatures(max_edits: int, line: str) -> tuple[bytes, list[int]]:
+    """A 128-bit digest that stands for the line, and its buckets."""
+    return xxh3_128_digest(line.encode()), segment_buckets(line, max_edits)
 
 
-@lru_cache(maxsize=1 << 14)
-def _cuts(length: int, max_edits: int, min_chars: int) -> list[tuple[slice, int]]:
-    """The substrings to look up, each with a number that names its index and segment.
-
-    Some unchanged segment ``i`` has at most ``i`` edits before it and ``max_edits - i`` after it.
-    So it is probed that far to either side of its place, measured from the nearer end of the line.
-    A line probes its own index, and that of shorter lines if it is within reach of them.
-    """
-    if length < min_chars:
-        return []
-    own, segments, probes = length // _LENGTHS_PER_INDEX, [], []
-    for index in {own, max(length - max_edits, min_chars) // _LENGTHS_PER_INDEX}:
-        size = index * _LENGTHS_PER_INDEX // (max_edits + 1)
-        for number in range(max_edits + 1):
-            from_end = max_edits - number
-            start = number * size if number <= from_end else length - (from_end + 1) * size
-            reach = min(number, from_end)
-            for shift in range(-reach, reach + 1):
-                cut = slice(start + shift, start + shift + size), index * (max_edits + 1) + number
-                (segments if index == own and shift == 0 else probes).append(cut)
-    return segments + probes
+def _with_edits(led: DataFrame, contents: DataFrame) -> DataFrame:
+    """``item, first, edits`` for ``led (item, first, kept)``: the distance of each line to the kept one."""
+    is_kept = F.col("item") == F.col("kept")
+    both = led.where(~is_kept).join(contents, "item").join(contents.toDF("kept", "kept_line"), "kept")
+    pairs = both.select("item", "first", F.array("line", "kept_line").alias("pair"))
+    measured = map_values(pairs, "pair", lambda pair: (count_edits(*pair),), "edits int")
+    return measured.union(led.where(is_kept).select("item", "first", F.lit(0)))
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbflow.llm import lines, queries
-from kerbflow.llm.edit_distance import within_edits
+from kerbflow.llm import lines, queries, segments
+from kerbflow.llm.edit_distance import count_edits, within_edits
 from tests.llm.corpus import CLASHING, bag, components, frame, odd_rows, prose, rows_of, store
 
 
@@ -22,8 +22,8 @@ def edit_distance(first: str, second: str) -> int:
 
 def edited(draw: random.Random, line: str, edits: int) -> str:
     for _ in range(edits):
-        at = draw.randrange(len(line))
-        line = line[:at] + draw.choice(["", "x", "😀", f"y{line[at]}"]) + line[at + 1 :]
+        at = draw.randrange(len(line) + 1)
+        line = line[:at] + draw.choice(["", "x", "😀", f"y{line[at : at + 1]}"]) + line[at + 1 :]
     return line
 
 
@@ -31,6 +31,15 @@ def edited(draw: random.Random, line: str, edits: int) -> str:
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 6))
 def test_the_banded_test_agrees_with_the_full_table(first, second, limit):
     assert within_edits(first, second, limit) == (edit_distance(first, second) <= limit)
+    assert count_edits(first, second) == edit_distance(first, second)
+
+
+@settings(max_examples=3000, deadline=None, derandomize=True, database=None)
+@given(st.integers(1, 60), st.integers(0, 5), st.randoms(use_true_random=True))
+def test_close_lines_of_any_length_share_a_bucket_in_which_one_is_indexed(length, max_edits, draw):
+    line = "".join(draw.choices("abcdefghijklmnopqrstuvw", k=length))
+    first, second = (segments.segment_buckets(text, max_edits) for text in (line, edited(draw, line, max_edits)))
+    assert set(first[: max_edits + 1]) & set(second) or set(second[: max_edits + 1]) & set(first)
 
 
 def test_edits_at_both_ends_of_a_long_line():
@@ -42,7 +51,9 @@ def test_edits_at_both_ends_of_a_long_line():
 @pytest.mark.parametrize(("max_edits", "block"), [(2, 512), (2, 3), (3, 512), (1, 4)])
 def test_repeats_match_brute_force(session, max_edits, block):
     draw = random.Random(max_edits)
-    originals = [prose(seed)[: 14 + seed % 24] for seed in range(48)]
+    originals = [prose(seed)[: 1 + seed] for seed in range(48)]
+    originals += [f"{draw.getrandbits(8)} stands between two numbers {draw.getrandbits(4)}" for _ in range(20)]
+    originals += [f"https://example.org/{draw.getrandbits(bits)}" for bits in (8, 50) * 10]
     pool = originals + [edited(draw, line, max_edits + draw.randrange(2)) for line in originals for _ in range(2)]
     pool += [edited(draw, originals[20], draw.randint(1, max_edits + 1)) for _ in range(25)]
     pool += originals[:5] + ["", " ", "ab", "ab", "ac"] * 2
@@ -50,18 +61,42 @@ def test_repeats_match_brute_force(session, max_edits, block):
     places = {(at // 6, at % 6): line for at, line in enumerate(pool) if line.strip()}
 
     def linked(first: str, second: str) -> bool:
-        comparable = min(len(first), len(second)) >= 16 and abs(len(first) - len(second)) <= max_edits
-        return comparable and edit_distance(first, second) <= max_edits
+        return abs(len(first) - len(second)) <= max_edits and edit_distance(first, second) <= max_edits
 
     classes = components(set(places.values()), linked)
     firsts = {
         place: min(other for other, its in places.items() if its in classes[line]) for place, line in places.items()
     }
     docs = frame(session, rows_of("\n".join(pool[at : at + 6]) for at in range(0, len(pool), 6)))
-    found = lines.repeated_lines(docs, max_edits, 16, block).select(
-        "key.doc_id", "line_no", "first.key.doc_id", "first.line_no"
+    found = lines.repeated_lines(docs, max_edits, block).select(
+        "key.doc_id", "line_no", "first.key.doc_id", "first.line_no", "edits"
     )
-    assert bag(found.collect()) == bag((*place, *first) for place, first in firsts.items() if place != first)
+    repeats = [(place, first) for place, first in firsts.items() if place != first]
+    assert bag(found.collect()) == bag((*a, *b, edit_distance(places[a], places[b])) for a, b in repeats)
+
+
+@pytest.mark.parametrize(
+    "shape", ["https://www.example.org/archive/articles/2020/{}", "{} was signed off by the night shift under {}"]
+)
+def test_four_times_the_lines_of_one_shape_are_at_most_five_times_the_work(session, monkeypatch, shape):
+    draw, rows, share, link = random.Random(1), [], segments.shared_buckets, lines.bucket_links
+
+    def counted_entries(entries):
+        rows[-1] += entries.count()
+        return share(entries)
+
+    def counted_cells(members, verifier, block):
+        rows[-1] += members.selectExpr(f"sum(ceil(size / {block}))").first()[0]
+        return link(members, verifier, block)
+
+    monkeypatch.setattr(segments, "shared_buckets", counted_entries)
+    monkeypatch.setattr(lines, "bucket_links", counted_cells)
+    for count in (2000, 8000):
+        rows.append(0)
+        texts = [shape.format(draw.randbytes(7).hex(), draw.randbytes(7).hex()) for _ in range(count)]
+        found = lines.repeated_lines(frame(session, rows_of([*texts, f"{texts[5][:-9]}!{texts[5][-8:-1]}"])))
+        assert bag(found.select("key.doc_id", "first.key.doc_id", "edits").collect()) == [(count, 5, 2)]
+    assert rows[1] <= 5 * rows[0]
 
 
 def test_texts_are_rewritten_and_emptied_documents_go(session):
@@ -79,7 +114,7 @@ def test_the_report_names_where_each_line_first_stands(session, tmp_path):
         (None, "same\nmine", None, None, None), (5, "other\nsame\nsame", None, None, None), (6, None, None, None, None)
     ]
     found = queries.deduplicated_lines(session, store(session, tmp_path, rows)).collect()
-    expected = [(None, "mine", 1, [(0, 5, 1)]), (5, "other\nsame", 1, [(2, 5, 1)]), (6, None, 0, [])]
+    expected = [(None, "mine", 1, [(0, 5, 1, 0)]), (5, "other\nsame", 1, [(2, 5, 1, 0)]), (6, None, 0, [])]
     assert bag((*row[:3], bag(row.removed)) for row in found) == bag(expected)
 
 
