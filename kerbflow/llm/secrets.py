@@ -30,8 +30,9 @@ KNOWN_SHAPES = (
     Shape("hex", r"[0-9a-f]{32,}", 32),
 )
 
-# Any long run of the characters that keys are written in; the models decide whether it is one.
-RANDOM = Shape("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 20)
+# Any run of the characters that keys are written in, from the length of the shortest known shape on.
+# The models decide whether it is one.
+RANDOM = Shape("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+", 8)
 
 # Everyday words of program text, so that the model of identifiers knows more than the corpus's prose.
 CODE_WORDS = """
@@ -88,8 +89,8 @@ def labelled_samples(docs: DataFrame, training_docs: int = 4000, per_doc: int =
     """``sample, is_random`` for a corpus without hand-made labels, from about ``training_docs`` documents.
 
     Ordinary samples are words of the documents and of program text, joined as identifiers and paths
-    are. Random ones are digests, written in the alphabets that keys use. The documents are chosen
-    by the hash of their id, so the samples do not depend on how the corpus is partitioned.
+    are, and numbers and dates. Random ones are digests, written in the alphabets that keys use.
+    The documents are chosen by the hash of their id, so the samples do not depend on how the corpus is partitioned.
     """
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count()))) < training_docs)
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
@@ -107,6 +108,8 @@ def labelled_samples(docs: DataFrame, training_docs: int = 4000, per_doc: int =
         camel = F.array_join(F.transform(parts, lambda part: F.initcap(part)), "")
         styles = [F.array_join(parts, joint) for joint in ("", "_", "-", "/")]
         styles += [camel, F.upper(F.array_join(parts, "_")), F.concat(camel, F.lit("_"), draw(4, 3000))]
+        digits = [draw(salt, choices).cast("string") for salt, choices in ((7, 3000), (8, 100), (9, 10**6))]
+        styles += [F.concat_ws(joint, *digits) for joint in ("-", "/")] + [F.concat(word(1), digits[1])]
         digest = F.sha2(F.concat_ws(":", F.col("doc_id").cast("string"), number), 256)
         encoded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
         url_safe = F.translate(encoded, "+/", "-_")
@@ -140,7 +143,12 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
             start = span["end"] - F.length(span["secret"])
             return F.struct(start.alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"))
 
-        return F.transform(F.filter(_located(text, shape), accepted), sortable)
+        spans = F.transform(F.filter(_located(text, shape), accepted), sortable)
+        if shape is not RANDOM:
+            return spans
+        # Every long word is a candidate, so places are worked out only in texts that hold a random one.
+        runs = F.array_distinct(matches(text, shape.pattern))
+        return F.when(F.exists(runs, lambda run: models.score(run) > min_score), spans).otherwise(F.array())
 
     def without_covered(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:
@@ -159,7 +167,10 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
 
 
 def scan_secrets(docs: DataFrame, models: MarkovModels, min_score: float = 0.7) -> DataFrame:
-    """``doc_id, spans`` for every row, repeated or not, in one projection. See :func:`secret_spans`."""
+    """``doc_id, spans`` for every row, repeated or not, in one projection. See :func:`secret_spans`.
+
+    Texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", secret_spans(text_or_empty(), models, min_score).alias("spans"))
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.llm import queries, secrets
 from tests.llm.corpus import assert_native, bag, frame, odd_rows, prose, rows_of, store
@@ -73,3 +77,31 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(session, models):
 
 def test_an_empty_table_trains_and_finds_nothing(session, tmp_path):
     assert queries.secret_findings(session, store(session, tmp_path, [])).collect() == []
+
+
+def test_the_score_is_the_mean_log_ratio_of_two_plainly_counted_chains(session):
+    samples = [("abab", True), ("aQ9z", True), ("abba", False), ("aa", False), ("é", True), (None, True), ("zz", None)]
+    models = secrets.train_models(session.createDataFrame(samples, "sample string, is_random boolean"))
+
+    def chance(is_random: bool, step: tuple[str, str]) -> float:
+        steps = Counter(pair for text, label in samples[:4] if label == is_random for pair in pairwise(text))
+        return (steps[step] + 0.5) / (sum(count for pair, count in steps.items() if pair[0] == step[0]) + 64)
+
+    texts = ["ababab", "abbaa", "Q9zz", "x"]
+    scores = session.createDataFrame([(text,) for text in texts], "text string").select(models.score(F.col("text")))
+    totals = [sum(math.log(chance(True, step) / chance(False, step)) for step in pairwise(text)) for text in texts]
+    expected = [total / max(1, len(text) - 1) for total, text in zip(totals, texts)]
+    assert [score for (score,) in scores.collect()] == pytest.approx(expected, abs=1e-4)
+
+
+def test_recall_and_false_alarms_at_every_length_from_eight_on(session, models):
+    draw, lengths, each = random.Random(3), (8, 12, 16, 20, 32), 500
+    texts = []
+    for length in lengths:
+        keys = ("".join(draw.choices(string.ascii_letters + string.digits, k=length)) for _ in range(each))
+        texts.append(" ".join(keys))
+        names = (draw.choice(("", "_", "-")).join(prose(9000 + seed, 12).split())[:length] for seed in range(each))
+        texts.append(" ".join([*names, "2024-03-17", "555-0142-3377", "12345678", "01/02/2020"]))
+    scanned = secrets.scan_secrets(frame(session, rows_of(texts)), models)
+    found = [len(row.spans) / each for row in sorted(scanned.collect())]
+    assert min(found[::2]) >= 0.9 and max(found[1::2]) == 0, found
