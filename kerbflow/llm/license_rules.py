@@ -3,6 +3,9 @@
 A pattern matches whole words in lower case, with one space for any punctuation: "GPL-2.0+" reads
 "gpl 2 0". Its rule runs only on texts that hold one of its keywords, so every match must contain
 one. Labels follow the SPDX identifiers, in lower case and without a trailing ".0".
+
+A name that also has an everyday meaning, such as "artistic license" or the fuel "GPL", counts only
+with a version or among licensing words, because a false permissive label lets text into training.
 """
 
 from __future__ import annotations
@@ -12,15 +15,26 @@ from typing import NamedTuple
 
 
 class Signature(NamedTuple):
+    """``with_plus`` is the label of a match that ends in a plus sign, if that changes its meaning."""
+
     label: str
     keywords: str
     pattern: str
     confidence: float = 1.0
     pinned: bool = False
+    with_plus: str | None = None
 
 
 _LICENSE = "licen[sc]e"
 _LICENSE_WORDS = "license licence"
+_LICENSING = "(?:under|licen[sc]ed?|lizenz|licencia|identifier|terms of|unter|sous|bajo)(?: the| der| la)?"
+# What follows the German word "mit".
+_GERMAN_OBJECT = "(?:de[mnr]|eine[mr]|ihre[mr]|allen|[0-9]+) "
+
+
+def _in_context(name: str) -> str:
+    return f"{_LICENSING} (?:{name})|(?:{name}) licen[sc]ed?"
+
 
 # Phrases that are reported wherever they stand, also inside a more exact detection.
 PINNED = [
@@ -71,6 +85,53 @@ _WORDINGS = [
     ("cc0-1", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("public-domain", "creativecommons", "creativecommons org publicdomain mark 1 0"),
     ("commons-clause", "clause", f"commons clause {_LICENSE} condition"),
+    ("gpl-2", "freedom", "general public license is intended to guarantee your freedom to share and change free"),
+    ("gpl-3", "copyleft", "gnu general public license is a free copyleft license for software and other kinds"),
+    ("agpl-3", "cooperation", "to ensure cooperation with the community in the case of network server software"),
+    ("lgpl-2", "library", "this is the first released version of the library gpl"),
+    ("lgpl-2.1", "lesser", "this is the first released version of the lesser gpl"),
+    ("lgpl-3", "incorporates", "lesser general public license incorporates the terms and conditions of version 3"),
+    ("gfdl", "invariant", "with no invariant sections no front cover texts and no back cover texts"),
+    ("apache-1", "apache", "this product includes software developed by the apache group"),
+    ("apache-1.1", "apache", "the names apache and apache software foundation must not be used"),
+    ("apache-2", "reproduction", "terms and conditions for use reproduction and distribution"),
+    ("mpl-2-no-copyleft-exception", "incompatible", "this source code form is incompatible with secondary licenses"),
+    ("classpath-exception-2", "independent", "give you permission to link this library with independent modules"),
+    ("gcc-exception-3.1", "gcc", "gcc runtime library exception version 3 1"),
+    ("llvm-exception", "llvm", "with llvm exceptions?"),
+    ("bison-exception-2.2", "bison", "a larger work that contains part or all of the bison parser skeleton"),
+    ("autoconf-exception", "autoconf", "a program that contains a configuration script generated by autoconf"),
+    ("libtool-exception", "libtool", "as part of a program or library that is built using gnu libtool"),
+    ("font-exception-2", "embed", "if you create a document which uses this font and embed this font"),
+    ("linux-syscall-note", "syscall", "with linux syscall note"),
+    ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
+    ("ncsa", "deal", "to deal with the software without restriction"),
+    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
+    ("bsd-3-clause-no-nuclear", "nuclear", "design construction operation or maintenance of any nuclear facility"),
+    ("bsd-4-clause-uc", "berkeley", "includes software developed by the university of california berkeley"),
+    ("ssleay", "cryptographic", "this product includes cryptographic software written by"),
+    ("sleepycat", "accompanied", "must be accompanied by information on how to obtain complete source code"),
+    ("ijg", "jpeg", "is based in part on the work of the independent jpeg group"),
+    ("libpng", "png", "the png reference library is supplied as is"),
+    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
+    ("tcl", "royalty", "no written agreement license or royalty fee is required for any of the authorized uses"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    ("sunpro", "freely", "distribute this software is freely granted provided that this notice is preserved"),
+    ("rsa-md", "rsa", "provided that it is identified as the rsa data security inc"),
+    ("latex2e", "verbatim", "permission is granted to make and distribute verbatim copies of this manual"),
+    ("lppl", "lppl", "this work has the lppl maintenance status"),
+    ("vim", "vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("unicode", "unicode", "to any person obtaining a copy of the unicode data files"),
+    ("w3c", "licensee", "by obtaining (?:using )?and or copying this work you the licensee agree"),
+    ("psf-2", "psf", "this license agreement is between the python software foundation psf"),
+    ("nist-pd", "nist", "works of nist employees are not subject to copyright protection"),
+    ("cc0-1", "deed", "who associated a work with this deed has dedicated the work to the public domain"),
+    ("public-domain", "restrictions", "identified as being free of known restrictions under copyright law"),
+    ("cc-by", "unrestricted", "permits unrestricted use distribution and reproduction in any medium provided"),
+    ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
+    ("ietf-trust", "bcp", "this document is subject to bcp 78"),
+    ("acm", "classroom", "of this work for personal or classroom use is granted without fee"),
+    ("arxiv", "arxiv", "arxiv org licenses nonexclusive distrib 1 0"),
 ]
 
 # Licenses that go by a name: label, keywords, the name, and its versions. Each version is a rule of its own.
@@ -80,21 +141,17 @@ _NAMES = [
     ("lgpl", "lesser library", f"(?:gnu )?(?:lesser|library) (?:general public {_LICENSE}|gpl)", "2 2.1 3"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", "2 2.1 3"),
     ("gpl", _LICENSE_WORDS, f"(?:gnu )?general public {_LICENSE}", "1 2 3"),
-    ("gpl", "gpl", "(?:gnu )?gpl", "1 2 3"),
     ("gfdl", "documentation", f"gnu free documentation {_LICENSE}", "1.1 1.2 1.3"),
-    ("gfdl", "gfdl", "gfdl", "1.1 1.2 1.3"),
     ("apache", "apache", f"apache (?:software )?{_LICENSE}", "1 1.1 2"),
     ("mpl", "mozilla", f"mozilla public {_LICENSE}", "1 1.1 2"),
     ("epl", "eclipse", f"eclipse public {_LICENSE}", "1 2"),
     ("edl", "eclipse", f"eclipse distribution {_LICENSE}", "1"),
     ("cpl", "common", f"common public {_LICENSE}", "1"),
     ("cpal", "attribution", f"common public attribution {_LICENSE}", "1"),
-    ("cddl", "development cddl", f"common development and distribution {_LICENSE}|cddl", "1 1.1"),
+    ("cddl", "development", f"common development and distribution {_LICENSE}", "1 1.1"),
     ("eupl", "european eupl", f"european union public {_LICENSE}|eupl", "1 1.1 1.2"),
     ("cecill", "cecill", f"cecill(?: {_LICENSE})?", "1 1.1 2 2.1"),
-    ("artistic", "artistic", f"artistic {_LICENSE}", "1 2"),
     ("afl", "academic", f"academic free {_LICENSE}", "1.1 1.2 2 2.1 3"),
-    ("osl", "software", f"open software {_LICENSE}", "1 1.1 2 2.1 3"),
     ("ecl", "educational", f"educational community {_LICENSE}", "1 2"),
     ("apsl", "apple", f"apple public source {_LICENSE}", "1 1.1 1.2 2"),
     ("npl", "netscape", f"netscape public {_LICENSE}", "1 1.1"),
@@ -106,7 +163,6 @@ _NAMES = [
     ("bsl", "boost", f"boost software {_LICENSE}", "1"),
     ("busl", "business", f"business source {_LICENSE}", "1.1"),
     ("sspl", "server sspl", f"server side public {_LICENSE}|sspl", "1"),
-    ("elastic", "elastic", f"elastic {_LICENSE}", "2"),
     ("upl", "permissive", f"universal permissive {_LICENSE}", "1"),
     ("psf", "python psf", f"(?:python software foundation|psf) {_LICENSE}", "2"),
     ("php", "php", f"php {_LICENSE}", "3 3.01"),
@@ -130,19 +186,58 @@ _NAMES = [
     ("cc0", "cc0 zero", "cc0|creative commons zero", "1"),
     ("polyform-noncommercial", "polyform", f"polyform noncommercial(?: {_LICENSE})?", "1"),
     ("polyform-small-business", "polyform", f"polyform small business(?: {_LICENSE})?", "1"),
-    ("mit", "mit expat", f"(?:mit|expat) (?:{_LICENSE}|licensed|lizenz)|(?:licen[sc]e|licencia|identifier) mit", ""),
+    ("polyform-shield", "polyform", f"polyform shield(?: {_LICENSE})?", "1"),
+    ("fsl", "functional", f"functional source {_LICENSE}", "1.1"),
+    ("confluent-community", "confluent", f"confluent community {_LICENSE}", "1"),
+    ("rsal", "redis", f"redis source available {_LICENSE}", "2"),
+    ("parity", "parity", f"parity public {_LICENSE}", ""),
+    ("prosperity", "prosperity", f"prosperity public {_LICENSE}", ""),
+    ("aal", "assurance", f"attribution assurance {_LICENSE}", ""),
+    ("apl", "adaptive", f"adaptive public {_LICENSE}", "1"),
+    ("aladdin", "aladdin", f"aladdin free public {_LICENSE}", ""),
+    ("bittorrent", "bittorrent", f"bittorrent open source {_LICENSE}", "1 1.1"),
+    ("cal", "autonomy", f"cryptographic autonomy {_LICENSE}", "1"),
+    ("efl", "eiffel", f"eiffel forum {_LICENSE}", "1 2"),
+    ("erlpl", "erlang", f"erlang public {_LICENSE}", "1.1"),
+    ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}", ""),
+    ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}", ""),
+    ("lpl", "lucent", f"lucent public {_LICENSE}", "1 1.02"),
+    ("miros", "miros", f"miros {_LICENSE}", ""),
+    ("nokia", "nokia", f"nokia open source {_LICENSE}", ""),
+    ("ngpl", "nethack", f"nethack general public {_LICENSE}", ""),
+    ("nposl", "profit", f"non profit open software {_LICENSE}", "3"),
+    ("rpsl", "realnetworks", f"realnetworks public source {_LICENSE}", "1"),
+    ("sgi-b", "sgi", f"sgi free software {_LICENSE} b", "1 1.1 2"),
+    ("sissl", "standards", f"sun industry standards source {_LICENSE}", "1.1 1.2"),
+    ("watcom", "watcom", f"open watcom public {_LICENSE}", "1"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{_LICENSE}", "3.1"),
+    ("cern-ohl", "cern", f"cern (?:open hardware {_LICENSE}|ohl)", "1.1 1.2 2"),
+    ("tapr-ohl", "tapr", f"tapr open hardware {_LICENSE}", "1"),
+    ("shl", "solderpad", f"solderpad hardware {_LICENSE}", "2 2.1"),
+    ("ipa", "ipa", f"ipa font {_LICENSE}", ""),
+    ("ubuntu-font", "ubuntu", f"ubuntu font {_LICENSE}", "1"),
+    ("arphic", "arphic", f"arphic public {_LICENSE}", ""),
+    ("nlod", "norwegian", f"norwegian {_LICENSE} for open government data", "1 2"),
+    ("iodl", "italian", f"italian open data {_LICENSE}", "1 2"),
+    ("ogl-canada", "canada", f"open government {_LICENSE} canada", "2"),
+    ("opl-uk", "parliament", f"open parliament {_LICENSE}", "3"),
+    ("c-uda", "computational", "computational use of data agreement", "1"),
+    ("o-uda", "agreement", "open use of data agreement", "1"),
+    ("open-game", "game", f"open game {_LICENSE}", ""),
+    ("dsl", "science", f"design science {_LICENSE}", ""),
+    ("llama-community", "llama", f"llama [0-9](?: [0-9])? community {_LICENSE}", ""),
+    ("gemma", "gemma", "gemma terms of use", ""),
+    ("mit", "mit expat", f"(?:mit|expat) (?:{_LICENSE}|licensed)|unter (?:der )?mit lizenz", ""),
+    ("mit", "mit", f"(?:{_LICENSE}|licencia|identifier) mit(?! {_GERMAN_OBJECT})", ""),
     ("mit-0", "mit", "mit no attribution|identifier mit 0", ""),
     ("x11", "x11", f"x11 {_LICENSE}", ""),
     ("isc", "isc", f"isc {_LICENSE}|identifier isc", ""),
     ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause", ""),
     ("bsd-2-clause", "bsd", f"(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: {_LICENSE})?", ""),
-    (
-        "bsd-3-clause",
-        "bsd",
-        f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)(?: {_LICENSE})?",
-        "",
-    ),
-    ("bsd-4-clause", "bsd", f"(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: {_LICENSE})?", ""),
+    ("bsd-3-clause", "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {_LICENSE})?", ""),
+    ("bsd-3-clause", "bsd", "(?:new|revised|modified) bsd licen[sc]ed?", ""),
+    ("bsd-4-clause", "bsd", f"(?:bsd (?:4|four) clause|(?:4|four) clause bsd)(?: {_LICENSE})?", ""),
+    ("bsd-4-clause", "bsd", "original bsd licen[sc]ed?", ""),
     ("bsd", "bsd", f"bsd (?:style )?(?:{_LICENSE}|licensed)", ""),
     ("ms-pl", "microsoft", f"microsoft public {_LICENSE}", ""),
     ("ms-rl", "microsoft", f"microsoft reciprocal {_LICENSE}", ""),
@@ -158,11 +253,21 @@ _NAMES = [
     ("openrail", "openrail rail", f"openrail|open rail (?:m )?{_LICENSE}", ""),
 ]
 
-# Short forms that are ordinary words or acronyms unless a version follows: label, which is also the word, and versions.
-_ONLY_WITH_VERSION = [("apache", "1.1 2"), ("mpl", "1.1 2"), ("epl", "1 2"), ("afl", "3"), ("osl", "3"), ("ofl", "1.1")]
+# Names with an everyday meaning: as above, and then the wording that is needed if no version follows.
+_AMBIGUOUS_NAMES = [
+    ("gpl", "gpl", "(?:gnu )?gpl", "1 2 3", f"gnu gpl|{_in_context('gpl')}"),
+    ("gfdl", "gfdl", "gfdl", "1.1 1.2 1.3", _in_context("gfdl")),
+    ("cddl", "cddl", "cddl", "1 1.1", _in_context("cddl")),
+    ("artistic", "artistic", f"artistic {_LICENSE}", "1 2", f"(?:under the|terms of the|perl) artistic {_LICENSE}"),
+    ("osl", "software", f"open software {_LICENSE}", "1 1.1 2 2.1 3", f"{_LICENSING} open software {_LICENSE}"),
+    ("elastic", "elastic", f"elastic {_LICENSE}", "2", f"{_LICENSING} elastic {_LICENSE}"),
+]
+
+# Short forms that also name programs or sports leagues, and need both a version and licensing words: label, versions.
+_ABBREVIATIONS = [("apache", "1.1 2"), ("mpl", "1.1 2"), ("epl", "1 2"), ("afl", "3"), ("osl", "3"), ("ofl", "1.1")]
 
-# Short forms with the version attached, as in "GPLv3".
-_ATTACHED = [("gpl", "2"), ("gpl", "3"), ("lgpl", "2"), ("lgpl", "3"), ("agpl", "3"), ("mpl", "2")]
+# Short forms with the version attached, as in "GPLv3" or "LGPL2.1": label, versions.
+_ATTACHED = [("gpl", "2 3"), ("lgpl", "2 2.1 3"), ("agpl", "3"), ("mpl", "2")]
 
 # The Creative Commons conditions after attribution: in short, and spelled out.
 _CONDITIONS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
@@ -175,6 +280,11 @@ _STATEMENTS = [
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("all-rights-reserved", "droits", "tous droits r(?:é|e)serv(?:é|e)s"),
     ("all-rights-reserved", "reservados", "todos los derechos reservados"),
+    ("all-rights-reserved", "direitos", "todos os direitos reservados"),
+    ("all-rights-reserved", "diritti", "tutti i diritti (?:sono )?riservati"),
+    ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("no-text-mining", "mining", "including (?:those|rights) for text and data mining"),
+    ("no-redistribution", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("all-rights-reserved", "reproduced", "no part of this (?:publication|book|work|document) may be reproduced"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "copying", "unauthori[sz]ed copying of this (?:file|software)"),
@@ -194,26 +304,34 @@ _GRANT = "(?:as )?published by the free software foundation (?:either )?"
 _LATER = f"(?:of the {_LICENSE} )?or (?:at your option )?(?:any )?(?:later|newer)"
 
 
+def _number(version: str) -> str:
+    """Matches "2" and "2.0" for "2", but not the start of "2.1"."""
+    return version.replace(".", " ") if "." in version else f"{version}(?: 0)*(?! [0-9] )"
+
+
 def _version(version: str) -> str:
-    """Matches "2", "v2" and "version 2.0" for "2", but not the start of "2.1"."""
-    number = version.replace(".", " ") if "." in version else f"{version}(?: 0)?(?! [0-9] )"
-    return f"(?:version |v ?)?{number}"
+    return f"(?:version |v ?)?{_number(version)}"
+
+
+def _versioned(label: str, version: str, keywords: str, pattern: str, confidence: float) -> Iterator[Signature]:
+    later = f"{label}-{version}-or-later" if label in _GNU else None
+    if later:
+        yield Signature(later, keywords, f"{pattern} {_LATER}", 0.95)
+    yield Signature(f"{label}-{version}", keywords, pattern, confidence, with_plus=later)
 
 
 def _named() -> Iterator[Signature]:
-    for label, keywords, name, versions in _NAMES:
+    for label, keywords, name, versions, *wording in (*_NAMES, *_AMBIGUOUS_NAMES):
+        for version in versions.split():
+            yield from _versioned(label, version, keywords, f"(?:{name}) (?:{_GRANT})?{_version(version)}", 0.9)
+        yield Signature(label, keywords, *wording or [name], 0.7 if versions else 0.85)
+    for label, versions in _ABBREVIATIONS:
         for version in versions.split():
-            versioned = f"(?:{name}) (?:{_GRANT})?{_version(version)}"
-            if label in _GNU:
-                yield Signature(f"{label}-{version}-or-later", keywords, f"{versioned} {_LATER}", 0.95)
-            yield Signature(f"{label}-{version}", keywords, versioned, 0.9)
-        yield Signature(label, keywords, name, 0.7 if versions else 0.85)
-    for label, versions in _ONLY_WITH_VERSION:
+            yield Signature(f"{label}-{version}", label, _in_context(f"{label} {_version(version)}"), 0.8)
+    for label, versions in _ATTACHED:
         for version in versions.split():
-            dotted = version.replace(".", " ") if "." in version else f"{version} 0"
-            yield Signature(f"{label}-{version}", label, f"{label} {dotted}", 0.8)
-    for label, version in _ATTACHED:
-        yield Signature(f"{label}-{version}", f"{label}v{version}", f"{label}v{version}", 0.85)
+            keywords = f"{label}v{version[0]} {label}{version[0]}"
+            yield from _versioned(label, version, keywords, f"(?:gnu )?{label}v?{_number(version)}", 0.85)
 
 
 def _commons() -> Iterator[Signature]:
@@ -224,6 +342,8 @@ def _commons() -> Iterator[Signature]:
         for keywords, name in names.items():
             for version in _COMMONS_VERSIONS.split():
                 yield Signature(f"{label}-{version}", keywords, f"{name} {_version(version)}", 0.95)
+            if not conditions and keywords != "commons":
+                name = f"(?:creativecommons org licenses by|{_in_context('cc by')})(?! (?:{'|'.join(_CONDITIONS)}) )"
             yield Signature(label, keywords, name, 0.8 if conditions else 0.6)
 
 

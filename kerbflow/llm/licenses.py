@@ -16,6 +16,7 @@ from kerbflow.llm.text import text_or_empty
 
 # Puts A to Z in lower case, and turns all other ASCII but letters and digits into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_WORD_AND_PLUS = re.compile(rb"[0-9A-Za-z\x80-\xff]+(\+?)")
 
 _DETECTION = "struct<label string, first_word long, end_word long, confidence double, pinned boolean>"
 
@@ -47,12 +48,15 @@ class Scanner:
         words = text.translate(_FOLD).split()
         opened = sorted({number for keyword in self.keywords.intersection(words) for number in self.gates[keyword]})
         joined = b" ".join([b"", *words, b""]) if opened else b""
-        found = []
+        found, pluses = [], None
         for number in opened:
             rule, word, scanned = self.rules[number], 0, 0
             for match in self.patterns[number].finditer(joined):
                 word, scanned = word + joined.count(b" ", scanned, match.start()), match.start()
-                found.append(Detection(rule.label, word, word + match[0].count(b" "), rule.confidence, rule.pinned))
+                label, end = rule.label, word + match[0].count(b" ")
+                if rule.with_plus and (pluses := pluses or _WORD_AND_PLUS.findall(text))[end - 1]:
+                    label = rule.with_plus
+                found.append(Detection(label, word, end, rule.confidence, rule.pinned))
         return len(words), resolve(found)
 
 
@@ -89,7 +93,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] = RULES) -> DataFr
     """``doc_id, n_words, detections`` for every row, repeated or not. A null text has no words.
 
     Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. The
-    whole text is scanned, but only by the rules whose keyword it holds.
+    whole text is scanned however long it is, but only by the rules whose keyword it holds. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
     return map_values(texts, "text", Scanner(rules).scan, f"n_words long, detections array<{_DETECTION}>")

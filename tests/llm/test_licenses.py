@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kerbflow.llm import queries
 from kerbflow.llm.license_rules import RULES
@@ -29,8 +32,33 @@ NOTICES = {
     "© 2020. Tous droits réservés. All Rights Reserved": {"all-rights-reserved"},
     "Er kam mit dem Apache 2 Stunden zu spät; a driving licence; thunder the mit licensed": {"mit"},
     "a summit license plate": set(),
+    "Wir suchen einen Taxifahrer mit Lizenz; eine Software License mit 5 Nutzern": set(),
+    "Veröffentlicht unter der MIT-Lizenz. License: MIT": {"mit"},
+    "The director took some artistic license with an open software license dispute.": set(),
+    "Une voiture au GPL; the new BSD kernel runs Apache 2.0; send me a cc by Friday": set(),
+    "LGPLv2.1": {"lgpl-2.1"},
+    "GPLv3 or later": {"gpl-3-or-later"},
+    "SPDX-License-Identifier: GPL-2.0+": {"gpl-2-or-later"},
+    "C++ é+ code under the GPL 2 + AGPLv3+": {"gpl-2", "agpl-3-or-later"},
+    "shared under CC BY-NC": {"cc-by-nc"},
 }
 
+# Lines of "label: wording". A name stands for all its versions.
+EXAMPLES = [line.split(": ", 1) for line in Path(__file__).with_name("license_examples.txt").read_text().splitlines()]
+
+
+def examples_of(label: str) -> list[str]:
+    found = [text for its, text in EXAMPLES if its == label]
+    if versioned := re.fullmatch(r"(.+?)-([0-9.]+)(-or-later)?", label):
+        name, version, later = versioned[1], versioned[2], " or later" if versioned[3] else ""
+        found += [f"{text}, version {version}{later}" for text in examples_of(name)]
+        found += [f"{name.upper()}v{version}{later}", f"SPDX-License-Identifier: {name.upper()}-{version}"]
+    return found
+
+
+def labels(scanner: Scanner, text: str) -> set[str]:
+    return {detection.label for detection in scanner.scan(text.encode())[1]}
+
 
 def brute_force(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
@@ -44,15 +72,37 @@ def brute_force(text: str | None) -> tuple:
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
-@pytest.mark.parametrize(("notice", "labels"), NOTICES.items())
-def test_notices_get_their_most_exact_label(notice, labels):
-    _, detections = Scanner(RULES).scan(f"{prose(1)} {notice} {prose(2)}".encode())
-    assert {detection.label for detection in detections} == labels
+@pytest.mark.parametrize(("notice", "expected"), NOTICES.items())
+def test_notices_get_their_most_exact_label(notice, expected):
+    assert labels(Scanner(RULES), f"{prose(1)} {notice} {prose(2)}") == expected
+
+
+def test_every_rule_has_an_example_that_passes_its_gate_and_keeps_its_label_among_all_rules():
+    def shown(rule) -> bool:
+        alone = Scanner([rule])
+        return any(rule.label in labels(alone, text) & labels(every, text) for text in examples_of(rule.label))
+
+    every = Scanner(RULES)
+    assert [rule for rule in RULES if not shown(rule)] == []
 
 
 def test_the_keyword_gates_lose_no_detection():
-    text = " . ".join([*NOTICES, *(rule.pattern for rule in RULES)]).encode() + b" open"
-    assert Scanner(RULES).scan(text) == Scanner([rule._replace(keywords="open") for rule in RULES]).scan(text)
+    gated, ungated = Scanner(RULES), Scanner([rule._replace(keywords="always") for rule in RULES])
+    for text in {*NOTICES, *(text for rule in RULES for text in examples_of(rule.label))}:
+        assert gated.scan(f"{text} always".encode()) == ungated.scan(f"{text} always".encode())
+
+
+@settings(max_examples=2000, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(1, 5), st.sampled_from([0.5, 0.9]), st.integers(0, 5))))
+def test_resolving_equals_comparing_all_pairs(drawn):
+    found = [Detection(str(n), at, at + size, trust, not pin) for n, (at, size, trust, pin) in enumerate(drawn)]
+    words = {each: set(range(each.first_word, each.end_word)) for each in found}
+    ranked, kept = sorted(found, key=lambda each: (not each.pinned, -each.confidence)), []
+    for place, each in enumerate(ranked):
+        inside = any(words[each] < words[other] for other in found) or words[each] in map(words.get, ranked[:place])
+        if each.pinned or not (inside or any(words[each] & words[other] for other in kept if not other.pinned)):
+            kept.append(each)
+    assert sorted(resolve(found)) == sorted(kept)
 
 
 def test_containment_comes_before_priority_and_pinned_detections_stay():
