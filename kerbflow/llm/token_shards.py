@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow import fs
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,14 @@ from kerbflow.storage import Storage
 
 _ROUNDS = 6
 _TOKENISED_AT_ONCE = 8 << 20
+_SHARDS_PER_TASK = 32
 _MANIFEST = "manifest.json"
+_PLAN = "_plan.json"
 _INDEX = "slot long, shard int, byte_offset long, sequence long, n_tokens int, doc_ids array<long>, crc32 long"
 
+# What Arrow calls the file systems that Hadoop knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,20 +99,24 @@ def write_training_shards(
     sequences_per_shard: int = 8192,
     waves: int = 4,
 ) -> DataFrame:
-    """Write ``shard-N.bin`` files, their index and a manifest to the new folder ``path``, and return the index.
+    """Write ``shard-N.bin`` files, their index and a manifest to the folder ``path``, and return the index.
 
     The index has a row per sequence: ``slot, shard, byte_offset, sequence, n_tokens, doc_ids, crc32``.
     Every row of ``docs`` is written once, repeated or not; a null or empty text is an end token
     alone. The last sequence is padded with end tokens, which ``n_tokens`` leaves out. An empty table
-    gives no shards. The files depend on the documents and the seed, but not on partitioning.
+    gives no shards. The files depend on the documents and the seed, but not on partitioning. A text
+    of any length is written whole, over as many sequences as it takes, and other columns are ignored.
 
     Shards are written in ``waves``, so that only a part of the tokens is in a shuffle at a time. A
     shard appears whole or not at all, a retried task writes the same bytes, and the manifest comes last.
+    Called again on a folder without one, the job writes only the missing waves. A finished folder is
+    refused, and so is one that was begun with other documents or settings, or that executors cannot write to.
     """
     spark = docs.sparkSession
     folder = Storage(spark, path)
-    if folder.exists():
+    if (folder / _MANIFEST).exists() or (folder.names() and not (folder / _PLAN).exists()):
         raise FileExistsError(path)
+    _check_reachable(folder)
     end_token = max(vocabulary.ranks().values()) + 1
     dtype = "<u2" if end_token < 1 << 16 else "<u4"
 
@@ -119,26 +129,33 @@ def write_training_shards(
     n_tokens = F.octet_length("tokens") / np.dtype(dtype).itemsize
     tokenised = map_arrays(texts, "text", tokenise, "tokens binary", _TOKENISED_AT_ONCE)
     stream = with_offsets(tokenised, [], "key", n_tokens, pieces=16 * shuffle_partitions(spark))
-    sequences = math.ceil((stream.agg(F.sum("weight")).first()[0] or 0) / sequence_length)
+    tokens, corpus = stream.agg(F.sum("weight"), F.sum(F.xxhash64("key").cast("decimal(28)")).cast("string")).first()
+    sequences = math.ceil((tokens or 0) / sequence_length)
     layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, end_token, seed, vocabulary.digest)
-
-    folder.make_folder()
-    per_wave = max(1, math.ceil(layout.shards / waves))
-    for first in range(0, max(1, layout.shards), per_wave):
-        slots = range(first * sequences_per_shard, (first + per_wave) * sequences_per_shard)
-        fragments = stream.select(F.col("key.doc_id").cast("long").alias("doc_id"), F.inline(_fragments(layout, slots)))
-        shard = F.floor(F.col("slot") / sequences_per_shard).cast("int")
-        by_shard = fragments.withColumn("shard", shard).repartitionById(per_wave, F.col("shard") - first)
-        in_order = by_shard.sortWithinPartitions("slot", "start")
-        index = map_batches(in_order, partial(_write, layout, folder.uri()), _INDEX)
-        index.write.mode("append").parquet(f"{folder.path}/index")
+    plan = {**asdict(layout), "waves": waves, "corpus": corpus}
+    folder.write_json(_PLAN, plan)
+    if (folder / _PLAN).read_json() != plan:
+        raise FileExistsError(f"{path} was begun with other documents or settings")
+
+    per_wave, index = max(1, math.ceil(layout.shards / waves)), folder / "index"
+    for wave, first in enumerate(range(0, max(1, layout.shards), per_wave)):
+        if not (index / f"wave={wave}").exists():
+            draft = index.draft()
+            _written_wave(stream, layout, range(first, first + per_wave), folder.uri()).write.parquet(draft.path)
+            index.commit(draft, f"wave={wave}")
     folder.write_json(_MANIFEST, asdict(layout))
-    return spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
+    return spark.read.schema(_INDEX).parquet(index.path).drop("wave")
+
+
+def arrow_uri(uri: str) -> str:
+    """A path as Spark takes it, spelled as Arrow does."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
 
 
 def read_sequences(path: str, start: int = 0) -> Iterator[np.ndarray]:
     """The sequences of a finished folder in training order, from slot ``start`` on. Needs no Spark."""
-    system, folder = fs.FileSystem.from_uri(path)
+    system, folder = fs.FileSystem.from_uri(arrow_uri(path))
     with system.open_input_stream(f"{folder}/{_MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
     first, skipped = divmod(start, layout.sequences_per_shard)
@@ -149,6 +166,42 @@ def read_sequences(path: str, start: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, layout.dtype)
 
 
+def _check_reachable(folder: Storage) -> None:
+    """Fail now, and not after tokenising, unless Spark sees a file that a task writes to the folder through Arrow."""
+    uri, name = arrow_uri(folder.uri()), f"_probe-{uuid.uuid4().hex}"
+
+    def write_probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        system.open_output_stream(f"{root}/{name}").close()
+        yield from batches
+
+    try:
+        folder.make_folder()
+        map_batches(folder.spark.range(0, 1, 1, 1), write_probe, "id long").collect()
+    except PythonException as error:
+        raise OSError(f"executors cannot write to {uri} through Arrow") from error
+    if not (folder / name).exists():
+        raise OSError(f"{uri} is not the same folder for Spark and for Arrow on the executors")
+    (folder / name).remove()
+
+
+def _written_wave(stream: DataFrame, layout: Layout, shards: range, uri: str) -> DataFrame:
+    """The index of some shards, which are written as it is computed. Each task takes a run of them."""
+    tasks = min(len(shards), max(shuffle_partitions(stream.sparkSession), math.ceil(len(shards) / _SHARDS_PER_TASK)))
+    slots = range(shards.start * layout.sequences_per_shard, shards.stop * layout.sequences_per_shard)
+    fragments = stream.select(F.col("key.doc_id").cast("long").alias("doc_id"), F.inline(_fragments(layout, slots)))
+    shard = floor_div(F.col("slot"), layout.sequences_per_shard)
+    task = floor_div((shard - shards.start) * tasks, len(shards)).cast("int")
+    by_task = fragments.withColumn("shard", shard.cast("int")).repartitionById(tasks, task)
+    return map_batches(by_task.sortWithinPartitions("slot", "start"), partial(_write, layout, uri), _INDEX)
+
+
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for rows in whole_groups(batches, "shard"):
+        _, starts, sizes = np.unique(rows["shard"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(rows.slice, starts, sizes)
+
+
 def _fragments(layout: Layout, slots: range) -> Column:
     """A row's ``tokens``, which begin at ``offset``, cut where sequences end; only the parts that go to ``slots``."""
     length, width, offset = layout.sequence_length, np.dtype(layout.dtype).itemsize, F.col("offset")
@@ -170,9 +223,9 @@ def _fragments(layout: Layout, slots: range) -> Column:
 
 def _write(layout: Layout, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each shard of a partition, whose fragments come in order, and return its part of the index."""
-    system, folder = fs.FileSystem.from_uri(uri)
+    system, folder = fs.FileSystem.from_uri(arrow_uri(uri))
     padding = np.array([layout.end_token], layout.dtype).tobytes()
-    for fragments in whole_groups(batches, "shard"):
+    for fragments in _each_shard(batches):
         shard = fragments["shard"][0].as_py()
         slots, firsts = np.unique(fragments["slot"].to_numpy(), return_index=True)
         bounds = np.append(firsts, fragments.num_rows).astype(np.int32)

@@ -6,12 +6,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbflow.llm import bpe, queries, token_shards
 from kerbflow.llm.ragged import Ragged
+from kerbflow.llm.text import document_key
 from tests.llm.corpus import frame, odd_rows, prose, rows_of, store
 
 ROWS = rows_of(prose(seed, 1 + seed * 3) for seed in range(40)) + odd_rows()
@@ -80,3 +82,57 @@ def test_an_empty_table_gives_a_manifest_and_no_shard(session, tmp_path):
     output = str(tmp_path / "out")
     assert queries.training_order(session, store(session, tmp_path, []), output).collect() == []
     assert list(token_shards.read_sequences(output)) == []
+
+
+def plain_feistel(number: int, count: int, seed: str) -> int:
+    half = next(bits for bits in range(1, 32) if 4**bits >= count)
+    while True:
+        left, right = divmod(number, 2**half)
+        for round_number in range(6):
+            hashed = 42
+            for part in (seed.encode(), round_number.to_bytes(4, "little"), right.to_bytes(8, "little")):
+                hashed = xxhash.xxh64_intdigest(part, hashed)
+            left, right = right, left ^ hashed % 2**half
+        number = left * 2**half + right
+        if number < count:
+            return number
+
+
+@pytest.mark.parametrize("count", [1, 5, 64, 1000])
+def test_the_permutation_is_a_plain_feistel_network_with_cycle_walking(session, count):
+    assert permuted(session, count, "key").tolist() == [plain_feistel(number, count, "key") for number in range(count)]
+
+
+def test_the_job_equals_plain_packing_and_shuffling(session, tmp_path, library):
+    data, output = store(session, tmp_path, ROWS), str(tmp_path / "out")
+    in_stream_order = frame(session, ROWS).orderBy(F.shiftrightunsigned(F.xxhash64(document_key()), 1)).collect()
+    stream = [token for row in in_stream_order for token in [*library.encode_ordinary(row.text or ""), 50256]]
+    packed = np.array(stream + [50256] * (-len(stream) % 2048)).reshape(-1, 2048)
+    slots = [plain_feistel(number, len(packed), "0") for number in range(len(packed))]
+    index = queries.training_order(session, data, output)
+    assert sorted(index.select("sequence", "slot").collect()) == list(enumerate(slots))
+    assert np.array_equal(list(token_shards.read_sequences(output)), packed[np.argsort(slots)])
+
+
+def test_a_run_stopped_between_waves_finishes_with_the_same_bytes(session, tmp_path, vocabulary, monkeypatch):
+    write = partial(token_shards.write_training_shards, sequence_length=64, sequences_per_shard=8, waves=2)
+    docs, path, one_wave = frame(session, ROWS[:40]), tmp_path / "stopped", token_shards._written_wave
+    with monkeypatch.context() as dying, pytest.raises(ZeroDivisionError):
+        dying.setattr(token_shards, "_written_wave", lambda *given: 1 / 0 if given[2].start else one_wave(*given))
+        write(docs, vocabulary, str(path))
+    finished = {shard: shard.stat().st_mtime_ns for shard in path.glob("*.bin")}
+    with pytest.raises(FileExistsError, match="other documents"):
+        write(docs.withColumn("doc_id", -F.col("doc_id")), vocabulary, str(path))
+
+    resumed, fresh = (sorted(write(docs, vocabulary, str(folder)).collect()) for folder in (path, tmp_path / "fresh"))
+    assert resumed == fresh
+    assert np.array_equal(*[list(token_shards.read_sequences(str(folder))) for folder in (path, tmp_path / "fresh")])
+    assert finished and finished == {shard: shard.stat().st_mtime_ns for shard in finished}
+
+
+def test_a_path_that_arrow_cannot_open_fails_before_anything_is_tokenised(session, tmp_path, vocabulary, monkeypatch):
+    assert token_shards.arrow_uri("s3a://bucket/s3a:x") == "s3://bucket/s3a:x"
+    monkeypatch.setitem(token_shards._ARROW_SCHEMES, "file", "unknown")
+    unreadable = frame(session, ROWS).withColumn("text", F.raise_error("was read").cast("string"))
+    with pytest.raises(OSError, match="through Arrow"):
+        token_shards.write_training_shards(unreadable, vocabulary, str(tmp_path / "out"))
