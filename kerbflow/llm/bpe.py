@@ -221,6 +221,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
 
     A null text has no tokens, and nothing in a text is a special token. A pre-token of any length
     takes time n log n. With ``round_trip``, the same pass adds ``decoded``: the bytes of those ids.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

@@ -72,6 +72,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     A window is ``window`` consecutive words of an item, or a whole item that has fewer. Words are
     alphanumeric, with A to Z in lower case. ``hit_words`` numbers, from 0, the document's words
     that lie in such a window. A null text has no words, and a null item id is not listed.
+    Texts of any length are searched whole, and rows equal in id and text are one document. Other
+    columns are ignored whatever their names, and if either table is empty there are no overlaps.
     """
     windows = materialize(_benchmark_windows(benchmark, window))
     lengths = [row.length for row in windows.select("length").distinct().collect()]

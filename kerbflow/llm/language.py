@@ -114,7 +114,8 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row, from its whole text alone; the score is the cosine, at least 0.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
-    learned. Of languages that tie, the first in sorted order wins.
+    learned. Of languages that tie, the first in sorted order wins. Repeated rows each get the same
+    result, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     return map_values(texts, "text", prototypes.nearest, "lang_pred string, score double")

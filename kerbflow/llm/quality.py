@@ -75,14 +75,19 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Coll
     """``doc_id``, every count, ``failed`` and ``kept`` for every row, repeated or not.
 
     A null text is an empty one: all its counts are 0, and it is too short. Length has no upper limit.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     assessed = docs.select("doc_id", assess(text_or_empty(), rules, stop_words).alias("result"))
     return assessed.select("doc_id", "result.counts.*", "result.failed", (F.size("result.failed") == 0).alias("kept"))
 
 
+def is_good(text: Column, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> Column:
+    return F.size(assess(text, rules, stop_words)["failed"]) == 0
+
+
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """The rows that break no rule, with all their columns."""
-    return docs.where(F.size(assess(text_or_empty(), rules, stop_words)["failed"]) == 0)
+    return docs.where(is_good(text_or_empty(), rules, stop_words))
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:

@@ -99,8 +99,10 @@ def place_documents(
 ) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row; slots count from 0 within a shard.
 
-    A shard is within one document of its fair share of bytes. A null text is an empty one. Rows
-    that are equal in id, text and metadata share a shard. With too few documents, shards stay empty.
+    Rows that are equal in id, text and metadata cannot be told apart, and move as one document of
+    their total size. A shard is within one such document of its fair share of bytes, so a very long
+    text or a much repeated row can leave others short or empty. A null text is an empty one. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     tree, points = fit_tree(docs, dimensions, target_bytes, shards)
     placed = points.select("key", "size", "text_crc32", tree.shard(F.col("point")).alias("shard"))

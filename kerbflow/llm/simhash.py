@@ -73,16 +73,28 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, block: int
     return bucket_links(members, partial(_verifier, max_distance), block)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4, block: int = 1024) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, block: int = 1024, originals: DataFrame | None = None
+) -> DataFrame:
     """``key, fingerprint, leader`` for every row; the leader is the least key that links lead to.
 
     Copies share a fingerprint, and are one item in the search however many they are. Null and
     wordless texts have the fingerprint 0 and link like any other. Null ids come last in a group.
+    Texts of any length are hashed whole, other columns are ignored, and an empty table gives no rows.
+
+    Line deduplication cuts out just what near copies share. Given the ``originals``, a document
+    whose lines all stand in the original with its id also links by that one's fingerprint.
     """
-    texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
-    prints = materialize(map_values(texts, "text", lambda text: (fingerprint(text, shingle),), "fingerprint long"))
+    prints = materialize(_fingerprinted(docs, shingle, document_key().alias("key")))
     distinct = materialize(prints.groupBy(F.col("fingerprint").alias("item")).agg(F.min("key").alias("first")))
-    labels = connected_components(fingerprint_links(distinct.select("item"), max_distance, block))
+    if originals is None:
+        links = fingerprint_links(distinct.select("item"), max_distance, block)
+    else:
+        uncut = _uncut_fingerprints(docs, originals, shingle).join(prints, "key")
+        both = materialize(uncut.select(F.col("fingerprint").alias("src"), F.col("uncut").alias("dst")).distinct())
+        items = distinct.select("item").union(both.select("dst")).distinct()
+        links = fingerprint_links(materialize(items), max_distance, block).union(both)
+    labels = connected_components(links)
     linked = materialize(labels.join(distinct.withColumnRenamed("item", "node"), "node"))
     leaders = materialize(linked.groupBy("label").agg(F.min("first").alias("leader")))
     led = linked.join(leaders, "label").select(F.col("node").alias("item"), "leader")
@@ -92,16 +104,34 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
     return prints.join(materialize(by_print), "fingerprint").select("key", "fingerprint", "leader")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row of each group, with all its columns: the leader, or one of the rows that share its id and text."""
-    groups = near_duplicate_groups(docs, shingle, max_distance)
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 4, max_distance: int = 4, originals: DataFrame | None = None
+) -> DataFrame:
+    """Each group's leader, with all its columns. Of rows equal in id and text, the one that prints first stays."""
+    groups = near_duplicate_groups(docs, shingle, max_distance, originals=originals)
     leaders = materialize(groups.where(F.col("key") == F.col("leader")).groupBy("key").count())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     single = keyed.join(leaders.where(F.col("count") == 1), "key", "left_semi")
     repeated = leaders.where(F.col("count") > 1)
     if repeated.isEmpty():
         return single.select("row.*")
-    return single.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
+    first = F.min_by("row", F.col("row").cast("string"))
+    return single.union(keyed.join(repeated, "key", "left_semi").groupBy("key").agg(first)).select("row.*")
+
+
+def _fingerprinted(docs: DataFrame, shingle: int, *columns: Column | str) -> DataFrame:
+    texts = docs.select(*columns, text_or_empty().cast("binary").alias("text"))
+    return map_values(texts, "text", lambda text: (fingerprint(text, shingle),), "fingerprint long")
+
+
+def _uncut_fingerprints(docs: DataFrame, originals: DataFrame, shingle: int) -> DataFrame:
+    """``key, uncut``. Only hashes of lines are joined, and of several originals with one id only one counts."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line)).alias("lines")
+    hashed = _fingerprinted(originals, shingle, "doc_id", lines)
+    by_id = materialize(hashed.groupBy("doc_id").agg(F.min(F.struct("fingerprint", "lines")).alias("original")))
+    paired = docs.select("doc_id", document_key().alias("key"), lines).join(by_id, "doc_id")
+    cut_from_it = F.size(F.array_except("lines", "original.lines")) == 0
+    return paired.where(cut_from_it).select("key", F.col("original.fingerprint").alias("uncut"))
 
 
 def _segments(max_distance: int) -> list[range]:

@@ -53,7 +53,8 @@ EXAMPLES = {
 def records(session, values: list):
     texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
     table = session.createDataFrame(list(enumerate(texts)), "conv_id long, record string")
-    return table.withColumns(dict.fromkeys(["position", "fields", "paths", "fingerprint", "layout", "turns"], F.lit(0)))
+    others = ["position", "fields", "paths", "fingerprint", "layout", "turns"]
+    return table.withColumns(dict.fromkeys(others, F.lit(0)))
 
 
 def paths(value, path: str = "") -> set[str]:

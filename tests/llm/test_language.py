@@ -9,17 +9,31 @@ from kerbflow.llm import language, queries
 from tests.llm.corpus import bag, frame, odd_rows, prose, store
 
 
-def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
-    text = f"Éa, éA! {prose(1, 400)}"
+def plain_profile(text: str, dimensions: int = 64) -> np.ndarray:
     spaced = f" {' '.join(''.join(each if each.isalpha() else ' ' for each in text.lower()).split())} "
     grams = {spaced[at : at + 3] for at in range(len(spaced) - 2)}
-    assert len(grams) > 255
 
     def signs(letter: str, place: int) -> np.ndarray:
-        return np.roll(1 - 2 * np.unpackbits(language._rotations(ord(letter), 64)[0]).astype(int), 8 * place)
+        return np.roll(1 - 2 * np.unpackbits(language._rotations(ord(letter), dimensions)[0]).astype(int), 8 * place)
+
+    return sum(np.prod([signs(letter, place) for place, letter in enumerate(gram)], axis=0) for gram in grams)
+
+
+def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors():
+    text = f"Éa, éA! {prose(1, 400)}"
+    assert len({text[at : at + 3] for at in range(8, len(text) - 3)}) > 255
+    assert np.array_equal(language.profile(text, 64), plain_profile(text))
+
 
-    expected = sum(np.prod([signs(letter, place) for place, letter in enumerate(gram)], axis=0) for gram in grams)
-    assert np.array_equal(language.profile(text, 64), expected)
+def test_predictions_are_the_plain_cosines_with_plainly_bundled_prototypes(session):
+    taught = [(id, prose(id, 6), "abc"[id % 3], None, None) for id in (*range(12), 0)]
+    bundles = {name: sum(plain_profile(text) for _, text, its, *_ in taught if its == name) for name in "abc"}
+    asked = [(id, prose(id, 9), None, None, None) for id in range(8, 40)]
+    prototypes = language.learn_prototypes(frame(session, taught), dimensions=64)
+    for id, predicted, score in language.identify_languages(frame(session, asked), prototypes).collect():
+        vector = plain_profile(prose(id, 9))
+        cosines = {name: its @ vector / np.linalg.norm(its) / np.linalg.norm(vector) for name, its in bundles.items()}
+        assert predicted == max(cosines, key=cosines.get) and np.isclose(score, max(0, cosines[predicted]))
 
 
 def test_held_out_documents_get_their_language(session, sample_dir):

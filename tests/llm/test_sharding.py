@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,29 @@ def test_an_empty_table_has_no_placements(session):
     assert sharding.place_documents(frame(session, []), ["lang", "n_chars"], shards=4).collect() == []
     with pytest.raises(ValueError, match="number of shards"):
         sharding.place_documents(frame(session, []), ["lang"], shards=0)
+
+
+def plain_kd_tree(points: list[tuple[list[int], int, int]], shards: int) -> list[list[int]]:
+    """The ids of each leaf for ``(point, size, id)``: sort along the widest side, and cut nearest to the fair share."""
+    if shards == 1:
+        return [sorted(id for *_, id in points)]
+    sides = [[position >> 32 for position in side] for side in zip(*[point for point, *_ in points])]
+    axis = max(range(len(sides)), key=lambda axis: max(sides[axis]) - min(sides[axis]))
+    ordered, left = sorted(points, key=lambda each: each[0][axis]), (shards + 1) // 2
+    sums = [0, *accumulate(size for _, size, _ in ordered)]
+    cut = min(range(len(sums)), key=lambda at: (abs(sums[at] - round(sums[-1] * (left / shards))), -at))
+    return plain_kd_tree(ordered[:cut], left) + plain_kd_tree(ordered[cut:], shards - left)
+
+
+def test_the_shards_are_the_leaves_of_a_plain_kd_tree(session):
+    tree, stored = sharding.fit_tree(frame(session, skewed_rows()), ["lang", "source", "n_chars"], shards=7)
+    placed = stored.select("point", "size", "key.doc_id", tree.shard(F.col("point"))).collect()
+    leaves = [sorted(id for _, _, id, its in placed if its == shard) for shard in range(7)]
+    assert leaves == plain_kd_tree([row[:3] for row in placed], 7)
+
+
+def test_a_column_named_shard_is_replaced_and_repeats_of_a_row_stay_together(session, tmp_path):
+    docs = frame(session, [(id, "nine char", "en", "a", id) for id in (1, 1, 1, 2, 3, 4)])
+    sharding.write_shards(docs.withColumn("shard", F.lit("old")), ["n_chars"], str(tmp_path / "out"), target_bytes=30)
+    written = session.read.parquet(str(tmp_path / "out")).select("doc_id", "shard")
+    assert bag(written.collect()) == [(1, 0)] * 3 + [(2, 1), (3, 1), (4, 1)]

@@ -67,3 +67,16 @@ def test_one_row_of_each_group_stays(session):
 
 def test_an_empty_table_has_no_groups(session):
     assert simhash.drop_near_duplicates(frame(session, [])).collect() == []
+
+
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(session):
+    rows = [(1, prose(1), "en", source, 1) for source in "cab"]
+    for ordered in (rows, rows[::-1]):
+        assert [row.source for row in simhash.drop_near_duplicates(frame(session, ordered)).collect()] == ["a"]
+
+
+def test_a_cut_document_links_by_its_original_but_not_by_a_stranger_with_its_id(session):
+    body = prose(1, 5000)
+    originals = frame(session, rows_of([body, f"{body}\n{prose(2, 9)}", body]))
+    cut = frame(session, rows_of([body, prose(2, 9), prose(3)]))
+    assert sorted(row.doc_id for row in simhash.drop_near_duplicates(cut, originals=originals).collect()) == [0, 2]
