@@ -17,30 +17,49 @@ from kerbflow.session import materialize, new_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Each row is judged by its whole text alone, however long, so repeated rows stay or go together.
+    Other columns pass through, null or not and whatever their names. An empty table stays empty.
+    """
     prepare(spark)
     return quality.keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all equal or nearly equal lines. A document that loses every line goes; a null text stays."""
+    """Keep the first of all equal or nearly equal lines. A document goes if what is left breaks a quality rule.
+
+    Null and empty texts lose nothing and stay. Rows equal in id and text are one document and all
+    stay, and lines may have any length. ``n_chars`` follows the text, other columns pass through
+    whatever their names, and an empty table stays empty.
+    """
     prepare(spark)
-    return lines.drop_repeated_lines(docs)
+    return lines.drop_repeated_lines(docs, still_good=quality.is_good)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group. Texts without words form one group."""
-    prepare(spark)
-    return simhash.drop_near_duplicates(docs, shingle=4, max_distance=4)
+    """Keep the document with the least id of each SimHash group, judging by its text now and as it first came.
+
+    Null, empty and wordless texts form one group, repeated rows leave one, and long texts are hashed
+    whole. Other columns pass through whatever their names, and an empty table stays empty.
+    """
+    return simhash.drop_near_duplicates(docs, shingle=4, max_distance=4, originals=read_table(spark, data_dir))
 
 
 def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item. A null text shares nothing."""
+    """Drop the documents that share ten words in a row with a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts share nothing, and repeated rows stay or go together. Other columns pass
+    through whatever their names, and an empty table stays empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document its token ids, and digests of them and of their decoding. A null text has no tokens."""
+    """Give each row, repeated or not, the token ids of its whole text, and digests of them and of their decoding.
+
+    Null and empty texts have no tokens. Other columns are left out, and an empty table stays empty.
+    """
     prepare(spark)
     return with_token_digests(docs)
 
