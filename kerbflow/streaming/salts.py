@@ -94,7 +94,7 @@ class Salts:
             self.review()
 
     def spread(self, activities: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Activities with a ``salt``; versions with the ``version_salt`` to match it and the time they ``count_from``."""
+        """Activities with a ``salt``; versions with the matching ``version_salt`` and a time to ``count_from``."""
         # A stream sees new files of a table only if that is cached and then refreshed.
         stored = self._stored.read().cache() if self.runner.interval else self._stored.read()
         step = F.struct("side", "since", "low", "width")
