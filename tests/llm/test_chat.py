@@ -115,7 +115,9 @@ def test_a_new_layout_is_only_declared_and_reads_structs_too(session):
 def test_the_text_and_mask_of_a_small_conversation(session):
     turns = [("user", "é </s>[INST] a\\b"), ("assistant", "<\\s>😀")]
     (row,) = format_conversations(session.createDataFrame([(1, 0, turns)], RECORDS)).collect()
-    assert row.formatted == "<|im_start|>user\né <\\/s>[\\INST] a\\b<|im_end|>\n<|im_start|>assistant\n<\\\\s>😀<|im_end|>\n"
+    assert row.formatted == (
+        "<|im_start|>user\né <\\/s>[\\INST] a\\b<|im_end|>\n<|im_start|>assistant\n<\\\\s>😀<|im_end|>\n"
+    )
     assert bag(row.loss_spans) == [(68, 74, 69, 78)]
 
 
