@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -81,10 +82,7 @@ def decode_json(rows: DataFrame, text: Column | str, schema: StructType, name: s
 
     A well-typed message is parsed once. Only the others are tagged and read a second time.
     """
-    text = as_column(text)
-    well_typed = F.when(~text.rlike(_NEEDS_TAGS), _only_value(text, schema))
-    by_tags = _let(_only_value(_tagged(text), _tagged_names(schema)), lambda fields: _typed_fields(fields, schema))
-    return compute_once(rows, name, F.coalesce(well_typed, by_tags))
+    return compute_once(rows, name, _decoded_column(text, schema) if isinstance(text, str) else _decoded(text, schema))
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -155,6 +153,18 @@ def json_items(value: Column) -> Column:
     return _opened(value, "[", ArrayType(StringType()))
 
 
+def _decoded(text: Column, schema: StructType) -> Column:
+    well_typed = F.when(~text.rlike(_NEEDS_TAGS), _only_value(text, schema))
+    by_tags = _let(_only_value(_tagged(text), _tagged_names(schema)), lambda fields: _typed_fields(fields, schema))
+    return F.coalesce(well_typed, by_tags)
+
+
+@lru_cache(maxsize=64)
+def _decoded_column(column: str, schema: StructType) -> Column:
+    """Building the expression takes hundreds of calls to the JVM, which a stream would repeat in every batch."""
+    return _decoded(F.col(column), schema)
+
+
 def _tagged(text: Column) -> Column:
     paired = F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)
     return F.regexp_replace(paired, _SCALAR, '"$2 $1"')

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json import decode_json
+from kerbflow.functions.json import decode_json, peek_integer
 from kerbflow.functions.times import epoch_to_time, up_to_arrival, whole_seconds
 from kerbflow.operators.joins import lookup
 from kerbflow.records.faults import fault
@@ -78,7 +78,11 @@ class VersionRule:
 
     def clock(self, messages: DataFrame) -> DataFrame:
         """How far the topic has come by each message, be it an untracked version or a heartbeat."""
-        return decode_vehicles(messages).select(up_to_arrival(whole_seconds(self.time)).alias("clock"))
+        if isinstance(self.time, str):
+            timed = messages.withColumn(self.time, epoch_to_time(peek_integer("msg_value", self.time)))
+        else:
+            timed = decode_vehicles(messages)
+        return timed.select(up_to_arrival(whole_seconds(self.time)).alias("clock"))
 
 
 def tracked_only(rows: DataFrame) -> DataFrame:

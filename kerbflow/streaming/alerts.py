@@ -145,7 +145,7 @@ def start_alerts(
     if backlog["ends"]:
         runner.once(job, "backfill", backfill)
     salts = Salts(runner, job, activities, vehicles, rule, review_every)
-    salts.review(hot_vehicles)
+    salts.review(hot_vehicles, first_since=max(0, backlog["cutover"]))
 
     def handle(batch: DataFrame, token: str) -> None:
         target.publish(batch, token)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import MICROS_PER_SECOND, valid_until
 from kerbflow.operators.joins import COPIES
-from kerbflow.operators.skew import find_hot_keys, hashes_of, key_hash
+from kerbflow.operators.skew import find_hot_keys, hashes_of, key_hash, min_piece_rows
 from kerbflow.records.activities import activity_clock, timed_activities
 from kerbflow.records.vehicles import EDITED_VERSIONS, VersionRule
 from kerbflow.session import shuffle_partitions
@@ -66,26 +66,28 @@ class Salts:
     def copies_activities(self) -> bool:
         return any(side == _VERSIONS for side, _ in self.widths)
 
-    def review(self, expected: Sequence[int] = ()) -> None:
+    def review(self, expected: Sequence[int] = (), first_since: int | None = None) -> None:
         """Widen the vehicles that are busy in the messages since the last review, and the ``expected`` ones.
 
-        Call it before the stream starts. A step at least doubles a width, so a vehicle has few.
+        Call it before the stream starts. The first review looks at all messages, or at those that arrived
+        from the epoch microsecond ``first_since`` on. A step at least doubles a width, so a vehicle has few.
         """
         spark, looked_until = self.runner.spark, self._reviews.last()
-        recent = [source.snapshot(looked_until) for source in (self.activities, self.vehicles)]
+        since = first_since if looked_until is None else looked_until
+        moves, edits = self.activities.snapshot(since), self.vehicles.snapshot(since)
+        newest = F.unix_micros(F.least(F.max("arrived_at"), F.current_timestamp()))
+        arrivals = moves.select("arrived_at").union(edits.select("arrived_at"))
+        arrival, messages = arrivals.agg(newest, F.count("*")).first()
         named = hashes_of(spark, [[F.lit(vehicle).cast("long")] for vehicle in expected])
-        wanted = {
-            _ACTIVITIES: dict.fromkeys(named, shuffle_partitions(spark))
-            | find_hot_keys(recent[0], ["vehicle_id"], timed_activities).pieces,
-            _VERSIONS: find_hot_keys(recent[1], ["id"], self.rule.versions).pieces,
-        }
+        wanted = {_ACTIVITIES: dict.fromkeys(named, shuffle_partitions(spark))}
+        if messages > min_piece_rows(spark):
+            wanted[_ACTIVITIES] |= find_hot_keys(moves, ["vehicle_id"], timed_activities).pieces
+            wanted[_VERSIONS] = find_hot_keys(edits, ["id"], self.rule.versions).pieces
         for side, widths in wanted.items():
             wider = {hashed: width for hashed, width in widths.items() if width >= 2 * self._width(side, hashed)}
             if wider:
                 self._add_steps(side, wider, is_first=looked_until is None)
-        newest = recent[0].agg(F.unix_micros(F.least(F.max("arrived_at"), F.current_timestamp())), F.count("*"))
-        arrival, messages = newest.first()
-        self._reviews.add("review", arrival if messages else looked_until or 0)
+        self._reviews.add("review", arrival if messages else since or 0)
         self._reviewed = time.monotonic()
 
     def review_if_due(self) -> None:
@@ -95,6 +97,12 @@ class Salts:
 
     def spread(self, activities: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Activities with a ``salt``; versions with the matching ``version_salt`` and a time to ``count_from``."""
+        if not self.widths and not self.runner.interval:
+            # Nothing is salted in this run, but a checkpoint needs the same sources and columns at every start.
+            unsalted = versions.union(self._stored.stream().select(versions.columns))
+            counted = {"count_from": F.col("updated_at"), "version_salt": F.lit(0).cast("long")}
+            single = {COPIES: F.lit(1), "salt": F.lit(0).cast("long")}
+            return activities.withColumns(single), unsalted.withColumns(counted)
         # A stream sees new files of a table only if that is cached and then refreshed.
         stored = self._stored.read().cache() if self.runner.interval else self._stored.read()
         step = F.struct("side", "since", "low", "width")
