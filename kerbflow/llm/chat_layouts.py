@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from kerbflow.functions.json import compute_once, constant, json_fields, json_items, json_text, parse_object
 from kerbflow.llm.text import let
@@ -94,11 +94,16 @@ LAYOUTS: Layouts = {
 
 def layout_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """``fingerprint, paths, records, layout`` for each shape of ``record``; the layout is null if none fits."""
-    shapes = _fingerprinted(records.select("record"), layouts).groupBy("fingerprint", "paths")
+    kind = records.schema["record"].dataType
+    bare = F.col("record") if isinstance(kind, StringType) else _without_values(F.col("record"), kind)
+    # Records of one struct type have few shapes, which are told apart before anything is parsed.
+    counted = records.select(_as_json(bare, kind).alias("record"), F.lit(1).alias("count"))
+    counted = counted if isinstance(kind, StringType) else counted.groupBy("record").count()
+    shapes = _fingerprinted(counted, layouts).groupBy("fingerprint", "paths")
     fitting = [
         F.when(F.size(F.array_except(F.lit(_needs(parts)), "paths")) == 0, name) for name, parts in layouts.items()
     ]
-    return shapes.agg(F.count("*").alias("records")).withColumn("layout", F.coalesce(*fitting))
+    return shapes.agg(F.sum("count").alias("records")).withColumn("layout", F.coalesce(*fitting))
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -113,22 +118,39 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     # Stored, the census has a known size, so Spark broadcasts it if it is small and splits a common shape if not.
     chosen = materialize(layout_census(records, layouts).dropna(subset=["layout"]).select("fingerprint", "layout"))
     fields, layout = F.col("fields"), F.col("layout")
-    read = [F.when(layout == name, F.concat(*[part.read(fields) for part in parts])) for name, parts in layouts.items()]
+    present = sorted(name for (name,) in chosen.select(layout).distinct().collect())
+    read = [F.when(layout == name, F.concat(*[part.read(fields) for part in layouts[name]])) for name in present]
+    turns = F.coalesce(*read, F.lit(None).cast("array<struct<role string, text string>>"))
     shaped = _fingerprinted(records.select("conv_id", "position", "record"), layouts)
     mapped = shaped.join(chosen, "fingerprint", "left")
-    return mapped.select("conv_id", "position", "fingerprint", layout, F.coalesce(*read).alias("turns"))
+    return mapped.select("conv_id", "position", "fingerprint", layout, turns.alias("turns"))
 
 
 def _fingerprinted(records: DataFrame, layouts: Layouts) -> DataFrame:
     """Paths are followed as deep as the deepest that a layout needs. What lies below is one field."""
     depth = max(path.count(".") + path.count("[]") for parts in layouts.values() for path in _needs(parts))
-    is_text = isinstance(records.schema["record"].dataType, StringType)
-    text = F.col("record") if is_text else F.to_json("record", {"ignoreNullFields": "false"})
+    text = _as_json(F.col("record"), records.schema["record"].dataType)
     parsed = compute_once(records, "fields", let(text, parse_object)).drop("record")
     listed = compute_once(parsed, "paths", F.sort_array(_paths_in(F.col("fields"), F.lit(""), depth)))
     return listed.withColumn("fingerprint", F.xxhash64("paths"))
 
 
+def _as_json(record: Column, kind: DataType) -> Column:
+    return record if isinstance(kind, StringType) else F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def _without_values(value: Column, kind: DataType) -> Column:
+    """A typed value with the same paths and nothing in its fields, so that a scan need not read the texts."""
+    if isinstance(kind, StructType):
+        fields = [_without_values(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _without_values(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, item: _without_values(item, kind.valueType))
+    return value if isinstance(kind, VariantType) else F.lit(0)
+
+
 def _paths_in(fields: Column, prefix: Column, depth: int) -> Column:
     def of_field(entry: Column) -> Column:
         return _paths_of(entry["value"], F.concat(prefix, entry["key"]), depth)

@@ -76,18 +76,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     columns are ignored whatever their names, and if either table is empty there are no overlaps.
     """
     windows = materialize(_benchmark_windows(benchmark, window))
-    lengths = [row.length for row in windows.select("length").distinct().collect()]
-    worded = docs.select(document_key().alias("key"), folded_words(text_or_empty()).alias("words"))
-    candidates = [_extended_hits(worded, windows, scheme) for scheme in _schemes(lengths, window)]
-
     # A passage that many items share is confirmed once, and only then traced to those items.
-    passages = _broadcast_if_small(materialize(windows.select("passage", "length").distinct()))
-    hits = materialize(
-        reduce(DataFrame.union, candidates)
-        .join(passages, ["passage", "length"])
-        .groupBy("key", "passage", "length")
-        .agg(F.collect_set("start").alias("starts"))
-    )
+    confirmed = _confirmed_hits(docs, windows, window)
+    hits = materialize(confirmed.groupBy("key", "passage", "length").agg(F.collect_set("start").alias("starts")))
     places = hits.select("key", "length", F.explode("starts").alias("start")).select(
         "key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place")
     )
@@ -108,11 +99,21 @@ def measure_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows that hold no benchmark window, with all their columns."""
-    found = find_overlaps(docs, benchmark, window).select("key")
+    windows = materialize(_benchmark_windows(benchmark, window))
+    found = materialize(_confirmed_hits(docs, windows, window).select("key").distinct())
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return keyed.join(found, "key", "left_anti").select("row.*")
 
 
+def _confirmed_hits(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """``key, start, length, passage``: the stretches of documents that equal a window word for word."""
+    lengths = [row.length for row in windows.select("length").distinct().collect()]
+    worded = docs.select(document_key().alias("key"), folded_words(text_or_empty()).alias("words"))
+    candidates = [_extended_hits(worded, windows, scheme) for scheme in _schemes(lengths, window)]
+    passages = _broadcast_if_small(materialize(windows.select("passage", "length").distinct()))
+    return reduce(DataFrame.union, candidates).join(passages, ["passage", "length"])
+
+
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """``item_id, passage, length``: each item's distinct windows, as words joined by spaces."""
 
