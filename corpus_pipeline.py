@@ -7,13 +7,14 @@ tasks that it was running. Run it as ``spark-submit corpus_pipeline.py DATA_DIR
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.llm import decontamination, lines, quality, simhash
 from kerbflow.llm.queries import read_table, with_token_digests
 from kerbflow.llm.runtime import prepare
-from kerbflow.session import materialize, new_session
+from kerbflow.session import in_stages, new_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,10 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet``. An empty table passes through all of them and stays empty."""
-    docs = read_table(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    return in_stages(read_table(spark, data_dir), [partial(stage, spark, data_dir=data_dir) for _, stage in STAGES])
 
 
 if __name__ == "__main__":

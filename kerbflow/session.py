@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+# The scratch tables that the running stage has written so far.
+_stage_tables: ContextVar[list[Storage]] = ContextVar("stage_tables")
+
 
 def new_session(name: str = "kerbflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and resources come from ``spark-submit``."""
@@ -98,12 +102,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table cuts the lineage, outlives lost executors, lets later steps prune
     columns, and tells the planner its true size.
     """
-    path = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, path)
-    Storage(rows.sparkSession, path).remove_at_exit()
+    table = Storage(rows.sparkSession, new_folder(rows.sparkSession, "scratch"))
+    stored = write_table(rows, table.path)
+    table.remove_at_exit()
+    _stage_tables.get([]).append(table)
     return stored
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before.
+
+    Once a result is stored, the scratch tables that led to it are removed, so at most two results take up space.
+    """
+    earlier: list[Storage] = []
+    for stage in stages:
+        written: list[Storage] = []
+        outer = _stage_tables.set(written)
+        try:
+            rows = materialize(stage(rows))
+        finally:
+            _stage_tables.reset(outer)
+        for table in earlier + written[:-1]:
+            table.remove()
+        earlier = written[-1:]
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block; lost partitions are recomputed from their source."""

@@ -8,12 +8,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.session import configure, materialize, shared_root
+from kerbflow.session import configure, in_stages, materialize, shared_root
 from kerbflow.sinks.archive import DailyArchive
 from kerbflow.sinks.batches import BatchFolder
 from kerbflow.sinks.hashes import RedisHashes, folder_hashes, write_hashes
 from kerbflow.sinks.keyed import KeyedTable
 from kerbflow.sources.kafka import KafkaTopic, from_records, to_records
+from kerbflow.storage import Storage
 from tests.helpers import at, frame, rows
 
 SCHEMA = "id long, note string, value string, seq long"
@@ -195,3 +196,15 @@ def test_kafka_options_reach_the_right_side(spark):
 
 def test_scratch_tables_lie_under_the_shared_root(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_stages_remove_their_own_scratch_tables_and_no_others(spark):
+    source, files = materialize(spark.range(1)), []
+
+    def stage(numbers):
+        inner = materialize(numbers.selectExpr("id + 1 id"))
+        files.extend([numbers.inputFiles()[0], inner.inputFiles()[0]])
+        return inner
+
+    assert rows(in_stages(source, [stage, stage])) == [(2,)]
+    assert [Storage(spark, path).exists() for path in files] == [True, False, False, False]
