@@ -10,8 +10,8 @@ and every number becomes a string that ends in one: ``{"a":["x",1.0]}`` is read
 ``{" a":[" x","1.0 "]}``. Any value can then be read as text, its first character gives its type,
 and a number keeps its spelling at any length. The ``json_`` functions take such *tagged* values.
 
-Two limits of the parser remain, and make a message unreadable: a name of 50,000 characters or
-more, and a value that has to be read and is nested a thousand levels deep.
+Two limits of the parser show through. A name may be cut to its first 24,000 characters, and a
+message is unreadable if a value that has to be read is nested a thousand levels deep.
 """
 
 from __future__ import annotations
@@ -46,6 +46,12 @@ _SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _NEXT_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
 
+# The parser refuses a name of 50,000 UTF-16 units, and a character can take two.
+_LONGEST_NAME = 24_000
+_NAME_START = rf'(?:[^"\\]|{_SURROGATE_PAIR}|\\u....|\\.){{0,{_LONGEST_NAME}}}+'
+_SOUND_REST = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++'
+_NEXT_LONG_NAME = rf'(?s)\G((?:[^"]++|"{_NAME_START}"|"{_IN_STRING}"(?!\s*+:))*+"{_NAME_START}){_SOUND_REST}'
+
 # What the typed parser changes without complaint: the spelling of some numbers, and half of a surrogate pair.
 _NEEDS_TAGS = r"""(?:"\s*+:|[,\[])\s*+(?:-?\d++[.eE]|-0)|\\u[dD]"""
 
@@ -166,8 +172,9 @@ def _decoded_column(column: str, schema: StructType) -> Column:
 
 
 def _tagged(text: Column) -> Column:
-    paired = F.when(text.contains("\\u"), F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)
-    return F.regexp_replace(paired, _SCALAR, '"$2 $1"')
+    mended = F.regexp_replace(F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\ufffd"), _NEXT_LONG_NAME, "$1")
+    is_unusual = text.contains("\\u") | (F.octet_length(text) > _LONGEST_NAME)
+    return F.regexp_replace(F.when(is_unusual, mended).otherwise(text), _SCALAR, '"$2 $1"')
 
 
 def _tagged_names(schema: StructType) -> StructType:

@@ -199,11 +199,15 @@ def test_wrapping_and_unwrapping(texts, table):
 
 def test_what_the_parser_cannot_take_raises_nothing(spark):
     deep = "[" * 100_000 + "]" * 100_000
-    hostile = [f'{{"id":1,"x":{deep}}}', f'{{"id":1,"name":{deep}}}', '{"id":1,"' + "n" * 60_000 + '":1}']
+    long = '"' + "n😀\\u0041\\n" * 30_000
+    fields = (f'"x":{deep}', f'"name":{deep}', f'{long}":{long}"', f'{long}\\x":1')
+    hostile = [f'{{"id":1,{field}}}' for field in fields]
     raw = [*map(str.encode, hostile), b'{"id":1,"\xff":1,"\xfe":2,"name":"\xc3"}']
     table = spark.createDataFrame(list(enumerate(raw)), "n long, text binary").selectExpr("n", "string(text) text")
-    assert results(decode_json(table, "text", FLAT, "body"), "body.id") == [1, None, None, 1]
-    assert results(table, json_to_fields("text")["id"]) == [None, None, None, "1"]
+    assert results(decode_json(table, "text", FLAT, "body"), "body.id") == [1, None, 1, None, 1]
+    served = [fields and dict(fields) for fields in results(table, json_to_fields("text"))]
+    assert [fields and fields["id"] for fields in served] == [None, None, "1", None, "1"]
+    assert served[2]["n😀A\n" * 6000] == "n😀A\n" * 30_000
 
 
 def test_peeking_finds_a_whole_number_and_nothing_else(spark):
