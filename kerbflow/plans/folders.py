@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.schemas import TABLES
 from kerbflow.session import configure, new_folder, write_table
-from kerbflow.sinks.batches import BatchFolder
 from kerbflow.sinks.keyed import KeyedTable
+from kerbflow.sinks.logged import LoggedFolder
 from kerbflow.sources.capture import Cursor, stored_cursor
 from kerbflow.sources.tables import ParquetTable
 from kerbflow.sources.topics import ArchivedLog, FolderTopic
@@ -57,8 +57,8 @@ class Work:
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, self.path(f"topics/{name}"))
 
-    def batches(self, name: str, schema: str) -> BatchFolder:
-        return BatchFolder(self.spark, self.path(name), schema)
+    def batches(self, name: str, schema: str) -> LoggedFolder:
+        return LoggedFolder(self.spark, self.path(name), schema)
 
     def keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, keys)

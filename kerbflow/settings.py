@@ -12,10 +12,10 @@ from pyspark.sql import SparkSession
 
 from kerbflow.records.sensors import SPACE_FIELDS
 from kerbflow.schemas import DEVICE_TOPIC, TABLES
-from kerbflow.sinks.batches import BatchFolder, MustStayEmpty
 from kerbflow.sinks.hashes import HashStore, RedisHashes, folder_hashes
 from kerbflow.sinks.jdbc import JdbcUpdates
 from kerbflow.sinks.keyed import UpdateTarget
+from kerbflow.sinks.logged import LoggedFolder, MustStayEmpty
 from kerbflow.sources.capture import Cursor, stored_cursor
 from kerbflow.sources.kafka import KafkaTopic
 from kerbflow.sources.tables import Database, JdbcTable, ParquetTable, PolledTable
@@ -135,8 +135,8 @@ class Settings:
             spark, self._database(), "parking_spaces", ["id"], SPACE_FIELDS, newer_by, self.database_connections
         )
 
-    def rejects(self, spark: SparkSession, job: str) -> BatchFolder:
-        kind = MustStayEmpty if self.fail_on_rejects else BatchFolder
+    def rejects(self, spark: SparkSession, job: str) -> LoggedFolder:
+        kind = MustStayEmpty if self.fail_on_rejects else LoggedFolder
         return kind(spark, f"{self.folder}/rejects/{job}", REJECTS)
 
     def hashes(self, spark: SparkSession, keyspace: str) -> HashStore:

@@ -25,7 +25,10 @@ def consume(rows: DataFrame) -> None:
 
 
 class BatchFolder:
-    """One subfolder per batch, written out of sight and then renamed to the batch's token."""
+    """One subfolder per batch, written out of sight and then renamed to the batch's token.
+
+    It suits a table that gets few batches. The output of a stream is a ``LoggedFolder``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -48,12 +51,3 @@ class BatchFolder:
         self.folder.make_folder()
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options)
         return reader.parquet(self.folder.path)
-
-
-class MustStayEmpty(BatchFolder):
-    """A folder for rejects, for a job that should rather stop than go on without a message."""
-
-    def append(self, rows: DataFrame, token: str) -> None:
-        super().append(rows, token)
-        if not rows.isEmpty():
-            raise ValueError(f"some messages were rejected; they are in {self.folder.path}/{token}")

@@ -60,3 +60,12 @@ class LoggedFolder(BatchFolder):
         parquet = java_class(self.spark, f"{execution}.datasources.parquet.ParquetFileFormat")()
         sink = java_class(self.spark, f"{execution}.streaming.sinks.FileStreamSink")
         return sink(self.spark._jsparkSession, self.folder.path, parquet, scala.toSeq([]), scala.toScalaMap(options))
+
+
+class MustStayEmpty(LoggedFolder):
+    """A folder for rejects, for a job that should rather stop than go on without a message."""
+
+    def append(self, rows: DataFrame, token: str) -> None:
+        super().append(rows, token)
+        if not rows.isEmpty():
+            raise ValueError(f"some messages were rejected; they are in {self.folder.path}")

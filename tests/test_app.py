@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,3 +94,22 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", activity_logs=[(1, "in", 5, at(), 1), (2, "exit", 5, at(seconds=90), 1)])
     main(["run", "parking_stays", "--data", str(data), "--output", str(tmp_path / "stays")])
     assert rows(spark.read.parquet(str(tmp_path / "stays")), "status", "dwell_seconds") == [("closed", 90)]
+
+
+def test_the_settings_turn_on_gap_reading_heartbeats_and_bounded_alerts(spark, tmp_path):
+    moves = [(id, "in", 1, at(hours=1), 3) for id in (10, 12, 11)]
+    data = write_tables(tmp_path / "data", vehicles=[(1, "P-1", "car", at(), at(), True, 4)], activity_logs=moves[:2])
+    tuned = {"settle_seconds": 600, "heartbeat_seconds": 30, "alert_lateness_seconds": 60, "table_folder": str(data)}
+    settings = Settings(str(tmp_path / "app"), ["capture_activities", "capture_vehicles", "alerts"], **tuned)
+    run_app(spark, settings, drain=True)
+    write_tables(data, part=1, activity_logs=moves[2:])
+    run_app(spark, settings, drain=True)
+    assert rows(settings.topic(spark, "tracked_vehicles").read(), "msg_key") == [("10",), ("11",), ("12",)]
+    assert rows(settings.topic(spark, "jdbc_vehicles").read(), "msg_key") == [(None,), ("heartbeat",), ("heartbeat",)]
+
+
+def test_the_example_settings_load_and_one_that_would_do_nothing_is_refused():
+    settings = Settings.load(str(Path(__file__).parents[1] / "settings.example.toml"), {})
+    assert set(settings.jobs) == set(ALL_JOBS)
+    with pytest.raises(ValueError, match="alert_lateness_seconds"):
+        replace(settings, alert_lateness_seconds=None)

@@ -6,16 +6,20 @@ Derby runs inside the session's JVM and opens no port, which is enough in local
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow.records.activities import ACTIVITY_CAPTURE
 from kerbflow.records.sensors import SPACE_FIELDS, active_only
 from kerbflow.records.vehicles import VEHICLE_CAPTURE
 from kerbflow.schemas import TABLES
 from kerbflow.sinks import jdbc
 from kerbflow.sinks.jdbc import JdbcUpdates, execute
 from kerbflow.sources.capture import Cursor, Poller
+from kerbflow.sources.gaps import may_lie_in
 from kerbflow.sources.tables import Database, JdbcTable, read_table
 from kerbflow.sources.topics import FolderTopic
 from tests.helpers import at, frame, ms, rows
@@ -107,3 +111,14 @@ def test_a_poll_spreads_its_new_rows_over_all_connections(spark, database):
     new = JdbcTable(spark, database, "activity_logs", "id", 4).read_where(F.col("id") >= 960)
     sizes = [size for _, size in rows(new.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 40 and len(sizes) == 4 and max(sizes) <= 13
+
+
+def test_the_database_itself_searches_the_gaps_for_rows_that_committed_late(spark, database, tmp_path):
+    table = load(spark, database, "activity_logs", [(id, "in", 1, at(), 1) for id in (1, 4, 6)])
+    topic, capture = FolderTopic(spark, str(tmp_path / "topic")), replace(ACTIVITY_CAPTURE, settle=timedelta(hours=1))
+    poller = Poller(spark, capture, replace(table, split_by="id"), topic, str(tmp_path / "progress"))
+    poller.catch_up()
+    assert "Filter" not in scan(table.read().where(may_lie_in(poller.open_gaps(), "id"))).replace("PushedFilters", "")
+    execute(spark, database, 'INSERT INTO activity_logs ("id") VALUES (3)')
+    poller.catch_up()
+    assert rows(topic.read(), "seq") == [(1,), (3,), (4,), (6,)]

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from kerbflow import configure
 from kerbflow.functions.times import floor_div
 from kerbflow.operators.skew import MIN_PIECE_ROWS
-from kerbflow.plans.folders import Data
+from kerbflow.plans.folders import Data, Work
 from kerbflow.plans.traffic.volumes import top_vehicles_per_lot
 from kerbflow.plans.vehicles.companions import tracked_vehicle_companions
 from kerbflow.records.activities import ACTIVITY_CAPTURE, decode_activities, pair_stays
 from kerbflow.records.sensors import space_readings
 from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.sources.capture import Cursor
+from kerbflow.streaming.alerts import start_lossless_alerts
 from kerbflow.streaming.cooldown import space_out
 from kerbflow.streaming.spaces import space_states
-from tests.helpers import at, frame, rows, write_tables
+from tests.helpers import Feed, activity, at, finish, frame, rows, version, write_tables
 
 
 def plan(result) -> str:
@@ -78,6 +79,20 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_partition(skew_prone):
     assert "skew=true" in plan(joined)
 
 
+def test_lossless_alerts_split_whichever_vehicle_is_busy_in_a_batch(skew_prone, tmp_path):
+    moves, edits, plans = Feed(skew_prone, tmp_path / "moves"), Feed(skew_prone, tmp_path / "edits"), []
+
+    class Inspected:
+        def publish(self, messages, token):
+            plans.append((len(messages.collect()), plan(messages)))
+
+    edits.send(version(1, at()))
+    for part in range(4):
+        moves.send(*[activity(id, "in", 1, at(seconds=id)) for id in range(part, 20_000, 4)])
+    finish(start_lossless_alerts(Work(skew_prone, str(tmp_path / "work")).runner, moves, edits, Inspected()))
+    assert [(alerts, "skew=true" in text) for alerts, text in plans] == [(20_000, True)]
+
+
 def test_splitting_a_skewed_partition_never_splits_a_vehicles_cooldown(skew_prone):
     skew_prone.conf.set(MIN_PIECE_ROWS, "1000")
     skew_prone.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -20,7 +20,7 @@ from kerbflow.plans.folders import Data, Work
 from kerbflow.plans.streams.capture import database_to_alerts, database_to_hourly_hashes
 from kerbflow.plans.streams.counts import hourly_counts_bounded_lateness
 from kerbflow.schemas import ACTIVITY_TOPIC, TABLES
-from kerbflow.sinks.batches import MustStayEmpty
+from kerbflow.sinks.logged import MustStayEmpty
 from kerbflow.sources.topics import ArchivedLog, replay
 from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
@@ -343,7 +343,7 @@ def test_an_exported_log_can_be_streamed_a_file_at_a_time(spark, work, moves):
     log = ArchivedLog(spark, str(moves.path), options={"maxFilesPerTrigger": "1"})
     output = work.batches("unique", gates.UNIQUE_ACTIVITIES)
     finish(gates.start_dedup(work.runner, log, output))
-    assert len(output.folder.names()) == 2
+    assert output.batch_count() == 2
     assert rows(output.read(), "activity_log_id") == [(1,), (2,)]
 
 
