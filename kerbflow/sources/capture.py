@@ -216,11 +216,11 @@ class Poller:
     def _plan(self, name: str, now: datetime) -> None:
         """Record what this poll will send, unless that is nothing."""
         draft, end = self._planned.draft(), self.capture.next_cursor(self.table.read(), self.cursor, self.max_rows, now)
-        if self._stage_with_gaps(draft, end) if self.capture.watches_gaps else end is not None:
+        if self._stage_with_gaps(draft, end, now) if self.capture.watches_gaps else end is not None:
             draft.write_json("plan", {"end": end or self.cursor, "token": f"{name}-{uuid.uuid4().hex}"})
             self._planned.commit(draft, name)
 
-    def _stage_with_gaps(self, draft: Storage, end: Cursor | None) -> bool:
+    def _stage_with_gaps(self, draft: Storage, end: Cursor | None, now: datetime) -> bool:
         """Store the new rows, those in gaps included, and the gaps that they leave. False if there are none.
 
         The table is read once, into a file, because a row that committed between two reads would be
@@ -239,7 +239,7 @@ class Poller:
         if write_table(unsent, (draft / "messages").path).isEmpty() and end is None:
             draft.remove()
             return False
-        left.write.parquet((draft / "gaps").path)
+        left.where(F.col("until") >= epoch_micros(now)).write.parquet((draft / "gaps").path)
         (draft / "read").remove()
         return True
 

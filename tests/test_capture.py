@@ -168,6 +168,14 @@ def test_an_id_that_commits_behind_the_cursor_is_sent_once_while_its_gap_is_open
     assert settling.sent() == [1, 2, 3, 4, 6, 7, 8, 9, 11]
 
 
+def test_gaps_expire_also_if_every_poll_is_a_new_run(settling):
+    clock = Clock()
+    for clock.seconds in (0, 20, 40):
+        commit(settling, clock.seconds)
+        settling.poller(clock=clock).poll()
+    assert rows(settling.poller().open_gaps(), "low", "high") == [(21, 39)]
+
+
 def test_more_gaps_than_a_query_lists_survive_restarts_and_small_polls(settling):
     ids = [-(2**63), *range(400), 2**63 - 1]
     for committing in (ids[::3], ids[2::3], ids[1::3]):
