@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import timedelta
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,16 @@ _COMMIT_LOG = "_spark_metadata"
 # A retry repeats a job's last batch, so it is enough to know the newest tokens.
 _TOKENS_KEPT = 100
 
+_turns: dict[str, Lock] = defaultdict(Lock)
+
 
 class LoggedFolder(BatchFolder):
     """Written by Spark's streaming file sink: files lie side by side, and its commit log says which count.
 
     Spark's readers find that log by themselves and read it instead of listing the folder. With a
     ``retention``, older files leave the log, which then stops growing, but they are not deleted.
-    As with any file sink, one job at a time may write, and the folder cannot be moved.
+    The jobs of one application take turns. As with any file sink, no other application may write at
+    the same time, and the folder cannot be moved.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, retention: timedelta | None = None):
@@ -31,12 +36,15 @@ class LoggedFolder(BatchFolder):
 
     def append(self, rows: DataFrame, token: str) -> None:
         """The sink knows a batch by its number, so the token claims the next one first."""
-        numbers = self._committed()
-        if token in numbers:
-            return consume(rows)
-        sink, number = self._sink, max(numbers.values(), default=-1) + 1
-        self._claims.add(token, dict([*numbers.items(), (token, number)][-_TOKENS_KEPT:]))
-        sink.addBatch(number, conform(rows, self.schema)._jdf)
+        with _turns[self.folder.uri()]:
+            numbers = self._committed()
+            if token in numbers:
+                return consume(rows)
+            sink, number = self._sink, max(numbers.values(), default=-1) + 1
+            if self._is_logged(number):
+                raise FileExistsError(f"another writer has added batch {number} to {self.folder.path}")
+            self._claims.add(token, dict([*numbers.items(), (token, number)][-_TOKENS_KEPT:]))
+            sink.addBatch(number, conform(rows, self.schema)._jdf)
 
     def batch_count(self) -> int:
         return max(self._committed().values(), default=-1) + 1
@@ -44,11 +52,13 @@ class LoggedFolder(BatchFolder):
     def _committed(self) -> dict[str, int]:
         """The number of each recent batch. The last claim is void if its writer died before the commit."""
         numbers = self._claims.last({})
-        last, log = max(numbers.values(), default=None), self.folder / _COMMIT_LOG
-        if numbers and not any((log / f"{last}{ending}").exists() for ending in ("", ".compact")):
+        if numbers and not self._is_logged(max(numbers.values())):
             numbers.popitem()
         return numbers
 
+    def _is_logged(self, number: int) -> bool:
+        return any((self.folder / f"{_COMMIT_LOG}/{number}{ending}").exists() for ending in ("", ".compact"))
+
     @cached_property
     def _sink(self) -> Any:
         """``writeStream`` cannot take the batch of a poll or of a ``foreachBatch``, so its sink is called directly."""

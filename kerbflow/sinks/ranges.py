@@ -76,6 +76,11 @@ class RangedTable:
         """Make ``rows`` the table's whole content."""
         self._commit(rows, [KeyRange(None, {})], token)
 
+    def replaced_folders(self) -> list[Storage]:
+        """The folders that are no longer read, for the storage's retention job. Call it when no job writes."""
+        stored = {f"{batch}/{part}" for batch in self.folder.names() for part in (self.folder / batch).names()}
+        return [self.folder / folder for folder in sorted(stored - folders_of(self.ranges()))]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         """What the rows of several batches amount to."""
         return rows
@@ -94,7 +99,11 @@ class RangedTable:
             merged = self._merged(self._scan(due)).where(F.lit(True) if keep is None else keep)
             ranges = self._write(merged, ranges, f"{version:012d}-merged", token)
         self._versions.add(token, ranges)
-        self._retire((before | folders_of(added)) - folders_of(ranges))
+        self._remove(folders_of(added) - before - folders_of(ranges))
+        if replaced := before - folders_of(ranges):
+            # What was current until now stays for readers that are under way.
+            self._remove(self._replaced)
+            self._replaced = replaced
 
     def _write(self, rows: DataFrame, ranges: list[KeyRange], label: str, token: str) -> list[KeyRange]:
         name = f"{label}-{uuid.uuid4().hex[:12]}-{token}"
@@ -135,15 +144,14 @@ class RangedTable:
         bounds, lows = _bounds(ranges), {one.low for one in large}
         return {cut for cut in cuts - lows if ranges[bisect_right(bounds, cut)].low in lows}
 
-    def _retire(self, replaced: set[str]) -> None:
-        """Replaced folders stay until the next are replaced, for readers under way. Those of earlier runs stay."""
-        if replaced:
-            gone, self._replaced = self._replaced & self._written, replaced
-            self._written -= gone
-            in_use = {folder.partition("/")[0] for folder in self._written}
-            for folder in gone:
-                batch = folder.partition("/")[0]
-                (self.folder / (folder if batch in in_use else batch)).remove()
+    def _remove(self, folders: set[str]) -> None:
+        """Only what this run wrote is removed."""
+        own = folders & self._written
+        self._written -= own
+        in_use = {folder.partition("/")[0] for folder in self._written}
+        for folder in own:
+            batch = folder.partition("/")[0]
+            (self.folder / (folder if batch in in_use else batch)).remove()
 
     def _scan(self, folders: set[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])

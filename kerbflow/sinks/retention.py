@@ -44,7 +44,8 @@ class ExpiringArchive:
         end, draft = new.agg(F.max("seq")).first()[0], self._messages.draft()
         if end is not None:
             # Left in log order, each task meets few days and so writes few files.
-            new.withColumn(DAY, F.to_date("arrived_at")).write.partitionBy(DAY).parquet(draft.path)
+            dated = new.where(F.col("seq") <= end).withColumn(DAY, F.to_date("arrived_at"))
+            dated.write.partitionBy(DAY).parquet(draft.path)
             if self._messages.commit(draft, name := f"copied_to={end}"):
                 self._written.add(name)
 

@@ -57,6 +57,7 @@ def test_only_versions_written_in_this_run_are_removed(spark, tmp_path):
     for token in "abcd":
         table.replace(row, token)
     assert [name.split("-")[-1] for name in table.folder.names()] == ["earlier_run", "c", "d"]
+    assert [old.path.split("-")[-1] for old in table.replaced_folders()] == ["earlier_run/key_range=0", "c/key_range=0"]
 
 
 def test_an_update_sets_nulls_keeps_other_columns_and_never_inserts(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from random import Random
 
@@ -141,6 +142,15 @@ def test_a_logged_batch_counts_once_and_a_failed_one_not_at_all(spark, tmp_path)
     assert folder().batch_count() == 3
 
 
+def test_jobs_that_share_a_folder_take_turns(spark, tmp_path):
+    def append(number: int) -> None:
+        LoggedFolder(spark, str(tmp_path), "id long").append(spark.range(number, number + 1), str(number))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(8)))
+    assert rows(spark.read.parquet(str(tmp_path))) == [(number,) for number in range(8)]
+
+
 def test_retention_shortens_the_log_and_deletes_no_file(spark, tmp_path):
     folder = LoggedFolder(spark, str(tmp_path), "id long", retention=timedelta(milliseconds=1))
     for number in range(11):
