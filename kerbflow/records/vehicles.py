@@ -63,10 +63,15 @@ class VersionRule:
     time: Column | str = "updated_at"
     only_tracked: bool = False
 
+    def decoded(self, messages: DataFrame) -> DataFrame:
+        """The messages that have a time, which is their ``updated_at`` from here on. A heartbeat has no other field."""
+        timed = decode_vehicles(messages).withColumn("updated_at", whole_seconds(self.time))
+        return timed.dropna(subset=["updated_at"])
+
     def versions(self, messages: DataFrame) -> DataFrame:
         """The vehicle messages that can match an activity, as ``EDITED_VERSIONS``."""
-        timed = decode_vehicles(messages).withColumn("updated_at", whole_seconds(self.time))
-        return (tracked_only(timed) if self.only_tracked else timed).dropna(subset=["id", "updated_at"]).select(
+        timed = self.decoded(messages)
+        return (tracked_only(timed) if self.only_tracked else timed).dropna(subset=["id"]).select(
             F.col("seq").alias("version_seq"),
             F.col("arrived_at").alias("version_arrived_at"),
             "id",
@@ -76,13 +81,13 @@ class VersionRule:
             "owner_id",
         )
 
-    def clock(self, messages: DataFrame) -> DataFrame:
-        """How far the topic has come by each message, be it an untracked version or a heartbeat."""
+    def with_clock(self, messages: DataFrame) -> DataFrame:
+        """Add ``clock``: how far the topic has come by each message, be it an untracked version or a heartbeat."""
         if isinstance(self.time, str):
             timed = messages.withColumn(self.time, epoch_to_time(peek_integer("msg_value", self.time)))
         else:
             timed = decode_vehicles(messages)
-        return timed.select(up_to_arrival(whole_seconds(self.time)).alias("clock"))
+        return timed.withColumn("clock", up_to_arrival(whole_seconds(self.time)))
 
 
 def tracked_only(rows: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ from kerbflow.operators.joins import as_of_join, interval_join, merge_unmatched
 from kerbflow.operators.messages import to_messages
 from kerbflow.records.activities import activity_clock, decode_activities, timed_activities
 from kerbflow.records.vehicles import EDITED_VERSIONS, HORIZON, VersionRule
-from kerbflow.schemas import ALERT_MESSAGE, MESSAGES
+from kerbflow.schemas import ALERT_MESSAGE
 from kerbflow.session import cached
 from kerbflow.sinks.batches import BatchFolder, conform
 from kerbflow.sinks.ranges import RangedTable
-from kerbflow.sources.partitions import beyond, log_ends
 from kerbflow.sources.topics import Source, Topic
+from kerbflow.streaming.backlog import Backlog
 from kerbflow.streaming.runner import LATENESS, Runner, with_lateness
 from kerbflow.streaming.salts import REVIEW_EVERY, Salts
 from kerbflow.streaming.settling import Rule, Settler
@@ -60,7 +60,6 @@ def pair_streams(
     how: str,
     lateness: timedelta = LATENESS,
     patience: timedelta | None = PATIENCE,
-    keep_versions: Column | None = None,
 ) -> DataFrame:
     """:func:`pair_with_versions` for two streams of messages, which forgets rows as far as both have advanced.
 
@@ -75,14 +74,12 @@ def pair_streams(
         shifted = rows.withColumn(name, valid_until(time, second))
         return with_lateness(shifted, name, lateness, clock.select(valid_until("clock", second)))
 
-    moves_clock, edits_clock = activities.select(activity_clock().alias("clock")), rule.clock(vehicles)
+    moves_clock = activities.select(activity_clock().alias("clock"))
+    edits_clock = rule.with_clock(vehicles).select("clock")
     if patience is not None:
         edits_clock = edits_clock.union(moves_clock.select(valid_until("clock", -patience)))
-    moves, versions = timed_activities(activities), rule.versions(vehicles)
-    moves, versions = salts.spread(
-        moves.dropna(subset=["vehicle_id"]) if how == "inner" else moves,
-        versions if keep_versions is None else versions.where(keep_versions),
-    )
+    moves = timed_activities(activities).where(F.col("vehicle_id").isNotNull() | F.lit(how != "inner"))
+    moves, versions = salts.spread(moves, rule.versions(vehicles))
     in_reach = F.unix_micros("event_time") - F.unix_micros("updated_at") <= micros(rule.horizon)
     pairs = interval_join(
         watermarked(moves.drop("arrived_at"), "event_time", "activity_clock", moves_clock),
@@ -117,44 +114,39 @@ def start_alerts(
     vehicle topic has heartbeats, pass no ``patience``: the job then waits for a capture that is down.
 
     What the topics hold at the first start is the backlog, in which nothing is late. A plain join
-    raises its alerts, and the stream starts after it with only the activities that a timely version
-    can still match. So it is parsed once and stays out of the state. ``backfill_until`` moves that line.
+    raises its alerts, and the stream starts after it with only the messages that can still match a
+    timely one. So it is parsed once and stays out of the state. ``backfill_until`` moves that line.
     """
     job, rule = "alerts", VersionRule(horizon, version_time, only_tracked=True)
-    waiting = BatchFolder(runner.spark, runner.folder(job, "waiting"), MESSAGES)
+    moves = Backlog(runner, job, "activities", activities, lambda log: log.withColumn("clock", activity_clock()))
+    edits = Backlog(runner, job, "vehicles", vehicles, rule.with_clock)
 
-    def measure_backlog() -> dict:
-        ends = log_ends(activities.snapshot(), activity_clock())
-        newest = max((end.clock for end in ends if end.clock is not None), default=0)
-        edited = rule.clock(vehicles.snapshot()).agg(F.unix_micros(F.max("clock"))).first()[0] or 0
-        reached = min(newest, edited if patience is None else max(edited, newest - micros(patience)))
-        return {"ends": ends, "cutover": epoch_micros(backfill_until) if backfill_until else reached - micros(lateness)}
+    def first_watermark() -> int:
+        waited_for = edits.newest if patience is None else max(edits.newest, moves.newest - micros(patience))
+        return epoch_micros(backfill_until) if backfill_until else min(moves.newest, waited_for) - micros(lateness)
 
-    backlog = runner.remember(job, "backlog", measure_backlog)
-    cutover = F.timestamp_micros(F.lit(backlog["cutover"]))
+    cutover = runner.remember(job, "cutover", first_watermark)
 
     def backfill(token: str) -> None:
-        old, settled = activities.snapshot(), F.col("event_time") < cutover
-        moves = decode_activities(old.where(~beyond(old, backlog["ends"]))).dropna(subset=["event_time"])
-        moves = moves.withColumns({name: F.when(~settled, F.col(name)) for name in ("msg_key", "msg_value")})
-        pairs = pair_with_versions(moves.drop("fault"), rule.versions(vehicles.snapshot()), "left", horizon, settled)
+        settled, old_edits = F.unix_micros("event_time") < cutover, edits.read()
+        edits.hand_over(rule.decoded(old_edits).where(F.unix_micros("updated_at") + micros(horizon) >= cutover), token)
+        raw_if_waiting = {name: F.when(~settled, F.col(name)) for name in ("msg_key", "msg_value")}
+        old_moves = decode_activities(moves.read()).drop("fault").withColumns(raw_if_waiting)
+        pairs = pair_with_versions(old_moves, rule.versions(old_edits), "left", horizon, settled)
         with cached(pairs.where(F.col("id").isNotNull() | ~settled)) as outcomes:
-            waiting.append(outcomes.where(~settled), token)
+            moves.hand_over(outcomes.where(~settled), token)
             target.publish(alert_messages(outcomes.where(settled)), token)
 
-    if backlog["ends"]:
+    if moves or edits:
         runner.once(job, "backfill", backfill)
     salts = Salts(runner, job, activities, vehicles, rule, review_every)
-    salts.review(hot_vehicles, first_since=max(0, backlog["cutover"]))
+    salts.review(hot_vehicles, first_since=max(0, cutover))
 
     def handle(batch: DataFrame, token: str) -> None:
         target.publish(batch, token)
         salts.review_if_due()
 
-    live = activities.stream()
-    messages = waiting.stream().union(conform(live.where(beyond(live, backlog["ends"])), waiting.schema))
-    in_force = valid_until("updated_at", horizon) >= cutover
-    pairs = pair_streams(messages, vehicles.stream(), salts, "inner", lateness, patience, in_force)
+    pairs = pair_streams(moves.stream(), edits.stream(), salts, "inner", lateness, patience)
     return runner.start(job, alert_messages(pairs), handle)
 
 
@@ -287,11 +279,10 @@ def start_latest_version_alerts(
         due=F.when(F.col("input") == "activities", F.col("event_time")),
     )
     moves = timed_activities(activities.stream()).dropna(subset=["vehicle_id"])
-    edits = (
-        VersionRule(horizon)
-        .versions(vehicles.stream())
-        .withColumnsRenamed({"version_seq": "seq", "version_arrived_at": "arrived_at"})
-        .withColumnsRenamed({"id": "vehicle_id", "updated_at": "event_time"})
+    # A heartbeat is an edit of no vehicle, which matches nothing but lets results settle.
+    versions = VersionRule(horizon).decoded(vehicles.stream())
+    edits = versions.withColumnsRenamed({"id": "vehicle_id", "updated_at": "event_time"}).select(
+        "seq", "arrived_at", "vehicle_id", "event_time", "license_plate", "is_tracked", "owner_id"
     )
     events = moves.withColumns({"input": F.lit("activities"), "expires": F.col("event_time")}).unionByName(
         edits.withColumns({"input": F.lit("vehicles"), "expires": valid_until("event_time", horizon)}),
