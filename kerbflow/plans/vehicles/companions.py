@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import time_bucket, valid_until
 from kerbflow.operators.joins import as_of_join
-from kerbflow.operators.skew import splittable
+from kerbflow.operators.skew import min_piece_rows, splittable
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import vehicle_entries
 from kerbflow.records.vehicles import lookup_vehicles, tracked_only
@@ -19,6 +20,9 @@ _PAIR = ["tracked_vehicle_id", "companion_id"]
 _CELL = ["parking_lot_id", "stretch"]
 _TRACKED_DAY = ["tracked_vehicle_id", "day"]
 
+# A vehicle that is in no more crowds than this is matched by pairs of them.
+_FEW_CROWDS = 32
+
 
 def tracked_vehicle_companions(
     spark: SparkSession, data_dir: str, within: timedelta = timedelta(seconds=30)
@@ -58,10 +62,11 @@ def _spans(entries: DataFrame, within: timedelta) -> DataFrame:
 def _meetings(spans: DataFrame, tracked: DataFrame, within: timedelta) -> DataFrame:
     """One row per pair, lot and day with a meeting, for at least all pairs that meet on two days.
 
-    Such a pair also meets on some other day than the tracked vehicle's most crowded one. So that
-    day need not be paired up: it is enough to look there for the companions of the other days.
-    This keeps a crowd, such as a flood of rows with one timestamp, from yielding all its pairs.
-    Vehicles that come within reach of only one day are nobody's companions, and count in no crowd.
+    A crowd, such as a flood of rows with one timestamp, must not yield all its pairs. So suspects are
+    found first, and then looked up in it. Vehicles that are in few crowds are suspects if they share
+    two of them, or meet elsewhere. The regulars of crowds are paired up, except on the tracked
+    vehicle's most crowded day, since they also meet on another. Vehicles that come within reach of
+    only one day are nobody's companions, and count in no crowd.
     """
     first_day, last_day = F.to_date(valid_until(F.min("first"), -within)), F.to_date(valid_until(F.max("last"), within))
     returning = spans.groupBy("vehicle_id").agg((first_day < last_day).alias("returns")).where("returns")
@@ -79,11 +84,38 @@ def _meetings(spans: DataFrame, tracked: DataFrame, within: timedelta) -> DataFr
         .withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
         .join(splittable(crowds), _CELL)
     )
-    crowded = splittable(_crowded_days(own))
-    paired = materialize(_met(own.join(crowded, _TRACKED_DAY, "left_anti").join(others, _CELL)))
-    suspects = splittable(paired.select(*_PAIR).distinct())
-    looked_up = own.join(crowded, _TRACKED_DAY, "left_semi").join(suspects, "tracked_vehicle_id")
-    return paired.union(materialize(_met(looked_up.join(others, [*_CELL, "companion_id"]))))
+    # The pairs of a smaller group are less work than one piece of a task.
+    is_crowd = F.col("crowd") > math.isqrt(min_piece_rows(spans.sparkSession))
+    in_crowds, paired = own.where(is_crowd), _met(own.where(~is_crowd).join(others, _CELL))
+    if in_crowds.isEmpty():
+        return materialize(paired)
+
+    visits = materialize(others.join(splittable(in_crowds.select(_CELL).distinct()), _CELL))
+    rare, regular = _by_frequency(in_crowds, "tracked_vehicle_id")
+    rare_visits, regular_visits = _by_frequency(visits, "companion_id")
+    worst = splittable(_crowded_days(in_crowds))
+    for tracked_rows, other_rows in ((regular, visits), (rare, regular_visits)):
+        paired = paired.union(_met(tracked_rows.join(worst, _TRACKED_DAY, "left_anti").join(other_rows, _CELL)))
+    paired = materialize(paired)
+
+    on_two_days = _two_crowds(rare, "tracked_vehicle_id", "day").where(F.col("day") != F.col("second_day"))
+    sharing = on_two_days.join(_two_crowds(rare_visits, "companion_id"), ["cell", "second_cell"])
+    suspects = splittable(paired.select(*_PAIR).union(sharing.select(*_PAIR)).distinct())
+    unpaired = rare.unionByName(regular.join(worst, _TRACKED_DAY, "left_semi")).join(suspects, "tracked_vehicle_id")
+    return paired.union(materialize(_met(unpaired.join(visits, [*_CELL, "companion_id"]))))
+
+
+def _by_frequency(rows: DataFrame, vehicle: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the vehicles that are in few crowds, and those of the others."""
+    regulars = materialize(rows.groupBy(vehicle).count().where(F.col("count") > _FEW_CROWDS))
+    return rows.join(regulars, vehicle, "left_anti"), rows.join(regulars, vehicle, "left_semi")
+
+
+def _two_crowds(rows: DataFrame, vehicle: str, *columns: str) -> DataFrame:
+    """Each two of a vehicle's crowds, in order. One crowd around midnight can stand for both."""
+    first = rows.select(vehicle, F.struct(*_CELL).alias("cell"), *columns)
+    second = first.withColumnsRenamed({name: f"second_{name}" for name in ("cell", *columns)})
+    return first.join(second, vehicle).where(F.col("cell") <= F.col("second_cell"))
 
 
 def _crowded_days(own: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from kerbflow import configure
 from kerbflow.functions.times import floor_div
 from kerbflow.operators.skew import MIN_PIECE_ROWS
+from kerbflow.plans import sql
 from kerbflow.plans.folders import Data, Work
 from kerbflow.plans.traffic.volumes import top_vehicles_per_lot
+from kerbflow.plans.vehicles import companions
 from kerbflow.plans.vehicles.companions import tracked_vehicle_companions
 from kerbflow.records.activities import ACTIVITY_CAPTURE, decode_activities, pair_stays
 from kerbflow.records.sensors import space_readings
@@ -22,7 +24,7 @@ from kerbflow.sources.capture import Cursor
 from kerbflow.streaming.alerts import start_lossless_alerts
 from kerbflow.streaming.cooldown import space_out
 from kerbflow.streaming.spaces import space_states
-from tests.helpers import Feed, activity, at, finish, frame, rows, version, write_tables
+from tests.helpers import Feed, activity, assert_matches_sql, at, finish, frame, rows, version, write_tables
 
 
 def plan(result) -> str:
@@ -125,3 +127,24 @@ def test_crowds_that_recur_with_other_vehicles_are_not_paired_up(spark, tmp_path
     vehicles = [(vehicle, None, None, None, None, True, None) for vehicle in tracked]
     found = tracked_vehicle_companions(spark, str(write_tables(tmp_path, activity_logs=gates, vehicles=vehicles)))
     assert rows(found.groupBy("meeting_days").count()) == [(4, 500 * 499)]
+
+
+def test_crowds_of_returning_vehicles_are_not_paired_up(spark, tmp_path, monkeypatch):
+    """On each of three days the same vehicles form 101 crowds, and no two of them share more than one."""
+    side, compared, met = 101, [], companions._met
+    crowds = [(v, day, (v // side + day * v) % side) for v in range(side * side) for day in range(3)]
+    crowds += [(-1, day, 0) for day in (0, 2)]
+    logs = [(id, "in", vehicle, at(days=day, hours=12), lot) for id, (vehicle, day, lot) in enumerate(crowds)]
+    vehicles = [(vehicle, None, None, None, None, True, None) for vehicle in range(side * side)]
+    monkeypatch.setattr(companions, "_met", lambda candidates: compared.append(candidates.count()) or met(candidates))
+    session = configure(spark.newSession())
+    session.conf.set(MIN_PIECE_ROWS, "2500")
+    found = tracked_vehicle_companions(session, str(write_tables(tmp_path, activity_logs=logs, vehicles=vehicles)))
+    assert rows(found, "tracked_vehicle_id", "companion_id", "meeting_days") == [(0, -1, 2)]
+    assert sum(compared) < 2 * len(logs)
+
+
+def test_regulars_and_rare_visitors_of_crowds_lose_no_meeting(splitting, awkward_dir, monkeypatch):
+    monkeypatch.setattr(companions, "_FEW_CROWDS", 4)
+    found = tracked_vehicle_companions(splitting, str(awkward_dir))
+    assert_matches_sql(found, awkward_dir, sql.statement("tracked_vehicle_companions"))
