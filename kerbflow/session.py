@@ -19,6 +19,8 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A commit log keeps its last hundred batches in any case, and every trigger of a reader lists it.
+    "spark.sql.streaming.fileSink.log.cleanupDelay": "0",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

@@ -129,6 +129,16 @@ def test_a_trigger_lists_no_more_files_after_many_batches_than_after_few(spark,
     assert all(name.endswith(".parquet") for name in topic.batches.folder.names())
 
 
+def test_the_commit_log_itself_stays_short(spark, tmp_path):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    folder = LoggedFolder(session, str(tmp_path), "id long")
+    for number in range(25):
+        folder.append(session.range(number, number + 1, 1, 1), str(number))
+    assert len((folder.folder / "_spark_metadata").names()) <= 12
+    assert rows(folder.read()) == [(number,) for number in range(25)]
+
+
 def test_a_logged_batch_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
     def folder() -> LoggedFolder:
         return LoggedFolder(spark, str(tmp_path), "id long")
