@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +19,9 @@ from tests.helpers import write_tables
 # Short jobs run faster without the JVM's optimising compiler, which also takes most of the code cache with it.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# A test with one of these fixtures reaches beyond its own folder, and runs alone.
+EXCLUSIVE = {"monkeypatch", "caplog", "capsys", "request"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -58,3 +64,36 @@ def awkward_dir(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory) -> dict[str, Future]:
+    """Run a module's selected Spark tests four at a time, since on small inputs each keeps only one core busy.
+
+    The module's own fixtures must be plain functions, which are called anew for each test.
+    """
+
+    def arguments(function: Callable, known: dict) -> dict:
+        for name in (names := inspect.signature(function).parameters):
+            if name not in known and hasattr(request.module, name):
+                own = inspect.unwrap(getattr(request.module, name))
+                known[name] = own(**arguments(own, known))
+        return {name: known[name] if name in known else request.getfixturevalue(name) for name in names}
+
+    outcomes = {}
+    with ThreadPoolExecutor(4) as pool:
+        for item in request.session.items:
+            is_exclusive = EXCLUSIVE & set(inspect.signature(item.function).parameters)
+            if item.module is request.module and "spark" in item.fixturenames and not is_exclusive:
+                given = item.callspec.params if hasattr(item, "callspec") else {}
+                known = {"tmp_path": tmp_path_factory.mktemp("test"), **given}
+                outcomes[item.nodeid] = pool.submit(item.function, **arguments(item.function, known))
+    return outcomes
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """A test that has run :func:`side_by_side` with others passes or fails as it did there."""
+    if outcome := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem.nodeid):
+        outcome.result()
+        return True
+    return None

@@ -15,6 +15,8 @@ from kerbflow.sources.capture import Cursor, Poller, stored_cursor
 from kerbflow.sources.topics import FolderTopic
 from tests.helpers import at, frame, ms, rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 class Source:
     """A table that a test edits, with the topic that it is captured to."""

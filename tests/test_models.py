@@ -21,6 +21,8 @@ from kerbflow.schemas import TABLES, VEHICLE_TYPES
 from tests.awkward import awkward_tables
 from tests.helpers import at, frame, query, reading, rows, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 TRAINING_END, FORECAST_START = datetime(2025, 3, 17), datetime(2025, 3, 24)
 
 

@@ -17,6 +17,8 @@ from kerbflow.sources.partitions import RECORDS, ArchivedPartitions, LogClocks,
 from kerbflow.streaming import alerts, spaces
 from tests.helpers import Feed, activity, arrow, at, finish, frame, reading, rows, version, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def record(partition: int, offset: int, stamp, value: str | None = None) -> tuple:
     return partition, offset, stamp, None, value and value.encode()

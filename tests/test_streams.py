@@ -26,6 +26,8 @@ from kerbflow.streaming import alerts, cooldown, counts, gates, progress, spaces
 from kerbflow.streaming.landing import ACTIVITY_LANDING
 from tests.helpers import EPOCH, Feed, activity, at, finish, frame, reading, rows, running, version, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 class Rows:
     """A table that a test edits between batches."""

@@ -19,6 +19,8 @@ from kerbflow.schemas import ACTIVITY_TOPIC, MESSAGES, VEHICLE_TOPIC
 from kerbflow.sinks.retention import ExpiringArchive
 from tests.helpers import activity, at, ms, reading, rows, time_text, version, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def log(*values: str | dict | None) -> list[tuple]:
     return [
