@@ -216,6 +216,7 @@ def start_version_pairs(
     """Append matching pairs at once, and an unmatched activity when no version can still arrive.
 
     After a restart, Spark releases unmatched activities only once each input has advanced again.
+    Pass no ``patience`` when replaying under rate limits, where the vehicle topic may lag and not be silent.
     """
     job = "version_pairs"
     salts = Salts(runner, job, activities, vehicles, VersionRule(horizon), review_every)
