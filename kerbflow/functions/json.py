@@ -39,7 +39,8 @@ _FIELDS = MapType(StringType(), StringType())
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # A number is tagged only where a value can stand, so that tagging never mends a broken text.
-_SCALAR = rf'(?s)"({_IN_STRING})"|(?<![^\s,:\[])({_NUMBER})(?!\s*+:)'
+# An escaped quote opens no string, or a cut-off one would be scanned to its end once for each of them.
+_SCALAR = rf'(?s)"(?<!\\")({_IN_STRING})"|(?<![^\s,:\[])({_NUMBER})(?!\s*+:)'
 _TAGGED_SCALAR = rf'(?s)(") ({_IN_STRING}")|"([^" ]++) "'
 
 _SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
@@ -226,14 +227,14 @@ def _only_value(text: Column, kind: DataType, use: Callable[[Column], Column] =
 def _by_name(fields: Column) -> Column:
     """A parsed map with its names untagged, and only the last entry of each."""
 
-    def last_of_each(entries: Column) -> Column:
-        def keep(reversed_keys: Column) -> Column:
-            count = F.size(entries)
-            last = F.filter(entries, lambda entry, at: F.array_position(reversed_keys, entry["key"]) == count - at)
-            # The search is quadratic in the number of fields, so it is kept for objects that repeat a name.
-            return F.when(F.size(F.array_distinct(reversed_keys)) == count, entries).otherwise(last)
+    def ends_of_runs(ordered: Column) -> Column:
+        return F.filter(ordered, lambda name, at: ~name["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))["place"]
 
-        return _let(F.reverse(entries["key"]), keep)
+    def last_of_each(entries: Column) -> Column:
+        names = F.transform(entries["key"], lambda key, at: F.struct(key.alias("key"), at.alias("place")))
+        places = F.sort_array(_let(F.sort_array(names), ends_of_runs))
+        last = F.transform(places, lambda place: entries[place])
+        return F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), entries).otherwise(last)
 
     unique = F.map_from_entries(_let(F.map_entries(fields), last_of_each))
     return F.transform_keys(unique, lambda name, _: F.substr(name, F.lit(2)))

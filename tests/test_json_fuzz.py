@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 from dataclasses import dataclass
 from random import Random
 
@@ -210,6 +211,26 @@ def test_what_the_parser_cannot_take_raises_nothing(spark):
     assert served[2]["n😀A\n" * 6000] == "n😀A\n" * 30_000
 
 
+def test_a_repeated_name_stands_where_it_came_last(spark):
+    table = frame(spark, [(0, '{"b":1,"a":2,"c":3,"b":4,"a":null,"":5}')], "n long, text string")
+    assert results(table, json_to_fields("text")) == [[("c", "3"), ("b", "4"), ("a", None), ("", "5")]]
+
+
+def test_no_message_of_a_megabyte_holds_a_job_up(spark):
+    fields = ",".join(f'"{number}":1' for number in range(100_000))
+    fillers = ('\\"', '\\"a\\":1,', "\\\\", "\\ud83d", " ", "1", "1,", '"', "[", '{"a":')
+    texts = [f'{{"id":1,{fields},"id":2}}', '{"id":1.0,"name":"' + '\\"' * 500_000 + '"}']
+    texts += [start + filler * (10**6 // len(filler)) for start in ('{"name":', '{"name":"') for filler in fillers]
+    table, started = frame(spark, enumerate(texts), "n long, text string").repartition(4), time.monotonic()
+    bodies = results(decode_json(table, "text", FLAT, "body"), "body")
+    served = results(table, json_to_fields("text"))
+    # One pass over these takes seconds, and work that is quadratic in a text's length takes hours.
+    assert time.monotonic() - started < 120
+    assert [body and body["id"] for body in bodies] == [2] + [None] * (len(texts) - 1)
+    assert bodies[1]["name"] == '"' * 500_000
+    assert [fields and len(fields) for fields in served] == [100_001, 2] + [None] * (len(texts) - 2)
+
+
 def test_peeking_finds_a_whole_number_and_nothing_else(spark):
     texts = ['{"at" : 12 }', '{"flat":3,"at":4,"x":5}', '{"at":"12"}', '{"at":1.5}', '{"at":12', '{"at":-1}', None]
     table = frame(spark, enumerate(texts), "n long, text string")
