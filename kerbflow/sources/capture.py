@@ -24,7 +24,7 @@ from kerbflow.functions.times import epoch_micros
 from kerbflow.operators.messages import rows_to_change_json, to_messages
 from kerbflow.session import write_table
 from kerbflow.sinks.batches import no_rows
-from kerbflow.sources.gaps import GAPS, LEAST_ID, fill_gaps, may_lie_in, one_gap
+from kerbflow.sources.gaps import GAPS, LEAST_ID, MAX_SPANS, fill_gaps, may_lie_in, one_gap
 from kerbflow.sources.tables import PolledTable
 from kerbflow.sources.topics import Topic
 from kerbflow.storage import Storage
@@ -223,11 +223,11 @@ class Poller:
     def _stage_with_gaps(self, draft: Storage, end: Cursor | None, now: datetime) -> bool:
         """Store the new rows, those in gaps included, and the gaps that they leave. False if there are none.
 
-        The table is read once, into a file, because a row that committed between two reads would be
+        The rows are read once, into a file, because a row that committed between two reads would be
         in neither the messages nor the gaps, or in both.
         """
         gaps = self.open_gaps()
-        wanted = may_lie_in(gaps, self.capture.id_column)
+        wanted = self._behind_cursor(gaps)
         if end is not None:
             low = LEAST_ID if self.cursor.id is None else self.cursor.id + 1
             gaps = gaps.union(one_gap(self.spark, low, end.id, epoch_micros(self.clock() + self.capture.settle)))
@@ -243,5 +243,25 @@ class Poller:
         (draft / "read").remove()
         return True
 
+    def _behind_cursor(self, gaps: DataFrame) -> Column | None:
+        """What to read for the rows that have appeared in ``gaps``; None if there can be none.
+
+        Gaps too many to list share spans with rows that were sent, and after a first poll that can be
+        the whole table. Then only the ids in those spans are fetched, and whole rows only around the new
+        ones. A row that commits in between keeps its gap open, and a later poll finds it.
+        """
+        id_column = self.capture.id_column
+        wanted = may_lie_in(gaps, id_column)
+        if wanted is None or gaps.count() <= MAX_SPANS:
+            return wanted
+        probe = self._planned.draft()
+        try:
+            ids = self.table.read_where(wanted).select(F.col(id_column).cast("long").alias("low"))
+            appeared, _ = fill_gaps(gaps, write_table(ids, (probe / "ids").path), "low")
+            filled = write_table(appeared.withColumn("high", F.col("low")), (probe / "filled").path)
+            return may_lie_in(filled, id_column)
+        finally:
+            probe.remove()
+
     def _read(self, wanted: Column) -> DataFrame:
         return self.capture.messages(self.table.read_where(wanted))

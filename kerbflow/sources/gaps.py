@@ -11,14 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.timeline import Timeline, following, last_known
+from kerbflow.operators.timeline import Timeline, following, last_known, previous
 
 # The ids from ``low`` to ``high``, which are watched up to the epoch microsecond ``until``.
 GAPS = "low long, high long, until long"
 LEAST_ID = -(2**63)
 
-# A query names up to this many gaps one by one, and all higher ones as one span.
-_LISTED_GAPS = 50
+# A query names up to this many spans of ids. Beyond that, neighbouring gaps share a span.
+MAX_SPANS = 50
 
 
 def one_gap(spark: SparkSession, low: int, high: int, until: int | None = None) -> DataFrame:
@@ -27,11 +27,24 @@ def one_gap(spark: SparkSession, low: int, high: int, until: int | None = None)
     return spark.range(0, int(low <= high), 1, 1).select(values).toDF("low", "high", "until")
 
 
+def covering_spans(gaps: DataFrame, most: int = MAX_SPANS) -> list[tuple[int, int]]:
+    """At ``most`` so many spans that hold the disjoint ``gaps``, and as few other ids as can be.
+
+    The spans end at the longest stretches between two gaps, so only those are collected.
+    """
+    lowest = [(low, high) for low, high in gaps.select("low", "high").orderBy("low").take(most + 1)]
+    if len(lowest) <= most:
+        return lowest
+    neighbours = Timeline.of(gaps, [], ["low"]).add(before=previous("high")).rows.select("before.high", "low").dropna()
+    stretch = F.col("low").cast("decimal(20)") - F.col("high")
+    cuts = sorted(neighbours.orderBy(stretch.desc(), "low").take(most - 1))
+    bounds = [lowest[0][0], *[bound for cut in cuts for bound in cut], gaps.agg(F.max("high")).first()[0]]
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
 def may_lie_in(gaps: DataFrame, id_column: str) -> Column | None:
     """Plain comparisons, for a database's index, that hold for all ids in ``gaps``; None without a gap."""
-    spans = [(low, high) for low, high in gaps.select("low", "high").orderBy("low").take(_LISTED_GAPS + 1)]
-    if len(spans) > _LISTED_GAPS:
-        spans[-1] = spans[-1][0], gaps.agg(F.max("high")).first()[0]
+    spans = covering_spans(gaps)
     return reduce(Column.__or__, [F.col(id_column).between(*span) for span in spans]) if spans else None
 
 

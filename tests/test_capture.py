@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.records.activities import ACTIVITY_CAPTURE
 from kerbflow.records.vehicles import VEHICLE_CAPTURE
 from kerbflow.schemas import TABLES
 from kerbflow.sources.capture import Cursor, Poller, stored_cursor
+from kerbflow.sources.gaps import covering_spans
 from kerbflow.sources.topics import FolderTopic
 from tests.helpers import at, frame, ms, rows
 
@@ -187,6 +190,38 @@ def test_more_gaps_than_a_query_lists_survive_restarts_and_small_polls(settling)
     assert rows(settling.poller().open_gaps(), "low", "high") == [(1 - 2**63, -1), (400, 2**63 - 2)]
 
 
+@pytest.mark.parametrize("most", [1, 2, 4, 9])
+def test_spans_hold_every_gap_and_the_fewest_other_ids(spark, splitting, most):
+    gaps = [(-(2**63), -(2**63)), (3, 4), (6, 6), (40, 41), (44, 50), (90, 90), (92, 95), (99, 99), (2**62, 2**63 - 1)]
+
+    def cut_before(starts: tuple[int, ...]) -> list[tuple[int, int]]:
+        return [(gaps[first][0], gaps[end - 1][1]) for first, end in zip((0, *starts), (*starts, len(gaps)))]
+
+    covers = map(cut_before, combinations(range(1, len(gaps)), most - 1))
+    tightest = min(covers, key=lambda spans: sum(high - low for low, high in spans))
+    assert covering_spans(frame(splitting, gaps[::-1], "low long, high long"), most) == tightest
+
+
+def test_among_many_gaps_a_poll_fetches_only_the_ids_of_rows_that_were_sent(settling):
+    commit(settling, *range(0, 400, 2))
+    poller = settling.poller(clock=Clock())
+    poller.catch_up()
+
+    def read_where(wanted):
+        guarded = F.when(F.col("id") % 2 == 0, F.raise_error("fetched again")).otherwise(F.col("activity_type"))
+        # Without the shuffle, Spark computes all columns of a table in memory before it prunes them.
+        return settling.read().where(wanted).repartition(1).withColumn("activity_type", guarded)
+
+    settling.read_where = read_where
+    files = sorted(settling.folder.rglob("*"))
+    assert not poller.poll() and sorted(settling.folder.rglob("*")) == files
+
+    commit(settling, 7, 201, 397, 401)
+    poller.catch_up()
+    assert settling.sent() == sorted(settling.rows)
+    assert poller.open_gaps().count() == 200 - 3 + 1
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_row_that_commits_between_a_crash_and_its_retry_is_sent_once(settling, published):
     class Failing:
