@@ -13,16 +13,19 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbflow.functions.json import constant
 from kerbflow.llm import dual_tree
 from kerbflow.llm.runtime import map_batches
 
 # Larger blocks make deeper trees, which prune more. A task's memory is some tens of times this many bytes.
 _BLOCK_BYTES = 4 << 20
 
+_STORED = "part long, entry long, components array<long>, scale long"
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -48,6 +51,19 @@ class Codebooks:
         """The vector that a code stands for."""
         return self.entries[np.arange(len(code)), list(code)].ravel() / self.scale
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store one row per entry as a new Parquet table. Codes mean nothing without their codebooks."""
+        places = np.ndindex(self.entries.shape[:2])
+        rows = [(*place, self.entries[place].tolist(), self.scale) for place in places]
+        spark.createDataFrame(rows, _STORED).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """What :meth:`save` stored, so that a later run can encode new vectors alike or decode old ones."""
+        rows = sorted(spark.read.schema(_STORED).parquet(path).collect())
+        entries, last = np.array([row.components for row in rows], np.int64), rows[-1]
+        return cls(entries.reshape(last.part + 1, last.entry + 1, len(last.components)), last.scale)
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The rows whose ``embedding`` is there and has only finite components."""
@@ -113,6 +129,16 @@ def encode_vectors(vectors: DataFrame, books: Codebooks | None) -> DataFrame:
     return map_batches(rows, work, schema)
 
 
+def decoded_vector(code: Column, books: Codebooks) -> Column:
+    """:meth:`Codebooks.decode` for a column. Null for a code that is null, of another length or beyond the entries."""
+
+    def entry(book: Column, part: Column) -> Column:
+        return F.get(book, F.conv(F.hex(F.substr(code, part + 1, F.lit(1))), 16, 10).cast("int"))
+
+    table = constant((books.entries / books.scale).tolist(), "array<array<array<double>>>")
+    return F.when(F.length(code) == len(books.entries), F.flatten(F.transform(table, entry)))
+
+
 def _improved(books: Codebooks, vectors: DataFrame) -> Codebooks:
     """One round of Lloyd's algorithm."""
     parts, size, width = books.entries.shape

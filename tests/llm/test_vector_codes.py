@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbflow.llm import dual_tree, queries, vector_codes
 from tests.llm.corpus import bag
@@ -107,3 +108,27 @@ def test_a_code_decodes_to_within_its_error_and_huge_components_are_refused(sess
         assert ((np.floor(np.array(vectors(50)[row.vec_id]) * 4096) - books.decode(code) * 4096) ** 2).sum() == error
     with pytest.raises(OverflowError, match="lower scale"):
         books.cut(np.full(32, 1e30))
+
+
+def test_stored_codebooks_encode_later_vectors_and_spark_decodes_them(session, tmp_path):
+    first, later = (
+        session.createDataFrame([(id, vector, 0) for id, vector in enumerate(vectors(300, seed=seed))], EMBEDDINGS)
+        for seed in (1, 2)
+    )
+    trained = vector_codes.train_codebooks(first, parts=4, size=256, rounds=1, scale=1000)
+    trained.save(session, str(tmp_path / "books"))
+    books = vector_codes.Codebooks.load(session, str(tmp_path / "books"))
+    assert np.array_equal(books.entries, trained.entries) and books.scale == 1000
+
+    decoded = vector_codes.decoded_vector(F.col("code"), books)
+    found = vector_codes.encode_vectors(later, books).select("code", decoded).collect()
+    assert len(found) == 300 and max(max(code) for code, _ in found) > 127
+    assert all(vector == trained.decode(code).tolist() for code, vector in found)
+
+
+def test_a_code_of_other_codebooks_decodes_to_null(session):
+    books = vector_codes.Codebooks(np.arange(12).reshape(2, 3, 2), 2)
+    codes = [b"\2\0", None, b"", b"\0", b"\0\0\0", b"\0\3"]
+    table = session.createDataFrame(list(enumerate(codes)), "n long, code binary")
+    found = sorted(table.select("n", vector_codes.decoded_vector(F.col("code"), books)).collect())
+    assert [vector for _, vector in found] == [[2.0, 2.5, 3.0, 3.5]] + [None] * 5
