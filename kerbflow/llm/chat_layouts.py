@@ -42,7 +42,7 @@ class Turn:
         return [] if self.optional else [path for path in (self.texts[0], self.role_at) if path]
 
     def read(self, fields: Column) -> Column:
-        texts = F.concat(*[_texts_at(fields, path) for path in self.texts])
+        texts = F.concat(*[_texts_at(fields, path, takes_plain=at == 0) for at, path in enumerate(self.texts)])
         role = F.lit(self.role) if self.role_at is None else F.get(_texts_at(fields, self.role_at), 0)
         if self.aliases:
             role = let(role, lambda name: F.coalesce(constant(self.aliases, "map<string,string>")[name], name))
@@ -69,14 +69,17 @@ class Each:
 Layouts = Mapping[str, Sequence[Turn | Each]]
 
 _INSTRUCTIONS = Turn(("system", "system_prompt"), SYSTEM, optional=True)
-_MESSAGE = Turn(("content",), role_at="role")
+# A call of a tool follows the text of its message, as JSON. Many such messages have no text at all.
+_CALLS = ("tool_calls[]", "function_call")
+_MESSAGE = Turn(("content", *_CALLS), role_at="role")
+_PARTS = Turn(("parts[].text", "parts[].functionCall", "parts[].functionResponse"), role_at="role", aliases=SPEAKERS)
 
 # The layouts of common instruction and chat data sets. The first whose paths a record has applies.
 LAYOUTS: Layouts = {
-    "message_parts": (_INSTRUCTIONS, Each("messages", (Turn(("content[].text",), role_at="role"),))),
+    "message_parts": (_INSTRUCTIONS, Each("messages", (Turn(("content[].text", *_CALLS), role_at="role"),))),
     "messages": (_INSTRUCTIONS, Each("messages", (_MESSAGE,))),
     "speakers": (_INSTRUCTIONS, Each("conversations", (Turn(("value",), role_at="from", aliases=SPEAKERS),))),
-    "content_parts": (_INSTRUCTIONS, Each("contents", (Turn(("parts[].text",), role_at="role", aliases=SPEAKERS),))),
+    "content_parts": (_INSTRUCTIONS, Each("contents", (_PARTS,))),
     "instruction_output": (_INSTRUCTIONS, Turn(("instruction", "input"), USER), Turn(("output",), ASSISTANT)),
     "instruction_response": (_INSTRUCTIONS, Turn(("instruction", "context"), USER), Turn(("response",), ASSISTANT)),
     "prompt_completion": (_INSTRUCTIONS, Turn(("prompt",), USER), Turn(("completion",), ASSISTANT)),
@@ -178,7 +181,8 @@ def _items(value: Column) -> Column:
     return F.coalesce(json_items(value), F.array(value))
 
 
-def _texts_at(fields: Column, path: str) -> Column:
+def _texts_at(fields: Column, path: str, takes_plain: bool = True) -> Column:
+    """The values at a path, as texts. With ``takes_plain``, one that stands in place of an object counts too."""
     step, _, rest = path.partition(".")
     value = fields[step.removesuffix("[]")]
     values = _items(value) if step.endswith("[]") else F.array(value)
@@ -186,7 +190,7 @@ def _texts_at(fields: Column, path: str) -> Column:
         return F.transform(values, json_text)
 
     def inside(one: Column) -> Column:
-        deeper = let(json_fields(one), lambda inner: _texts_at(inner, rest))
-        return F.when(one.startswith("{"), deeper).otherwise(F.array(json_text(one)))
+        deeper = let(json_fields(one), lambda inner: _texts_at(inner, rest, takes_plain))
+        return F.when(one.startswith("{"), deeper).otherwise(F.array(json_text(one)) if takes_plain else F.array())
 
     return F.flatten(F.transform(values, inside))

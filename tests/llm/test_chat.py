@@ -97,6 +97,23 @@ def test_every_layout_gives_its_turns_and_others_give_none(session):
     assert found == [(name, turns) for name, (_, turns) in EXAMPLES.items()] + [(None, None)] * len(unknown)
 
 
+def test_calls_of_tools_follow_their_message_as_json(session):
+    call, spelled = {"name": "f", "arguments": '{"n": 1.50}'}, r'{"name":"f","arguments":"{\"n\": 1.50}"}'
+    calling = [
+        {"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "tool_calls": [call, call]}]},
+        {"messages": [{"role": "assistant", "content": [{"text": "a"}], "function_call": call, "tool_calls": None}]},
+        {"contents": [{"role": "model", "parts": [{"functionCall": call}, {"text": "a"}, "b"]}]},
+        {"role": "assistant", "content": "a", "tool_calls": []},
+    ]
+    found = [list(map(tuple, row.turns)) for row in sorted(canonical_turns(records(session, calling)).collect())]
+    assert found == [
+        [ASKED, ("assistant", f"{spelled}\n\n{spelled}")],
+        [("assistant", f"a\n\n{spelled}")],
+        [("assistant", f"a\n\nb\n\n{spelled}")],
+        [ANSWERED],
+    ]
+
+
 def test_a_fingerprint_stands_for_the_set_of_paths_whatever_the_order_and_values(session):
     values = [record for record, _ in EXAMPLES.values()]
     values += [{"text": 7, "role": "x"}, {"contents": [{"parts": [{"text": "b"}] * 3}, {"role": None}]}, {"new": 1}]
