@@ -23,7 +23,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, MapType, StringType, StructField, StructType
 
 from kerbflow.functions.times import as_column
 
@@ -56,6 +56,11 @@ _NEXT_LONG_NAME = rf'(?s)\G((?:[^"]++|"{_NAME_START}"|"{_IN_STRING}"(?!\s*+:))*+
 # What the typed parser changes without complaint: the spelling of some numbers, and half of a surrogate pair.
 _NEEDS_TAGS = r"""(?:"\s*+:|[,\[])\s*+(?:-?\d++[.eE]|-0)|\\u[dD]"""
 
+# The pieces of a flat object without escapes, which nearly every message is.
+_SPACE = r"[ \t\n\r]*+"
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_VALUE = rf"{_PLAIN_STRING}|{_NUMBER}|true|false|null"
+
 # The type of a tagged value, by its first character. The rest are numbers.
 _TYPES = {"{": "object", "[": "array", " ": "string", "t": "boolean", "f": "boolean"}
 
@@ -101,17 +106,18 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def peek_integer(text: Column | str, name: str) -> Column:
-    """The first whole number that follows ``"name":`` in a text, at a fraction of the cost of parsing it.
+def peek_integer(column: str, name: str) -> Column:
+    """One integer field, exactly as :func:`decode_json` gives it. A flat message without escapes is not parsed."""
+    return _peeked(column, StructField(name, LongType()), lambda spelled: spelled.try_cast("long"))
 
-    It also answers for broken messages and nested fields, so it suits clocks, and not results.
-    """
-    return F.regexp_extract(text, rf'"\Q{name}\E"\s*+:\s*+(\d{{1,18}})\s*+[,}}]', 1).try_cast("long")
 
+def peek_text(column: str, name: str) -> Column:
+    """Like :func:`peek_integer`, for a text field."""
+
+    def unquoted(spelled: Column) -> Column:
+        return F.when(spelled != "null", F.btrim(spelled, F.lit('"')))
 
-def peek_text(text: Column | str, name: str) -> Column:
-    """Like :func:`peek_integer`, for a string without escapes; empty if there is none."""
-    return F.regexp_extract(text, rf'"\Q{name}\E"\s*+:\s*+"([^"\\]*+)"', 1)
+    return _peeked(column, StructField(name, StringType()), unquoted)
 
 
 def is_json(text: Column | str) -> Column:
@@ -172,6 +178,15 @@ def _decoded_column(column: str, schema: StructType) -> Column:
     return _decoded(F.col(column), schema)
 
 
+def _peeked(column: str, field: StructField, read: Callable[[Column], Column]) -> Column:
+    """A group that matches repeatedly keeps its last match, just as the last of a repeated name counts."""
+    colon = f"{_SPACE}:{_SPACE}"
+    member = rf'{_SPACE}(?:"\Q{field.name}\E"{colon}({_PLAIN_VALUE})|{_PLAIN_STRING}{colon}(?:{_PLAIN_VALUE})){_SPACE}'
+    flat_object = rf"\A{_SPACE}\{{(?:{member}(?:,(?!{_SPACE}\}})|(?=\}})))++\}}{_SPACE}\z"
+    parsed = _decoded_column(column, StructType([field]))[field.name]
+    return _let(F.regexp_extract(column, flat_object, 1), lambda got: F.when(got == "", parsed).otherwise(read(got)))
+
+
 def _tagged(text: Column) -> Column:
     mended = F.regexp_replace(F.regexp_replace(text, _NEXT_LONE_SURROGATE, r"$1\\ufffd"), _NEXT_LONG_NAME, "$1")
     is_unusual = text.contains("\\u") | (F.octet_length(text) > _LONGEST_NAME)

@@ -165,7 +165,7 @@ class Salts:
         """New copies of versions must lie beyond the watermark, and salted versions beyond all uncopied activities."""
         messages = self.activities.snapshot()
         if side == _ACTIVITIES:
-            times = messages.select(activity_clock())
+            times = messages.select(activity_clock().alias("event_time"))
         else:
             times = timed_activities(messages).where(key_hash(["vehicle_id"]).isin(hashes)).select("event_time")
-        return (times.agg(F.unix_micros(F.max(times[0]))).first()[0] or 0) + MICROS_PER_SECOND
+        return (times.agg(F.unix_micros(F.max("event_time"))).first()[0] or 0) + MICROS_PER_SECOND

@@ -26,6 +26,7 @@ from kerbflow.functions.json import (
     json_type,
     parse_object,
     peek_integer,
+    peek_text,
 )
 from tests.helpers import frame
 
@@ -224,9 +225,10 @@ def test_no_message_of_a_megabyte_holds_a_job_up(spark):
     table, started = frame(spark, enumerate(texts), "n long, text string").repartition(4), time.monotonic()
     bodies = results(decode_json(table, "text", FLAT, "body"), "body")
     served = results(table, json_to_fields("text"))
+    ids = results(table, peek_integer("text", "id"))
     # One pass over these takes seconds, and work that is quadratic in a text's length takes hours.
     assert time.monotonic() - started < 120
-    assert [body and body["id"] for body in bodies] == [2] + [None] * (len(texts) - 1)
+    assert [body and body["id"] for body in bodies] == ids == [2] + [None] * (len(texts) - 1)
     assert bodies[1]["name"] == '"' * 500_000
     assert [fields and len(fields) for fields in served] == [100_001, 2] + [None] * (len(texts) - 2)
 
@@ -234,4 +236,13 @@ def test_no_message_of_a_megabyte_holds_a_job_up(spark):
 def test_peeking_finds_a_whole_number_and_nothing_else(spark):
     texts = ['{"at" : 12 }', '{"flat":3,"at":4,"x":5}', '{"at":"12"}', '{"at":1.5}', '{"at":12', '{"at":-1}', None]
     table = frame(spark, enumerate(texts), "n long, text string")
-    assert results(table, peek_integer("text", "at")) == [12, 4, None, None, None, None, None]
+    assert results(table, peek_integer("text", "at")) == [12, 4, None, None, None, -1, None]
+
+
+def test_peeking_gives_what_decoding_would(texts, table):
+    def same(found, value) -> bool:
+        fields = value if isinstance(value, dict) else {}
+        return all(agrees(found[name], fields.get(name), FLAT[name].dataType) for name in found)
+
+    peeked = F.struct(peek_integer("text", "id").alias("id"), peek_text("text", "name").alias("name"))
+    assert_all(texts, results(table, peeked), same)
