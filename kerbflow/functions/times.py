@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# 9999-12-31 23:59:59.999 in epoch milliseconds.
+# 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999 in epoch milliseconds.
+FIRST_EPOCH_MS = -62_135_596_800_000
 LAST_EPOCH_MS = 253_402_300_799_999
 
 # How sensors and attendants write a time.
@@ -35,18 +36,22 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
 
 
-def epoch_to_time(epoch_ms: Column) -> Column:
-    """Epoch milliseconds as a timestamp; null outside the years 1970 to 9999."""
-    return F.timestamp_millis(F.when(epoch_ms.between(0, LAST_EPOCH_MS), epoch_ms))
+def epoch_to_time(epoch_ms: Column, before_1970: bool = False) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1970 to 9999.
+
+    From an unknown producer, a negative number is taken for a fault. On a topic that only capture
+    writes to it is a row's true time, so ``before_1970`` allows the years from 1 on.
+    """
+    return F.timestamp_millis(F.when(epoch_ms.between(FIRST_EPOCH_MS if before_1970 else 0, LAST_EPOCH_MS), epoch_ms))
 
 
 def whole_seconds(time: Column | str) -> Column:
     return F.date_trunc("second", time)
 
 
-def epoch_to_event_time(epoch_ms: Column) -> Column:
+def epoch_to_event_time(epoch_ms: Column, before_1970: bool = False) -> Column:
     """Epoch milliseconds cut to whole seconds, the precision at which events are compared."""
-    return whole_seconds(epoch_to_time(epoch_ms))
+    return whole_seconds(epoch_to_time(epoch_ms, before_1970))
 
 
 def parse_time(text: Column | str, pattern: str = TIME_TEXT) -> Column:

@@ -54,7 +54,7 @@ def database_to_alerts(spark: SparkSession, data_dir: str, work_dir: str | None
     data, work = Data(spark, data_dir), Work(spark, work_dir)
     activities, vehicles = _capture(data, work, "activity_logs"), _capture(data, work, "vehicles")
     alerts = work.topic(ALERT_TOPIC)
-    start_lossless_alerts(work.runner, activities, vehicles, alerts).awaitTermination()
+    start_lossless_alerts(work.runner, activities, vehicles, alerts, before_1970=True).awaitTermination()
     return decode_json(alerts.read(), "msg_value", ALERT_MESSAGE, "alert").select(
         F.col("msg_key").cast("long").alias("activity_log_id"),
         "alert.vehicle_id",
@@ -71,7 +71,7 @@ def database_to_hourly_hashes(spark: SparkSession, data_dir: str, work_dir: str
     data, work = Data(spark, data_dir), Work(spark, work_dir)
     counts, store = work.topic(HOURLY_COUNT_TOPIC), folder_hashes(spark, work.path("hashes"))
     activities = _capture(data, work, "activity_logs")
-    start_hourly_counts(work.runner, activities, data.table("vehicles"), counts).awaitTermination()
+    start_hourly_counts(work.runner, activities, data.table("vehicles"), counts, before_1970=True).awaitTermination()
     start_serving(work.runner, counts, HOURLY_KEYSPACE, store).awaitTermination()
     return store.read().groupBy("hash_key").pivot("field_name", MOTOR_TYPES).agg(F.first("field_value"))
 

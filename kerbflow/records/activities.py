@@ -43,27 +43,27 @@ def is_exit() -> Column:
     return F.col("activity_type").isin(*EXITS)
 
 
-def decode_activities(messages: DataFrame) -> DataFrame:
+def decode_activities(messages: DataFrame, before_1970: bool = False) -> DataFrame:
     """The messages with their fields added, and a ``fault`` if they lack any.
 
     ``logged_at`` has the message's milliseconds; ``event_time`` is cut to whole seconds.
     """
     body = F.col("body")
     fields = {name: body[name] for name in ACTIVITY_MESSAGE.names}
-    logged_at = epoch_to_time(fields["timestamp"])
+    logged_at = epoch_to_time(fields["timestamp"], before_1970)
     return decode_json(messages, "msg_value", ACTIVITY_MESSAGE, "body").select(
         *messages.columns,
         fields["id"].alias("activity_log_id"),
         *[fields[name].alias(name) for name in ("activity_type", "vehicle_id", "parking_lot_id")],
         logged_at.alias("logged_at"),
-        epoch_to_event_time(fields["timestamp"]).alias("event_time"),
+        epoch_to_event_time(fields["timestamp"], before_1970).alias("event_time"),
         fault(body, {**fields, "timestamp": logged_at}).alias("fault"),
     )
 
 
-def timed_activities(messages: DataFrame) -> DataFrame:
+def timed_activities(messages: DataFrame, before_1970: bool = False) -> DataFrame:
     """The decoded messages that have a time, of whatever type."""
-    activities = decode_activities(messages).dropna(subset=["event_time"])
+    activities = decode_activities(messages, before_1970).dropna(subset=["event_time"])
     return activities.select(
         "seq", "arrived_at", "activity_log_id", "activity_type", "vehicle_id", "parking_lot_id", "event_time"
     )

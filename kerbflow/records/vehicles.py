@@ -32,11 +32,11 @@ VEHICLE_CAPTURE = capture_changes(
 )
 
 
-def decode_vehicles(messages: DataFrame) -> DataFrame:
+def decode_vehicles(messages: DataFrame, before_1970: bool = False) -> DataFrame:
     """The messages with their fields added, and a ``fault`` if they lack a required one."""
     body = F.col("body")
     fields = {name: body[name] for name in VEHICLE_MESSAGE.names}
-    fields.update({name: epoch_to_time(fields[name]) for name in ("created_at", "updated_at")})
+    fields.update({name: epoch_to_time(fields[name], before_1970) for name in ("created_at", "updated_at")})
     required = {field.name: fields[field.name] for field in VEHICLE_MESSAGE if not field.nullable}
     return decode_json(messages, "msg_value", VEHICLE_MESSAGE, "body").select(
         *messages.columns,
@@ -62,10 +62,11 @@ class VersionRule:
     horizon: timedelta = HORIZON
     time: Column | str = "updated_at"
     only_tracked: bool = False
+    before_1970: bool = False
 
     def decoded(self, messages: DataFrame) -> DataFrame:
         """The messages that have a time, which is their ``updated_at`` from here on. A heartbeat has no other field."""
-        timed = decode_vehicles(messages).withColumn("updated_at", whole_seconds(self.time))
+        timed = decode_vehicles(messages, self.before_1970).withColumn("updated_at", whole_seconds(self.time))
         return timed.dropna(subset=["updated_at"])
 
     def versions(self, messages: DataFrame) -> DataFrame:

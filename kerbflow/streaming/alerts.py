@@ -157,6 +157,7 @@ def start_lossless_alerts(
     target: Topic,
     horizon: timedelta = HORIZON,
     version_time: Column | str = "updated_at",
+    before_1970: bool = False,
 ) -> StreamingQuery:
     """Publish the alerts of :func:`start_alerts`, each once, however late either of its messages comes.
 
@@ -164,8 +165,10 @@ def start_lossless_alerts(
     and its versions with the earlier activities. So the alerts do not depend on batches or restarts.
     Both histories are stored by ranges of time, of which a batch reads only those in its reach, and
     Spark splits whichever vehicle is busy in that batch. Nothing is kept in the state store.
+
+    Negative times count only with ``before_1970``, which suits topics that only capture writes to.
     """
-    job, rule = "lossless_alerts", VersionRule(horizon, version_time, only_tracked=True)
+    job, rule = "lossless_alerts", VersionRule(horizon, version_time, only_tracked=True, before_1970=before_1970)
     old_moves = RangedTable(runner.spark, runner.folder(job, "activities"), _MOVES, ["event_time"])
     old_versions = RangedTable(runner.spark, runner.folder(job, "versions"), EDITED_VERSIONS, ["updated_at"])
     is_move, reach = F.col("event_time").isNotNull(), micros(horizon)
@@ -194,7 +197,7 @@ def start_lossless_alerts(
             old_moves.append(moves, token)
             old_versions.append(versions, token)
 
-    identified = conform(timed_activities(activities.stream()).dropna(subset=["vehicle_id"]), old_moves.schema)
+    identified = timed_activities(activities.stream(), before_1970).dropna(subset=["vehicle_id"])
     return runner.start(job, identified.unionByName(rule.versions(vehicles.stream()), allowMissingColumns=True), handle)
 
 

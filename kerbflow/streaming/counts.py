@@ -37,8 +37,8 @@ LOT_WINDOWS = (
 )
 
 
-def countable_activities(messages: DataFrame) -> DataFrame:
-    activities = decode_activities(messages).dropna(subset=["vehicle_id", "event_time"])
+def countable_activities(messages: DataFrame, before_1970: bool = False) -> DataFrame:
+    activities = decode_activities(messages, before_1970).dropna(subset=["vehicle_id", "event_time"])
     return activities.select("seq", "arrived_at", "vehicle_id", "parking_lot_id", "activity_type", "event_time")
 
 
@@ -49,11 +49,17 @@ def count_by_hour(activities: DataFrame, vehicles: DataFrame, types: Sequence[st
 
 
 def start_hourly_counts(
-    runner: Runner, activities: Source, vehicles: Table, target: Topic, types: Sequence[str] = MOTOR_TYPES
+    runner: Runner,
+    activities: Source,
+    vehicles: Table,
+    target: Topic,
+    types: Sequence[str] = MOTOR_TYPES,
+    before_1970: bool = False,
 ) -> StreamingQuery:
     """Publish the counts of every hour after each batch. A message counts however late it is.
 
     Each batch is counted against a fresh read of ``vehicles`` and added to the stored totals.
+    Negative times count only with ``before_1970``, which suits a topic that only capture writes to.
     """
     job = "hourly_counts"
     schema = ", ".join(["window_start timestamp", *[f"`{name}` long" for name in types]])
@@ -64,7 +70,8 @@ def start_hourly_counts(
         totals.replace(parts.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in types]), token)
         target.publish(to_messages(totals.read(), "window_start", types, batch_seq()), token)
 
-    return runner.start(job, countable_activities(activities.stream()).select("vehicle_id", "event_time"), handle)
+    stream = countable_activities(activities.stream(), before_1970).select("vehicle_id", "event_time")
+    return runner.start(job, stream, handle)
 
 
 def start_closing_hourly_counts(
