@@ -25,12 +25,13 @@ from kerbflow.streaming.runner import LATENESS, Runner, batch_seq, with_lateness
 HOURLY_KEYSPACE = "parking_lot_vehicle"
 VISIT_KEYSPACE = "parking_lot"
 
+# Time comes first in both keys, so that a batch touches only the newest key ranges.
 LOT_HOUR_KEYS = ("hour_start", "parking_lot_id", "direction")
 LOT_HOURS = (
     "parking_lot_id long, hour_start timestamp, direction string,"
     " car long, motorbike long, truck long, bicycle long, other_type long"
 )
-LOT_WINDOW_KEYS = ("parking_lot_id", "window_start")
+LOT_WINDOW_KEYS = ("window_start", "parking_lot_id")
 LOT_WINDOWS = (
     "parking_lot_id long, window_start timestamp, window_end timestamp,"
     " entries long, exits long, net_inflow long"
@@ -121,6 +122,14 @@ def open_hours(runner: Runner, types: Sequence[str] = MOTOR_TYPES) -> KeyedTable
     return KeyedTable(runner.spark, runner.folder("closing_hourly_counts", "open_hours"), schema, ["window_start"])
 
 
+def add_counts(table: KeyedTable, measures: Sequence[str], counted: DataFrame, token: str) -> None:
+    """Add a batch's ``measures`` to the stored rows with the same keys. A retried batch is added once."""
+    others = [name for name in counted.columns if name not in measures]
+    with cached(counted) as fresh:
+        parts = fresh.unionByName(table.read(among=fresh))
+        table.upsert(parts.groupBy(others).agg(*[F.sum(name).alias(name) for name in measures]), token)
+
+
 def start_lot_hour_counts(runner: Runner, activities: Source, vehicles: Table, table: KeyedTable) -> StreamingQuery:
     """Keep counts by lot, hour and direction, with a column for each vehicle type and one for the rest.
 
@@ -134,9 +143,7 @@ def start_lot_hour_counts(runner: Runner, activities: Source, vehicles: Table, t
     def handle(batch: DataFrame, token: str) -> None:
         typed = lookup_vehicles(batch, vehicles.read(), ["vehicle_type"]).withColumn("direction", direction)
         counted = windowed_sums(typed, "event_time", measures, by=["parking_lot_id", "direction"])
-        with cached(counted.withColumnRenamed("window_start", "hour_start")) as fresh:
-            parts = fresh.unionByName(table.read(among=fresh))
-            table.upsert(parts.groupBy(*LOT_HOUR_KEYS).agg(*[F.sum(name).alias(name) for name in measures]), token)
+        add_counts(table, list(measures), counted.withColumnRenamed("window_start", "hour_start"), token)
 
     located = countable_activities(activities.stream()).dropna(subset=["parking_lot_id"])
     return runner.start("lot_hour_counts", located, handle)
@@ -159,6 +166,15 @@ def start_visit_counts(
     return runner.write_topic("visit_counts", messages, target, "update")
 
 
+def sliding_traffic(moves: DataFrame, length: str, step: str) -> DataFrame:
+    """``LOT_WINDOWS`` for a table or a stream of entries and exits."""
+    windows = moves.groupBy("parking_lot_id", F.window("event_time", length, step)).agg(
+        F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits")
+    )
+    ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return windows.withColumns({**ends, "net_inflow": F.col("entries") - F.col("exits")}).drop("window")
+
+
 def start_sliding_traffic(
     runner: Runner,
     activities: Source,
@@ -169,25 +185,20 @@ def start_sliding_traffic(
 ) -> StreamingQuery:
     """Keep each lot's entries and exits for overlapping windows.
 
-    Late messages count, unless ``lateness`` closes the windows and so bounds the state.
+    Each batch is added to the rows that it touches, so late messages count and the state store holds
+    nothing. With a ``lateness``, Spark holds the open windows instead, and drops later messages.
     """
     messages = activities.stream()
     moves = decode_activities(messages).select("parking_lot_id", "activity_type", "event_time").dropna()
     moves = moves.where(is_entry() | is_exit())
     if lateness is not None:
-        moves = with_lateness(moves, "event_time", lateness, messages.select(activity_clock()))
-    windows = (
-        moves.groupBy("parking_lot_id", F.window("event_time", length, step))
-        .agg(F.count_if(is_entry()).alias("entries"), F.count_if(is_exit()).alias("exits"))
-        .withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "net_inflow": F.col("entries") - F.col("exits"),
-            }
-        )
-    )
-    return runner.start("sliding_traffic", windows.drop("window"), table.upsert, "update")
+        timely = with_lateness(moves, "event_time", lateness, messages.select(activity_clock()))
+        return runner.start("sliding_traffic", sliding_traffic(timely, length, step), table.upsert, "update")
+
+    def handle(batch: DataFrame, token: str) -> None:
+        add_counts(table, ("entries", "exits", "net_inflow"), sliding_traffic(batch, length, step), token)
+
+    return runner.start("sliding_traffic", moves, handle)
 
 
 def start_serving(runner: Runner, counts: Source, keyspace: str, store: HashStore) -> StreamingQuery:

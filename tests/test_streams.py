@@ -318,6 +318,16 @@ def test_counts_by_lot_keep_no_state_or_forget_what_is_closed(spark, work, moves
     assert [state.numRowsTotal for query in (by_hour, sliding) for state in query.lastProgress.stateOperators] == [4]
 
 
+def test_sliding_windows_take_a_late_message_with_nothing_in_the_state_store(work, moves):
+    windows = work.keyed("windows", counts.LOT_WINDOWS, counts.LOT_WINDOW_KEYS)
+    for batch in ([("in", at()), ("in", at(days=90))], [("out", at(minutes=15)), ("exit", at(minutes=29))]):
+        moves.send(*[activity(None, kind, None, time) for kind, time in batch])
+        assert finish(counts.start_sliding_traffic(work.runner, moves, windows)).lastProgress.stateOperators == []
+    found = [row[1:] for row in rows(windows.read(), "window_start", "entries", "exits", "net_inflow")]
+    assert found == [(1, 0, 1), *[(1, 2, -1)] * 3, (0, 2, -2), *[(1, 0, 1)] * 4]
+    assert last_written(windows) == 4
+
+
 def last_written(table) -> int:
     return table.spark.read.parquet(f"{table.folder.path}/{table.folder.names()[-1]}").count()
 
