@@ -1,18 +1,18 @@
-"""Evidence for three settings of the application: the capture lag, heartbeats, and the lateness of alerts."""
+"""Evidence for the application's settings: the capture lag, heartbeats, and the lateness and history of alerts."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.times import valid_until
+from kerbflow.functions.times import floor_div, micros, micros_between, valid_until
 from kerbflow.operators.joins import as_of_join
 from kerbflow.operators.timeline import Timeline, following
 from kerbflow.plans.folders import Data
 from kerbflow.records.activities import decode_activities, timed_activities
-from kerbflow.records.vehicles import VersionRule, decode_vehicles
+from kerbflow.records.vehicles import HORIZON, VersionRule, decode_vehicles
 from kerbflow.session import materialize
 from kerbflow.sources.gaps import fill_gaps, one_gap
 from kerbflow.streaming.alerts import pair_with_versions
@@ -64,9 +64,7 @@ def alerts_at_risk(spark: SparkSession, data_dir: str, lateness: timedelta = LAT
     A message is late if it arrived more than ``lateness`` after its own time. A late version costs
     every alert that it would have raised. An alert with both messages late counts once in ``at_risk``.
     """
-    data = Data(spark, data_dir)
-    versions = VersionRule(only_tracked=True).versions(data.read("vehicle_messages"))
-    pairs = pair_with_versions(timed_activities(data.read("activity_messages")), versions, "inner")
+    pairs = _alert_pairs(Data(spark, data_dir))
     late_activity = F.col("arrived_at") > valid_until("event_time", lateness)
     late_version = F.col("version_arrived_at") > valid_until("updated_at", lateness)
     return pairs.groupBy(F.to_date("event_time").alias("event_date")).agg(
@@ -75,3 +73,24 @@ def alerts_at_risk(spark: SparkSession, data_dir: str, lateness: timedelta = LAT
         F.count_if(late_version).alias("by_late_version"),
         F.count_if(late_activity | late_version).alias("at_risk"),
     )
+
+
+def alert_history_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the alerts by the whole days of stored history that they need, to choose ``alert_history_days``.
+
+    An alert is raised when its second message arrives, and the first must still be stored then. An
+    activity ages from its own time, and a version from the end of its horizon. ``at_risk`` counts
+    the alerts that need more than the row's days.
+    """
+    activity_waits = F.col("arrived_at") <= F.col("version_arrived_at")
+    age = F.when(activity_waits, micros_between("event_time", "version_arrived_at")).otherwise(
+        micros_between("updated_at", "arrived_at") - micros(HORIZON)
+    )
+    days = F.greatest(-floor_div(-age, micros(timedelta(days=1))), F.lit(0)).alias("history_days")
+    by_days = _alert_pairs(Data(spark, data_dir)).groupBy(days).agg(F.count("*").alias("alerts"))
+    return by_days.withColumn("at_risk", F.sum("alerts").over(Window.orderBy(F.desc("history_days"))) - F.col("alerts"))
+
+
+def _alert_pairs(data: Data) -> DataFrame:
+    versions = VersionRule(only_tracked=True).versions(data.read("vehicle_messages"))
+    return pair_with_versions(timed_activities(data.read("activity_messages")), versions, "inner")

@@ -46,7 +46,8 @@ class Settings:
     ``close_hours`` bounds the state of the hourly counts, at the price of dropping late messages.
     ``spaces_by_event_time`` keeps a delayed update from overwriting a fresher one.
 
-    Alerts take a message however late it is. With ``alert_lateness_seconds`` they drop later ones and
+    Alerts take a message however late it is, and store all history for that, or the last
+    ``alert_history_days``. With ``alert_lateness_seconds`` instead, they drop later messages and
     store no history. Only then do ``hot_vehicles`` and ``backfill_alerts_until`` apply, and are the
     heartbeats of use that the vehicle capture sends every ``heartbeat_seconds``.
 
@@ -61,6 +62,7 @@ class Settings:
     close_hours: bool = False
     spaces_by_event_time: bool = False
     fail_on_rejects: bool = False
+    alert_history_days: float | None = None
     alert_lateness_seconds: float | None = None
     heartbeat_seconds: float | None = None
     hot_vehicles: Sequence[int] = ()
@@ -83,6 +85,10 @@ class Settings:
     def __post_init__(self) -> None:
         if self.alert_lateness_seconds is None and (self.hot_vehicles or self.backfill_alerts_until):
             raise ValueError("hot_vehicles and backfill_alerts_until apply only with alert_lateness_seconds")
+        if self.alert_history_days is not None and self.alert_lateness_seconds is not None:
+            raise ValueError("alerts with alert_lateness_seconds store no history for alert_history_days to bound")
+        if (self.alert_history_days or 0) < 0:
+            raise ValueError("alert_history_days must not be negative")
 
     @classmethod
     def load(cls, path: str, environment: Mapping[str, str] = os.environ) -> Settings:
@@ -99,6 +105,10 @@ class Settings:
     def heartbeat(self) -> timedelta | None:
         return None if self.heartbeat_seconds is None else timedelta(seconds=self.heartbeat_seconds)
 
+    @property
+    def alert_history(self) -> timedelta | None:
+        return None if self.alert_history_days is None else timedelta(days=self.alert_history_days)
+
     def start_cursor(self, spark: SparkSession, source_table: str) -> Cursor:
         if self.cursor_table is None:
             return Cursor()

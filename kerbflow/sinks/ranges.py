@@ -72,6 +72,18 @@ class RangedTable:
         """Add a batch. If it merges folders, their rows that fail ``keep`` are left out."""
         self._commit(rows, self.ranges(), token, keep)
 
+    def slide(self, rows: DataFrame, token: str, least: Key | None) -> None:
+        """Add a batch, and let go of the rows whose first key is null or below ``least``, if that is given.
+
+        Ranges that lie wholly below it leave the table unread. In the range that holds it, such rows
+        stay until their folder is next merged, so forgetting writes nothing of its own.
+        """
+        if least is None:
+            return self.append(rows, token)
+        ranges, keep = self.ranges(), F.col(self.keys[0]) >= self._literal(least)
+        first, *rest = ranges[bisect_right(_bounds(ranges), least) :]
+        self._commit(rows.where(keep), [KeyRange(None, first.parts), *rest], token, keep)
+
     def replace(self, rows: DataFrame, token: str) -> None:
         """Make ``rows`` the table's whole content."""
         self._commit(rows, [KeyRange(None, {})], token)

@@ -1,7 +1,7 @@
 """Alerts about tracked vehicles, from the activity topic and the vehicle change topic.
 
 :func:`start_alerts` holds little state and drops late messages. :func:`start_lossless_alerts` takes
-a message however late it is, and keeps the history for that in Parquet.
+a message however late it is, and keeps the history for that in Parquet: all of it, or its last days.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import epoch_micros, micros, time_bucket, valid_until
+from kerbflow.functions.times import epoch_micros, micros, time_bucket, up_to_arrival, valid_until
 from kerbflow.operators.joins import as_of_join, interval_join, merge_unmatched
 from kerbflow.operators.messages import to_messages
 from kerbflow.records.activities import activity_clock, decode_activities, timed_activities
@@ -157,6 +157,7 @@ def start_lossless_alerts(
     target: Topic,
     horizon: timedelta = HORIZON,
     version_time: Column | str = "updated_at",
+    history: timedelta | None = None,
     before_1970: bool = False,
 ) -> StreamingQuery:
     """Publish the alerts of :func:`start_alerts`, each once, however late either of its messages comes.
@@ -166,6 +167,11 @@ def start_lossless_alerts(
     Both histories are stored by ranges of time, of which a batch reads only those in its reach, and
     Spark splits whichever vehicle is busy in that batch. Nothing is kept in the state store.
 
+    Without a ``history`` both tables grow for ever. With one, no alert is lost whose activity is at most
+    that much older than the newest activity when its second message comes, and older rows are
+    forgotten. Only activities move that line, each up to its arrival. So a quiet vehicle topic holds
+    nothing back, and a message dated ahead makes nothing be forgotten early.
+
     Negative times count only with ``before_1970``, which suits topics that only capture writes to.
     """
     job, rule = "lossless_alerts", VersionRule(horizon, version_time, only_tracked=True, before_1970=before_1970)
@@ -187,6 +193,12 @@ def start_lossless_alerts(
             ]
         return reduce(DataFrame.union, [pair_with_versions(*side, "inner", horizon) for side in sides])
 
+    def oldest_wanted(rows: DataFrame) -> int | None:
+        if history is None:
+            return None
+        newest = rows.agg(F.unix_micros(F.max(up_to_arrival("event_time")))).first()[0]
+        return None if newest is None else newest - micros(history)
+
     def handle(batch: DataFrame, token: str) -> None:
         with cached(batch) as rows:
             moves = conform(rows.where(is_move), old_moves.schema)
@@ -194,8 +206,9 @@ def start_lossless_alerts(
             # A batch that has reached the history has been published, and would now be paired with itself.
             if not old_moves.has(token):
                 target.publish(alert_messages(completed(rows, moves, versions)), token)
-            old_moves.append(moves, token)
-            old_versions.append(versions, token)
+            oldest = oldest_wanted(rows)
+            old_moves.slide(moves, token, oldest)
+            old_versions.slide(versions, token, None if oldest is None else oldest - reach)
 
     identified = timed_activities(activities.stream(), before_1970).dropna(subset=["vehicle_id"])
     return runner.start(job, identified.unionByName(rule.versions(vehicles.stream()), allowMissingColumns=True), handle)

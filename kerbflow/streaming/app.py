@@ -74,7 +74,7 @@ def _stream_jobs(runner: Runner, settings: Settings) -> dict[str, Callable[[], S
     table, hashes = partial(settings.table, spark), partial(settings.hashes, spark)
     rejects = partial(settings.rejects, spark)
     start_counts = counts.start_closing_hourly_counts if settings.close_hours else counts.start_hourly_counts
-    start_alerts = alerts.start_lossless_alerts
+    start_alerts = partial(alerts.start_lossless_alerts, history=settings.alert_history)
     if settings.alert_lateness_seconds is not None:
         has_heartbeats = settings.heartbeat is not None and "capture_vehicles" in settings.jobs
         start_alerts = partial(

@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.__main__ import main
 from kerbflow.plans import catalog
+from kerbflow.plans.quality.tuning import alert_history_needs
 from kerbflow.settings import Settings
 from kerbflow.sinks.jdbc import JdbcUpdates
 from kerbflow.sources.kafka import KafkaTopic
 from kerbflow.streaming.app import ALL_JOBS, run_app
 from kerbflow.streaming.runner import Runner, run_together
 from kerbflow.streaming.spaces import load_spaces
-from tests.helpers import Feed, at, reading, rows, write_tables
+from tests.helpers import Feed, activity, at, reading, rows, version, write_tables
 
 
 def test_all_jobs_together_carry_rows_and_readings_to_the_stores(spark, tmp_path):
@@ -113,3 +114,22 @@ def test_the_example_settings_load_and_one_that_would_do_nothing_is_refused():
     assert set(settings.jobs) == set(ALL_JOBS)
     with pytest.raises(ValueError, match="alert_lateness_seconds"):
         replace(settings, alert_lateness_seconds=None)
+    with pytest.raises(ValueError, match="alert_history_days"):
+        replace(settings, alert_history_days=14)
+
+
+def test_the_reported_history_is_the_least_that_loses_no_alert(spark, tmp_path):
+    """The vehicle's edit arrives four days after the first of its three movements."""
+    moves = [(day, at(days=day), None, activity(day, "in", 1, at(days=day))) for day in (1, 2, 5)]
+    early, late = {"activity_messages": moves}, {"vehicle_messages": [(1, at(days=5), None, version(1, at()))]}
+    report = alert_history_needs(spark, str(write_tables(tmp_path / "all", **early, **late)))
+    assert rows(report) == [(0, 1, 2), (3, 1, 1), (4, 1, 0)]
+    for days, raised in ((3, 2), (4, 3)):
+        data = write_tables(tmp_path / f"data{days}", **early)
+        logs = {"jdbc_activity_logs": "activity_messages", "jdbc_vehicles": "vehicle_messages"}
+        archives = {topic: str(data / f"{log}.parquet") for topic, log in logs.items()}
+        settings = Settings(str(tmp_path / f"app{days}"), ["alerts"], archives=archives, alert_history_days=days)
+        run_app(spark, settings, drain=True)
+        write_tables(data, part=1, **late)
+        run_app(spark, settings, drain=True)
+        assert settings.topic(spark, "tracked_vehicles").read().count() == raised

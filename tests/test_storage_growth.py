@@ -107,6 +107,21 @@ def test_a_history_keeps_equal_rows_and_reads_by_time(spark, tmp_path):
     assert rows(table.read_between([])) == []
 
 
+def test_old_ranges_are_forgotten_without_a_write_and_an_earlier_run_keeps_its_files(small_ranges, tmp_path):
+    def table() -> RangedTable:
+        return RangedTable(small_ranges, str(tmp_path), SCHEMA, ["id"])
+
+    table().replace(numbers(small_ranges, 0, 100_000), "load")
+    meter, later, loaded = Meter(tmp_path), table(), len(table().ranges())
+    meter.written()
+    for token, least in (("first", 40_000), ("second", 80_000), ("second", 100_000)):
+        later.slide(numbers(small_ranges, 0, 10), token, least)
+    kept = [id for id, _ in rows(later.read_between([(0, 100_000)]))]
+    assert 60_000 < kept[0] <= 80_000 and kept == list(range(kept[0], 100_000))
+    assert meter.written() == 0 and all(path.exists() for path in meter.sizes)
+    assert len(later.replaced_folders()) == loaded - len(later.ranges())
+
+
 def test_a_trigger_lists_no_more_files_after_many_batches_than_after_few(spark, tmp_path):
     work, received = Work(spark, str(tmp_path)), []
     topic = work.topic("numbers")
