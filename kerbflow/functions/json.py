@@ -27,7 +27,10 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, MapTyp
 
 from kerbflow.functions.times import as_column
 
+# By default the parser takes a text with a string of over 20 million characters for broken.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {
+    **_ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": str(2**31 - 1),
@@ -217,7 +220,7 @@ def _number(value: Column, kind: DataType | str) -> Column:
 
 
 def _opened(value: Column, bracket: str, kind: DataType) -> Column:
-    return F.when(value.startswith(bracket), F.from_json(value, kind))
+    return F.when(value.startswith(bracket), F.from_json(value, kind, _ANY_LENGTH))
 
 
 def _only_value(text: Column, kind: DataType, use: Callable[[Column], Column] = lambda value: value) -> Column:

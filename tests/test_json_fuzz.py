@@ -233,6 +233,15 @@ def test_no_message_of_a_megabyte_holds_a_job_up(spark):
     assert [fields and len(fields) for fields in served] == [100_001, 2] + [None] * (len(texts) - 2)
 
 
+def test_a_string_of_over_twenty_million_characters_is_read_whole_at_any_depth(spark):
+    length = 20_000_001
+    flat = F.concat(F.lit('{"name":"'), F.repeat(F.col("id").cast("string"), length), F.lit('","id":7}'))
+    table = spark.range(0, 1, 1, 1).select(F.col("id").alias("n"), flat.alias("text"))
+    enveloped = table.withColumn("text", F.concat(F.lit('{"payload":'), "text", F.lit(',"ratio":1.0}')))
+    for decoded in (decode_json(table, "text", FLAT, "body"), unwrap_envelope(enveloped, "text", FLAT, "body")):
+        assert results(decoded, F.array("body.id", F.length("body.name"))) == [[7, length]]
+
+
 def test_peeking_finds_a_whole_number_and_nothing_else(spark):
     texts = ['{"at" : 12 }', '{"flat":3,"at":4,"x":5}', '{"at":"12"}', '{"at":1.5}', '{"at":12', '{"at":-1}', None]
     table = frame(spark, enumerate(texts), "n long, text string")
