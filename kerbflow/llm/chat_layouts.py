@@ -66,26 +66,58 @@ class Each:
         return F.flatten(F.transform(objects, lambda inner: F.concat(*[turn.read(inner) for turn in self.turns])))
 
 
-Layouts = Mapping[str, Sequence[Turn | Each]]
+@dataclass(frozen=True)
+class Exchanges:
+    """The turns of every list in the optional list ``field``. Its texts are said by the ``roles``, in rotation."""
+
+    field: str
+    roles: tuple[str, ...] = (USER, ASSISTANT)
+
+    def needs(self) -> list[str]:
+        return []
+
+    def read(self, fields: Column) -> Column:
+        def turn(value: Column, place: Column) -> Column:
+            role = F.get(F.lit(list(self.roles)), place % len(self.roles))
+            return F.struct(role.alias("role"), F.coalesce(json_text(value), F.lit("")).alias("text"))
+
+        lists = F.array_compact(F.transform(_items(fields[self.field]), json_items))
+        return F.flatten(F.transform(lists, lambda texts: F.transform(texts, turn)))
+
 
-_INSTRUCTIONS = Turn(("system", "system_prompt"), SYSTEM, optional=True)
+Layout = Sequence[Turn | Each | Exchanges]
+Layouts = Mapping[str, Layout]
+
+_INSTRUCTIONS = Turn(("system[].text", "system_prompt"), SYSTEM, optional=True)
+_INSTRUCTION_PARTS = Turn(("systemInstruction.parts[].text", "system_instruction.parts[].text"), SYSTEM, optional=True)
 # A call of a tool follows the text of its message, as JSON. Many such messages have no text at all.
 _CALLS = ("tool_calls[]", "function_call")
-_MESSAGE = Turn(("content", *_CALLS), role_at="role")
+_MESSAGE = Turn(("content", *_CALLS), role_at="role", aliases=SPEAKERS)
+_MESSAGE_PARTS = Turn(("content[].text", *_CALLS), role_at="role", aliases=SPEAKERS)
 _PARTS = Turn(("parts[].text", "parts[].functionCall", "parts[].functionResponse"), role_at="role", aliases=SPEAKERS)
 
-# The layouts of common instruction and chat data sets. The first whose paths a record has applies.
+# The layouts of common instruction and chat data sets. Of those whose paths a record has, the first applies,
+# unless the record leaves its fields null and fills those of a later one.
 LAYOUTS: Layouts = {
-    "message_parts": (_INSTRUCTIONS, Each("messages", (Turn(("content[].text", *_CALLS), role_at="role"),))),
+    "message_parts": (_INSTRUCTIONS, Each("messages", (_MESSAGE_PARTS,))),
     "messages": (_INSTRUCTIONS, Each("messages", (_MESSAGE,))),
+    "conversation": (_INSTRUCTIONS, Each("conversation", (_MESSAGE,))),
+    "prompt_messages": (_INSTRUCTIONS, Each("prompt", (_MESSAGE,)), Each("completion", (_MESSAGE,))),
     "speakers": (_INSTRUCTIONS, Each("conversations", (Turn(("value",), role_at="from", aliases=SPEAKERS),))),
-    "content_parts": (_INSTRUCTIONS, Each("contents", (_PARTS,))),
-    "instruction_output": (_INSTRUCTIONS, Turn(("instruction", "input"), USER), Turn(("output",), ASSISTANT)),
+    "conversations": (_INSTRUCTIONS, Each("conversations", (_MESSAGE,))),
+    "content_parts": (_INSTRUCTIONS, _INSTRUCTION_PARTS, Each("contents", (_PARTS,))),
+    "instruction_output": (
+        _INSTRUCTIONS,
+        Exchanges("history"),
+        Turn(("instruction", "input"), USER),
+        Turn(("output",), ASSISTANT),
+    ),
     "instruction_response": (_INSTRUCTIONS, Turn(("instruction", "context"), USER), Turn(("response",), ASSISTANT)),
     "prompt_completion": (_INSTRUCTIONS, Turn(("prompt",), USER), Turn(("completion",), ASSISTANT)),
     "prompt_response": (
         _INSTRUCTIONS,
         Each("history", (Turn(("prompt",), USER), Turn(("response",), ASSISTANT)), optional=True),
+        Exchanges("history"),
         Turn(("prompt",), USER),
         Turn(("response",), ASSISTANT),
     ),
@@ -96,7 +128,10 @@ LAYOUTS: Layouts = {
 
 
 def layout_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """``fingerprint, paths, records, layout`` for each shape of ``record``; the layout is null if none fits."""
+    """``fingerprint, paths, records, fitting, layout`` for each shape of ``record``.
+
+    ``fitting`` lists the layouts whose paths it has, and ``layout`` is the first of them, or null.
+    """
     kind = records.schema["record"].dataType
     bare = F.col("record") if isinstance(kind, StringType) else _without_values(F.col("record"), kind)
     # Records of one struct type have few shapes, which are told apart before anything is parsed.
@@ -106,7 +141,8 @@ def layout_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     fitting = [
         F.when(F.size(F.array_except(F.lit(_needs(parts)), "paths")) == 0, name) for name, parts in layouts.items()
     ]
-    return shapes.agg(F.sum("count").alias("records")).withColumn("layout", F.coalesce(*fitting))
+    census = shapes.agg(F.sum("count").alias("records")).withColumn("fitting", F.array_compact(F.array(*fitting)))
+    return census.withColumn("layout", F.get("fitting", 0))
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -115,20 +151,36 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     A record is a struct or the text of a JSON object, and holds a whole conversation or, at some
     ``position``, a part of one. ``turns`` lists ``role, text``; a null text is empty, and a null role stays
     null. A field that is null still gives its path, and unknown fields change only the fingerprint.
+    So the rows of data sets merged into one table share a fingerprint that several layouts fit. Each
+    takes the first of which it fills all top-level fields, else the first of which it fills any, else the first.
+
     A record that is null, broken or of no known layout gets a null layout and null turns. Texts of any
     length and repeated rows are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     # Stored, the census has a known size, so Spark broadcasts it if it is small and splits a common shape if not.
-    chosen = materialize(layout_census(records, layouts).dropna(subset=["layout"]).select("fingerprint", "layout"))
+    chosen = materialize(layout_census(records, layouts).dropna(subset=["layout"]).select("fingerprint", "fitting"))
     fields, layout = F.col("fields"), F.col("layout")
-    present = sorted(name for (name,) in chosen.select(layout).distinct().collect())
+    names = {name for (name,) in chosen.select(F.explode("fitting")).distinct().collect()}
+    present = {name: parts for name, parts in layouts.items() if name in names}
     read = [F.when(layout == name, F.concat(*[part.read(fields) for part in layouts[name]])) for name in present]
     turns = F.coalesce(*read, F.lit(None).cast("array<struct<role string, text string>>"))
     shaped = _fingerprinted(records.select("conv_id", "position", "record"), layouts)
-    mapped = shaped.join(chosen, "fingerprint", "left")
+    mapped = shaped.join(chosen, "fingerprint", "left").withColumn("layout", _best_filled(fields, present))
     return mapped.select("conv_id", "position", "fingerprint", layout, turns.alias("turns"))
 
 
+def _best_filled(fields: Column, layouts: Layouts) -> Column:
+    """One of the record's ``fitting`` layouts. Its values are looked at only if there are several."""
+    fitting, wholly, partly = F.col("fitting"), [], []
+    for name, parts in layouts.items():
+        tops = sorted({path.partition(".")[0].removesuffix("[]") for path in _needs(parts)})
+        filled = sum((fields[top].isNotNull().cast("int") for top in tops), F.lit(0))
+        wholly.append(F.when(F.array_contains(fitting, name) & (filled == len(tops)), name))
+        partly.append(F.when(F.array_contains(fitting, name) & (filled > 0), name))
+    first = F.get(fitting, 0)
+    return F.when(F.size(fitting) > 1, F.coalesce(*wholly, *partly, first)).otherwise(first)
+
+
 def _fingerprinted(records: DataFrame, layouts: Layouts) -> DataFrame:
     """Paths are followed as deep as the deepest that a layout needs. What lies below is one field."""
     depth = max(path.count(".") + path.count("[]") for parts in layouts.values() for path in _needs(parts))
@@ -172,7 +224,7 @@ def _paths_of(value: Column, path: Column, depth: int) -> Column:
     )
 
 
-def _needs(parts: Sequence[Turn | Each]) -> list[str]:
+def _needs(parts: Layout) -> list[str]:
     return [path for part in parts for path in part.needs()]
 
 

@@ -38,6 +38,12 @@ EXAMPLES = {
         {"system": "s", "conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
         [("system", "s"), ASKED, ANSWERED],
     ),
+    "conversation": ({"conversation": [{"role": "gpt", "content": "a"}]}, [ANSWERED]),
+    "conversations": ({"conversations": [{"role": "human", "content": "q"}]}, [ASKED]),
+    "prompt_messages": (
+        {"prompt": [{"role": "user", "content": "q"}], "completion": [{"role": "assistant", "content": "a"}]},
+        [ASKED, ANSWERED],
+    ),
     "content_parts": ({"contents": [{"role": "model", "parts": [{"text": "a"}]}]}, [ANSWERED]),
     "instruction_output": ({"instruction": "q", "input": "", "output": "a", "text": "ignored"}, [ASKED, ANSWERED]),
     "instruction_response": ({"instruction": "q", "context": "c", "response": "a"}, [("user", "q\n\nc"), ANSWERED]),
@@ -114,6 +120,45 @@ def test_calls_of_tools_follow_their_message_as_json(session):
     ]
 
 
+def test_earlier_exchanges_and_instructions_in_parts_are_kept(session):
+    asked = {"role": "user", "content": "q", "parts": [{"text": "q"}]}
+    given = [
+        {"history": [["q", "a"], None, ["q", None]], "instruction": "q", "output": "a"},
+        {"history": [["q", "a"]], "prompt": "q", "response": "a"},
+        {"system": [{"type": "text", "text": "s"}, {"text": "t"}], "messages": [asked]},
+        {"systemInstruction": {"parts": [{"text": "s"}]}, "contents": [asked]},
+    ]
+    found = [list(map(tuple, row.turns)) for row in sorted(canonical_turns(records(session, given)).collect())]
+    assert found == [
+        [ASKED, ANSWERED, ASKED, ("assistant", ""), ASKED, ANSWERED],
+        [ASKED, ANSWERED] * 2,
+        [("system", "s\n\nt"), ASKED],
+        [("system", "s"), ASKED],
+    ]
+
+
+def test_each_row_of_merged_data_sets_takes_the_layout_that_it_fills(session):
+    names = ("instruction", "output", "response", "prompt", "completion")
+    cases = [
+        ({"instruction": "q", "output": "a"}, "instruction_output", [ASKED, ANSWERED]),
+        ({"prompt": "q", "completion": "a"}, "prompt_completion", [ASKED, ANSWERED]),
+        ({"prompt": "q", "response": "a"}, "prompt_response", [ASKED, ANSWERED]),
+        ({"completion": "a"}, "prompt_completion", [("user", ""), ANSWERED]),
+        ({}, "instruction_output", [("user", ""), ("assistant", "")]),
+    ]
+    schema = f"conv_id long, position long, record struct<{', '.join(f'{name} string' for name in names)}>"
+    merged = session.createDataFrame([(id, 0, case[0]) for id, case in enumerate(cases)], schema)
+    found = sorted(canonical_turns(merged).collect())
+    assert len({row.fingerprint for row in found}) == 1
+    assert [(row.layout, list(map(tuple, row.turns))) for row in found] == [case[1:] for case in cases]
+
+
+def test_a_turn_of_over_twenty_million_characters_is_kept(session):
+    long = ["id conv_id", "0 turn", "'assistant' role", "repeat(string(id), 20000001) text"]
+    (row,) = queries.conversation_digests(session.range(0, 1, 1, 1).selectExpr(*long)).collect()
+    assert bag([row[:-1]]) == digests([(0, 0, "assistant", "0" * 20_000_001)])
+
+
 def test_a_fingerprint_stands_for_the_set_of_paths_whatever_the_order_and_values(session):
     values = [record for record, _ in EXAMPLES.values()]
     values += [{"text": 7, "role": "x"}, {"contents": [{"parts": [{"text": "b"}] * 3}, {"role": None}]}, {"new": 1}]
