@@ -79,22 +79,21 @@ def train_codebooks(
     vectors. With fewer vectors there are fewer entries. A round moves each entry to the mean of its
     parts, rounded down, and leaves an unused one where it is. Repeated rows count each time.
 
-    The first vector that can be cut evenly sets the length, and those of other lengths take no part.
-    If there is no such vector, as in an empty table, the result is None. Other columns are ignored.
+    The commonest length that can be cut evenly counts, the shorter on a tie, and other vectors take no
+    part. If there is no such length, as in an empty table, the result is None. Other columns are ignored.
     A component so large that distances would leave 64 bits, some 700,000 by default, is an error.
     """
     if not 1 <= size <= 256:
         raise ValueError("a code has one byte per part, so size must be from 1 to 256")
     usable, length = usable_vectors(vectors.select("vec_id", "embedding")), F.size("embedding")
     even = usable.where((length > 0) & (length % parts == 0))
+    commonest = even.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if commonest is None:
+        return None
+    fitting = usable.where(length == commonest.length)
     # With a step after the limit, a task merges the partitions' leaders, and only the winners are collected.
-    least = even.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(size).coalesce(1)
+    least = fitting.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(size).coalesce(1)
     seeds = [row.embedding for row in least.collect()]
-    if not seeds:
-        return None
-    fitting = usable.where(length == len(seeds[0]))
-    if any(len(seed) != len(seeds[0]) for seed in seeds):
-        return train_codebooks(fitting, parts, size, rounds, scale)
     books = Codebooks(np.zeros((parts, len(seeds), len(seeds[0]) // parts), np.int64), scale)
     books = replace(books, entries=books.cut(np.array(seeds)))
     for _ in range(rounds):

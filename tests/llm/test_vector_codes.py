@@ -91,7 +91,7 @@ def test_nulls_ties_and_repeated_rows(session, tmp_path, count):
 
 def test_vectors_of_other_lengths_get_no_code_and_change_nothing(session, tmp_path):
     rows = [(2 * id, vector, 1) for id, vector in enumerate(vectors(80, 4096))]
-    misfits = [(-2, [], 2), (-1, [0.5] * 7, 2), (1, [0.5] * 16, 2)]
+    misfits = [(-3, [0.5] * 32, 2), (-2, [], 2), (-1, [0.5] * 7, 2), (1, [0.5] * 16, 2)]
     expected = plain_lloyd(rows)
     uncoded = [(id, None, None, None, expected[0][-1]) for id, *_ in misfits]
     assert run_job(session, tmp_path, misfits + rows) == bag(expected + uncoded)
