@@ -14,7 +14,7 @@ from kerbflow.llm.text import constant_array, let, matches, positions, text_or_e
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group`` is the secret and ends the match. Shorter secrets are not reported."""
+    """A pattern whose ``group`` is the secret and ends the match. A match with a shorter secret is not reported."""
 
     kind: str
     pattern: str
@@ -129,8 +129,9 @@ def labelled_samples(docs: DataFrame, training_docs: int = 4000, per_doc: int =
 def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) -> Column:
     """The secrets of a text, as ``kind, start, end`` in code points, by start and then by kind.
 
-    Every known shape is reported. A ``random`` span is a run that scores above ``min_score`` and
-    that no known shape with the same start covers. A null or empty text has no spans.
+    Every known shape is reported as its whole match, so an ``assign`` span runs from the keyword to
+    the end of the value. A ``random`` span is a run that scores above ``min_score`` and that no
+    known secret with the same start covers. A null or empty text has no spans.
     """
     shapes = [*KNOWN_SHAPES, RANDOM]
 
@@ -140,8 +141,8 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
             return long_enough & (models.score(span["secret"]) > min_score) if shape is RANDOM else long_enough
 
         def sortable(span: Column) -> Column:
-            start = span["end"] - F.length(span["secret"])
-            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"))
+            secret_start = (span["end"] - F.length(span["secret"])).alias("secret_start")
+            return F.struct(secret_start, F.lit(rank).alias("rank"), *_fields(span, "start", "end"))
 
         spans = F.transform(F.filter(_located(text, shape), accepted), sortable)
         if shape is not RANDOM:
@@ -153,16 +154,17 @@ def secret_spans(text: Column, models: MarkovModels, min_score: float = 0.7) ->
     def without_covered(spans: Column) -> Column:
         def is_new(span: Column, index: Column) -> Column:
             before = F.get(spans, index - 1)
-            covered = (before["start"] == span["start"]) & (before["end"] >= span["end"])
+            covered = (before["secret_start"] == span["secret_start"]) & (before["end"] >= span["end"])
             return (span["rank"] < len(KNOWN_SHAPES)) | ~F.coalesce(covered, F.lit(False))
 
         return F.filter(spans, is_new)
 
     kinds = F.lit([shape.kind for shape in shapes])
-    ordered = F.sort_array(F.concat(*[found(rank, shape) for rank, shape in enumerate(shapes)]))
+    by_secret = F.sort_array(F.concat(*[found(rank, shape) for rank, shape in enumerate(shapes)]))
+    kept = let(F.coalesce(by_secret, F.array()), without_covered)
     return F.transform(
-        let(F.coalesce(ordered, F.array()), without_covered),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), *[span[end].alias(end) for end in ("start", "end")]),
+        F.sort_array(F.transform(kept, lambda span: F.struct(*_fields(span, "start", "rank", "end")))),
+        lambda span: F.struct(kinds[span["rank"]].alias("kind"), *_fields(span, "start", "end")),
     )
 
 
@@ -174,6 +176,10 @@ def scan_secrets(docs: DataFrame, models: MarkovModels, min_score: float = 0.7)
     return docs.select("doc_id", secret_spans(text_or_empty(), models, min_score).alias("spans"))
 
 
+def _fields(span: Column, *names: str) -> list[Column]:
+    return [span[name].alias(name) for name in names]
+
+
 def _transitions(ascii_text: Column) -> Column:
     return let(
         F.transform(F.split(ascii_text, ""), lambda character: F.ascii(character)),
@@ -182,13 +188,19 @@ def _transitions(ascii_text: Column) -> Column:
 
 
 def _located(text: Column, shape: Shape) -> Column:
-    """``secret, end`` of each match. Spark gives no offsets, so the matches and the gaps between them are added up."""
+    """``secret, start, end`` of each match. Spark gives no offsets, so the matches and their gaps are added up."""
+
+    def bounds(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def with_secret(span: Column, secret: Column) -> Column:
+        return F.struct(secret.alias("secret"), *_fields(span, "start", "end"))
 
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(whole))
         ends = _running_sums(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = matches(text, shape.pattern, shape.group) if shape.group else whole
-        located = F.zip_with(secrets, ends, lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")))
+        located = F.zip_with(F.zip_with(whole, ends, bounds), secrets, with_secret)
         return F.when(F.size(whole) > 0, located).otherwise(F.array())
 
     return let(matches(text, shape.pattern), locate)

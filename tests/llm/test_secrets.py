@@ -26,7 +26,7 @@ HEX = "0123456789abcdef" * 2
 
 def brute_force(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -51,12 +51,24 @@ def test_known_shapes_match_brute_force(session, tmp_path):
     assert_native(result)
     found = result.collect()
     assert bag(row[:5] for row in found) == bag((row[0], *brute_force(row[1])) for row in rows)
-    assert next(row.spans for row in found if row.doc_id == 150) == "assign:9:41,hex:9:41"
+    assert next(row.spans for row in found if row.doc_id == 150) == "assign:0:41,hex:9:41"
     for row in found:
         known = ",".join(span for span in row.spans.split(",") if not span.startswith("random"))
         assert hashlib.sha256(known.encode()).hexdigest() == row.base_sha256
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(session, models):
+    key = "Zx9Qk2Lm8Vb4Tr7Yw1Pd"
+    texts = ["😀 Password: 'abcdefgh'", "password = abcdefg", f"token={key} {key}", f"{HEX[:31]}apikey={HEX}"]
+    scanned = secrets.scan_secrets(frame(session, rows_of(texts)), models, min_score=-100)
+    assert [[tuple(span) for span in row.spans] for row in sorted(scanned.collect())] == [
+        [("assign", 2, 21), ("random", 2, 10)],
+        [("random", 0, 8)],
+        [("assign", 0, 26), ("random", 27, 47)],
+        [("hex", 0, 32), ("random", 0, 37), ("assign", 31, 70), ("hex", 38, 70)],
+    ]
+
+
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(session, models):
     draw = random.Random(2)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(24, 44))) for _ in range(200)]
