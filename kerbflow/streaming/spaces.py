@@ -16,6 +16,7 @@ from kerbflow.functions.times import micros, time_bucket, valid_until
 from kerbflow.operators.aggregates import latest_per_key
 from kerbflow.operators.joins import lookup
 from kerbflow.operators.messages import route_messages, to_messages
+from kerbflow.operators.skew import HotKeys, find_hot_keys
 from kerbflow.operators.timeline import Timeline, last_known, max_before, previous
 from kerbflow.records.sensors import (
     SPACE_FIELDS,
@@ -61,32 +62,41 @@ def start_routing(
     return runner.consume("routing", devices, partial(route_messages, rules=rules), handle)
 
 
-def space_states(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+def space_states(messages: DataFrame, sensors: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
     """One message per reading of an active sensor, keyed by its space. Nothing is validated."""
-    located = lookup_sensors(decode_readings(messages), sensors)
+    located = lookup_sensors(decode_readings(messages), sensors, hot)
     fields = ["vehicle_id", "state", F.col("created_text").alias("updated_at")]
     return to_messages(located, "parking_space_id", fields)
 
 
 def start_space_states(runner: Runner, readings: Source, sensors: Table, target: Topic) -> StreamingQuery:
-    """Publish :func:`space_states`, by the sensors table as it stands at each batch."""
+    """Publish :func:`space_states`, by the sensors table as it stands at each batch.
+
+    The readings of a sensor that floods a batch are spread over several tasks. Spark would do that
+    only once they fill hundreds of megabytes and outweigh the other partitions several times.
+    """
 
     def handle(batch: DataFrame, token: str) -> None:
-        target.publish(space_states(batch, sensors.read()), token)
+        hot = find_hot_keys(batch, ["sensor_id"], decode_readings)
+        target.publish(space_states(batch, sensors.read(), hot), token)
 
     return runner.consume("space_states", readings, lambda messages: messages.select("seq", "msg_value"), handle)
 
 
 def start_space_envelopes(runner: Runner, states: Source, target: Topic, rejects: BatchFolder) -> StreamingQuery:
-    """Wrap each state's key and value in a schema envelope, and set aside those that cannot be."""
+    """Wrap each state's key and value in a schema envelope, and set aside those that cannot be.
+
+    A batch is read once for each output and not cached: in their envelopes, its messages take many
+    times the space that they have in the topic.
+    """
     reason = F.when(F.col("key").isNull(), "bad_key").when(F.col("value").isNull(), "bad_value")
     wrapped = {"key": wrap_key("msg_key"), "value": wrap_value("msg_value")}
 
     def handle(batch: DataFrame, token: str) -> None:
-        with cached(batch.withColumn("reason", reason)) as rows:
-            valid = rows.where(F.col("reason").isNull())
-            target.publish(valid.withColumns({"msg_key": F.col("key"), "msg_value": F.col("value")}), token)
-            rejects.append(rows.where(F.col("reason").isNotNull()), token)
+        rows = batch.withColumn("reason", reason)
+        valid = rows.where(F.col("reason").isNull())
+        target.publish(valid.withColumns({"msg_key": F.col("key"), "msg_value": F.col("value")}), token)
+        rejects.append(rows.where(F.col("reason").isNotNull()), token)
 
     return runner.consume("space_envelopes", states, lambda messages: messages.withColumns(wrapped), handle)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -23,8 +24,8 @@ from kerbflow.records.vehicles import lookup_vehicles
 from kerbflow.sources.capture import Cursor
 from kerbflow.streaming.alerts import start_lossless_alerts
 from kerbflow.streaming.cooldown import space_out
-from kerbflow.streaming.spaces import space_states
-from tests.helpers import Feed, activity, assert_matches_sql, at, finish, frame, rows, version, write_tables
+from kerbflow.streaming.spaces import REJECTS, space_states, start_space_envelopes, start_space_states
+from tests.helpers import Feed, activity, assert_matches_sql, at, finish, frame, reading, rows, version, write_tables
 
 
 def plan(result) -> str:
@@ -95,6 +96,39 @@ def test_lossless_alerts_split_whichever_vehicle_is_busy_in_a_batch(skew_prone,
     assert [(alerts, "skew=true" in text) for alerts, text in plans] == [(20_000, True)]
 
 
+def test_the_readings_of_a_flooding_sensor_are_spread_over_tasks(skew_prone, tmp_path):
+    skew_prone.conf.set(MIN_PIECE_ROWS, "50")
+    skew_prone.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    skew_prone.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    readings, placed = Feed(skew_prone, tmp_path / "readings"), []
+
+    class Inspected:
+        def publish(self, messages, token):
+            placed.extend(messages.select("seq", "msg_key", F.spark_partition_id()).collect())
+
+    senders = [number % 400 if number % 2 else 0 for number in range(8000)]
+    readings.send(*[reading(f"s{sender}", "in", at()) for sender in senders])
+    data = write_tables(tmp_path / "data", sensors=[(f"s{space}", space, True, None) for space in range(400)])
+    runner, sensors = Work(skew_prone, str(tmp_path / "work")).runner, Data(skew_prone, str(data)).table("sensors")
+    finish(start_space_states(runner, readings, sensors, Inspected()))
+    assert sorted((seq, int(space)) for seq, space, _ in placed) == list(enumerate(senders, start=1))
+    assert max(Counter(task for *_, task in placed).values()) < len(senders) / 4
+
+
+def test_a_batch_of_envelopes_is_not_held_in_a_cache(spark, tmp_path):
+    states, work, plans = Feed(spark, tmp_path / "states"), Work(spark, str(tmp_path / "work")), []
+
+    class Inspected:
+        def publish(self, messages, token):
+            plans.append((len(messages.collect()), plan(messages)))
+
+    states.send('{"state":"in"}', '{"state":"in",}', '["in"]', key="7")
+    rejects = work.batches("rejects", REJECTS)
+    finish(start_space_envelopes(work.runner, states, Inspected(), rejects))
+    assert [(wrapped, "InMemory" in text) for wrapped, text in plans] == [(2, False)]
+    assert rows(rejects.read(), "seq", "reason") == [(2, "bad_value")]
+
+
 def test_splitting_a_skewed_partition_never_splits_a_vehicles_cooldown(skew_prone):
     skew_prone.conf.set(MIN_PIECE_ROWS, "1000")
     skew_prone.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
