@@ -2,38 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.json import compute_once, digits_to_id, json_fields, json_integer, json_text, parse_object
+from kerbflow.functions.json import compute_once, decode_id, peek_id
 from kerbflow.plans.folders import Data, Work
 from kerbflow.schemas import TABLES
 from kerbflow.storage import Storage
 
-
-def _id_in(name: str) -> Callable[[Column], Column]:
-    """A field of a parsed object as a vehicle id: a JSON integer, or its digits in quotes."""
-
-    def read(fields: Column) -> Column:
-        return F.coalesce(json_integer(fields[name]), digits_to_id(json_text(fields[name])))
-
-    return read
-
-
-def _id_in_envelope(fields: Column) -> Column:
-    return F.coalesce(_id_in("vehicle_id")(json_fields(fields["payload"])), _id_in("vehicle_id")(fields))
-
-
 # Where each log's messages name their vehicle. Such a message is removed; a table row only loses its vehicle.
 _LOGS = {
-    "vehicle_messages": _id_in("id"),
+    "vehicle_messages": partial(peek_id, name="id"),
     **dict.fromkeys(
-        ["activity_messages", "sensor_messages", "device_messages", "space_state_messages"], _id_in("vehicle_id")
+        ["activity_messages", "sensor_messages", "device_messages", "space_state_messages"],
+        partial(peek_id, name="vehicle_id"),
     ),
-    "space_envelopes": _id_in_envelope,
+    "space_envelopes": partial(decode_id, name="vehicle_id", inside="payload"),
 }
 ERASED_FROM = ("activity_logs", "parking_spaces", *_LOGS)
 
@@ -68,8 +54,7 @@ def erase_deleted_vehicles(spark: SparkSession, data_dir: str, work_dir: str | N
 def _with_vehicle(rows: DataFrame, name: str) -> DataFrame:
     if name in TABLES:
         return rows.withColumn("vehicle", F.col("vehicle_id").cast("long"))
-    parsed = compute_once(rows, "_fields", parse_object("msg_value"))
-    return parsed.withColumn("vehicle", _LOGS[name](F.col("_fields"))).drop("_fields")
+    return compute_once(rows, "vehicle", _LOGS[name]("msg_value"))
 
 
 def _write_erased(rows: DataFrame, name: str, deleted: DataFrame, path: str) -> dict[str, int]:

@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from kerbflow.functions.envelopes import unwrap_envelope, wrap_value
 from kerbflow.functions.json import (
+    decode_id,
     decode_json,
     is_json,
     json_fields,
@@ -25,6 +26,7 @@ from kerbflow.functions.json import (
     json_to_fields,
     json_type,
     parse_object,
+    peek_id,
     peek_integer,
     peek_text,
 )
@@ -248,6 +250,25 @@ def test_peeking_finds_a_whole_number_and_nothing_else(spark):
     assert results(table, peek_integer("text", "at")) == [12, 4, None, None, None, -1, None]
 
 
+def test_an_id_is_an_integer_or_up_to_eighteen_digits_in_quotes(spark, texts):
+    def id_in(value) -> int | None:
+        field = value.get("id") if isinstance(value, dict) else None
+        if isinstance(field, Number):
+            return field.integer
+        return int(field) if isinstance(field, str) and re.fullmatch("[0-9]{1,18}", field) else None
+
+    def same(found, value) -> bool:
+        inner = id_in(value.get("payload") if isinstance(value, dict) else None)
+        return found == [id_in(value), id_in(value), id_in(value) if inner is None else inner]
+
+    quoted = [f'"{text}"' for text in (*NUMBERS[:-3], "007", "9" * 18, " 7", "7\\n", "\\u0037", "٣", "")]
+    values = [*NUMBERS[:-3], *quoted, "null", "true", "[7]"]
+    cases = [*texts, *[f'{{"id":1,"id":{value}}}' for value in values]]
+    cases += [f'{{"payload":{{"id":{inner}}},"id":{own}}}' for inner in values for own in values]
+    ids = F.array(peek_id("text", "id"), decode_id("text", "id"), decode_id("text", "id", inside="payload"))
+    assert_all(cases, results(frame(spark, enumerate(cases), "n long, text string").repartition(4), ids), same)
+
+
 def test_peeking_gives_what_decoding_would(texts, table):
     def same(found, value) -> bool:
         fields = value if isinstance(value, dict) else {}

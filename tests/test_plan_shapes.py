@@ -18,6 +18,7 @@ from kerbflow.plans.folders import Data, Work
 from kerbflow.plans.traffic.volumes import top_vehicles_per_lot
 from kerbflow.plans.vehicles import companions
 from kerbflow.plans.vehicles.companions import tracked_vehicle_companions
+from kerbflow.plans.vehicles.erasure import erase_deleted_vehicles
 from kerbflow.records.activities import ACTIVITY_CAPTURE, decode_activities, pair_stays
 from kerbflow.records.sensors import space_readings
 from kerbflow.records.vehicles import lookup_vehicles
@@ -49,6 +50,15 @@ def test_a_message_and_its_time_are_parsed_once_inside_the_jvm(data):
     assert "Python" not in readings + states
 
 
+def test_an_erasure_picks_the_vehicle_out_of_a_message_without_mapping_its_fields(spark, tmp_path):
+    values = ['{"vehicle_id":2}', '{"vehicle_id":"3"}', '{"vehicle_id":2,"vehicle_id":-4}', '{"x":[],"vehicle_id":"2"}']
+    messages = [(seq, at(), None, value) for seq, value in enumerate(values)]
+    data = write_tables(tmp_path, vehicle_messages=[(0, at(), None, version(2, at()))], sensor_messages=messages)
+    remaining = erase_deleted_vehicles(spark, str(data))
+    assert rows(remaining) == [("sensor_messages", 1, 3), ("sensor_messages", 2, -4)]
+    assert "map_from_entries" not in plan(remaining) and "regexp_extract" in plan(remaining)
+
+
 def test_lookups_and_capture_read_only_what_they_need(data):
     typed = lookup_vehicles(decode_activities(data.read("activity_messages")), data.read("vehicles"), ["vehicle_type"])
     assert "ReadSchema: struct<id:bigint,vehicle_type:string>" in plan(typed)
